@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studydays.consent.register import read_consents
@@ -10,8 +10,18 @@ from studydays.functions.text import camel_case
 from studydays.keys import DAILY, PER_SECOND, SERIES, SUBJECT
 from studydays.operators.binning import Bins, missingness
 from studydays.operators.calendar import append_empty_days, localize, on_study_calendar
+from studydays.operators.frames import union_sources
 from studydays.operators.summaries import row_count, summarize
-from studydays.sinks.reports import Naming, cell, report_lines, report_rows, series_columns, write_missingness, write_reports
+from studydays.sinks.reports import (
+    LINE_ORDER,
+    Naming,
+    cell,
+    report_lines,
+    report_rows,
+    series_columns,
+    write_missingness,
+    write_reports,
+)
 from studydays.sources.folders import list_folders, top_folder, with_uri
 from studydays.sources.tables import read_events
 from studydays.sources.text_files import block_lines, text_blocks
@@ -27,8 +37,11 @@ def export_daily_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     app_log = _count_rows(read_events(spark, data_dir, "phone_events", "app_log"), consents, "events")
     rows = materialize(motion.unionByName(app_log), "report-rows")
     write_reports(rows, output_dir or new_folder(spark, "reports"))
-    category = camel_case(F.col("category")).alias("category")
-    return report_lines(rows).select(*SUBJECT, category, "file_name", "line_no", "line")
+    report = Window.partitionBy(*series_columns(rows)).orderBy(*LINE_ORDER)
+    lines = report_lines(rows).withColumns(
+        {"file_name": F.first("about.file_name").over(report), "line_no": F.row_number().over(report)}
+    )
+    return lines.select(*SUBJECT, camel_case(F.col("category")).alias("category"), "file_name", "line_no", "line")
 
 
 def export_seconds_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,11 +76,11 @@ def refresh_reports(
     """
     output_dir = output_dir or new_folder(spark, "reports")
     events, consents = read_events(spark, data_dir, "phone_motion"), read_consents(spark, data_dir)
-    first, second = (
-        write_reports(_count_rows(events.where(scope), consents, "data_points"), output_dir).withColumn("run", F.lit(run))
-        for run, scope in enumerate([F.col("received_at") < first_run_at, F.col("stream") == stream], start=1)
-    )
-    authors = first.unionByName(second).groupBy("path", *SUBJECT, F.col("category").alias("stream"), "file_name")
+    written = []
+    for run, scope in enumerate([F.col("received_at") < first_run_at, F.col("stream") == stream], start=1):
+        rows = materialize(_count_rows(events.where(scope), consents, "data_points"), "report-rows")
+        written.append(write_reports(rows, output_dir).withColumn("run", F.lit(run)))
+    authors = union_sources(written).groupBy("path", *SUBJECT, F.col("category").alias("stream"), "file_name")
     present = _count_totals(spark, output_dir).join(authors.agg(F.max("run").alias("written_by")), "path", "left")
     return present.select(*SERIES, "file_name", "written_by", "n_rows", "data_points")
 

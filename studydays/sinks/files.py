@@ -9,7 +9,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager, suppress
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -49,6 +49,8 @@ def write_files(lines: DataFrame, root: str) -> DataFrame:
 
 def _write_partition(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = connect(root)
+    make_folder = cache(filesystem.create_dir)
+    draft = f"{base}/{DRAFT_FOLDER}/{uuid.uuid4().hex}"
     claims = Counter()
     with ExitStack() as current:
         for batch in batches:
@@ -60,7 +62,9 @@ def _write_partition(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                     stem, extension = posixpath.splitext(path)
                     paths.append(path if claims[path] == 1 else f"{stem}~{claims[path]}{extension}")
                     current.close()
-                    stream = current.enter_context(_publish(filesystem, base, paths[-1]))
+                    make_folder(posixpath.dirname(draft))
+                    make_folder(posixpath.dirname(f"{base}/{path}"))
+                    stream = current.enter_context(_publish(filesystem, draft, f"{base}/{paths[-1]}"))
                 text = pc.binary_join(pa.ListArray.from_arrays([start, end], batch["line"].cast(pa.string())), "\n")
                 stream.write(text[0].as_buffer())
                 stream.write(b"\n")
@@ -70,10 +74,7 @@ def _write_partition(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 @contextmanager
-def _publish(filesystem: fs.FileSystem, base: str, path: str) -> Iterator[pa.NativeFile]:
-    draft, final = f"{base}/{DRAFT_FOLDER}/{uuid.uuid4().hex}", f"{base}/{path}"
-    filesystem.create_dir(posixpath.dirname(draft))
-    filesystem.create_dir(posixpath.dirname(final))
+def _publish(filesystem: fs.FileSystem, draft: str, final: str) -> Iterator[pa.NativeFile]:
     try:
         with filesystem.open_output_stream(draft) as stream:
             yield stream

@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from studydays import storage
 from studydays.functions.text import camel_case, csv_line, title_case
 from studydays.keys import PER_SECOND, SUBJECT
-from studydays.operators.calendar import fill_days, in_day_range
+from studydays.operators.calendar import in_day_range
 from studydays.sinks.files import safe_stem, set_aside, write_files
 from studydays.sources.folders import list_folders
+from studydays.workspace import task_count
 
 # The columns that every report starts with. reftime is always empty.
 STANDARD_COLUMNS = ["reftime", "day", "timeofday", "weekday", "study", "subject", "datatype", "category", "UTC_offset"]
 
+# The header has no day, so it comes first.
+LINE_ORDER = ["day", "timeofday", "UTC_offset", "line"]
+
+_FACTS = ["day_from", "day_to", "first_day", "last_day", "n_rows", "empty_days"]
 _PLACEMENT = {"zone", *SUBJECT, *PER_SECOND, "day", "weekday", "timeofday", "UTC_offset"}
 _DAY_RANGE_SUFFIX = r"-day-?\d+to-?\d+(~\d+)?\.csv\z"
 
@@ -90,55 +95,61 @@ def series_columns(rows: DataFrame) -> list[str]:
 
 
 def report_lines(rows: DataFrame, naming: Naming = Naming()) -> DataFrame:
-    """The numbered lines of every report, ordered within partitions as ``write_files`` needs them.
+    """Every ``line`` of every report, in no order; ``LINE_ORDER`` sorts those of a series.
 
-    Empty days are added before the day bounds apply, and a series with nothing in range keeps its
-    header. Sorting spills and writing streams, so no report has to fit in memory.
+    Empty days are added before the day bounds apply, and a series with nothing in range keeps its header.
+    ``rows`` is read twice, so it should be materialized.
     """
     series = series_columns(rows)
-    rows = rows.withColumns({name: F.lit(None).cast("string") for name in STANDARD_COLUMNS if name not in rows.columns})
-    shown = {name: F.col(name).cast("string") for name in STANDARD_COLUMNS}
+    shown = {name: F.col(name).cast("string") if name in rows.columns else F.lit("") for name in STANDARD_COLUMNS}
     shown.update(datatype=camel_case(F.col("datatype")), category=camel_case(F.col("category")))
     kind = F.concat_ws("_", shown["datatype"], shown["category"], F.lit(naming.tag), F.lit(naming.period))
     stem = F.concat_ws("-", *SUBJECT, kind)
-    folder = ["zone", *SUBJECT, "datatype", F.lit("processed")] if "zone" in series else []
-    placed = rows.withColumn("prefix", F.concat_ws("/", *folder, safe_stem(stem))).repartition("prefix")
-
-    in_order = Window.partitionBy("prefix", *series).orderBy("day", "timeofday", "UTC_offset", "cells")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    wanted, observed = in_day_range(naming.day_from, naming.day_to), F.col("cells").isNotNull()
-    facts = {
-        "day_from": F.coalesce(F.lit(naming.day_from), F.min("day").over(whole)),
-        "day_to": F.coalesce(F.lit(naming.day_to), F.max("day").over(whole)),
-        "first_day": F.min(F.when(observed, F.col("day"))).over(whole),
-        "last_day": F.max("day").over(whole),
-        "n_rows": F.count_if(wanted).over(whole),
-        "empty_days": F.count_if(wanted & ~observed).over(whole),
-    }
-    numbered = fill_days(placed, ["prefix", *series]).withColumns(
-        {
-            **facts,
-            "columns": F.first("columns", ignorenulls=True).over(whole),
-            "is_first": F.row_number().over(in_order) == 1,
-            "line_no": F.count_if(wanted).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) + 1,
-        }
+    records = rows.where(in_day_range(naming.day_from, naming.day_to)).select(
+        *series,
+        stem.alias("stem"),
+        "day",
+        *(shown[name].alias(name) for name in ("timeofday", "UTC_offset")),
+        csv_line(F.concat(F.array(*shown.values()), "cells")).alias("line"),
     )
 
-    is_header = F.col("is_header")
-    with_header = F.when(F.col("is_first"), F.lit([True, False])).otherwise(F.lit([False]))
-    lines = numbered.withColumn("is_header", F.explode(with_header)).where(is_header | wanted)
-    cells = F.coalesce("cells", F.array_repeat(F.lit(""), F.size("columns")))
-    header, record = F.concat(F.lit(STANDARD_COLUMNS), "columns"), F.concat(F.array(*shown.values()), cells)
+    after_day = [shown[name] if name in series else F.lit("") for name in STANDARD_COLUMNS[2:]]
+    blanks = F.concat(F.array(*after_day), F.array_repeat(F.lit(""), F.size("columns")))
+    outlines = _outlines(rows, naming).withColumns({"stem": stem, "blanks": csv_line(blanks)})
+    folder = ["zone", *SUBJECT, "datatype", F.lit("processed")] if "zone" in series else []
     suffix = F.concat(F.lit("-day"), "day_from", F.lit("to"), "day_to", F.lit(".csv"))
-    file_name = F.concat(stem, suffix).alias("file_name")
-    return lines.select(
+    is_header = F.col("day").isNull()
+    header, empty_day = csv_line(F.concat(F.lit(STANDARD_COLUMNS), "columns")), F.concat_ws(",", F.lit(""), "day", "blanks")
+    added = outlines.withColumn("day", F.explode(F.array_prepend("empty", F.lit(None).cast("int")))).select(
         *series,
-        file_name,
-        F.when(is_header, 1).otherwise(F.col("line_no")).cast("int").alias("line_no"),
-        csv_line(F.when(is_header, header).otherwise(record)).alias("line"),
-        F.when(is_header, F.concat("prefix", suffix)).alias("path"),
-        F.when(is_header, F.struct(*series, file_name, *facts)).alias("about"),
-    ).sortWithinPartitions(*series, "line_no")
+        "stem",
+        "day",
+        F.when(is_header, header).otherwise(empty_day).alias("line"),
+        F.when(is_header, F.concat_ws("/", *folder, F.concat(safe_stem(F.col("stem")), suffix))).alias("path"),
+        F.when(is_header, F.struct(*series, F.concat("stem", suffix).alias("file_name"), *_FACTS)).alias("about"),
+    )
+    return added.unionByName(records, allowMissingColumns=True)
+
+
+def _outlines(rows: DataFrame, naming: Naming) -> DataFrame:
+    """Per series: its ``columns``, the ``empty`` days within the bounds, and the facts about its report."""
+    days = rows.groupBy(*series_columns(rows)).agg(
+        F.first("columns").alias("columns"),
+        F.collect_set("day").alias("days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count_if(in_day_range(naming.day_from, naming.day_to)).alias("observed_rows"),
+    )
+    start, end = F.greatest(F.lit(1), F.lit(naming.day_from)), F.least("last_day", F.lit(naming.day_to))
+    empty = F.when(start <= end, F.array_except(F.sequence(start, end), "days")).otherwise(F.array())
+    return days.withColumn("empty", empty).withColumns(
+        {
+            "day_from": F.coalesce(F.lit(naming.day_from), F.least("first_day", F.lit(1))),
+            "day_to": F.coalesce(F.lit(naming.day_to), "last_day"),
+            "n_rows": F.col("observed_rows") + F.size("empty"),
+            "empty_days": F.size("empty").cast("long"),
+        }
+    )
 
 
 def write_reports(rows: DataFrame, output_dir: str, naming: Naming = Naming()) -> DataFrame:
@@ -147,9 +158,14 @@ def write_reports(rows: DataFrame, output_dir: str, naming: Naming = Naming()) -
     Rows with a ``zone`` go to ``<zone>/<study>/<subject>/<datatype>/processed`` below ``output_dir``,
     others directly into it. An earlier report whose name shows other days is set aside only after its
     successor is in place, so a run that stops never leaves a series without a report.
+
+    Lines are formatted by all tasks. The task that owns a file only sorts them, spilling if it must, and
+    streams them out, so no report has to fit in memory.
     """
-    is_rerun = storage.exists(rows.sparkSession, output_dir)
-    written = write_files(report_lines(rows, naming), output_dir)
+    spark = rows.sparkSession
+    is_rerun = storage.exists(spark, output_dir)
+    lines = report_lines(rows, naming).repartition(task_count(spark), "stem")
+    written = write_files(lines.sortWithinPartitions(*series_columns(rows), *LINE_ORDER), output_dir)
     if is_rerun:
         set_aside(_outdated(written, output_dir), output_dir)
     return written
@@ -172,4 +188,4 @@ def write_missingness(table: DataFrame, frequencies: Sequence[str], output_dir:
         F.struct(*SUBJECT, "stream").alias("about"),
         F.concat(F.lit(",".join(frequencies) + "\n"), F.array_join(values, ",", "")).alias("line"),
     )
-    return write_files(files.repartition("path").sortWithinPartitions("about"), output_dir)
+    return write_files(files.repartition(task_count(table.sparkSession), "path").sortWithinPartitions("about"), output_dir)

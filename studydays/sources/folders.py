@@ -31,7 +31,8 @@ def list_archive(spark: SparkSession, root: str, selection: Selection = Selectio
     if not exists(spark, root):
         raise FileNotFoundError(root)
     path = F.col("path")
-    worth_entering = path.endswith("/") & ~path.rlike(r"(\A|/)\.") & segment("stage").isin("", "raw")
+    leads_to_data = F.coalesce(segment("stage") == "raw", F.lit(True))
+    worth_entering = path.endswith("/") & ~path.rlike(r"(\A|/)\.") & leads_to_data
     levels = []
     folders = top_folder(spark)
     while not folders.isEmpty():

@@ -19,8 +19,9 @@ _POSITIONS = {"zone": 1, "study": 2, "subject": 3, "data_type": 4, "stage": 5, "
 
 
 def segment(name: str) -> Column:
-    """The named part of ``path``, or empty text if the path is shorter."""
-    return F.split_part("path", F.lit("/"), F.lit(_POSITIONS[name]))
+    """The named folder on ``path``, or null if the path does not go through one."""
+    head = F.substring_index("path", "/", _POSITIONS[name])
+    return F.when(head != F.col("path"), F.substring_index(head, "/", -1))
 
 
 def data_files(archive: DataFrame, data_type: str | None = None) -> DataFrame:
@@ -29,13 +30,14 @@ def data_files(archive: DataFrame, data_type: str | None = None) -> DataFrame:
     ``folders`` are those below ``raw``. ``device_id`` and ``stream`` are null except for phone files.
     """
     if data_type:
-        archive = archive.where(F.col("path").contains(f"/{data_type}/raw/") & (segment("data_type") == data_type))
+        archive = archive.where(segment("data_type") == data_type)
+    stream = F.when(segment("data_type") == "phone", segment("stream"))
     parts = F.split("path", "/")
-    is_phone_file = (segment("data_type") == "phone") & (F.size(parts) > _POSITIONS["stream"])
     return archive.where(F.col("path").rlike(_DATA_FILE)).withColumns(
         {
             **{name: segment(name) for name in ("zone", "study", "subject", "data_type")},
-            **{name: F.when(is_phone_file, segment(name)) for name in ("device_id", "stream")},
+            "device_id": F.when(stream.isNotNull(), segment("device_id")),
+            "stream": stream,
             "folders": F.slice(parts, 6, F.greatest(F.size(parts) - 6, F.lit(0))),
             "file_name": F.substring_index("path", "/", -1),
         }
@@ -59,13 +61,10 @@ class Selection:
 
     def admits(self) -> Column:
         """Whether no folder on ``path`` is left out, so consent sheets of chosen studies pass too."""
-        parts = F.split("path", "/")
         chosen = {"study": self.studies, "subject": self.subjects, "data_type": self.data_types, "stream": self.streams}
         keep = F.lit(True)
         for name, values in chosen.items():
             if values:
-                exempt = F.size(parts) <= _POSITIONS[name]
-                if name == "stream":
-                    exempt |= segment("data_type") != "phone"
-                keep &= exempt | segment(name).isin(list(values))
+                folder = F.when(segment("data_type") == "phone", segment(name)) if name == "stream" else segment(name)
+                keep &= F.coalesce(folder.isin(list(values)), F.lit(True))
         return keep

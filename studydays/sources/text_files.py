@@ -30,11 +30,15 @@ def text_blocks(files: DataFrame, keep: Sequence[str], header: bool = False, ski
     """Cut files into blocks of ``text`` that start at line ``first_line``; at least one block per file.
 
     A file is not ``readable`` if it is empty, or named ``.gz`` and fails to decompress to its end. With
-    ``header``, its first non-blank line goes into that column of all its blocks. The blocks of large
-    files are shuffled, so that many tasks parse them; all others stay where they were read.
+    ``header``, its first non-blank line goes into that column of all its blocks.
+
+    The blocks of large files are shuffled, so that many tasks parse them; all others stay where they were
+    read. That takes a second scan, so the sizes are consulted first.
     """
     reader = partial(_cut_into_blocks, header, skip_lines, BLOCK_BYTES)
     is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    if files.isStreaming or files.where(is_large).count() == 0:
+        return read_each(files, keep, reader, _BLOCK)
     large = read_each(files.where(is_large), keep, reader, _BLOCK)
     spread = large.repartition(task_count(files.sparkSession), *keep, "first_line")
     return read_each(files.where(~is_large), keep, reader, _BLOCK).unionByName(spread)
