@@ -38,9 +38,9 @@ def safe_stem(stem: Column) -> Column:
 def write_files(lines: DataFrame, root: str) -> DataFrame:
     """Write each ``line`` now, and return a row for each file written.
 
-    The lines of a file must follow each other in one partition. On the first of them ``path`` names the
-    file below ``root`` and the struct ``about`` describes it; on the others both are null. Should two
-    files claim one path, the later gets ``~2`` before its extension rather than replacing the earlier.
+    The lines of a file must follow each other in one partition. On its header line ``path`` names the file
+    below ``root``, and the struct ``about`` describes it, ``n_rows`` being the number of lines that follow;
+    on those both are null. Should two files claim one path, the later gets ``~2`` before its extension.
     """
     schema = StructType([StructField("path", StringType()), *lines.schema["about"].dataType.toNullable()])
     task = partial(_write_partition, qualify(lines.sparkSession, root))
@@ -51,26 +51,38 @@ def _write_partition(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     filesystem, base = connect(root)
     make_folder = cache(filesystem.create_dir)
     draft = f"{base}/{DRAFT_FOLDER}/{uuid.uuid4().hex}"
-    claims = Counter()
-    with ExitStack() as current:
+    claims, lines_left = Counter(), 0
+    with ExitStack() as open_file:
         for batch in batches:
-            starts = pc.indices_nonzero(batch["path"].is_valid())
-            paths = []
-            for start, end in pairwise(sorted({0, *starts.to_pylist(), len(batch)})):
-                if path := batch["path"][start].as_py():
-                    claims[path] += 1
-                    stem, extension = posixpath.splitext(path)
-                    paths.append(path if claims[path] == 1 else f"{stem}~{claims[path]}{extension}")
-                    current.close()
+            headers, paths = pc.indices_nonzero(batch["path"].is_valid()), []
+            for start, end in pairwise(sorted({0, *headers.to_pylist(), len(batch)})):
+                if lines_left == 0:
+                    paths.append(_claim(batch["path"][start].as_py(), claims))
                     make_folder(posixpath.dirname(draft))
-                    make_folder(posixpath.dirname(f"{base}/{path}"))
-                    stream = current.enter_context(_publish(filesystem, draft, f"{base}/{paths[-1]}"))
-                text = pc.binary_join(pa.ListArray.from_arrays([start, end], batch["line"].cast(pa.string())), "\n")
-                stream.write(text[0].as_buffer())
-                stream.write(b"\n")
+                    make_folder(posixpath.dirname(f"{base}/{paths[-1]}"))
+                    stream = open_file.enter_context(_publish(filesystem, draft, f"{base}/{paths[-1]}"))
+                    lines_left = 1 + batch["about"].field("n_rows")[start].as_py()
+                stream.write(_joined(batch["line"][start:end]))
+                lines_left -= end - start
+                if lines_left == 0:
+                    open_file.close()
             if paths:
-                about = pa.RecordBatch.from_struct_array(batch["about"].take(starts))
+                about = pa.RecordBatch.from_struct_array(batch["about"].take(headers))
                 yield about.add_column(0, "path", pa.array(paths, batch["path"].type))
+        # When its executor dies, a Python worker sees its input end as if it were complete.
+        if lines_left:
+            raise OSError("The lines of a file did not match its header's count")
+
+
+def _claim(path: str, claims: Counter) -> str:
+    claims[path] += 1
+    stem, extension = posixpath.splitext(path)
+    return path if claims[path] == 1 else f"{stem}~{claims[path]}{extension}"
+
+
+def _joined(lines: pa.Array) -> bytes:
+    as_list = pa.ListArray.from_arrays([0, len(lines)], lines.cast(pa.binary()))
+    return pc.binary_join(as_list, b"\n")[0].as_py() + b"\n"
 
 
 @contextmanager

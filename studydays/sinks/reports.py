@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from studydays import storage
 from studydays.functions.text import camel_case, csv_line, title_case
-from studydays.keys import PER_SECOND, SUBJECT
+from studydays.keys import PER_SECOND, SERIES, SUBJECT
 from studydays.operators.calendar import in_day_range
 from studydays.sinks.files import safe_stem, set_aside, write_files
 from studydays.sources.folders import list_folders
@@ -183,9 +183,9 @@ def write_missingness(table: DataFrame, frequencies: Sequence[str], output_dir:
     """Write each stream's row of ``binning.missingness`` to ``<study>-<subject>-<Stream>_<tag>.csv``."""
     stem = F.concat_ws("-", *SUBJECT, F.concat(title_case(F.col("stream")), F.lit(f"_{tag}")))
     values = F.array(*(F.col(name).cast("decimal(6,3)").cast("string") for name in frequencies))
-    files = table.select(
-        F.concat(safe_stem(stem), F.lit(".csv")).alias("path"),
-        F.struct(*SUBJECT, "stream").alias("about"),
-        F.concat(F.lit(",".join(frequencies) + "\n"), F.array_join(values, ",", "")).alias("line"),
-    )
-    return write_files(files.repartition(task_count(table.sparkSession), "path").sortWithinPartitions("about"), output_dir)
+    header_and_row = F.posexplode(F.array(F.lit(",".join(frequencies)), csv_line(values))).alias("row", "line")
+    spread = table.repartition(task_count(table.sparkSession), stem)
+    lines = spread.select(*SERIES, header_and_row).sortWithinPartitions(*SERIES, "row")
+    path, about = F.concat(safe_stem(stem), F.lit(".csv")), F.struct(*SERIES, F.lit(1).alias("n_rows"))
+    is_header = F.col("row") == 0
+    return write_files(lines.withColumns({"path": F.when(is_header, path), "about": F.when(is_header, about)}), output_dir)

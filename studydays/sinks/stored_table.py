@@ -30,7 +30,7 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
-        self._spark, self._path, self.key = spark, path, list(key)
+        self._spark, self.path, self.key = spark, path, list(key)
         self._schema = None
 
     def has_load(self, load: int) -> bool:
@@ -74,11 +74,11 @@ class StoredTable:
     def _add_version(self, changes: DataFrame, load: int) -> None:
         number = max((version.number for version in self._versions(marker="")), default=0) + 1
         writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._path}/version={number}/load={load}")
+        writer.parquet(f"{self.path}/version={number}/load={load}")
         self._schema = changes.schema
 
     def _versions(self, marker: str = "/_SUCCESS") -> list[_Version]:
-        folders = [path.removesuffix(marker) for path in storage.glob(self._spark, f"{self._path}/version=*/load=*{marker}")]
+        folders = [path.removesuffix(marker) for path in storage.glob(self._spark, f"{self.path}/version=*/load=*{marker}")]
         return sorted(_Version(*map(int, _FOLDER.search(folder).groups()), folder) for folder in folders)
 
     def _live_versions(self) -> list[_Version]:
@@ -87,7 +87,7 @@ class StoredTable:
         return [version for version in versions if version.number >= start]
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
-        reader = self._spark.read.option("basePath", self._path)
+        reader = self._spark.read.option("basePath", self.path)
         return (reader.schema(self._schema) if self._schema else reader).parquet(*(v.folder for v in versions))
 
 
