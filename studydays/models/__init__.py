@@ -1 +1 @@
-"""Spark ML models of how data gets collected: empty days, dropout, daily habits and wear time."""
+"""Models of how data gets collected: empty days, dropout, daily habits and wear time."""

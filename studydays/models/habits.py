@@ -42,20 +42,28 @@ def cluster_profiles(profiles: DataFrame, output_dir: str, clusters: int = CLUST
 
 
 def _best_model(profiles: DataFrame, clusters: int) -> KMeansModel | None:
-    """The best of several k-means runs, or None without profiles.
+    """The best of several k-means runs, or None if there are not even two distinct profiles.
 
     Seeding samples by position, so the distinct profiles are laid out in a way that depends on nothing but
     their values. That makes reruns agree, on any cluster and for any order of the input.
     """
-    subjects = profiles.count()
-    if subjects == 0:
-        return None
     distinct = profiles.groupBy("profile").count()
-    laid_out = distinct.repartition(subjects // _PROFILES_PER_TASK + 1, "profile").sortWithinPartitions("profile")
+    size = distinct.count()
+    if size < 2:
+        return None
+    laid_out = distinct.repartition(size // _PROFILES_PER_TASK + 1, "profile").sortWithinPartitions("profile")
     training = laid_out.select(array_to_vector("profile").alias("features"), "count").persist()
-    learners = [KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, tol=0, weightCol="count", predictionCol="cluster") for seed in range(_STARTS)]
+
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=min(clusters, size), seed=seed, initSteps=clusters, maxIter=100, tol=1e-6)
+        return learner.setWeightCol("count").setPredictionCol("cluster").fit(training)
+
     try:
-        models = run_together(profiles.sparkSession, *(partial(learner.fit, training) for learner in learners))
-        return min(models, key=lambda model: (-sum(size > 0 for size in model.summary.clusterSizes), round(model.summary.trainingCost, 9)))
+        return max(run_together(profiles.sparkSession, *(partial(fit, seed) for seed in range(_STARTS))), key=_merit)
     finally:
         training.unpersist()
+
+
+def _merit(model: KMeansModel) -> tuple[int, float]:
+    """Most clusters in use, then lowest cost, without the float noise that would decide between equal runs."""
+    return sum(size > 0 for size in model.summary.clusterSizes), -float(f"{model.summary.trainingCost:.9e}")

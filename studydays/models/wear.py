@@ -1,29 +1,53 @@
 """Telling the minutes in which a watch was worn from those in which it only recorded.
 
-Nobody labels these minutes, but some label themselves: a watch at skin temperature that moves is worn, and a
-cool one that lies still is not. A classifier learns from those and then decides the doubtful ones, such as
-sleep, which is warm but still. Unlike clustering, this invents no second class when all watches were worn.
+Nobody labels these minutes, so the two states are learnt as a mixture. A worn watch is near skin temperature
+and is still only part of the time, as in sleep. One that was taken off is near room temperature and hardly
+ever moves. Both temperatures, their spread, the stillness of wearers and the share of wear come from the data.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studydays.functions.clock import MINUTE, elapsed_bin
 from studydays.functions.numbers import finite
 from studydays.keys import SUBJECT
-from studydays.models.classifier import Classifier, feature_array
 from studydays.operators.calendar import fill_days, localize, number_days
 from studydays.operators.summaries import summarize
 from studydays.workspace import materialize
 
-# Degrees Celsius above which only skin warms a watch, and below which it cannot be on skin.
-SKIN_TEMPERATURE = 28.0
-ROOM_TEMPERATURE = 25.0
-
 # The spread of acceleration, in g, that sensor noise alone stays under (van Hees et al., PLoS ONE, 2013).
 STILLNESS = 0.013
 
-_REGULARIZATION = 0.001
+# The degrees Celsius that a working sensor can show.
+PLAUSIBLE_TEMPERATURES = (-20, 60)
+
+_STILL_WHEN_OFF = 0.995
+_ITERATIONS = 200
+
+
+@dataclass(frozen=True)
+class WearModel:
+    """The mixture. Its defaults are where learning starts, and each counts as one observed minute."""
+
+    worn_share: float = 0.8
+    still_when_worn: float = 0.3
+    skin_temperature: float = 31.0
+    room_temperature: float = 22.0
+    temperature_variance: float = 4.0
+
+    def log_odds(self, temperature, has_temperature, still, moving):
+        """The evidence for wear, from arrays or columns alike. All but the temperature are 0 or 1."""
+        slope = (self.skin_temperature - self.room_temperature) / self.temperature_variance
+        return (
+            math.log(self.worn_share / (1 - self.worn_share))
+            + has_temperature * slope * (temperature - (self.skin_temperature + self.room_temperature) / 2)
+            + still * math.log(self.still_when_worn / _STILL_WHEN_OFF)
+            + moving * math.log((1 - self.still_when_worn) / (1 - _STILL_WHEN_OFF))
+        )
 
 
 def recorded_minutes(events: DataFrame, consents: DataFrame) -> DataFrame:
@@ -35,26 +59,44 @@ def recorded_minutes(events: DataFrame, consents: DataFrame) -> DataFrame:
     return minutes.select(*SUBJECT, "serial_no", "day", F.col("ts").alias("minute_start"), *measures)
 
 
+def learn_wear(minutes: DataFrame) -> WearModel:
+    """Fit the mixture by expectation-maximisation.
+
+    Spark first counts all minutes by stillness and tenth of a degree. That histogram has at most 1,602 cells
+    and is all that the fit needs, so the data is read once however many iterations there are.
+    """
+    usable = minutes.where(F.col("temperature").between(*PLAUSIBLE_TEMPERATURES) & F.col("movement").isNotNull())
+    histogram = usable.groupBy(F.round("temperature", 1), F.col("movement") < STILLNESS).count().collect()
+    temperature, still, count = np.array(sorted(histogram), dtype=float).reshape(-1, 3).T
+
+    def mean(values: np.ndarray, weights: np.ndarray, prior: float) -> float:
+        return float((values @ weights + prior) / (weights.sum() + 1))
+
+    model = prior = WearModel()
+    for _ in range(_ITERATIONS):
+        worn = (1 + np.tanh(model.log_odds(temperature, 1, still, 1 - still) / 2)) / 2
+        skin = mean(temperature, count * worn, prior.skin_temperature)
+        room = mean(temperature, count * (1 - worn), prior.room_temperature)
+        squares = worn * (temperature - skin) ** 2 + (1 - worn) * (temperature - room) ** 2
+        model = WearModel(
+            worn_share=mean(worn, count, prior.worn_share),
+            still_when_worn=mean(still, count * worn, prior.still_when_worn),
+            skin_temperature=skin,
+            room_temperature=room,
+            temperature_variance=mean(squares, count, prior.temperature_variance),
+        )
+    return model
+
+
 def detect_wear(minutes: DataFrame) -> DataFrame:
-    """Add ``p_worn`` and ``worn`` to ``recorded_minutes``. Where a sensor gave nothing, the other decides."""
-    temperature, movement = F.col("temperature"), F.col("movement")
-    warmth = F.coalesce(temperature - (SKIN_TEMPERATURE + ROOM_TEMPERATURE) / 2, F.lit(0.0))
-    liveliness = F.coalesce(F.log((movement + STILLNESS) / (2 * STILLNESS)), F.lit(0.0))
-    examples = materialize(minutes, "wrist-minutes").withColumns(
-        {"features": feature_array([warmth, liveliness]), "evident": _evident_state()}
-    )
-    classifier = Classifier.fit(examples.dropna(subset="evident"), "evident", _REGULARIZATION)
-    if classifier.model is None:
-        scored = examples.withColumn("p_worn", 1 / (1 + F.exp(-warmth - liveliness)))
-    else:
-        scored = classifier.score(examples, "p_worn")
-    judged = scored.withColumn("p_worn", F.when(temperature.isNotNull() | movement.isNotNull(), F.col("p_worn")))
-    return judged.withColumn("worn", F.col("p_worn") >= 0.5).drop("features", "evident")
-
-
-def _evident_state() -> Column:
+    """Add ``p_worn`` and ``worn`` to ``recorded_minutes``. Where one sensor gave nothing, the other decides."""
+    minutes = materialize(minutes, "wrist-minutes")
     temperature, is_still = F.col("temperature"), F.col("movement") < STILLNESS
-    return F.when((temperature >= SKIN_TEMPERATURE) & ~is_still, True).when((temperature <= ROOM_TEMPERATURE) & is_still, False)
+    conditions = [temperature.between(*PLAUSIBLE_TEMPERATURES), is_still, ~is_still]
+    flags = [F.when(condition, 1).otherwise(0) for condition in conditions]
+    log_odds = learn_wear(minutes).log_odds(F.coalesce(temperature, F.lit(0)), *flags)
+    judged = minutes.withColumn("p_worn", F.when(F.greatest(*flags) == 1, 1 / (1 + F.exp(-log_odds))))
+    return judged.withColumn("worn", F.col("p_worn") >= 0.5)
 
 
 def wear_time(judged: DataFrame) -> DataFrame:
