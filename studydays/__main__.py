@@ -6,37 +6,47 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from studydays.plans.reporting import DATA_TYPES, Run, report_archive, report_one_subject
 from studydays.phone.streams import SUPPORTED_STREAMS
+from studydays.plans.reporting import DATA_TYPES, Run, report_archive, report_one_subject
 from studydays.session import build_session
 from studydays.settings import Settings
 from studydays.sources.folders import list_archive
 from studydays.sources.manifest import Selection
 
 
-def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser("studydays", description="Write a CSV report per subject and kind of data in a study archive.")
-    source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--archive", help="folder laid out as <zone>/<study>/<subject>/<data type>/raw")
-    source.add_argument("--archive-table", help="Parquet table with the path, size_bytes and content of each file")
-    parser.add_argument("--output-dir", help="one folder for all reports; default: the archive's own processed folders")
-    parser.add_argument("--per-zone", action="store_true", help="lay the output folder out like the archive")
-    parser.add_argument("--rejects-dir", help="new folder for the table of files and lines that were set aside")
-    parser.add_argument("--study", dest="studies", nargs="+", default=[])
-    parser.add_argument("--subject", dest="subjects", nargs="+", default=[])
-    parser.add_argument("--data-type", dest="data_types", nargs="+", default=[], choices=list(DATA_TYPES))
-    parser.add_argument("--phone-stream", dest="streams", nargs="+", default=[], choices=SUPPORTED_STREAMS, metavar="STREAM")
-    parser.add_argument("--day-from", type=int)
-    parser.add_argument("--day-to", type=int)
-    parser.add_argument("--input-tz", default=Settings.input_tz, help="zone of phone and scanner times (%(default)s)")
-    parser.add_argument("--site-tz", default=Settings.site_tz, help="zone of watches, forms and session dates (%(default)s)")
-    parser.add_argument("--output-tz", default=Settings.output_tz, help="zone of the study days (%(default)s)")
-    parser.add_argument("--per-second", action="store_true", help="write a row per second instead of per day")
-    parser.add_argument("--keep-repeated-hour", action="store_true", help="keep events of the hour repeated in autumn")
-    parser.add_argument("--consent-zone", default=Settings.consent_zone, help="zone with the consent sheets (%(default)s)")
-    parser.add_argument("--tag", default=Settings.tag, help="word in the names of the reports (%(default)s)")
-    parser.add_argument("--start-date", help="day 1 as YYYY-MM-DD instead of consent, for one study, subject and data type")
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("studydays", description="Write a CSV report per subject and kind of data.")
+    add = parser.add_mutually_exclusive_group(required=True).add_argument
+    add("--archive", help="folder laid out as <zone>/<study>/<subject>/<data type>/raw")
+    add("--archive-table", help="Parquet table with the path, size_bytes and content of each file")
+
+    add = parser.add_argument_group("selection (default: everything with consent)").add_argument
+    add("--study", dest="studies", nargs="+", default=[], metavar="STUDY")
+    add("--subject", dest="subjects", nargs="+", default=[], metavar="SUBJECT")
+    add("--data-type", dest="data_types", nargs="+", default=[], choices=list(DATA_TYPES), metavar="TYPE")
+    add("--phone-stream", dest="streams", nargs="+", default=[], choices=SUPPORTED_STREAMS, metavar="STREAM")
+    add("--day-from", type=int, help="first study day to write")
+    add("--day-to", type=int, help="last study day to write")
+    add("--consent-zone", default=Settings.consent_zone, help="zone with the consent sheets (%(default)s)")
+    add("--start-date", help="day 1 as YYYY-MM-DD instead of consent, for one study, subject and data type")
 
+    add = parser.add_argument_group("time").add_argument
+    add("--input-tz", default=Settings.input_tz, help="zone of phone and scanner times (%(default)s)")
+    add("--site-tz", default=Settings.site_tz, help="zone of watches, forms and session dates (%(default)s)")
+    add("--output-tz", default=Settings.output_tz, help="zone of the study days (%(default)s)")
+    add("--keep-repeated-hour", action="store_true", help="keep the events of the hour repeated in autumn")
+
+    add = parser.add_argument_group("output").add_argument
+    add("--output-dir", help="one folder for all reports (default: the archive's own processed folders)")
+    add("--per-zone", action="store_true", help="lay the output folder out like the archive")
+    add("--per-second", action="store_true", help="write a row per second instead of per day")
+    add("--tag", default=Settings.tag, help="word in the names of the reports (%(default)s)")
+    add("--rejects-dir", help="new folder for the table of files and lines that were set aside")
+    return parser
+
+
+def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
+    parser = _parser()
     options = parser.parse_args(arguments)
     if options.archive_table and not options.output_dir:
         parser.error("--archive-table needs --output-dir")
@@ -62,8 +72,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> Run:
         archive = spark.read.parquet(options.archive_table)
     output_dir = options.output_dir or options.archive
     if options.start_date:
-        scope = (*options.studies, *options.subjects, *options.data_types)
-        return report_one_subject(archive, output_dir, *scope, options.start_date, options.settings, options.rejects_dir)
+        scope = (*options.studies, *options.subjects, *options.data_types, options.start_date)
+        return report_one_subject(archive, output_dir, *scope, options.settings, options.rejects_dir)
     return report_archive(archive, output_dir, options.settings, options.rejects_dir)
 
 

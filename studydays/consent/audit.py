@@ -6,21 +6,24 @@ from pyspark.sql import functions as F
 from studydays.consent.register import listed_subjects
 from studydays.keys import SUBJECT
 from studydays.operators.calendar import localize
+from studydays.operators.frames import join_lookup
 
 
-def unconsented_data(events: DataFrame, consent_rows: DataFrame) -> DataFrame:
-    """Per subject and ``source``, the events without a usable consent or from before its date."""
-    dated = localize(events, keep_repeated_hour=True)
-    uploads = dated.groupBy(*SUBJECT, "source", "upload_id", "local_date").count()
+def unconsented_data(hours: DataFrame, consent_rows: DataFrame) -> DataFrame:
+    """Per subject and ``source``, the rows without a usable consent or from before its date.
+
+    ``hours`` are hourly counts per ``upload_id``.
+    """
+    dated = localize(hours, keep_repeated_hour=True)
     listed = listed_subjects(consent_rows).withColumn("is_listed", F.lit(True))
     reason = (
         F.when(F.col("is_listed").isNull(), "not_listed")
         .when(F.col("consent_date").isNull(), "bad_date")
         .when(F.col("local_date") < F.col("consent_date"), "before_consent")
     )
-    judged = uploads.join(listed, SUBJECT, "left").withColumn("reason", reason).dropna(subset="reason")
+    judged = join_lookup(dated, listed, SUBJECT, "left").withColumn("reason", reason).dropna(subset="reason")
     return judged.groupBy(*SUBJECT, "source", "reason").agg(
-        F.sum("count").alias("n_rows"),
+        F.sum("n").alias("n_rows"),
         F.count_distinct("upload_id").alias("n_uploads"),
         F.min("local_date").alias("first_date"),
         F.max("local_date").alias("last_date"),

@@ -11,7 +11,7 @@ from studydays.keys import SERIES, SUBJECT
 from studydays.phone.summaries import motion_daily
 from studydays.sinks.stored_table import StoredTable
 from studydays.sources.rejects import rejected
-from studydays.sources.tables import DEVICE_TABLES, pool_events, read_events, read_table
+from studydays.sources.tables import DEVICE_TABLES, count_by_clock, pool_hours, read_table
 from studydays.workspace import new_folder, save_table
 
 
@@ -41,15 +41,20 @@ def merge_consent_sheets(spark: SparkSession, data_dir: str, output_dir: str | N
 def rebase_after_consent_change(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store daily motion counts under the old consents, then rewrite only the subjects that the sheets change."""
     output_dir = output_dir or new_folder(spark, "rebase")
-    motion = read_events(spark, data_dir, "phone_motion")
+    motion = read_table(spark, data_dir, "phone_motion")
+
+    def series_of(consents: DataFrame) -> DataFrame:
+        return motion_daily(count_by_clock(motion.transform(early_filter(consents)), SERIES), consents)
+
     daily = StoredTable(spark, f"{output_dir}/motion_daily", SUBJECT)
-    daily.write(motion_daily(motion, read_consents(spark, data_dir)), load=0)
+    daily.write(series_of(read_consents(spark, data_dir)), load=0)
     changes = merge_consent_sheets(spark, data_dir, output_dir)
-    rebase_series(daily, SERIES, changes, lambda new: motion_daily(motion.transform(early_filter(new)), new), load=1)
+    rebase_series(daily, SERIES, changes, series_of, load=1)
     rewritten = changes.select(*SUBJECT, F.col("action").isin(NEW_DATE_ACTIONS).alias("rewritten"))
     return daily.read().join(rewritten, SUBJECT)
 
 
 def unconsented_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of all device tables that are held without consent or predate it."""
-    return unconsented_data(pool_events(spark, data_dir, DEVICE_TABLES), read_table(spark, data_dir, "consent_rows"))
+    hours = pool_hours(spark, data_dir, DEVICE_TABLES, by=[*SUBJECT, "upload_id"])
+    return unconsented_data(hours, read_table(spark, data_dir, "consent_rows"))

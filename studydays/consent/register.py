@@ -62,7 +62,11 @@ def merge_sheets(register: StoredTable, log: StoredTable, sheets: DataFrame, loa
 
 
 def rebase_series(
-    table: StoredTable, series: Sequence[str], changes: DataFrame, summarize: Callable[[DataFrame], DataFrame], load: int
+    table: StoredTable,
+    series: Sequence[str],
+    changes: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    load: int,
 ) -> None:
     """Apply consent changes to a table of gap-filled daily series that is keyed by subject.
 

@@ -23,8 +23,12 @@ def distinct_radios(scans: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     month = F.trunc(clock.local_date(F.col("ts"), zone), "month").alias("month")
     sketched = {"sightings": F.count("*"), "sketch": F.theta_sketch_agg("hashed_mac", _SKETCH_LOG_SIZE)}
     months = summarize(scans.where(F.col("hashed_mac") != ""), ["study", "stream", month], sketched)
-    periods = months.withColumn("period", F.explode(F.array(F.substring(F.col("month").cast("string"), 1, 7), F.lit("all"))))
-    merged = {"sightings": F.sum("sightings"), "radios": F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_LOG_SIZE))}
+    month_name = F.substring(F.col("month").cast("string"), 1, len("2024-03"))
+    periods = months.withColumn("period", F.explode(F.array(month_name, F.lit("all"))))
+    merged = {
+        "sightings": F.sum("sightings"),
+        "radios": F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_LOG_SIZE)),
+    }
     return summarize(periods, ["study", "stream", "period"], merged)
 
 
@@ -33,8 +37,8 @@ def occupancy(events: DataFrame, series: Sequence[str] = SUBJECT) -> DataFrame:
 
     def entry(frequency: str, number: Column) -> Column:
         span = F.max(number) - F.min(number) + 1
-        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(number, _SKETCH_LOG_SIZE))
-        return F.struct(F.lit(frequency).alias("frequency"), span.alias("span_bins"), F.least(estimate, span).alias("occupied_bins"))
+        estimate = F.least(F.theta_sketch_estimate(F.theta_sketch_agg(number, _SKETCH_LOG_SIZE)), span)
+        return F.struct(F.lit(frequency).alias("frequency"), span.alias("span_bins"), estimate.alias("occupied_bins"))
 
     numbered = events.withColumns({"seconds": F.unix_seconds("ts"), "minutes": clock.elapsed_bin(F.col("ts"), MINUTE)})
     entries = F.array(*(entry(name, F.col(name)) for name in ("seconds", "minutes")))

@@ -11,7 +11,7 @@ from studydays.functions.numbers import finite
 from studydays.keys import SERIES
 from studydays.operators.binning import FREQUENCIES, Bins, bin_counts, resample
 from studydays.operators.summaries import label_counts, row_count, summarize_stream
-from studydays.sources.tables import DEVICE_TABLES, pool_events, read_events, read_table
+from studydays.sources.tables import DEVICE_TABLES, pool_events, pool_hours, read_events, read_hours, read_table
 
 HOURS_TO_YEARS = Bins(FREQUENCIES[FREQUENCIES.index("hours") :])
 
@@ -41,7 +41,9 @@ def resample_bins(spark: SparkSession, data_dir: str, bins: Bins = HOURS_TO_YEAR
     return resample(read_events(spark, data_dir, "phone_scans"), SERIES, bins)
 
 
-def custom_stream_daily(spark: SparkSession, data_dir: str, first_date: datetime.date = datetime.date(2024, 1, 1)) -> DataFrame:
+def custom_stream_daily(
+    spark: SparkSession, data_dir: str, first_date: datetime.date = datetime.date(2024, 1, 1)
+) -> DataFrame:
     """A table of app events summarised like a built-in stream; the pattern for adding a stream of your own."""
     value = finite("value")
     kinds = {kind: f"n_{kind}" for kind in ("view", "click", "purchase", "signup", "error")}
@@ -58,24 +60,25 @@ def custom_stream_daily(spark: SparkSession, data_dir: str, first_date: datetime
 
 def subject_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each device table has on each study day."""
-    events = pool_events(spark, data_dir, DEVICE_TABLES)
-    return subjects.day_coverage(events, read_consents(spark, data_dir), _SOURCE_COUNTS)
+    hours = pool_hours(spark, data_dir, DEVICE_TABLES)
+    return subjects.day_coverage(hours, read_consents(spark, data_dir), _SOURCE_COUNTS)
 
 
 def data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of empty days in each motion stream."""
-    return subjects.gaps(read_events(spark, data_dir, "phone_motion"), read_consents(spark, data_dir))
+    return subjects.gaps(read_hours(spark, data_dir, "phone_motion"), read_consents(spark, data_dir))
 
 
 def rolling_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accelerometer coverage over a moving week, with sharp drops flagged."""
-    samples = read_events(spark, data_dir, "phone_motion", "accelerometer")
-    return subjects.rolling_week(samples, read_consents(spark, data_dir))
+    hours = read_hours(spark, data_dir, "phone_motion", "accelerometer")
+    return subjects.rolling_week(hours, read_consents(spark, data_dir))
 
 
 def phone_wrist_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many hours of each day phone and watch both recorded movement, or only one of them."""
-    phone, wrist = read_events(spark, data_dir, "phone_motion", "accelerometer"), read_events(spark, data_dir, "wrist_samples")
+    phone = read_hours(spark, data_dir, "phone_motion", "accelerometer")
+    wrist = pool_hours(spark, data_dir, ["wrist_samples"])
     return subjects.hour_overlap(phone, wrist, read_consents(spark, data_dir))
 
 
@@ -92,19 +95,19 @@ def battery_before_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a study's subjects still send phone data, week by week."""
-    events = pool_events(spark, data_dir, ["phone_motion", "phone_events"])
-    return studies.retention(events, read_consents(spark, data_dir))
+    hours = pool_hours(spark, data_dir, ["phone_motion", "phone_events"])
+    return studies.retention(hours, read_consents(spark, data_dir))
 
 
 def lowest_coverage_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's ten subjects with the least data in their first thirty days, for follow-up."""
-    events = pool_events(spark, data_dir, ["phone_motion", "phone_events", "wrist_samples"])
-    return studies.least_covered(events, read_consents(spark, data_dir))
+    hours = pool_hours(spark, data_dir, ["phone_motion", "phone_events", "wrist_samples"])
+    return studies.least_covered(hours, read_consents(spark, data_dir))
 
 
 def study_outage_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates on which nearly a whole study sent no motion data."""
-    return studies.outages(read_events(spark, data_dir, "phone_motion"))
+    return studies.outages(read_hours(spark, data_dir, "phone_motion"))
 
 
 def approx_distinct_radios(spark: SparkSession, data_dir: str) -> DataFrame:

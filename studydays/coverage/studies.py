@@ -1,4 +1,7 @@
-"""Coverage of whole studies. Windows over a study see a row per date or week, never its subjects' rows."""
+"""Coverage of whole studies. Windows over a study see a row per date or week, never its subjects' rows.
+
+``hours`` are hourly counts, as from ``sources.tables.count_by_clock``.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +12,9 @@ from studydays.operators.calendar import fill_days, localize
 from studydays.operators.summaries import per_study_day, row_count, summarize
 
 
-def retention(events: DataFrame, consents: DataFrame) -> DataFrame:
+def retention(hours: DataFrame, consents: DataFrame) -> DataFrame:
     """Per week since consent: subjects enrolled, ``active`` that week, and ``retained`` then or later."""
-    days = per_study_day(events, consents, SUBJECT, row_count("n")).where(F.col("day") >= 1)
+    days = per_study_day(hours, consents, SUBJECT, {"n": F.sum("n")}).where(F.col("day") >= 1)
     week = F.ceil(F.col("day") / WEEK).cast("int").alias("study_week")
     subject_weeks = days.repartition(*SUBJECT).groupBy(*SUBJECT, week).count()
     is_last = F.col("study_week") == F.max("study_week").over(Window.partitionBy(*SUBJECT))
@@ -26,25 +29,25 @@ def retention(events: DataFrame, consents: DataFrame) -> DataFrame:
     return studies.select("study", "study_week", "enrolled", "active", "retained", share, "subject_days")
 
 
-def least_covered(events: DataFrame, consents: DataFrame, first_days: int = 30, places: int = 10) -> DataFrame:
+def least_covered(hours: DataFrame, consents: DataFrame, first_days: int = 30, places: int = 10) -> DataFrame:
     """Each study's subjects with the fewest covered days at the start, those without any data included.
 
     Spark applies the limit on ``place`` in every task before it shuffles, so a large study is not sorted whole.
     """
-    days = per_study_day(events, consents, SUBJECT, row_count("n")).where(F.col("day").between(1, first_days))
+    days = per_study_day(hours, consents, SUBJECT, {"n": F.sum("n")}).where(F.col("day").between(1, first_days))
     counts = {"covered_days": F.count("*").cast("int"), "n_rows": F.sum("n")}
     everyone = consents.join(summarize(days, SUBJECT, counts), SUBJECT, "left").fillna(0, list(counts))
     place = F.row_number().over(Window.partitionBy("study").orderBy(*counts, "subject"))
     return everyone.select(*SUBJECT, place.alias("place"), *counts).where(F.col("place") <= places)
 
 
-def outages(events: DataFrame, min_expected: int = 5, one_in: int = 5) -> DataFrame:
+def outages(hours: DataFrame, min_expected: int = 5, one_in: int = 5) -> DataFrame:
     """Dates on which at most ``one_in`` so many of a study's expected subjects sent anything.
 
     A subject is expected from its first date to its last. Arrivals less departures, summed along the
     calendar, give that number without listing each subject's span.
     """
-    dates = localize(events, keep_repeated_hour=True).select(*SUBJECT, "local_date").distinct()
+    dates = localize(hours, keep_repeated_hour=True).select(*SUBJECT, "local_date").distinct()
     own = Window.partitionBy(*SUBJECT).orderBy("local_date")
     marked = dates.withColumns(
         {"arrives": F.lag("local_date").over(own).isNull(), "departs": F.lead("local_date").over(own).isNull()}

@@ -1,4 +1,7 @@
-"""Coverage of single subjects. Events are reduced to days or hours before any window sees them."""
+"""Coverage of single subjects. Rows are reduced to days before any window sees them.
+
+``hours`` are hourly counts, as from ``sources.tables.count_by_clock``.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,15 +13,16 @@ from studydays.keys import SERIES, SUBJECT
 from studydays.operators.calendar import empty_runs, fill_days, localize
 from studydays.operators.frames import union_sources
 from studydays.operators.ordered import silences
-from studydays.operators.summaries import label_counts, per_study_day, row_count, summarize
+from studydays.operators.summaries import per_study_day, summarize
 
 WEEK = 7
 
 
-def day_coverage(events: DataFrame, consents: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+def day_coverage(hours: DataFrame, consents: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     """Rows per study day from each ``source``, in the columns that ``sources`` names, with 0 on empty days."""
     names = list(sources.values())
-    days = per_study_day(events, consents, SUBJECT, label_counts(F.col("source"), sources))
+    counts = {name: F.sum(F.when(F.col("source") == source, F.col("n"))) for source, name in sources.items()}
+    days = per_study_day(hours, consents, SUBJECT, counts)
     filled = fill_days(days, [*SUBJECT, "consent_date"]).fillna(0, names)
     return filled.select(
         *SUBJECT,
@@ -29,9 +33,9 @@ def day_coverage(events: DataFrame, consents: DataFrame, sources: Mapping[str, s
     )
 
 
-def gaps(events: DataFrame, consents: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+def gaps(hours: DataFrame, consents: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """The runs of empty days in each series, marking one that starts on day 1 and the earliest longest."""
-    runs = empty_runs(per_study_day(events, consents, series, row_count("n")), series)
+    runs = empty_runs(per_study_day(hours, consents, series, {"n": F.sum("n")}), series)
     length = F.col("last_day") - F.col("first_day") + 1
     by_length = Window.partitionBy(*series).orderBy(length.desc(), "first_day")
     return runs.withColumns(
@@ -45,9 +49,9 @@ def covered_hours(condition: Column | None = None) -> Column:
     return F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))
 
 
-def rolling_week(events: DataFrame, consents: DataFrame) -> DataFrame:
+def rolling_week(hours: DataFrame, consents: DataFrame) -> DataFrame:
     """Covered hours per day and over the last seven, flagging a week with under half of the one before."""
-    days = per_study_day(events, consents, SUBJECT, {"covered_hours": F.bit_count(covered_hours())})
+    days = per_study_day(hours, consents, SUBJECT, {"covered_hours": F.bit_count(covered_hours())})
     enrolled = days.where(F.col("day") >= 1).select(*SUBJECT, "day", "covered_hours")
     in_order = Window.partitionBy(*SUBJECT).orderBy("day")
     this_week, last_week = in_order.rowsBetween(1 - WEEK, 0), in_order.rowsBetween(1 - 2 * WEEK, -WEEK)
@@ -79,7 +83,10 @@ def stopped_streams(events: DataFrame, silent_hours: int = WEEK * 24) -> DataFra
     days = summarize(localize(events, keep_repeated_hour=True), [*SERIES, "local_date"], {"last_seen": F.max("ts")})
     newest_first = Window.partitionBy(*SUBJECT).orderBy(F.desc("local_date"))
     ranked = days.withColumns(
-        {"later_dates": F.dense_rank().over(newest_first) - 1, "subject_last_seen": F.max("last_seen").over(newest_first)}
+        {
+            "later_dates": F.dense_rank().over(newest_first) - 1,
+            "subject_last_seen": F.max("last_seen").over(newest_first),
+        }
     )
     streams = ranked.groupBy(*SERIES, "subject_last_seen").agg(
         F.max("last_seen").alias("last_seen"), F.min("later_dates").cast("long").alias("active_dates_since")
@@ -91,7 +98,11 @@ def stopped_streams(events: DataFrame, silent_hours: int = WEEK * 24) -> DataFra
 
 
 def explain_gaps(
-    samples: DataFrame, log: DataFrame, gap_seconds: int = DAY, look_back_seconds: int = 12 * HOUR, low_battery: float = 0.1
+    samples: DataFrame,
+    log: DataFrame,
+    gap_seconds: int = DAY,
+    look_back_seconds: int = 12 * HOUR,
+    low_battery: float = 0.1,
 ) -> DataFrame:
     """Each long gap in ``samples``, with the last battery level that ``log`` shows shortly before it.
 

@@ -17,22 +17,29 @@ DAY = 86_400
 MICROS = 1_000_000
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+PHONE_TIME = rf"{_DATE}T\d\d:[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?"
+WRIST_TIME = rf"{_DATE} \d\d:[0-5]\d:[0-5]\d:\d{{1,6}}"
+
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
+def has_shape(text: Column, shape: str) -> Column:
+    return text.rlike(rf"\A{shape}\z")
+
+
 def parse_date(text: Column) -> Column:
     """``2024-03-08``, as a date."""
-    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
+    return F.when(has_shape(text, _DATE), text.try_cast("date"))
 
 
 def parse_phone_time(text: Column) -> Column:
     """``2024-03-08T10:00:00``, with an optional fraction of up to six digits."""
-    return _timestamp(text, rf"{_DATE}T\d\d:\d\d:\d\d(?:\.\d{{1,6}})?", text)
+    return _timestamp(text, PHONE_TIME, text)
 
 
 def parse_wrist_time(text: Column) -> Column:
     """``2024-03-08 10:00:00:050``, where the last colon stands for a decimal point."""
-    return _timestamp(text, rf"{_DATE} \d\d:\d\d:\d\d:\d{{1,6}}", F.overlay(text, F.lit("."), 20))
+    return _timestamp(text, WRIST_TIME, F.overlay(text, F.lit("."), 20))
 
 
 def parse_form_time(date: Column, time: Column) -> Column:
@@ -70,7 +77,7 @@ def parse_month_name_date(text: Column) -> Column:
 
 
 def _timestamp(text: Column, shape: str, iso_text: Column) -> Column:
-    return F.when(text.rlike(rf"\A{shape}\z"), F.concat(iso_text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(has_shape(text, shape), F.concat(iso_text, F.lit("Z")).try_cast("timestamp"))
 
 
 def to_instant(wall_time: Column, zone: str) -> Column:

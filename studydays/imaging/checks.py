@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from studydays.imaging.series import SERIES_KEY, SETTINGS
 from studydays.keys import SUBJECT
 from studydays.operators.calendar import number_days
+from studydays.operators.frames import join_lookup
 from studydays.operators.summaries import label_counts, summarize
 from studydays.workspace import materialize
 
@@ -54,7 +55,7 @@ def protocol_deviations(series: DataFrame) -> DataFrame:
     usual = votes.groupBy(*protocol).agg(
         F.min_by(actual, F.struct(-F.col("count"), actual)).alias("usual_value"), F.max("count").alias("usual_series")
     )
-    deviating = values.join(usual, protocol).where(~actual.eqNullSafe(F.col("usual_value")))
+    deviating = join_lookup(values, usual, protocol).where(~actual.eqNullSafe(F.col("usual_value")))
     return deviating.select(*SERIES_KEY, "setting", "seriesDesc", actual, "usual_value", "usual_series")
 
 

@@ -17,7 +17,16 @@ SERIES_KEY = [*SUBJECT, "session_dir", "seriesNum"]
 CALENDAR_COLUMNS = ["day", "weekday", "timeofday"]
 
 SETTINGS = ["tr", "te", "sliceThickness", "flipAngle"]
-DEMOGRAPHICS = ["XNAT_sessionID", "software", "weight", "age", "manufacturer", "manufacturerModel", "device", "fieldStrength"]
+DEMOGRAPHICS = [
+    "XNAT_sessionID",
+    "software",
+    "weight",
+    "age",
+    "manufacturer",
+    "manufacturerModel",
+    "device",
+    "fieldStrength",
+]
 
 # Imaging reports number Sunday 0, whereas all others number it 7.
 _SUNDAY = 0

@@ -32,11 +32,15 @@ class Classifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str, regularization: float) -> "Classifier":
-        training = examples.select(array_to_vector("features").alias("vector"), F.col(label).cast("double").alias("label"))
+        training = examples.select(
+            array_to_vector("features").alias("vector"), F.col(label).cast("double").alias("label")
+        )
         share = training.select(F.avg("label")).first()[0]
         if share is None or share in (0, 1):
             return cls(0.5 if share is None else share)
-        learner = LogisticRegression(featuresCol="vector", regParam=regularization, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+        learner = LogisticRegression(
+            featuresCol="vector", regParam=regularization, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
+        )
         return cls(share, learner.fit(training))
 
     def score(self, examples: DataFrame, name: str) -> DataFrame:

@@ -3,49 +3,43 @@
 import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studydays.keys import SUBJECT
 from studydays.models.classifier import Classifier, feature_array, quality
 from studydays.operators.frames import union_sources
 from studydays.operators.summaries import per_study_day
-from studydays.phone.measures import survey_label
 from studydays.workspace import materialize, run_together, save_table
 
 EARLY_DAYS = 14
 HORIZON_DAYS = 42
 FOLDS = 5
 
+_KINDS = ("samples", "logged", "surveys")
 _REGULARIZATION = 0.05
 _SUBJECTS_PER_DECK = 10_000
 
 
 def subject_examples(motion: DataFrame, log: DataFrame, consents: DataFrame) -> DataFrame:
-    """Each subject with early motion data: whether it ``dropped_out``, and features of its early days."""
-    is_motion, day = F.col("is_motion"), F.col("day")
-    survey = F.when(F.col("stream") == "survey_timings", survey_label())
-    events = union_sources([motion.withColumn("is_motion", F.lit(True)), log.withColumns({"is_motion": F.lit(False), "survey": survey})])
-    counts = {
-        "samples": F.count_if(is_motion),
-        "logged": F.count_if(~is_motion),
-        "prompts": F.count_if(F.col("survey") == "notified"),
-        "answers": F.count_if(F.col("survey") == "submitted"),
-    }
+    """Each subject with early motion data: whether it ``dropped_out``, and features of its early days.
+
+    ``motion`` and ``log`` are hourly counts per stream.
+    """
+    kind = F.when(F.col("stream") == "survey_timings", "surveys").otherwise("logged")
+    hours = union_sources([motion.withColumn("kind", F.lit("samples")), log.withColumn("kind", kind)])
+    counts = {name: F.sum(F.when(F.col("kind") == name, F.col("n")).otherwise(0)) for name in _KINDS}
+    day = F.col("day")
     early, middle = day.between(1, EARLY_DAYS), EARLY_DAYS // 2
     halves = [day.between(1, middle), day.between(middle + 1, EARLY_DAYS)]
 
-    def total(name: str, days: Column) -> Column:
-        return F.sum(F.when(days, F.col(name)).otherwise(0))
-
     last_early_day = F.max(F.when(early & (F.col("samples") > 0), day))
     features = [
-        *(F.count_if(days & (F.col(name) > 0)) for name in ("samples", "logged") for days in halves),
-        *(F.log1p(total(name, days)) for name in ("samples", "logged") for days in halves),
-        (total("answers", early) + 1) / (total("prompts", early) + 2),
+        *(F.count_if(days & (F.col(name) > 0)) for name in _KINDS for days in halves),
+        *(F.log1p(F.sum(F.when(early, F.col(name)).otherwise(0))) for name in _KINDS),
         last_early_day,
     ]
-    subjects = per_study_day(events, consents, SUBJECT, counts).groupBy(*SUBJECT).agg(
+    subjects = per_study_day(hours, consents, SUBJECT, counts).groupBy(*SUBJECT).agg(
         (F.max(F.when(F.col("samples") > 0, day)) <= HORIZON_DAYS).alias("dropped_out"),
         last_early_day.alias("last_early_day"),
         feature_array(features),
@@ -73,8 +67,9 @@ def cross_validate_dropout(
     examples = materialize(assign_folds(subjects), "folds")
 
     def score_fold(fold: int) -> DataFrame:
-        classifier = Classifier.fit(examples.where(F.col("fold") != fold), "dropped_out", _REGULARIZATION)
-        return classifier.score(examples.where(F.col("fold") == fold), "p_dropout").withColumn("share", F.lit(classifier.share))
+        held_out = F.col("fold") == fold
+        classifier = Classifier.fit(examples.where(~held_out), "dropped_out", _REGULARIZATION)
+        return classifier.score(examples.where(held_out), "p_dropout").withColumn("share", F.lit(classifier.share))
 
     scored = union_sources(run_together(motion.sparkSession, *(partial(score_fold, fold) for fold in range(FOLDS))))
     save_table(quality(scored, "dropped_out", "p_dropout", F.col("share")), f"{output_dir}/quality")

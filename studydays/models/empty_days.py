@@ -1,4 +1,4 @@
-"""The chance that a subject's next day has no data."""
+"""The chance that a subject's next day has no data, from its hourly counts so far."""
 
 import datetime
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from studydays.keys import SUBJECT
 from studydays.models.classifier import Classifier, feature_array, quality
 from studydays.operators.calendar import fill_days
-from studydays.operators.summaries import per_study_day, row_count
+from studydays.operators.summaries import per_study_day
 from studydays.workspace import materialize, save_table
 
 HISTORY_DAYS = 7
@@ -16,9 +16,9 @@ HISTORY_DAYS = 7
 _REGULARIZATION = 0.01
 
 
-def day_examples(events: DataFrame, consents: DataFrame) -> DataFrame:
+def day_examples(hours: DataFrame, consents: DataFrame) -> DataFrame:
     """Each day with a week of history behind it: whether it ``is_empty``, and features of the days before."""
-    days = per_study_day(events, consents, SUBJECT, row_count("n")).where(F.col("day") >= 1)
+    days = per_study_day(hours, consents, SUBJECT, {"n": F.sum("n")}).where(F.col("day") >= 1)
     subject = [*SUBJECT, "consent_date"]
     grid = fill_days(days, subject).withColumns(
         {"is_empty": F.col("n").isNull(), "local_date": F.date_add("consent_date", F.col("day") - 1)}
@@ -42,10 +42,10 @@ def day_examples(events: DataFrame, consents: DataFrame) -> DataFrame:
     return examples.where(F.col("day") > HISTORY_DAYS)
 
 
-def forecast_empty_days(events: DataFrame, consents: DataFrame, cutoff: datetime.date, output_dir: str) -> DataFrame:
+def forecast_empty_days(hours: DataFrame, consents: DataFrame, cutoff: datetime.date, output_dir: str) -> DataFrame:
     """Train on the days before ``cutoff`` and score the rest. The ``model`` and its ``quality`` are saved."""
-    spark = events.sparkSession
-    examples = materialize(day_examples(events, consents), "day-examples")
+    spark = hours.sparkSession
+    examples = materialize(day_examples(hours, consents), "day-examples")
     is_history = F.col("local_date") < cutoff
     Classifier.fit(examples.where(is_history), "is_empty", _REGULARIZATION).save(spark, f"{output_dir}/model")
     classifier = Classifier.load(spark, f"{output_dir}/model")

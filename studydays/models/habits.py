@@ -21,9 +21,9 @@ _STARTS = 4
 _PROFILES_PER_TASK = 50_000
 
 
-def hour_profiles(events: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
+def hour_profiles(hours: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
     """For subjects with enough ``n_hours`` of data, the ``profile``: the share of them at each clock hour."""
-    dates = summarize(localize(events, keep_repeated_hour=True), [*SUBJECT, "local_date"], {"hours": covered_hours()})
+    dates = summarize(localize(hours, keep_repeated_hour=True), [*SUBJECT, "local_date"], {"hours": covered_hours()})
     total = F.sum(F.bit_count("hours"))
     profile = F.array(*(F.sum(F.bit_get("hours", F.lit(hour))) / total for hour in _HOURS))
     return summarize(dates, SUBJECT, {"n_hours": total, "profile": profile}).where(F.col("n_hours") >= min_hours)
@@ -34,7 +34,10 @@ def cluster_profiles(profiles: DataFrame, output_dir: str, clusters: int = CLUST
     profiles = materialize(profiles, "hour-profiles").withColumn("features", array_to_vector("profile"))
     model = _best_model(profiles, clusters)
     assigned = profiles.withColumn("cluster", F.lit(0)) if model is None else model.transform(profiles)
-    description = {"n_subjects": F.count("*"), "mean_profile": F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))}
+    description = {
+        "n_subjects": F.count("*"),
+        "mean_profile": F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)),
+    }
     means = save_table(summarize(assigned, ["cluster"], description), f"{output_dir}/clusters")
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("distance")

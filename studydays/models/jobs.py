@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studydays.consent.register import read_consents
 from studydays.models import dropout, empty_days, habits, wear
-from studydays.sources.tables import read_events
+from studydays.sources.tables import read_events, read_hours
 from studydays.workspace import new_folder
 
 
@@ -14,7 +14,7 @@ def predict_empty_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = datetime.date(2024, 7, 1)
 ) -> DataFrame:
     """The probability that each day from ``cutoff`` on has no motion data, learnt from the days before."""
-    motion, consents = read_events(spark, data_dir, "phone_motion"), read_consents(spark, data_dir)
+    motion, consents = read_hours(spark, data_dir, "phone_motion"), read_consents(spark, data_dir)
     return empty_days.forecast_empty_days(motion, consents, cutoff, output_dir or new_folder(spark, "empty-day-model"))
 
 
@@ -25,14 +25,14 @@ def predict_dropout(
     consented_before: datetime.date = datetime.date(2024, 11, 1),
 ) -> DataFrame:
     """The cross-validated probability that each subject's motion data ends within six weeks."""
-    motion, log = read_events(spark, data_dir, "phone_motion"), read_events(spark, data_dir, "phone_events")
+    motion, log = read_hours(spark, data_dir, "phone_motion"), read_hours(spark, data_dir, "phone_events")
     output_dir = output_dir or new_folder(spark, "dropout-model")
     return dropout.cross_validate_dropout(motion, log, read_consents(spark, data_dir), consented_before, output_dir)
 
 
 def cluster_collection_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Subjects grouped by when in the day their phones log data, to tell habitual silence from faults."""
-    profiles = habits.hour_profiles(read_events(spark, data_dir, "phone_events"))
+    profiles = habits.hour_profiles(read_hours(spark, data_dir, "phone_events"))
     return habits.cluster_profiles(profiles, output_dir or new_folder(spark, "hour-clusters"))
 
 

@@ -53,7 +53,11 @@ class WearModel:
 def recorded_minutes(events: DataFrame, consents: DataFrame) -> DataFrame:
     """Each minute that a consented subject's watch recorded, with its mean ``temperature`` and its ``movement``."""
     spread = F.sqrt(F.greatest(*(F.var_samp(finite(axis)) for axis in "xyz")))
-    measures = {"n_samples": F.count("*"), "temperature": finite(F.avg(finite("temperature"))), "movement": finite(spread)}
+    measures = {
+        "n_samples": F.count("*"),
+        "temperature": finite(F.avg(finite("temperature"))),
+        "movement": finite(spread),
+    }
     start = F.timestamp_seconds(elapsed_bin(F.col("ts"), MINUTE) * MINUTE).alias("ts")
     minutes = number_days(localize(summarize(events, [*SUBJECT, "serial_no", start], measures)), consents)
     return minutes.select(*SUBJECT, "serial_no", "day", F.col("ts").alias("minute_start"), *measures)
@@ -102,6 +106,10 @@ def detect_wear(minutes: DataFrame) -> DataFrame:
 def wear_time(judged: DataFrame) -> DataFrame:
     """Recorded and worn minutes per study day, empty days included. Two watches at once count once."""
     minutes = summarize(judged, [*SUBJECT, "day", "minute_start"], {"worn": F.bool_or("worn")})
-    counts = {"recorded_minutes": F.count("*"), "worn_minutes": F.count_if("worn"), "off_wrist_minutes": F.count_if(~F.col("worn"))}
+    counts = {
+        "recorded_minutes": F.count("*"),
+        "worn_minutes": F.count_if("worn"),
+        "off_wrist_minutes": F.count_if(~F.col("worn")),
+    }
     days = fill_days(summarize(minutes, [*SUBJECT, "day"], counts), SUBJECT).fillna(0, list(counts))
     return days.withColumn("is_missing", F.col("worn_minutes") == 0)

@@ -118,6 +118,8 @@ def _occupied_bins(events: DataFrame, series: Sequence[str], counts: dict[str, C
     finest = next((name for name in _SECONDS_PER_BIN if name in bins.frequencies), "hours")
     base = bins.number(finest, F.unix_seconds("ts"), F.lit(None))
     counted = _with_moment(summarize(events, [*series, base], {"ts": F.min("ts"), **counts}), bins)
+    # Side by side, the rows of one date collapse into their longer bins before the last shuffle.
+    counted = counted.repartition(*series, "date")
     numbers = F.array(
         *(F.struct(F.lit(name).alias("frequency"), _bin(name, bins).alias("bin")) for name in bins.frequencies)
     )
@@ -137,8 +139,8 @@ def _bin(frequency: str, bins: Bins) -> Column:
 def missingness(events: DataFrame, series: Sequence[str], bins: Bins = Bins()) -> DataFrame:
     """The percentage of empty bins between a series' first and last occupied one, a column per frequency.
 
-    The occupied seconds of each minute are the bits of one integer, so the result is exact although
-    only one row per minute is shuffled.
+    The occupied seconds of each minute are the bits of one integer, so the result is exact although only one
+    row per minute is shuffled. The sets of a series' hours and longer bins are bounded by the calendar.
     """
     minutes = events.groupBy(*series, clock.elapsed_bin(F.col("ts"), MINUTE)).agg(
         F.min("ts").alias("ts"),
@@ -146,15 +148,15 @@ def missingness(events: DataFrame, series: Sequence[str], bins: Bins = Bins()) -
         F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(pmod(unix_seconds(ts), 60)))"))).alias("n_seconds"),
     )
 
-    def stretch(frequency: str) -> Column:
-        first = _bin(frequency, bins)
-        last, occupied = (F.col("last_second"), F.col("n_seconds")) if frequency == "seconds" else (first, F.lit(1))
-        return F.struct(
-            F.lit(frequency).alias("frequency"), first.alias("first"), last.alias("last"), occupied.alias("occupied")
-        )
-
-    stretches = _with_moment(minutes, bins).select(*series, F.inline(F.array(*map(stretch, bins.frequencies))))
-    span = F.max("last") - F.min("first") + 1
-    percent = rounded(100 * (span - F.sum("occupied")) / span)
-    distinct = stretches.where(F.col("first").isNotNull()).distinct()
-    return distinct.groupBy(*series).pivot("frequency", list(bins.frequencies)).agg(percent)
+    def percent_empty(frequency: str) -> Column:
+        first = last = F.col(frequency)
+        if frequency == "seconds":
+            last = F.when(first.isNotNull(), F.col("last_second"))
+            occupied = F.sum(F.when(first.isNotNull(), F.col("n_seconds")))
+        else:
+            occupied = F.count("*") if frequency == "minutes" else F.size(F.collect_set(first))
+        span = F.max(last) - F.min(first) + 1
+        return rounded(100 * (span - occupied) / span)
+
+    numbered = _with_moment(minutes, bins).withColumns({name: _bin(name, bins) for name in bins.frequencies})
+    return summarize(numbered, series, {name: percent_empty(name) for name in bins.frequencies})

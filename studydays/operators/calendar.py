@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from studydays.functions import clock
 from studydays.functions.clock import NEW_YORK
 from studydays.keys import SUBJECT
+from studydays.operators.frames import join_lookup
 
 
 def localize(events: DataFrame, zone: str = NEW_YORK, keep_repeated_hour: bool = False) -> DataFrame:
@@ -54,12 +55,8 @@ def study_day(first_date: Column | str) -> Column:
 
 
 def number_days(rows: DataFrame, consents: DataFrame) -> DataFrame:
-    """Keep the consented subjects' rows, adding ``consent_date`` and the study ``day``.
-
-    There is no join hint: Spark broadcasts the consents while they are under its size threshold, and
-    otherwise shuffles and splits the partitions of heavy subjects.
-    """
-    dated = rows.join(consents.select(*SUBJECT, "consent_date"), SUBJECT)
+    """Keep the consented subjects' rows, adding ``consent_date`` and the study ``day``."""
+    dated = join_lookup(rows, consents.select(*SUBJECT, "consent_date"), SUBJECT)
     return dated.withColumn("day", study_day("consent_date"))
 
 

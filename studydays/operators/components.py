@@ -7,6 +7,7 @@ shrink by half or more in each pass, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studydays.operators.frames import join_lookup
 from studydays.workspace import materialize
 
 
@@ -29,14 +30,14 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the higher neighbours of each node over to the lowest node around it."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return join_lookup(links, lowest, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+    return join_lookup(links, lowest, ["node"]).select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def _is_settled(links: DataFrame) -> bool:

@@ -1,6 +1,6 @@
 """Small helpers for shaping plans."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,16 @@ def union_sources(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold a large share, to an aggregate with a row per key.
+
+    Spark broadcasts the table while it is under the size threshold. Beyond that it shuffles and splits the
+    partitions of heavy keys, but only if both sides come straight from a shuffle. An aggregate on the join
+    key would be joined where it lies, so it is rebalanced first.
+    """
+    return rows.join(table.hint("rebalance"), list(on), how)
+
+
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters will use.
 

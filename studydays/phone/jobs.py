@@ -20,7 +20,7 @@ from studydays.operators.summaries import (
 from studydays.phone import measures, summaries, uploads
 from studydays.phone.streams import LABELLED_STREAMS, NAME_STREAMS
 from studydays.sources.rejects import accepted
-from studydays.sources.tables import read_events, read_table
+from studydays.sources.tables import read_events, read_hours, read_table
 from studydays.workspace import materialize, new_folder, save_table
 
 
@@ -52,8 +52,8 @@ def phone_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_file_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """GPS, device-motion, audio and survey-answer files per day, counted from their names."""
-    files = uploads.file_events(uploads.phone_files(read_table(spark, data_dir, "archive_files")))
-    events = localize(files).withColumn("measure", lookup("stream", NAME_STREAMS))
+    files = uploads.unopened(uploads.phone_files(read_table(spark, data_dir, "archive_files")))
+    events = localize(accepted(files)).withColumn("measure", lookup("stream", NAME_STREAMS))
     return daily_series(events, read_consents(spark, data_dir), [*SERIES, "measure"], row_count("n"))
 
 
@@ -65,13 +65,13 @@ def study_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_motion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accelerometer, gyro and magnetometer samples per day."""
-    return summaries.motion_daily(read_events(spark, data_dir, "phone_motion"), read_consents(spark, data_dir))
+    return summaries.motion_daily(read_hours(spark, data_dir, "phone_motion"), read_consents(spark, data_dir))
 
 
 def phone_app_log_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the app's own log per day."""
-    events = localize(read_events(spark, data_dir, "phone_events", "app_log"))
-    return daily_series(events, read_consents(spark, data_dir), SUBJECT, row_count("events"))
+    hours = localize(read_hours(spark, data_dir, "phone_events", "app_log"))
+    return daily_series(hours, read_consents(spark, data_dir), SUBJECT, {"events": F.sum("n")})
 
 
 def phone_survey_timings_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,11 @@ from studydays.operators.summaries import Measures, distinct_per_second, label_c
 from studydays.phone.streams import CALL_TYPES, POWER_LABELS, SURVEY_MARKERS
 
 # The columns of radio scans, with the names of their distinct counts. Only Wi-Fi has a frequency.
-RADIO_COLUMNS = {"hashed_mac": "num_of_unique_hashed_MAC", "rssi": "num_of_unique_RSSI", "frequency": "num_of_unique_frequency"}
+RADIO_COLUMNS = {
+    "hashed_mac": "num_of_unique_hashed_MAC",
+    "rssi": "num_of_unique_RSSI",
+    "frequency": "num_of_unique_frequency",
+}
 
 _TEXT_DIRECTIONS = ("received", "sent")
 _TEXT_KINDS = ("SMS", "MMS")

@@ -1,7 +1,5 @@
 """From raw phone uploads to the rows of their reports."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +7,11 @@ from studydays.functions.text import lookup
 from studydays.keys import DAILY
 from studydays.operators.calendar import label_slots
 from studydays.operators.frames import union_sources
-from studydays.operators.summaries import attach_daily_stats, summarize
+from studydays.operators.summaries import Measures, attach_daily_stats, summarize
 from studydays.phone import measures
 from studydays.phone.streams import COUNTED_STREAMS, DEFAULT_STREAMS, LABELLED_STREAMS, NAME_STREAMS, SUPPORTED_STREAMS
-from studydays.phone.summaries import count_labels
-from studydays.phone.uploads import EVENT_FIELDS, IDENTIFIER_FIELDS, file_events, phone_files, scan_uploads
+from studydays.phone.summaries import count_labels, label_map
+from studydays.phone.uploads import EVENT_FIELDS, IDENTIFIER_FIELDS, phone_files, scan_uploads, unopened
 from studydays.settings import Settings
 from studydays.sinks.reports import labelled_report_rows, report_rows
 from studydays.sources.rejects import Findings, accepted, rejected, tally
@@ -32,58 +30,76 @@ def phone_findings(archive: DataFrame, settings: Settings) -> Findings:
     streams = list(settings.selection.streams or DEFAULT_STREAMS)
     stream = F.col("stream")
     files = phone_files(archive, settings.input_tz).where(stream.isin(streams) | ~stream.isin(SUPPORTED_STREAMS))
-    named = file_events(files).unionByName(files.where(F.col("reason").isNotNull()).withColumn("ts", F.lit(None)))
-    by = [*settings.owner, "stream"]
-    lines = union_sources([scan_uploads(files, settings.input_tz, _FIELDS), named.select(*by, "path", "ts", "reason")])
+    lines = settings.localize(union_sources([scan_uploads(files, settings.input_tz, _FIELDS), unopened(files)]))
     payload = ["device_id", *_FIELDS, *([] if settings.per_second else ["second_of_day"])]
-    condensed = tally(settings.localize(lines), [*by, *settings.slot], ~stream.isin(*_COUNT_NAMES), payload)
-    events = materialize(condensed, "phone-events")
-    rows = union_sources(_stream_rows(accepted(events), streams, settings))
+    events = materialize(tally(lines, _row_key(settings), ~stream.isin(*_COUNT_NAMES), payload), "phone-events")
+    rows = union_sources(
+        summarise(accepted(events).where(stream.isin(*family)), settings)
+        for family, summarise in _FAMILIES.items()
+        if set(family) & set(streams)
+    )
     return Findings(label_slots(rows), rejected(events))
 
 
-def _stream_rows(events: DataFrame, streams: list[str], settings: Settings) -> Iterator[DataFrame]:
-    stream = F.col("stream")
-    series = [*settings.owner, "stream"]
-    by = [*series, *settings.slot]
+def _counts(events: DataFrame, settings: Settings) -> DataFrame:
+    rows = _measured(events, settings, {"n": F.sum("n")})
+    return rows.withColumn("columns", F.array(lookup("category", _COUNT_NAMES)))
+
+
+def _labels(events: DataFrame, settings: Settings) -> DataFrame:
+    return labelled_report_rows(_label_maps(events, settings), "phone", lookup("category", LABELLED_STREAMS))
+
+
+def _ios_log(events: DataFrame, settings: Settings) -> DataFrame:
+    statistics = measures.device_statistics()
+    day = [*settings.owner, *(["local_date"] if settings.per_second else DAILY)]
+    summary = _label_maps(events, settings).join(summarize(events, day, statistics), day)
+    return labelled_report_rows(summary, "phone", always=F.array(), after=list(statistics))
+
+
+def _radios(events: DataFrame, settings: Settings) -> DataFrame:
+    """Bluetooth reports lack the last column, that of frequencies."""
+    width = F.size("columns") - (F.col("category") == "bluetooth").cast("int")
+    rows = _measured(events, settings, measures.radio_counts())
+    return rows.withColumns({name: F.slice(name, 1, width) for name in ("columns", "cells")})
+
+
+def _calls(events: DataFrame, settings: Settings) -> DataFrame:
+    counts, statistics = measures.call_counts(), measures.call_statistics()
+    if not settings.per_second:
+        return _measured(events, settings, {**counts, **statistics})
+    summary = attach_daily_stats(summarize(events, _row_key(settings), counts), events, settings.owner, statistics)
+    return report_rows(summary, "phone", F.col("stream"), [*counts, *statistics])
+
+
+def _texts(events: DataFrame, settings: Settings) -> DataFrame:
+    return _measured(events, settings, measures.text_measures())
 
-    def rows_of(summary: DataFrame) -> DataFrame:
-        return report_rows(summary, "phone", stream, [name for name in summary.columns if name not in by])
 
-    def labelled_rows_of(summary: DataFrame) -> DataFrame:
-        after = [name for name in summary.columns if name not in (*by, "counts")]
-        always = lookup("category", LABELLED_STREAMS)
-        return labelled_report_rows(summary.withColumnRenamed("stream", "category"), "phone", always, after=after)
+def _identifiers(events: DataFrame, settings: Settings) -> DataFrame:
+    return report_rows(events, "phone", F.col("stream"), ["device_id", *IDENTIFIER_FIELDS])
 
-    def label_maps(rows: DataFrame) -> DataFrame:
-        entry = F.when(F.col("label").isNotNull(), F.struct("label", "n"))
-        return summarize(count_labels(rows, by), by, {"counts": F.map_from_entries(F.collect_list(entry))})
 
-    counts = summarize(events.where(stream.isin(*_COUNT_NAMES)), by, {"n": F.sum("n")})
-    yield rows_of(counts).withColumn("columns", F.array(lookup("category", _COUNT_NAMES)))
+# Streams that are summarised alike, with the function that does it.
+_FAMILIES = {
+    tuple(_COUNT_NAMES): _counts,
+    tuple(stream for stream in LABELLED_STREAMS if stream != "ios_log"): _labels,
+    ("ios_log",): _ios_log,
+    ("bluetooth", "wifi"): _radios,
+    ("calls",): _calls,
+    ("texts",): _texts,
+    ("identifiers",): _identifiers,
+}
 
-    if labelled := [name for name in streams if name in LABELLED_STREAMS and name != "ios_log"]:
-        yield labelled_rows_of(label_maps(events.where(stream.isin(labelled))))
 
-    if "ios_log" in streams:
-        log = events.where(stream == "ios_log")
-        whole_day = [*series, "local_date"] if settings.per_second else [*series, *DAILY]
-        yield labelled_rows_of(label_maps(log).join(summarize(log, whole_day, measures.device_statistics()), whole_day))
+def _row_key(settings: Settings) -> list[str]:
+    return [*settings.owner, "stream", *settings.slot]
 
-    if radios := [name for name in streams if name in ("bluetooth", "wifi")]:
-        width = F.size(F.array_compact("cells"))
-        scans = rows_of(summarize(events.where(stream.isin(radios)), by, measures.radio_counts()))
-        yield scans.withColumns({name: F.slice(name, 1, width) for name in ("columns", "cells")})
 
-    if "calls" in streams:
-        calls = events.where(stream == "calls")
-        if settings.per_second:
-            yield rows_of(attach_daily_stats(summarize(calls, by, measures.call_counts()), calls, series, measures.call_statistics()))
-        else:
-            yield rows_of(summarize(calls, by, {**measures.call_counts(), **measures.call_statistics()}))
+def _measured(events: DataFrame, settings: Settings, aggregates: Measures) -> DataFrame:
+    return report_rows(summarize(events, _row_key(settings), aggregates), "phone", F.col("stream"), list(aggregates))
 
-    if "texts" in streams:
-        yield rows_of(summarize(events.where(stream == "texts"), by, measures.text_measures()))
 
-    if "identifiers" in streams:
-        yield report_rows(events.where(stream == "identifiers"), "phone", stream, ["device_id", *IDENTIFIER_FIELDS])
+def _label_maps(events: DataFrame, settings: Settings) -> DataFrame:
+    by = _row_key(settings)
+    return summarize(count_labels(events, by), by, {"counts": label_map()}).withColumnRenamed("stream", "category")

@@ -1,7 +1,12 @@
 """What the phone app uploads: its streams, their file types, and the labels that it logs."""
 
 # Streams summarised by counting their lines, with the name of that count.
-COUNTED_STREAMS = {"accelerometer": "data_points", "gyro": "data_points", "magnetometer": "data_points", "app_log": "events"}
+COUNTED_STREAMS = {
+    "accelerometer": "data_points",
+    "gyro": "data_points",
+    "magnetometer": "data_points",
+    "app_log": "events",
+}
 
 # Streams summarised by counting their files, which are never opened, with the name of that count.
 NAME_STREAMS = {"gps": "hours", "devicemotion": "hours", "audio_recordings": "recordings", "survey_answers": "surveys"}

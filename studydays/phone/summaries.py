@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydays.functions.clock import HOUR, MICROS, elapsed_bin, micros_between
@@ -16,9 +16,9 @@ from studydays.phone.streams import LABELLED_STREAMS, SURVEY_MARKERS
 from studydays.workspace import materialize
 
 
-def motion_daily(events: DataFrame, consents: DataFrame) -> DataFrame:
-    """Samples per stream and study day, with empty days."""
-    return daily_series(localize(events), consents, SERIES, row_count("data_points"))
+def motion_daily(hours: DataFrame, consents: DataFrame) -> DataFrame:
+    """Samples per stream and study day, with empty days, from hourly counts."""
+    return daily_series(localize(hours), consents, SERIES, {"data_points": F.sum("n")})
 
 
 def count_labels(events: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -26,6 +26,11 @@ def count_labels(events: DataFrame, by: Sequence[str]) -> DataFrame:
     return summarize(events, [*by, report_label().alias("label")], row_count("n"))
 
 
+def label_map() -> Column:
+    """Aggregate: the rows of ``count_labels`` as a map from label to count."""
+    return F.map_from_entries(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "n"))))
+
+
 def daily_label_counts(events: DataFrame, consents: DataFrame) -> DataFrame:
     """``count_labels`` per stream and study day, stored for reuse. An empty day is one row with null ``n``."""
     counts = on_study_calendar(count_labels(localize(events), [*SERIES, *DAILY]), consents)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from studydays.functions import clock
 from studydays.functions.clock import UTC
 from studydays.functions.numbers import parse_as
-from studydays.functions.text import lookup
 from studydays.keys import SERIES, SUBJECT
-from studydays.operators.frames import compute_once
+from studydays.operators.frames import compute_once, union_sources
 from studydays.phone.streams import DEFAULT_STREAMS, EXTENSIONS, NAME_STREAMS, ROW_STREAMS, SUPPORTED_STREAMS
 from studydays.sources.manifest import data_files
 from studydays.sources.rejects import accepted, rejected, tally
@@ -59,9 +58,11 @@ def phone_files(archive: DataFrame, input_tz: str = UTC) -> DataFrame:
     return compute_once(files, "reason", reason).withColumn("ts", stamp)
 
 
-def file_events(files: DataFrame) -> DataFrame:
-    """The ``phone_files`` that are themselves the events of their streams."""
-    return compute_once(accepted(files).where(F.col("stream").isin(*NAME_STREAMS)), "ts", F.col("ts"))
+def unopened(files: DataFrame) -> DataFrame:
+    """The ``phone_files`` that need no reading: those that are themselves events, and, without a time, the misnamed."""
+    is_misnamed = F.col("reason").isNotNull()
+    judged = files.where(is_misnamed | F.col("stream").isin(*NAME_STREAMS))
+    return compute_once(judged, "ts", F.when(~is_misnamed, F.col("ts"))).select("zone", *ORIGIN, "ts", "reason")
 
 
 def scan_uploads(files: DataFrame, input_tz: str = UTC, fields: dict[str, tuple[str, str]] = EVENT_FIELDS) -> DataFrame:
@@ -94,12 +95,9 @@ def validate_uploads(archive: DataFrame, quarantine_dir: str) -> DataFrame:
     What the summaries cannot use is saved in the tables ``files`` and ``lines`` under ``quarantine_dir``.
     """
     files = phone_files(archive)
-    lines = _judged_lines(files, UTC, {}).withColumn("is_event", F.col("ts").isNotNull())
-    unopened = files.where(F.col("reason").isNotNull() | F.col("stream").isin(*NAME_STREAMS))
-    counted = tally(lines.withColumn("file", F.col("path")), ["file", *SERIES, "is_event"]).withColumn("path", F.col("file"))
-    findings = materialize(
-        counted.drop("file").unionByName(unopened.select("path", *SERIES, "reason"), allowMissingColumns=True), "phone-findings"
-    )
+    lines = _judged_lines(files, UTC, {}).withColumns({"file": F.col("path"), "is_event": F.col("ts").isNotNull()})
+    counted = tally(lines, ["file", *SERIES, "is_event"]).drop("path").withColumnRenamed("file", "path")
+    findings = materialize(union_sources([counted, unopened(files).select("path", *SERIES, "reason")]), "phone-files")
     is_line = F.col("line").isNotNull()
     save_table(rejected(findings).where(~is_line).drop("line_no", "line"), f"{quarantine_dir}/files")
     save_table(rejected(findings).where(is_line), f"{quarantine_dir}/lines")

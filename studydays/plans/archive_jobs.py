@@ -63,7 +63,8 @@ def summarize_subject(spark: SparkSession, data_dir: str, output_dir: str | None
     heaviest = uploads.orderBy(F.desc("count"), *SUBJECT).first()
     if heaviest is None:
         raise FileNotFoundError("The archive has no phone files")
-    run = report_one_subject(archive, output_dir or new_folder(spark, "reports"), heaviest.study, heaviest.subject, "phone")
+    output_dir = output_dir or new_folder(spark, "reports")
+    run = report_one_subject(archive, output_dir, heaviest.study, heaviest.subject, "phone")
     category = camel_case(F.col("category")).alias("category")
     return run.files.select(*SUBJECT, category, "file_name", "first_day", "last_day", "n_rows", "empty_days")
 
@@ -73,10 +74,10 @@ def phone_reports(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     A day without any such measure keeps one row, with a null measure.
     """
-    rows = _report(spark, data_dir, "phone", output_dir).rows
+    rows = _report(spark, data_dir, "phone", output_dir).rows.withColumnRenamed("category", "stream")
     cells = F.arrays_zip(F.col("columns").alias("measure"), F.col("cells").cast("array<double>").alias("value"))
     day = [*SUBJECT, "stream", *DAY_COLUMNS]
-    long = rows.withColumnRenamed("category", "stream").select(*day, F.inline_outer(F.filter(cells, lambda c: c["value"] != 0)))
+    long = rows.select(*day, F.inline_outer(F.filter(cells, lambda entry: entry["value"] != 0)))
     return long.groupBy(*day, "measure").agg(F.sum("value").alias("value"))
 
 
@@ -103,7 +104,7 @@ def eye_reports(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Eye-tracking videos and recordings per day, returned as a row per task with files."""
     rows = _report(spark, data_dir, "mri_eye", output_dir).rows
     cells = F.arrays_zip(F.col("columns").alias("task"), F.col("cells").try_cast("array<bigint>").alias("n_files"))
-    tasks = F.filter(cells, lambda c: (c["task"] != "session_id") & (c["n_files"] > 0))
+    tasks = F.filter(cells, lambda entry: (entry["task"] != "session_id") & (entry["n_files"] > 0))
     return rows.select(*_REPORT_ROW, _session_id(), F.inline_outer(tasks))
 
 

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from studydays.consent.register import read_consents
 from studydays.functions.text import camel_case
-from studydays.keys import DAILY, PER_SECOND, SERIES, SUBJECT
+from studydays.keys import DAILY, SERIES, SUBJECT
 from studydays.operators.binning import Bins, missingness
 from studydays.operators.calendar import append_empty_days, localize, on_study_calendar
 from studydays.operators.frames import union_sources
-from studydays.operators.summaries import row_count, summarize
+from studydays.operators.summaries import row_count, seconds_series, summarize
 from studydays.sinks.reports import (
     LINE_ORDER,
     Naming,
-    cell,
     report_lines,
     report_rows,
     series_columns,
@@ -23,7 +22,7 @@ from studydays.sinks.reports import (
     write_reports,
 )
 from studydays.sources.folders import list_folders, top_folder, with_uri
-from studydays.sources.tables import read_events
+from studydays.sources.tables import count_by_clock, read_events, read_hours, read_table
 from studydays.sources.text_files import block_lines, text_blocks
 from studydays.workspace import materialize, new_folder
 
@@ -33,8 +32,8 @@ FIRST_RUN_AT = datetime.datetime(2024, 3, 15, tzinfo=datetime.timezone.utc)
 def export_daily_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the daily reports of the motion streams and the app log, and return every line of them."""
     consents = read_consents(spark, data_dir)
-    motion = _count_rows(read_events(spark, data_dir, "phone_motion"), consents, "data_points")
-    app_log = _count_rows(read_events(spark, data_dir, "phone_events", "app_log"), consents, "events")
+    motion = _daily_rows(read_hours(spark, data_dir, "phone_motion"), consents, "data_points")
+    app_log = _daily_rows(read_hours(spark, data_dir, "phone_events", "app_log"), consents, "events")
     rows = materialize(motion.unionByName(app_log), "report-rows")
     write_reports(rows, output_dir or new_folder(spark, "reports"))
     report = Window.partitionBy(*series_columns(rows)).orderBy(*LINE_ORDER)
@@ -46,17 +45,17 @@ def export_daily_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def export_seconds_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a per-second report of each motion stream, and return the rows of those reports."""
-    events, consents = read_events(spark, data_dir, "phone_motion"), read_consents(spark, data_dir)
-    rows = materialize(_count_rows(events, consents, "data_points", PER_SECOND), "report-rows")
+    events, consents = localize(read_events(spark, data_dir, "phone_motion")), read_consents(spark, data_dir)
+    seconds = materialize(seconds_series(events, consents, SERIES, row_count("data_points")), "motion-seconds")
+    rows = report_rows(seconds, "phone", F.col("stream"), ["data_points"])
     files = write_reports(rows, output_dir or new_folder(spark, "reports"), Naming(period="seconds"))
-    series = series_columns(rows)
-    held = append_empty_days(rows, series).join(files.select(*series, "file_name"), series)
-    return held.withColumnRenamed("category", "stream").select(
-        *SERIES, "day", "timeofday", "weekday", "UTC_offset", cell("data_points", "bigint"), "file_name"
-    )
+    held = append_empty_days(seconds, SERIES).join(files.withColumnRenamed("category", "stream"), SERIES)
+    return held.select(*SERIES, "day", "timeofday", "weekday", "UTC_offset", "data_points", "file_name")
 
 
-def export_missingness(spark: SparkSession, data_dir: str, output_dir: str | None = None, bins: Bins = Bins()) -> DataFrame:
+def export_missingness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bins: Bins = Bins()
+) -> DataFrame:
     """Write and return, for each motion stream, the percentage of empty bins at each frequency."""
     table = materialize(missingness(read_events(spark, data_dir, "phone_motion"), SERIES, bins), "missingness")
     write_missingness(table, bins.frequencies, output_dir or new_folder(spark, "reports"))
@@ -75,18 +74,19 @@ def refresh_reports(
     The result is read back from the folder, to show which run each file now comes from and what it holds.
     """
     output_dir = output_dir or new_folder(spark, "reports")
-    events, consents = read_events(spark, data_dir, "phone_motion"), read_consents(spark, data_dir)
+    motion, consents = read_table(spark, data_dir, "phone_motion"), read_consents(spark, data_dir)
     written = []
     for run, scope in enumerate([F.col("received_at") < first_run_at, F.col("stream") == stream], start=1):
-        rows = materialize(_count_rows(events.where(scope), consents, "data_points"), "report-rows")
+        hours = count_by_clock(motion.where(scope), SERIES)
+        rows = materialize(_daily_rows(hours, consents, "data_points"), "report-rows")
         written.append(write_reports(rows, output_dir).withColumn("run", F.lit(run)))
     authors = union_sources(written).groupBy("path", *SUBJECT, F.col("category").alias("stream"), "file_name")
     present = _count_totals(spark, output_dir).join(authors.agg(F.max("run").alias("written_by")), "path", "left")
     return present.select(*SERIES, "file_name", "written_by", "n_rows", "data_points")
 
 
-def _count_rows(events: DataFrame, consents: DataFrame, measure: str, slot: list[str] = DAILY) -> DataFrame:
-    counts = summarize(localize(events), [*SERIES, *slot], row_count(measure))
+def _daily_rows(hours: DataFrame, consents: DataFrame, measure: str) -> DataFrame:
+    counts = summarize(localize(hours), [*SERIES, *DAILY], {measure: F.sum("n")})
     return report_rows(on_study_calendar(counts, consents), "phone", F.col("stream"), [measure])
 
 

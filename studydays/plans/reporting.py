@@ -55,7 +55,9 @@ class Run(NamedTuple):
     rejects: DataFrame
 
 
-def report_archive(archive: DataFrame, output_dir: str, settings: Settings = Settings(), rejects_dir: str | None = None) -> Run:
+def report_archive(
+    archive: DataFrame, output_dir: str, settings: Settings = Settings(), rejects_dir: str | None = None
+) -> Run:
     """Report on every selected subject whom the archive's consent sheets make eligible.
 
     Running it again, also after a stop, leaves the same files.
@@ -115,9 +117,8 @@ def report_subjects(
     bad = union_sources(found.rejects for found in findings).join(consents, SUBJECT, "left_semi")
     if earlier_rejects is not None:
         bad = bad.unionByName(earlier_rejects)
-    rows, rejects = run_together(
-        spark, partial(materialize, dated, "report-rows"), partial(save_table, bad, rejects_dir or new_folder(spark, "rejects"))
-    )
+    save_rejects = partial(save_table, bad, rejects_dir or new_folder(spark, "rejects"))
+    rows, rejects = run_together(spark, partial(materialize, dated, "report-rows"), save_rejects)
 
     written = write_reports(rows, output_dir, settings.naming)
     held = fill_days(rows, series_columns(rows)).where(in_day_range(settings.day_from, settings.day_to))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from studydays.functions.text import non_blank
 from studydays.keys import SUBJECT
 from studydays.operators.components import component_roots
+from studydays.operators.frames import join_lookup
 from studydays.operators.summaries import summarize
 from studydays.workspace import materialize
 
@@ -31,12 +32,12 @@ def shared_phone_groups(rows: DataFrame) -> DataFrame:
     The users of a phone are linked to its lowest user only, so a much-used device id adds one link per
     user rather than one per pair.
     """
-    distinct = rows.select(*SUBJECT, "device_id").distinct()
-    uses = materialize(distinct.select(F.struct(*SUBJECT).alias("node"), non_blank("device_id").alias("device")), "phone-uses")
+    pairs = rows.select(*SUBJECT, non_blank("device_id").alias("device")).distinct()
+    uses = materialize(pairs.select(F.struct(*SUBJECT).alias("node"), "device"), "phone-uses")
     devices = uses.dropna(subset="device").groupBy("device").agg(F.min("node").alias("b"))
-    roots = component_roots(uses.join(devices, "device").select(F.col("node").alias("a"), "b"))
+    roots = component_roots(join_lookup(uses, devices, ["device"]).select(F.col("node").alias("a"), "b"))
 
     placed = uses.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = summarize(placed, ["root"], {"n_subjects": F.count_distinct("node"), "n_devices": F.count_distinct("device")})
-    group = [F.col("root")[name].alias(f"group_{name}") for name in SUBJECT]
-    return placed.select("node", "root").distinct().join(sizes, "root").select("node.*", *group, "n_subjects", "n_devices")
+    sizes = {"n_subjects": F.count_distinct("node"), "n_devices": F.count_distinct("device")}
+    members = join_lookup(placed.select("node", "root").distinct(), summarize(placed, ["root"], sizes), ["root"])
+    return members.select("node.*", *(F.col("root")[name].alias(f"group_{name}") for name in SUBJECT), *sizes)

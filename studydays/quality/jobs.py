@@ -1,19 +1,20 @@
 """Quality jobs over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studydays.consent.register import read_consents
 from studydays.keys import SERIES
 from studydays.operators.frames import union_sources
-from studydays.operators.summaries import per_study_day, row_count
+from studydays.operators.summaries import per_study_day
 from studydays.quality import devices, samples
 from studydays.quality.outliers import flag_outliers
-from studydays.sources.tables import read_events, read_table
+from studydays.sources.tables import read_events, read_hours, read_table
 
 
 def clock_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How clock changes split daily motion counts, and what the repeated autumn hour costs."""
-    return samples.clock_changes(read_events(spark, data_dir, "phone_motion"), read_consents(spark, data_dir))
+    return samples.clock_changes(read_hours(spark, data_dir, "phone_motion"), read_consents(spark, data_dir))
 
 
 def repeated_sample_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,6 @@ def linked_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily motion counts, with those far from the rest of their series flagged."""
-    events = read_events(spark, data_dir, "phone_motion")
-    days = per_study_day(events, read_consents(spark, data_dir), SERIES, row_count("data_points"))
+    hours = read_hours(spark, data_dir, "phone_motion")
+    days = per_study_day(hours, read_consents(spark, data_dir), SERIES, {"data_points": F.sum("n")})
     return flag_outliers(days, SERIES, "data_points")

@@ -17,7 +17,8 @@ def flag_outliers(days: DataFrame, series: Sequence[str], count: str) -> DataFra
     """
     clip = F.arrow_udf(_clip_batch, "array<int>")
     packed = days.groupBy(*series).agg(F.collect_list(F.struct("day", count)).alias("days"))
-    flagged = packed.select(*series, "days.day", F.col("days")[count].alias(count)).withColumn("flagged_round", clip(count))
+    arrays = packed.select(*series, "days.day", F.col("days")[count].alias(count))
+    flagged = arrays.withColumn("flagged_round", clip(count))
     entries = F.arrays_zip("day", count, "flagged_round")
     kept = F.filter(entries, lambda entry: entry["flagged_round"].isNull())[count]
     baseline = F.aggregate(kept, F.lit(0).cast("long"), lambda total, value: total + value) / F.size(kept)

@@ -12,20 +12,15 @@ from studydays.operators.ordered import bursts
 from studydays.operators.summaries import per_study_day, summarize
 
 
-def clock_changes(events: DataFrame, consents: DataFrame, zone: str = NEW_YORK) -> DataFrame:
-    """The daily rows of dates on which clocks change, and how many of their events the summaries drop."""
-    counts = {
-        "data_points": F.count("*"),
-        "repeated_hour_points": F.count_if(clock.in_repeated_hour(F.col("ts"), zone)),
-        # As an aggregate, the length of the date is worked out once per group instead of once per event.
-        "date": F.first("local_date"),
-    }
-    days = summarize(localize(events, zone, keep_repeated_hour=True), [*SERIES, *DAILY], counts)
-    length = clock.micros_between(clock.midnight(F.col("date"), zone), clock.midnight(F.date_add("date", 1), zone))
-    changes = days.withColumn("day_hours", length / (HOUR * MICROS)).where(F.col("day_hours") != 24)
-    return label_slots(number_days(changes, consents)).select(
-        *SERIES, "local_date", "UTC_offset", "day", F.col("day_hours").cast("int"), "data_points", "repeated_hour_points"
-    )
+def clock_changes(hours: DataFrame, consents: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+    """From hourly counts: the daily rows of dates on which clocks change, and what the summaries drop of them."""
+    start, end = (clock.midnight(F.date_add("local_date", days), zone) for days in (0, 1))
+    length = (clock.micros_between(start, end) / (HOUR * MICROS)).cast("int")
+    changes = localize(hours, zone, keep_repeated_hour=True).where(length != 24)
+    dropped = F.when(clock.in_repeated_hour(F.col("ts"), zone), F.col("n")).otherwise(0)
+    counts = {"day_hours": length, "data_points": F.sum("n"), "repeated_hour_points": F.sum(dropped)}
+    days = label_slots(number_days(summarize(changes, [*SERIES, *DAILY], counts), consents))
+    return days.select(*SERIES, "local_date", "UTC_offset", "day", *counts)
 
 
 def repeats(events: DataFrame, consents: DataFrame) -> DataFrame:

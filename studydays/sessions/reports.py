@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studydays.keys import SUBJECT
 from studydays.operators.calendar import label_slots
 from studydays.operators.summaries import Measures, row_count, summarize
 from studydays.sessions import names
 from studydays.settings import Settings
 from studydays.sinks.reports import labelled_report_rows, report_rows
 from studydays.sources.rejects import Findings, accepted, rejected
+from studydays.workspace import materialize
+
+_KEPT = {"path", "zone", *SUBJECT, "category", "task", "session", "ts", "reason"}
 
 
 def behav_findings(archive: DataFrame, settings: Settings) -> Findings:
@@ -27,7 +31,7 @@ def interview_findings(archive: DataFrame, settings: Settings) -> Findings:
 
 def eye_findings(archive: DataFrame, settings: Settings) -> Findings:
     """The day's sessions, then a count of files for each task."""
-    files = names.eye_files(archive, settings.site_tz)
+    files = _stored(names.eye_files(archive, settings.site_tz))
     by = [*settings.owner, "category", *settings.slot]
     per_task = {"sessions": F.collect_set("session"), **row_count("n")}
     per_day = {
@@ -40,9 +44,15 @@ def eye_findings(archive: DataFrame, settings: Settings) -> Findings:
 
 
 def _counted(files: DataFrame, datatype: str, measures: Measures, settings: Settings) -> Findings:
+    files = _stored(files)
     summary = summarize(settings.localize(accepted(files)), [*settings.owner, "category", *settings.slot], measures)
     return Findings(report_rows(label_slots(summary), datatype, F.col("category"), list(measures)), rejected(files))
 
 
+def _stored(files: DataFrame) -> DataFrame:
+    """Session files are few among all paths, which are therefore searched only once."""
+    return materialize(files.select(*(name for name in files.columns if name in _KEPT)), "session-files")
+
+
 def _joined(sessions: Column) -> Column:
     return F.array_join(F.sort_array(sessions), ";")

@@ -7,7 +7,7 @@ Summaries of any shape first become *report rows*, which carry the names of thei
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydays import storage
@@ -119,7 +119,8 @@ def report_lines(rows: DataFrame, naming: Naming = Naming()) -> DataFrame:
     folder = ["zone", *SUBJECT, "datatype", F.lit("processed")] if "zone" in series else []
     suffix = F.concat(F.lit("-day"), "day_from", F.lit("to"), "day_to", F.lit(".csv"))
     is_header = F.col("day").isNull()
-    header, empty_day = csv_line(F.concat(F.lit(STANDARD_COLUMNS), "columns")), F.concat_ws(",", F.lit(""), "day", "blanks")
+    header = csv_line(F.concat(F.lit(STANDARD_COLUMNS), "columns"))
+    empty_day = F.concat_ws(",", shown["reftime"], "day", "blanks")
     added = outlines.withColumn("day", F.explode(F.array_prepend("empty", F.lit(None).cast("int")))).select(
         *series,
         "stem",
@@ -179,7 +180,9 @@ def _outdated(written: DataFrame, output_dir: str) -> DataFrame:
     return rewritten.join(written, "path", "left_anti")
 
 
-def write_missingness(table: DataFrame, frequencies: Sequence[str], output_dir: str, tag: str = Naming.tag) -> DataFrame:
+def write_missingness(
+    table: DataFrame, frequencies: Sequence[str], output_dir: str, tag: str = Naming.tag
+) -> DataFrame:
     """Write each stream's row of ``binning.missingness`` to ``<study>-<subject>-<Stream>_<tag>.csv``."""
     stem = F.concat_ws("-", *SUBJECT, F.concat(title_case(F.col("stream")), F.lit(f"_{tag}")))
     values = F.array(*(F.col(name).cast("decimal(6,3)").cast("string") for name in frequencies))
@@ -188,4 +191,5 @@ def write_missingness(table: DataFrame, frequencies: Sequence[str], output_dir:
     lines = spread.select(*SERIES, header_and_row).sortWithinPartitions(*SERIES, "row")
     path, about = F.concat(safe_stem(stem), F.lit(".csv")), F.struct(*SERIES, F.lit(1).alias("n_rows"))
     is_header = F.col("row") == 0
-    return write_files(lines.withColumns({"path": F.when(is_header, path), "about": F.when(is_header, about)}), output_dir)
+    described = lines.withColumns({"path": F.when(is_header, path), "about": F.when(is_header, about)})
+    return write_files(described, output_dir)

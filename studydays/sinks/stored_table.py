@@ -78,7 +78,8 @@ class StoredTable:
         self._schema = changes.schema
 
     def _versions(self, marker: str = "/_SUCCESS") -> list[_Version]:
-        folders = [path.removesuffix(marker) for path in storage.glob(self._spark, f"{self.path}/version=*/load=*{marker}")]
+        found = storage.glob(self._spark, f"{self.path}/version=*/load=*{marker}")
+        folders = [path.removesuffix(marker) for path in found]
         return sorted(_Version(*map(int, _FOLDER.search(folder).groups()), folder) for folder in folders)
 
     def _live_versions(self) -> list[_Version]:

@@ -28,8 +28,8 @@ def accepted(scan: DataFrame) -> DataFrame:
 
 def rejected(scan: DataFrame) -> DataFrame:
     """The bad rows in one layout for all scans. ``line_no`` and ``line`` are null for a whole file."""
-    evidence = [F.col(name) if name in scan.columns else F.lit(None).cast(kind).alias(name) for name, kind in _EVIDENCE.items()]
-    return scan.where(F.col("reason").isNotNull()).select(*SUBJECT, *evidence)
+    absent = {name: F.lit(None).cast(kind) for name, kind in _EVIDENCE.items() if name not in scan.columns}
+    return scan.where(F.col("reason").isNotNull()).withColumns(absent).select(*SUBJECT, *_EVIDENCE)
 
 
 def tally(scan: DataFrame, by: Sequence[str], itemise: Column | None = None, payload: Sequence[str] = ()) -> DataFrame:

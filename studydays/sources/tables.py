@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from studydays.functions import clock
 from studydays.functions.clock import NEW_YORK, UTC
+from studydays.keys import SERIES, SUBJECT
 from studydays.operators.frames import compute_once, union_sources
 
 _UPLOAD = "upload_id bigint, study string, subject string, received_at timestamp"
@@ -38,6 +39,9 @@ SCHEMAS = {
 
 DEVICE_TABLES = ("phone_motion", "phone_events", "phone_scans", "phone_calls", "phone_texts", "wrist_samples")
 
+# How many characters of a time name its hour, minute and second.
+_TEXT_UP_TO = {"hour": 13, "minute": 16, "second": 19}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -55,12 +59,46 @@ def with_event_time(rows: DataFrame, input_tz: str = UTC, site_tz: str = NEW_YOR
     return compute_once(rows, "ts", instant).where(F.col("ts").isNotNull())
 
 
+def count_by_clock(rows: DataFrame, by: Sequence[str], per: str = "hour") -> DataFrame:
+    """Count the validly timed rows of a device table as ``n``, per group and clock hour or minute ``ts``.
+
+    This is the fast way in for jobs that need no more than that. Rows are grouped on the text of their hour or
+    minute, so that calendar and zone rules are consulted once per group. Hours suit output zones that are
+    whole hours off UTC, and minutes all others.
+    """
+    if "local_time" in rows.columns:
+        name, shape, zeros = "local_time", clock.WRIST_TIME, ":00:00:0"
+    else:
+        name, shape, zeros = "utc_time", clock.PHONE_TIME, ":00:00"
+    text = F.col(name)
+    # Before zones were standardised, midnight could fall on any second.
+    width = F.when(text < "1973", _TEXT_UP_TO["second"]).otherwise(_TEXT_UP_TO[per])
+    groups = rows.where(clock.has_shape(text, shape)).groupBy(*by, F.substring(text, 1, width).alias(name))
+    start = F.concat(text, F.substr(F.lit(zeros), F.length(text) - _TEXT_UP_TO["hour"] + 1))
+    return with_event_time(groups.agg(F.count("*").alias("n")).withColumn(name, start))
+
+
 def read_events(spark: SparkSession, data_dir: str, name: str, *streams: str) -> DataFrame:
     """The validly timed rows of a device table, of all streams unless some are named."""
-    rows = read_table(spark, data_dir, name)
-    return with_event_time(rows.where(F.col("stream").isin(*streams)) if streams else rows)
+    return with_event_time(_of_streams(read_table(spark, data_dir, name), streams))
+
+
+def read_hours(spark: SparkSession, data_dir: str, name: str, *streams: str) -> DataFrame:
+    """The *hourly counts* of a phone table: rows per subject, stream and hour ``ts``, as ``n``."""
+    return count_by_clock(_of_streams(read_table(spark, data_dir, name), streams), SERIES)
 
 
 def pool_events(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
-    """The validly timed rows of several device tables, with the table's name as ``source``."""
-    return union_sources(read_events(spark, data_dir, name).withColumn("source", F.lit(name)) for name in names)
+    """The validly timed rows of several device tables."""
+    return union_sources(read_events(spark, data_dir, name) for name in names)
+
+
+def pool_hours(spark: SparkSession, data_dir: str, names: Sequence[str], by: Sequence[str] = SUBJECT) -> DataFrame:
+    """The hourly counts of several device tables, with the table's name as ``source``."""
+    return union_sources(
+        count_by_clock(read_table(spark, data_dir, name), by).withColumn("source", F.lit(name)) for name in names
+    )
+
+
+def _of_streams(rows: DataFrame, streams: Sequence[str]) -> DataFrame:
+    return rows.where(F.col("stream").isin(*streams)) if streams else rows

@@ -51,13 +51,16 @@ def block_lines(blocks: DataFrame) -> DataFrame:
     return numbered.drop("text", "is_first", "first_line", "position")
 
 
-def csv_by_header(files: DataFrame, keep: Sequence[str], columns: Mapping[str, str], required: Sequence[str]) -> DataFrame:
+def csv_by_header(
+    files: DataFrame, keep: Sequence[str], columns: Mapping[str, str], required: Sequence[str]
+) -> DataFrame:
     """The lines of CSV files, each file's fields bound by its own header.
 
     ``columns`` maps output columns to header names; they are text, null if absent or blank. A file is
     ``usable`` if it has all the ``required`` headers. Any other gives one row, without a line.
     """
-    blocks = compute_once(text_blocks(files, keep, header=True), "header", F.transform(split_csv(F.col("header")), csv_value))
+    titles = F.transform(split_csv(F.col("header")), csv_value)
+    blocks = compute_once(text_blocks(files, keep, header=True), "header", titles)
     usable = F.size(F.array_except(F.lit(list(required)), "header")) == 0
     bound = blocks.where(usable | F.col("is_first")).withColumns(
         {
@@ -91,7 +94,9 @@ def _read_whole(path: str, stream: BinaryIO) -> Iterator[dict]:
     yield {"text": stream.read().decode(errors="replace")}
 
 
-def _cut_into_blocks(has_header: bool, skip_lines: int, block_bytes: int, path: str, stream: BinaryIO) -> Iterator[dict]:
+def _cut_into_blocks(
+    has_header: bool, skip_lines: int, block_bytes: int, path: str, stream: BinaryIO
+) -> Iterator[dict]:
     stream = _checked_stream(path, stream, block_bytes)
     if stream is None:
         yield {"readable": False, "is_first": True, "header": "", "text": ""}
@@ -105,7 +110,13 @@ def _cut_into_blocks(has_header: bool, skip_lines: int, block_bytes: int, path:
         line_no, header = line_no + 1, _decode(line)
     for index in itertools.count():
         block = stream.read(block_bytes) + stream.readline()
-        yield {"readable": True, "is_first": index == 0, "header": header, "first_line": line_no, "text": _decode(block)}
+        yield {
+            "readable": True,
+            "is_first": index == 0,
+            "header": header,
+            "first_line": line_no,
+            "text": _decode(block),
+        }
         if len(block) < block_bytes:
             return
         line_no += block.count(b"\n")

@@ -19,7 +19,8 @@ def keep_daily_counts(samples: DataFrame, consents: DataFrame, table: StoredTabl
     """Count a stream of raw samples per study day into a table keyed by ``DAILY_KEY``."""
     measures = {"data_points": F.count("*"), "last_received_at": F.max("received_at")}
     counts = summarize(localize(with_event_time(samples)), [*SERIES, *DAILY], measures)
-    return upsert_updates(counts, table, lambda days: on_study_calendar(days, consents).select(*SERIES, *DAY_COLUMNS, *measures))
+    columns = [*SERIES, *DAY_COLUMNS, *measures]
+    return upsert_updates(counts, table, lambda changed: on_study_calendar(changed, consents).select(*columns))
 
 
 def keep_imaging_series(headers: DataFrame, consents: DataFrame, table: StoredTable) -> DataStreamWriter:

@@ -40,7 +40,9 @@ def accumulate(table: StoredTable, partials: DataFrame, combine: Measures, load:
     table.write(summarize(partials, table.key, combine), load)
 
 
-def upsert_updates(aggregate: DataFrame, table: StoredTable, finish: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+def upsert_updates(
+    aggregate: DataFrame, table: StoredTable, finish: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
     """Store the rows of a streaming aggregation that each batch changes, after ``finish`` has shaped them."""
 
     def store(changed: DataFrame, batch: int) -> None:

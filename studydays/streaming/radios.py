@@ -14,6 +14,7 @@ from studydays.functions.clock import HOUR, MICROS, UTC
 from studydays.functions.text import non_blank
 from studydays.keys import DAILY, SERIES
 from studydays.operators.calendar import label_slots, localize, number_days
+from studydays.operators.frames import union_sources
 from studydays.operators.summaries import DAY_COLUMNS, Measures, summarize
 from studydays.sinks.stored_table import StoredTable
 from studydays.sources.tables import with_event_time
@@ -35,8 +36,9 @@ class _RadioTables:
         """Take in partial aggregates per key and ``radio``. The summary is written last, which completes the load."""
         per_radio = materialize(per_radio, "radio-load")
         nearby = on_dates_of(per_radio, self._date)
-        new = insert_new(self._counted, per_radio.select(*self.summary.key, "radio").dropna(subset="radio"), load, nearby)
-        partials = per_radio.withColumn("radios", F.lit(0)).unionByName(new.withColumn("radios", F.lit(1)), allowMissingColumns=True)
+        seen = per_radio.select(*self.summary.key, "radio").dropna(subset="radio")
+        new = insert_new(self._counted, seen, load, nearby)
+        partials = union_sources([per_radio.withColumn("radios", F.lit(0)), new.withColumn("radios", F.lit(1))])
         accumulate(self.summary, partials, {**combine, "radios": F.sum("radios")}, load, nearby)
 
 
@@ -52,13 +54,19 @@ class DailyRadios:
             return
         sums = {"sightings": F.count("*"), "rssi_sum": F.sum("rssi"), "rssi_count": F.count("rssi")}
         by = [*SERIES, *DAILY, non_blank("hashed_mac").alias("radio")]
-        per_radio = summarize(localize(with_event_time(scans)), by, {**sums, "first_load": F.lit(load), "last_load": F.lit(load)})
-        combine = {**{name: F.sum(name) for name in sums}, "first_load": F.min("first_load"), "last_load": F.max("last_load")}
+        loads = dict.fromkeys(["first_load", "last_load"], F.lit(load))
+        per_radio = summarize(localize(with_event_time(scans)), by, {**sums, **loads})
+        combine = {
+            **{name: F.sum(name) for name in sums},
+            "first_load": F.min("first_load"),
+            "last_load": F.max("last_load"),
+        }
         self._tables.merge(label_slots(number_days(per_radio, consents)), combine, load)
 
     def read(self) -> DataFrame:
         mean = F.try_divide("rssi_sum", "rssi_count").alias("rssi_mean")
-        return self._tables.summary.read().select(*SERIES, *DAY_COLUMNS, "sightings", "radios", mean, "first_load", "last_load")
+        days = self._tables.summary.read()
+        return days.select(*SERIES, *DAY_COLUMNS, "sightings", "radios", mean, "first_load", "last_load")
 
 
 class HourlyRadios:
@@ -90,8 +98,13 @@ class HourlyRadios:
             "late_rows": F.count_if(is_late),
             "rssi_max": F.max(F.when(~is_late, F.col("rssi"))),
         }
-        combine = {"on_time_rows": F.sum("on_time_rows"), "late_rows": F.sum("late_rows"), "rssi_max": F.max("rssi_max")}
+        combine = {
+            "on_time_rows": F.sum("on_time_rows"),
+            "late_rows": F.sum("late_rows"),
+            "rssi_max": F.max("rssi_max"),
+        }
         self._tables.merge(summarize(events, by, measures), combine, load)
 
     def read(self) -> DataFrame:
-        return self._tables.summary.read().select(*SERIES, "hour_start", "on_time_rows", "late_rows", "radios", "rssi_max")
+        hours = self._tables.summary.read()
+        return hours.select(*SERIES, "hour_start", "on_time_rows", "late_rows", "radios", "rssi_max")

@@ -11,20 +11,16 @@ from studydays.operators.calendar import localize, number_days, on_study_calenda
 from studydays.operators.summaries import DAY_COLUMNS, measure_stats, summarize
 
 
-def counts_in_zones(events: DataFrame, consents: DataFrame, zones: Sequence[str]) -> DataFrame:
-    """Samples per study day as seen from each of several time zones, in one pass.
-
-    Samples are counted per second first, so zone rules are consulted per second rather than per sample.
-    """
-    seconds = events.groupBy(*SUBJECT, F.timestamp_seconds(F.unix_seconds("ts")).alias("ts")).count()
+def counts_in_zones(minutes: DataFrame, consents: DataFrame, zones: Sequence[str]) -> DataFrame:
+    """Counts ``n`` per minute ``ts``, added up per study day as seen from each of several time zones."""
 
     def seen_from(zone: str) -> Column:
         slots = time_slots(F.col("ts"), zone)
         view = F.struct(F.lit(zone).alias("output_tz"), *(slots[name].alias(name) for name in DAILY))
         return F.when(~in_repeated_hour(F.col("ts"), zone), view)
 
-    views = seconds.select(*SUBJECT, "count", F.inline(F.array(*map(seen_from, zones)))).dropna(subset="output_tz")
-    daily = summarize(views, [*SUBJECT, "output_tz", *DAILY], {"data_points": F.sum("count")})
+    views = minutes.select(*SUBJECT, "n", F.inline(F.array(*map(seen_from, zones)))).dropna(subset="output_tz")
+    daily = summarize(views, [*SUBJECT, "output_tz", *DAILY], {"data_points": F.sum("n")})
     return on_study_calendar(daily, consents).select(*SUBJECT, "output_tz", *DAY_COLUMNS, "data_points")
 
 

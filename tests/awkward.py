@@ -98,19 +98,39 @@ def write_tables(folder, seed: int = 7) -> str:
             for line, (study, subject, consent) in reversed(list(enumerate(CONSENT_LINES)))
         ],
         "phone_motion": rows(
-            900, stream=["accelerometer", "accelerometer", "gyro", "new_3d sensor"], accuracy=["high", "", None], x=axis, y=axis, z=axis
+            900, stream=[
+                "accelerometer",
+                "accelerometer",
+                "gyro",
+                "new_3d sensor",
+            ], accuracy=["high", "", None], x=axis, y=axis, z=axis
         ),
         "phone_events": rows(
             1500,
             stream=["app_log", "ios_log", "ios_log", "power_state", "proximity", "reachability", "survey_timings"],
-            event=[None, "", "", "NA", "Locked", "locked", "Screen turned on", "NearUser", "a.b", "day", "notified", "submitted"],
+            event=[
+                None,
+                "",
+                "",
+                "NA",
+                "Locked",
+                "locked",
+                "Screen turned on",
+                "NearUser",
+                "a.b",
+                "day",
+                "notified",
+                "submitted",
+            ],
             battery=[0.1, 0.1005, 0.6225, 1.0, -1.0, None, NAN],
             memory=[1e7, 3e7, 5.0, None, -INF],
             survey_id=["daily", "daily", "", None],
             question_id=["Survey first rendered and displayed to user", "User hit submit", "q1", None],
         )
         + rows(6, stream=["app_log"], utc_time=["1970-01-01T00:00:01.5", "1969-12-31T23:59:59.5"]),
-        "phone_scans": rows(500, stream=["bluetooth", "wifi"], hashed_mac=number, rssi=[-40, -41, 0, None], frequency=[2412, 5180, None]),
+        "phone_scans": rows(
+            500, stream=["bluetooth", "wifi"], hashed_mac=number, rssi=[-40, -41, 0, None], frequency=[2412, 5180, None]
+        ),
         "phone_calls": rows(
             300,
             stream=["calls"],
@@ -126,7 +146,12 @@ def write_tables(folder, seed: int = 7) -> str:
             message_length=["10", "007", "2.5", "0.0625", "-3", "1e2", "4.", " 4", "MMS", "", None],
         ),
         "wrist_samples": rows(
-            500, serial_no=["w1", "w1", "w2", ""], upload_id=list(range(40)), x=axis, y=[0.5], z=axis, lux=[0.1, 0.1, NAN], temperature=[21.0, 31.5, None]
+            500, serial_no=[
+                "w1",
+                "w1",
+                "w2",
+                "",
+            ], upload_id=list(range(40)), x=axis, y=[0.5], z=axis, lux=[0.1, 0.1, NAN], temperature=[21.0, 31.5, None]
         ),
         "mri_headers": [
             {**row, "path": f"{rng.choice('aBé')}/{index}.dcm"}
@@ -140,7 +165,17 @@ def write_tables(folder, seed: int = 7) -> str:
                     patient_id=[None, "id"],
                     patient_name=[None, "name"],
                     patient_age=["034Y", "228M", "Y", "99999999999Y", None],
-                    series_description=["SMS_REST1", "SMS_a_", "SMS", "SMS_x_SBRef", "ASL", "T1 RMS", "T1", "sms", None],
+                    series_description=[
+                        "SMS_REST1",
+                        "SMS_a_",
+                        "SMS",
+                        "SMS_x_SBRef",
+                        "ASL",
+                        "T1 RMS",
+                        "T1",
+                        "sms",
+                        None,
+                    ],
                     software_versions=["", None],
                     series_number=[1, 2, 3, None],
                     instance_number=[1, 2, 3, 5, 0, -1, 2**31 - 1, None],
@@ -155,7 +190,9 @@ def write_tables(folder, seed: int = 7) -> str:
         ],
         "events": [
             {**row, "event_id": 1, "ts": rng.choice([moment(), moment(), None])}
-            for row in rows(200, user_id=[1, 2, None], event_type=["view", "View", "error", None], value=axis, props=number)
+            for row in rows(
+                200, user_id=[1, 2, None], event_type=["view", "View", "error", None], value=axis, props=number
+            )
         ],
         "archive_files": archive_rows(archive()),
     }
@@ -167,7 +204,7 @@ def write_tables(folder, seed: int = 7) -> str:
 def archive() -> dict[str, bytes | None]:
     files = {
         "GENERAL/A/A_metadata.csv": (
-            '﻿\r\nNotes, "Consent",Subject ID\r\n"a, ""b""",2024-03-05, 007\r\n,2024-01-01,007\r\n\r\n'
+            '\ufeff\r\nNotes, "Consent",Subject ID\r\n"a, ""b""",2024-03-05, 007\r\n,2024-01-01,007\r\n\r\n'
             ',2024-02-28,s1\r\n,,late\r\n,2024-03-01,late\r\n,2024-03-02,blank\r\n,2024-03-03,"x,""y"""\r\n'
             ",2024-03-04,elsewhere\r\n,2024-03-04,s1 \r\n,2024-03-04,\r\nshort"
         ).encode(),
@@ -181,7 +218,14 @@ def archive() -> dict[str, bytes | None]:
         "GENERAL/A/s1/physio/RAW/s1_240310_V1.acq": None,
         "GENERAL/A/s1/phone/raw/loose/2024-03-09 15_00_00.csv": b"x",
     }
-    for owner in ["GENERAL/A/007", "PROTECTED/A/007", 'GENERAL/A/x,"y"', "PROTECTED/A/elsewhere", "GENERAL/B_é/007", "GENERAL/C/unlisted"]:
+    for owner in [
+        "GENERAL/A/007",
+        "PROTECTED/A/007",
+        'GENERAL/A/x,"y"',
+        "PROTECTED/A/elsewhere",
+        "GENERAL/B_é/007",
+        "GENERAL/C/unlisted",
+    ]:
         kinds = _phone_files() | _wrist_files() | _image_files() | _session_files(owner.rpartition("/")[2])
         files.update({f"{owner}/{path}": content for path, content in kinds.items()})
     return files
@@ -197,8 +241,12 @@ def _phone_files() -> dict[str, bytes | None]:
     stamp = "2024-03-09 15_00_00"
     files = {
         f"accelerometer/{stamp}.csv": motion,
-        f"accelerometer/a+b %20/{stamp}.csv.gz": gzip.compress(motion[:40], mtime=0) + gzip.compress(motion[40:], mtime=0),
-        "accelerometer/2024-13-40 15_00_00.csv": "﻿\r\n\r\nz, UTC time\r\n1,2024-04-20T12:00:00\r\n\r\nz, UTC time\r\n \r\n2\r\n".encode(),
+        f"accelerometer/a+b %20/{stamp}.csv.gz": gzip.compress(
+            motion[:40], mtime=0
+        ) + gzip.compress(motion[40:], mtime=0),
+        "accelerometer/2024-13-40 15_00_00.csv": (
+            "\ufeff\r\n\r\nz, UTC time\r\n1,2024-04-20T12:00:00\r\n\r\nz, UTC time\r\n \r\n2\r\n".encode()
+        ),
         "accelerometer/2024-03-09 16_00_00.csv.gz": gzip.compress(motion, mtime=0)[:-5],
         "accelerometer/2024-03-09 17_00_00.csv.gz": motion,
         "accelerometer/2024-03-09 18_00_00.csv.gz": gzip.compress(b"", mtime=0),
@@ -210,8 +258,12 @@ def _phone_files() -> dict[str, bytes | None]:
         f"accelerometer/{stamp} (1).csv": motion,
         f"accelerometer/.trash/{stamp}.csv": motion,
         f"gyro/{stamp}.csv": b"UTC time\n2024-01-01T12:00:00\n",
-        f"app_log/{stamp}.csv": upload("event", '"' + 'long, ""quoted"" ' * 5000 + '"', 'say "hi"', '"open', "NA", '""'),
-        f"ios_log/{stamp}.csv": upload("event,battery,memory", "launch,0.2,1", "Launch,0.6225,3e4", ",NaN,", "battery_min,0.9,5"),
+        f"app_log/{stamp}.csv": upload(
+            "event", '"' + 'long, ""quoted"" ' * 5000 + '"', 'say "hi"', '"open', "NA", '""'
+        ),
+        f"ios_log/{stamp}.csv": upload(
+            "event,battery,memory", "launch,0.2,1", "Launch,0.6225,3e4", ",NaN,", "battery_min,0.9,5"
+        ),
         f"power_state/{stamp}.csv": upload("event", "Locked", "locked", '"Saver, on"', "", "Screen turned on"),
         f"proximity/{stamp}.csv": upload("event", ""),
         f"reachability/{stamp}.csv": upload("event", "wifi", "WiFi"),
@@ -220,8 +272,15 @@ def _phone_files() -> dict[str, bytes | None]:
         f"survey_timings/{stamp}.csv.gz": gzip.compress(upload("event", "notified"), mtime=0),
         f"bluetooth/{stamp}.csv": upload("hashed MAC,RSSI", "a,-40", "b,-40.5", ",99999999999"),
         f"wifi/{stamp}.csv": upload("hashed MAC,frequency,RSSI", "a,2412,-40", "a,,+3"),
-        f"calls/{stamp}.csv": upload("hashed phone number,call type,duration in seconds", "a,Incoming Call,10", ",Incoming Call,x", "b,Missed Call,0"),
-        f"texts/{stamp}.csv": upload("hashed phone number,sent vs received,message length", "a,sent SMS,10", "b,sent MMS,MMS", "a,draft,3"),
+        f"calls/{stamp}.csv": upload(
+            "hashed phone number,call type,duration in seconds",
+            "a,Incoming Call,10",
+            ",Incoming Call,x",
+            "b,Missed Call,0",
+        ),
+        f"texts/{stamp}.csv": upload(
+            "hashed phone number,sent vs received,message length", "a,sent SMS,10", "b,sent MMS,MMS", "a,draft,3"
+        ),
         f"identifiers/{stamp}.csv": upload("model,os_version,device_os", '"Fone 9,2",12.10,NA', ",,"),
         f"gps/{stamp}.csv": b"",
         f"gps/{stamp}.csv.lock": None,
@@ -261,7 +320,10 @@ def _wrist_files() -> dict[str, bytes | None]:
         record("2024-03-10", "03:30", 1, -1),
         record("2024-11-03", "01:30", 1, None),
         *(record("2024-03-09", "10:00", rate, 1) for rate in ["-5", 30.0, "30 Hz", True, 2**31, [], {}, " 3"]),
-        *(record(date, time, 1, 1) for date, time in [("", ""), (20240309, ""), ("2024-03-09", "9:00"), ("2024-03-09", "24:00")]),
+        *(
+            record(date, time, 1, 1)
+            for date, time in [("", ""), (20240309, ""), ("2024-03-09", "9:00"), ("2024-03-09", "24:00")]
+        ),
     ]
     columns = {key: {str(label): row[key] for label, row in enumerate(records) if key in row} for key in records[0]}
     return {
@@ -287,11 +349,15 @@ def _image_files() -> dict[str, bytes | None]:
     visit = {"study_date": "20240310", "study_time": "150000.5", "patient_name": "Zoë^A, B", "patient_age": "034Y"}
     rest = {**visit, "series_description": "SMS_REST1", "series_number": "5", "repetition_time": "800"}
     private = open_sequence(0x00411001, "UN", element(0x00200013, None, b"77"))
-    first = dicom(**rest, instance_number="3", image_rows=104, pixel_spacing="2.0\\2.4", echo_time=" 3.05e1", extra=private)
+    first = dicom(
+        **rest, instance_number="3", image_rows=104, pixel_spacing="2.0\\2.4", echo_time=" 3.05e1", extra=private
+    )
     files = {
         "v1/scan5/1.dcm": first,
         "v1/scan5/2.dcm": dicom(IMPLICIT, **rest, instance_number="4", echo_time="n/a", pixel_spacing=""),
-        "v1/3.dcm": dicom(**visit, series_description="T1_RMS", series_number="6", instance_number="", accession_number=""),
+        "v1/3.dcm": dicom(
+            **visit, series_description="T1_RMS", series_number="6", instance_number="", accession_number=""
+        ),
         "v1/4.dcm": dicom(**visit, series_description="localizer", series_number="1"),
         "v2/1.dcm": dicom(study_date="20241103", study_time="053000", series_description="ASL", series_number="2"),
         "v2/cut_in_pixels.dcm": first[:-4],
@@ -328,7 +394,10 @@ def _session_files(subject: str) -> dict[str, None]:
         ],
         "physio/raw": ["x_240310_V1.acq", "x_240310_V2_b.acq", "x_240310_V2_c.acq", "x_240310.acq", "x_24031_V1.acq"],
         "onsite_interview/raw": [
-            *(f"{subject}_240310/{name}" for name in ["a.MP4.lock", "b.c.mp4.lock", "c.mp4", "d.lock", "sub/e.mp4.lock"]),
+            *(
+                f"{subject}_240310/{name}"
+                for name in ["a.MP4.lock", "b.c.mp4.lock", "c.mp4", "d.lock", "sub/e.mp4.lock"]
+            ),
             f"{subject}_late_MS1/a.wav.lock",
             f"{subject}/a.wav.lock",
             "240311_room_MS2/a.time_codes.lock",

@@ -172,7 +172,9 @@ def watch_records(archive: dict):
             labels = {label for column in records.values() for label in column}
             records = [{key: column[label] for key, column in records.items() if label in column} for label in labels]
         for record in records if required <= {key for record in records for key in record} else []:
-            time = moment(f"{record.get('date_watch')} {record.get('time_watch_new') or '00:00'}", r" \d\d:\d\d", NEW_YORK)
+            time = moment(
+                f"{record.get('date_watch')} {record.get('time_watch_new') or '00:00'}", r" \d\d:\d\d", NEW_YORK
+            )
             values = [setting(record.get("watch_sampling_new")), setting(record.get("hand_watch_new"))]
             if time and None not in values:
                 yield file, time, values
@@ -186,7 +188,9 @@ def image_headers(archive: dict):
                 raw = _data_set(data)
             except (struct.error, KeyError):
                 continue
-            yield file, {name: _tag_value(name, vr, raw[tag]) if tag in raw else None for name, (tag, vr) in ELEMENTS.items()}
+            yield file, {
+                name: _tag_value(name, vr, raw[tag]) if tag in raw else None for name, (tag, vr) in ELEMENTS.items()
+            }
 
 
 def _data_set(data: bytes) -> dict[int, bytes]:
@@ -200,7 +204,9 @@ def _data_set(data: bytes) -> dict[int, bytes]:
 
 def _element(data: bytes, position: int, explicit: bool) -> tuple[int, bytes, int]:
     group, number, vr = struct.unpack_from("<HH2s", data, position)
-    layout = "<4xI" if not explicit or group == 0xFFFE else "<8xI" if vr in (b"OB", b"OW", b"SQ", b"UN", b"UT") else "<6xH"
+    layout = "<4xI" if not explicit or group == 0xFFFE else "<8xI" if vr in (
+        b"OB", b"OW", b"SQ", b"UN", b"UT"
+    ) else "<6xH"
     (length,), position = struct.unpack_from(layout, data, position), position + struct.calcsize(layout)
     if length != UNDEFINED:
         return group << 16 | number, struct.unpack_from(f"{length}s", data, position)[0], position + length

@@ -49,7 +49,9 @@ def reports(archive: dict, consents: dict, per_zone=False, per_second=False, zon
 
     for file, datatype, category, time, item in _events(archive):
         local = time.astimezone(zone)
-        if (file.study, file.subject) in consents and local.replace(fold=0).utcoffset() == local.replace(fold=1).utcoffset():
+        if (
+            file.study, file.subject
+        ) in consents and local.replace(fold=0).utcoffset() == local.replace(fold=1).utcoffset():
             series, row = place(file, datatype, category, time)
             slots[series, row if per_second else row._replace(timeofday=None)].append(item)
 
@@ -118,7 +120,9 @@ def _phone_measures(stream: str, rows: list[dict], whole_day: list[dict]) -> dic
         case "bluetooth" | "wifi":
             columns = {"hashed MAC": str, "RSSI": integer} | ({"frequency": integer} if stream == "wifi" else {})
             for name, read in columns.items():
-                measures[f"num_of_unique_{name.replace(' ', '_')}"] = len({(row["second"], read(row.get(name))) for row in rows})
+                measures[f"num_of_unique_{name.replace(' ', '_')}"] = len(
+                    {(row["second"], read(row.get(name))) for row in rows}
+                )
         case "calls":
             for kind in ("incoming", "outgoing", "missed"):
                 label = f"{kind.title()} Call"
@@ -129,23 +133,37 @@ def _phone_measures(stream: str, rows: list[dict], whole_day: list[dict]) -> dic
                 measures.update({} if kind == "missed" else spread(f"{kind}_call_duration_in_seconds", durations))
         case "texts":
             for way in ("received", "sent"):
-                sms, mms = ([row for row in rows if row.get("sent vs received") == f"{way} {kind}"] for kind in ("SMS", "MMS"))
+                sms, mms = (
+                    [row for row in rows if row.get("sent vs received") == f"{way} {kind}"] for kind in ("SMS", "MMS")
+                )
                 lengths = [row.get("message length", "") for row in sms + mms]
                 measures.update({f"{way}_sms_counts": len(sms), f"{way}_mms_counts": len(mms)})
-                measures.update({f"{way}_total_counts": len(sms + mms), f"{way}_total_unique_numbers": numbers(sms + mms)})
-                measures.update(spread(f"{way}_total_message_length", _exact(filter(re.compile(r"\d+(\.\d+)?").fullmatch, lengths))))
+                measures.update(
+                    {f"{way}_total_counts": len(sms + mms), f"{way}_total_unique_numbers": numbers(sms + mms)}
+                )
+                measures.update(
+                    spread(f"{way}_total_message_length", _exact(filter(re.compile(r"\d+(\.\d+)?").fullmatch, lengths)))
+                )
         case "power_state":
             measures.update(POWER_LABELS.get(event, event) for event in events)
         case "survey_timings":
-            measures.update(filter(None, (row.get("event") or SURVEY_MARKERS.get(row.get("question id")) for row in rows)))
+            measures.update(
+                filter(None, (row.get("event") or SURVEY_MARKERS.get(row.get("question id")) for row in rows))
+            )
         case "proximity":
             measures.update(events)
         case "ios_log":
             measures.update(events)
             for name in ("battery", "memory"):
                 values = _exact(real(row.get(name)) for row in whole_day)
-                for suffix, aggregate, needs in [("min", min, 1), ("max", max, 1), ("variance", statistics.variance, 2)]:
-                    measures.update({f"{name}_{suffix}": _three_places(aggregate(values))} if len(values) >= needs else {})
+                for suffix, aggregate, needs in [
+                    ("min", min, 1),
+                    ("max", max, 1),
+                    ("variance", statistics.variance, 2),
+                ]:
+                    measures.update(
+                        {f"{name}_{suffix}": _three_places(aggregate(values))} if len(values) >= needs else {}
+                    )
         case _:
             names = {"app_log": "events", "gps": "hours", "devicemotion": "hours", "audio_recordings": "recordings"}
             measures[(names | {"survey_answers": "surveys"}).get(stream, "data_points")] = len(rows)
@@ -156,7 +174,11 @@ def _imaging_rows(archive: dict, per_zone: bool):
     groups = defaultdict(list)
     for file, tags in plain_readers.image_headers(archive):
         description = tags["series_description"] or ""
-        kinds = [kind for kind, shape in [("bold", "SMS.*"), ("asl", "ASL.*"), ("t1", "T1.*RMS")] if re.fullmatch(shape, description)]
+        kinds = [
+            kind
+            for kind, shape in [("bold", "SMS.*"), ("asl", "ASL.*"), ("t1", "T1.*RMS")]
+            if re.fullmatch(shape, description)
+        ]
         text = re.sub(r"^(....)(..)(..) (..)(..)", r"\1-\2-\3 \4:\5:", f"{tags['study_date']} {tags['study_time']}")
         time = moment(text, r" \d\d:\d\d:\d\d(\.\d{1,6})?")
         if kinds and time and tags["series_number"] is not None and not description.endswith("SBRef"):
@@ -173,7 +195,9 @@ def _imaging_rows(archive: dict, per_zone: bool):
             "seriesType": kind,
             "seriesNum": tags["series_number"],
             "frameNum": frames,
-            "seriesDurationSec": None if None in (frames, tags["repetition_time"]) else tags["repetition_time"] * frames / 1000,
+            "seriesDurationSec": None if None in (
+                frames, tags["repetition_time"]
+            ) else tags["repetition_time"] * frames / 1000,
         }
         settings = {
             "tr": tags["repetition_time"],

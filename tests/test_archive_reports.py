@@ -80,7 +80,9 @@ def test_whole_archive(spark, data_dir, archive, tmp_path):
 
 def test_selection_in_utc(spark, data_dir, archive, tmp_path):
     everything = reports(archive, eligible(archive), zone=UTC)
-    chosen = {series: rows for series, rows in everything.items() if series.category in ("accelerometer", "survey_answers")}
+    chosen = {
+        series: rows for series, rows in everything.items() if series.category in ("accelerometer", "survey_answers")
+    }
     expected = [
         (series.study, series.subject, camel(series.category), row.day, row.weekday, row.offset)
         + (sum(row.measures.values()) or None, file_name(series, 5, 32))
@@ -101,7 +103,9 @@ def test_heaviest_subject(spark, data_dir, archive):
         days = [row.day for row in rows if row.weekday]
         if series.datatype == "phone":
             name = file_name(series, rows[0].day, days[-1])
-            expected.append((*subject, camel(series.category), name, days[0], days[-1], len(rows), len(rows) - len(days)))
+            expected.append(
+                (*subject, camel(series.category), name, days[0], days[-1], len(rows), len(rows) - len(days))
+            )
     assert_same_rows(archive_jobs.summarize_subject(spark, data_dir), expected)
 
 
@@ -136,7 +140,11 @@ def test_watch_swap_reports(spark, data_dir, archive):
 def test_imaging_reports(spark, data_dir, archive):
     actual = archive_jobs.mri_reports(spark, data_dir)
     expected = [
-        (*start, row.timeofday, *(None if value == "" else value for value in map(row.measures.get, actual.columns[6:])))
+        (
+            *start,
+            row.timeofday,
+            *(None if value == "" else value for value in map(row.measures.get, actual.columns[6:])),
+        )
         for start, row, _ in rows_of(data_dir, archive, "mri")
     ]
     assert_same_rows(actual, expected)
@@ -169,10 +177,15 @@ def test_listing_does_not_enter_unselected_folders(spark, archive_folder):
 
 def test_streams_outside_the_default_run_are_reported_when_named(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(gate, "BROADCAST_LIMIT_BYTES", 0)
-    selection = Selection(subjects=["007", "unlisted"], data_types=["phone"], streams=["reachability", "identifiers", "bluetooth"])
+    selection = Selection(
+        subjects=["007", "unlisted"], data_types=["phone"], streams=["reachability", "identifiers", "bluetooth"]
+    )
     settings = Settings(selection, day_from=4, day_to=5, input_tz="Europe/Paris", tag="check")
     report_archive(read_table(spark, awkward_dir, "archive_files"), str(tmp_path), settings)
-    written = {name: [",".join(line[1:4] + line[8:]) for line in read_report(tmp_path / name)] for name in report_files(tmp_path)}
+    written = {
+        name: [",".join(line[1:4] + line[8:]) for line in read_report(tmp_path / name)]
+        for name in report_files(tmp_path)
+    }
     assert written == {
         "A-007-phone_reachability_check_daily-day4to5.csv": [
             "day,timeofday,weekday,UTC_offset,cellular,unreachable,wifi,WiFi",
@@ -199,7 +212,9 @@ def test_streams_outside_the_default_run_are_reported_when_named(spark, awkward_
 )
 def test_one_subject_refuses_bad_requests_and_writes_nothing(spark, awkward_dir, tmp_path, subject, start_date, error):
     with pytest.raises(error):
-        report_one_subject(read_table(spark, awkward_dir, "archive_files"), str(tmp_path), "A", subject, "physio", start_date)
+        report_one_subject(
+            read_table(spark, awkward_dir, "archive_files"), str(tmp_path), "A", subject, "physio", start_date
+        )
     assert not any(tmp_path.iterdir())
 
 

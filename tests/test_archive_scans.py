@@ -85,13 +85,20 @@ def test_phone_events(spark, data_dir, archive):
 
 def test_phone_validation_and_quarantine(spark, data_dir, archive, tmp_path):
     expected = [
-        (file.path, file.stream, file.status, *([None] * 2 if file.lines is None else [len(file.events), file.lines - len(file.events)]))
+        (
+            file.path,
+            file.stream,
+            file.status,
+            *([None] * 2 if file.lines is None else [len(file.events), file.lines - len(file.events)]),
+        )
         for file in plain_readers.phone_files(archive)
     ]
     assert_same_rows(phone.phone_file_validation(spark, data_dir, str(tmp_path)), expected)
     files, lines = pq.read_table(tmp_path / "files"), pq.read_table(tmp_path / "lines")
     assert_same_rows(files.select(["path", "reason"]), [(row[0], row[2]) for row in expected if row[2] != "ok"])
-    assert_same_rows(lines.group_by("path").aggregate([("line", "count")]), [(row[0], row[4]) for row in expected if row[4]])
+    assert_same_rows(
+        lines.group_by("path").aggregate([("line", "count")]), [(row[0], row[4]) for row in expected if row[4]]
+    )
 
 
 def test_streamed_uploads(spark, data_dir, archive, tmp_path):
@@ -99,7 +106,9 @@ def test_streamed_uploads(spark, data_dir, archive, tmp_path):
     for file in files:
         for time, _ in file.events if file.lines else []:
             groups[file.study, file.subject, file.device_id, file.stream].append((time, file.path))
-    expected = [(*key, len({path for _, path in rows}), len(rows), min(rows)[0], max(rows)[0]) for key, rows in groups.items()]
+    expected = [
+        (*key, len({path for _, path in rows}), len(rows), min(rows)[0], max(rows)[0]) for key, rows in groups.items()
+    ]
     assert_same_rows(stream_phone_uploads(spark, data_dir, str(tmp_path)), expected)
     quarantine = UploadStore(spark, f"{tmp_path}/uploads").quarantine().select("path", "reason")
     assert_same_rows(quarantine, [(file.path, file.status) for file in files if file.status != "ok"])
@@ -114,18 +123,28 @@ def test_phone_identifiers(spark, data_dir, archive):
             if local.replace(fold=0).utcoffset() == local.replace(fold=1).utcoffset():
                 days[subject].add(day := (local.date() - consents[subject]).days + 1)
                 fields = map(row.get, ["device_os", "os_version", "model", "app_version"])
-                expected.append((*subject, day, local.isoweekday(), f"{local:%T}", f"{local:%z}", file.device_id, *fields))
-    expected += [(*subject, day, *[None] * 8) for subject, seen in days.items() for day in set(range(1, max(seen))) - seen]
+                expected.append(
+                    (*subject, day, local.isoweekday(), f"{local:%T}", f"{local:%z}", file.device_id, *fields)
+                )
+    expected += [
+        (*subject, day, *[None] * 8) for subject, seen in days.items() for day in set(range(1, max(seen))) - seen
+    ]
     assert_same_rows(phone.phone_identifiers(spark, data_dir), expected)
 
 
 def test_actigraphy_samples(spark, data_dir, archive):
-    expected = [(file.path, file.study, file.subject, time, *values) for file, time, values in plain_readers.wrist_samples(archive)]
+    expected = [
+        (file.path, file.study, file.subject, time, *values)
+        for file, time, values in plain_readers.wrist_samples(archive)
+    ]
     assert_same_rows(wrist.actigraphy_csv_scan(spark, data_dir), expected)
 
 
 def test_watch_forms(spark, data_dir, archive):
-    expected = [(file.path, file.study, file.subject, time, *values) for file, time, values in plain_readers.watch_records(archive)]
+    expected = [
+        (file.path, file.study, file.subject, time, *values)
+        for file, time, values in plain_readers.watch_records(archive)
+    ]
     assert_same_rows(wrist.watch_form_scan(spark, data_dir), expected)
 
 
@@ -154,9 +173,23 @@ def test_dicom_headers(spark, data_dir, archive):
 @pytest.mark.parametrize(
     "job, reasons",
     [
-        (consent.consent_sheet_scan, {"A_metadata": "bad_date", "B_é_metadata": "missing_columns", "D_metadata": "unreadable"}),
-        (wrist.watch_form_scan, {"cut_off": "bad_json", "trailing_text": "bad_json", "lacks_a_key": "missing_keys", "records": "bad_value"}),
-        (dicom_header_scan, {"cut_in_sequence": "cut_off", "big_endian": "unsupported_encoding", "text": "not_dicom", "null": "unreadable"}),
+        (
+            consent.consent_sheet_scan,
+            {"A_metadata": "bad_date", "B_é_metadata": "missing_columns", "D_metadata": "unreadable"},
+        ),
+        (
+            wrist.watch_form_scan,
+            {"cut_off": "bad_json", "trailing_text": "bad_json", "lacks_a_key": "missing_keys", "records": "bad_value"},
+        ),
+        (
+            dicom_header_scan,
+            {
+                "cut_in_sequence": "cut_off",
+                "big_endian": "unsupported_encoding",
+                "text": "not_dicom",
+                "null": "unreadable",
+            },
+        ),
     ],
 )
 def test_bad_input_is_saved_with_its_reason(spark, awkward_dir, tmp_path, job, reasons):
@@ -169,10 +202,22 @@ def test_a_large_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(spark,
     monkeypatch.setattr(text_files, "BLOCK_BYTES", 50)
     monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 100)
     text = ("\r\nid,name\r\n" + "".join(f"{line},é{line}\r\n" for line in range(3, 500))).encode()
-    files = archive_of(spark, {"plain.csv": text, "packed.csv.gz": gzip.compress(text), "small.csv": b"name,id\nx,2", "other.csv": b"a\n" * 99})
+    files = archive_of(
+        spark,
+        {
+            "plain.csv": text,
+            "packed.csv.gz": gzip.compress(text),
+            "small.csv": b"name,id\nx,2",
+            "other.csv": b"a\n" * 99,
+        },
+    )
     lines = text_files.csv_by_header(files, ["path"], {"id": "id", "name": "name"}, required=["id"])
-    expected = [(path, line, str(line), f"é{line}") for path in ("plain.csv", "packed.csv.gz") for line in range(3, 500)]
-    assert_same_rows(lines.dropna(subset="line").select("path", "line_no", "id", "name"), [*expected, ("small.csv", 2, "2", "x")])
+    expected = [
+        (path, line, str(line), f"é{line}") for path in ("plain.csv", "packed.csv.gz") for line in range(3, 500)
+    ]
+    assert_same_rows(
+        lines.dropna(subset="line").select("path", "line_no", "id", "name"), [*expected, ("small.csv", 2, "2", "x")]
+    )
     assert tuples(lines.where(~F.col("usable")).select("path", "line")) == [("other.csv", None)]
     tasks = {task for path, task in tuples(lines.select("path", F.spark_partition_id())) if path == "plain.csv"}
     assert len(tasks) > 4

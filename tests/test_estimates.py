@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, run_sql, tuples
 def test_distinct_radios_are_exact_for_small_groups(spark, data_dir):
     exact = f"""
         SELECT study, stream, coalesce(month, 'all'), count(*), count(DISTINCT hashed_mac)
-        FROM phone_scans JOIN (SELECT *, strftime(local_date, '%Y-%m') AS month FROM ({sql_spec("phone_times")})) USING (utc_time)
+        FROM phone_scans
+        JOIN (SELECT *, strftime(local_date, '%Y-%m') AS month FROM ({sql_spec("phone_times")})) USING (utc_time)
         WHERE hashed_mac <> ''
         GROUP BY study, stream, ROLLUP (month)
     """
@@ -23,7 +24,8 @@ def test_distinct_radios_are_exact_for_small_groups(spark, data_dir):
 
 def test_occupied_bins_are_exact_for_small_groups(spark, data_dir):
     exact = f"""
-        SELECT study, subject, frequency, max(bin) - min(bin) + 1 AS span, count(DISTINCT bin) AS n, 100 * (1 - n / span)
+        SELECT study, subject, frequency,
+            max(bin) - min(bin) + 1 AS span, count(DISTINCT bin) AS n, 100 * (1 - n / span)
         FROM (
             SELECT *, unnest(['seconds', 'minutes']) AS frequency, floor(epoch(ts) / unnest([1, 60]))::BIGINT AS bin
             FROM ({sql_spec("device_rows")})
@@ -35,7 +37,9 @@ def test_occupied_bins_are_exact_for_small_groups(spark, data_dir):
 
 def test_large_groups_are_close_and_unmoved_by_repeats_or_order(spark):
     columns = {name: F.lit("x") for name in ("study", "subject", "stream")}
-    events = spark.range(300_000).withColumns({**columns, "ts": F.timestamp_seconds(F.col("id") * 20), "hashed_mac": F.hex("id")})
+    events = spark.range(300_000).withColumns(
+        {**columns, "ts": F.timestamp_seconds(F.col("id") * 20), "hashed_mac": F.hex("id")}
+    )
 
     def estimated(rows) -> list[int]:
         radios = estimates.distinct_radios(rows).where(F.col("period") == "all").first().radios

@@ -1,13 +1,12 @@
 """Incremental jobs give the same tables however their input is batched, and wherever they stop."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from studydays.consent.register import merge_sheets, read_consents
 from studydays.consent.sheets import scan_sheets
 from studydays.keys import SUBJECT
 from studydays.sinks.stored_table import StoredTable
-from studydays.sources.tables import read_table
+from studydays.sources.tables import SCHEMAS, read_table
 from studydays.sql_specs import sql_spec
 from studydays.streaming import jobs
 from studydays.streaming.radios import DailyRadios, HourlyRadios
@@ -25,7 +24,9 @@ from tests.support import assert_same_rows, at, run_sql
         (jobs.stream_silence_alerts, "last_uploads"),
     ],
 )
-def test_a_stream_that_stops_around_a_write_resumes_exactly(spark, awkward_dir, tmp_path, monkeypatch, job, table, moment):
+def test_a_stream_that_stops_around_a_write_resumes_exactly(
+    spark, awkward_dir, tmp_path, monkeypatch, job, table, moment
+):
     write = StoredTable.write
 
     def stopping_write(self, rows, load, delete=None):
@@ -47,17 +48,24 @@ def test_loads_may_come_in_any_order_and_more_than_once(spark, awkward_dir):
     assert_same_rows(merged, run_sql(awkward_dir, sql_spec("merge_late_uploads")))
 
 
-SCAN = "study string, subject string, stream string, utc_time string, received_at timestamp, hashed_mac string, rssi int"
-
-
 def scans(spark, *entries: tuple[str, str, str]):
-    return spark.createDataFrame([("A", "007", "wifi", time, at(received), mac, -40) for time, received, mac in entries], SCAN)
+    fixed = {"study": "A", "subject": "007", "stream": "wifi", "rssi": -40}
+    rows = [{**fixed, "utc_time": time, "received_at": at(came), "hashed_mac": mac} for time, came, mac in entries]
+    return spark.createDataFrame(rows, SCHEMAS["phone_scans"])
 
 
 def test_a_load_writes_only_the_days_that_it_touches(spark, awkward_dir, tmp_path):
     daily, consents = DailyRadios(spark, str(tmp_path)), read_consents(spark, awkward_dir)
-    daily.apply(scans(spark, ("2024-03-08T12:00:00", "2024-03-09", "a"), ("2024-03-09T12:00:00", "2024-03-10", "a")), consents, 1)
-    daily.apply(scans(spark, ("2024-03-08T13:00:00", "2024-04-01", "a"), ("2024-03-08T13:00:00", "2024-04-01", "b")), consents, 2)
+    daily.apply(
+        scans(spark, ("2024-03-08T12:00:00", "2024-03-09", "a"), ("2024-03-09T12:00:00", "2024-03-10", "a")),
+        consents,
+        1,
+    )
+    daily.apply(
+        scans(spark, ("2024-03-08T13:00:00", "2024-04-01", "a"), ("2024-03-08T13:00:00", "2024-04-01", "b")),
+        consents,
+        2,
+    )
     assert_same_rows(daily.read().select("day", "sightings", "radios", "last_load"), [(1, 3, 2, 2), (2, 1, 1, 1)])
     assert_same_rows(StoredTable(spark, f"{tmp_path}/summary").read_load(2).select("day"), [(1,)])
 
@@ -65,16 +73,26 @@ def test_a_load_writes_only_the_days_that_it_touches(spark, awkward_dir, tmp_pat
 def test_late_scans_go_to_the_side_table(spark, tmp_path):
     hourly = HourlyRadios(spark, str(tmp_path))
     time = "2024-03-08T12:00:00"
-    hourly.apply(scans(spark, (time, "2024-03-10 12:00", "just in time"), (time, "2024-03-10 12:00:00.000001", "late")), 0)
+    hourly.apply(
+        scans(spark, (time, "2024-03-10 12:00", "just in time"), (time, "2024-03-10 12:00:00.000001", "late")), 0
+    )
     assert_same_rows(hourly.late_rows.read().select("hashed_mac"), [("late",)])
 
 
 def test_an_alert_opens_on_other_subjects_time_and_closes_on_its_own(spark, tmp_path):
     alerts = SilenceAlerts(spark, str(tmp_path))
-    uploads = [("quiet", "2024-03-01"), ("busy", "2024-03-04"), ("busy", "2024-03-04 00:00:01"), ("quiet", "2024-03-05")]
+    uploads = [
+        ("quiet", "2024-03-01"),
+        ("busy", "2024-03-04"),
+        ("busy", "2024-03-04 00:00:01"),
+        ("quiet", "2024-03-05"),
+    ]
     statuses = []
     for load, (subject, time) in enumerate(uploads):
-        alerts.apply(spark.createDataFrame([("A", subject, at(time))], "study string, subject string, received_at timestamp"), load)
+        alerts.apply(
+            spark.createDataFrame([("A", subject, at(time))], "study string, subject string, received_at timestamp"),
+            load,
+        )
         statuses.append([(row.subject, row.status) for row in alerts.read().collect()])
     assert statuses == [[], [], [("quiet", "open")], [("quiet", "closed")]]
 

@@ -13,7 +13,7 @@ from studydays.keys import SUBJECT
 from studydays.models import dropout, empty_days, habits, jobs, wear
 from studydays.models.classifier import Classifier
 from studydays.operators.calendar import localize, number_days
-from studydays.sources.tables import read_events
+from studydays.sources.tables import read_hours
 from studydays.sql_specs import sql_spec
 from tests.support import assert_same_rows, at, run_sql, tuples, write_table
 
@@ -26,9 +26,11 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
 def test_empty_days_are_predicted_better_than_by_their_share(spark, cohort_dir, tmp_path):
     scored = jobs.predict_empty_day(spark, cohort_dir, str(tmp_path)).toArrow()
     examples = f"""
-        SELECT study, subject, day, NOT list_contains(days, day) AS is_empty, consent_date + day - 1 >= '2024-07-01' AS scored
+        SELECT study, subject, day, NOT list_contains(days, day) AS is_empty,
+            consent_date + day - 1 >= '2024-07-01' AS scored
         FROM (
-            SELECT study, subject, consent_date, list(DISTINCT day) AS days, unnest(range(8, max(day) + 1))::INTEGER AS day
+            SELECT study, subject, consent_date, list(DISTINCT day) AS days,
+                unnest(range(8, max(day) + 1))::INTEGER AS day
             FROM ({sql_spec("calendar_motion")}) GROUP BY study, subject, consent_date
         )
     """
@@ -39,7 +41,9 @@ def test_empty_days_are_predicted_better_than_by_their_share(spark, cohort_dir,
     training_share = np.mean([row[3] for row in expected if not row[4]])
     assert area_under_roc(labels, scores) >= 0.65
     assert ((labels - scores) ** 2).mean() < ((labels - training_share) ** 2).mean()
-    assert pd.read_parquet(tmp_path / "quality").area_under_roc[0] == pytest.approx(area_under_roc(labels, scores), abs=0.01)
+    assert pd.read_parquet(tmp_path / "quality").area_under_roc[0] == pytest.approx(
+        area_under_roc(labels, scores), abs=0.01
+    )
 
 
 def test_dropout_is_predicted_for_held_out_subjects(spark, cohort_dir):
@@ -56,7 +60,7 @@ def test_dropout_is_predicted_for_held_out_subjects(spark, cohort_dir):
 
 def test_features_do_not_change_when_later_days_do(spark, sample_dir):
     consents = read_consents(spark, sample_dir)
-    motion, log = (read_events(spark, sample_dir, name) for name in ("phone_motion", "phone_events"))
+    motion, log = (read_hours(spark, sample_dir, name) for name in ("phone_motion", "phone_events"))
 
     def without_third_week(events):
         return number_days(localize(events), consents).where(~F.col("day").between(15, 21)).select(*events.columns)
@@ -74,14 +78,19 @@ def test_features_do_not_change_when_later_days_do(spark, sample_dir):
 @pytest.mark.parametrize("labels, probability", [([], 0.5), ([True, True], 1.0), ([False], 0.0)])
 def test_without_both_classes_the_share_is_predicted(spark, tmp_path, labels, probability):
     schema = "features array<double>, label boolean"
-    Classifier.fit(spark.createDataFrame([([1.0], label) for label in labels], schema), "label", 0.1).save(spark, str(tmp_path))
+    Classifier.fit(
+        spark.createDataFrame([([1.0], label) for label in labels], schema), "label", 0.1
+    ).save(spark, str(tmp_path))
     scored = Classifier.load(spark, str(tmp_path)).score(spark.createDataFrame([([2.0], None)], schema), "p")
     assert scored.first().p == probability
 
 
 def test_clusters_are_tight_settled_and_repeatable(spark, cohort_dir, tmp_path):
     clustered = jobs.cluster_collection_hours(spark, cohort_dir, str(tmp_path))
-    hours = f"SELECT DISTINCT study, subject, local_date, hour(local_ts) AS hour FROM phone_events JOIN ({sql_spec('phone_times')}) USING (utc_time)"
+    hours = f"""
+        SELECT DISTINCT study, subject, local_date, hour(local_ts) AS hour
+        FROM phone_events JOIN ({sql_spec("phone_times")}) USING (utc_time)
+    """
     counts = run_sql(cohort_dir, hours).to_pandas().groupby([*SUBJECT, "hour"]).size().unstack(fill_value=0)
     counts = counts[counts.sum(axis=1) >= 20]
     table = clustered.toArrow().to_pandas().set_index(SUBJECT).sort_index()
@@ -94,7 +103,7 @@ def test_clusters_are_tight_settled_and_repeatable(spark, cohort_dir, tmp_path):
     assert table.distance.sum() <= ((profiles - profiles.mean()) ** 2).to_numpy().sum() / 2
     assert pd.read_parquet(tmp_path / "clusters").n_subjects.sum() == len(table)
 
-    shuffled = habits.hour_profiles(read_events(spark, cohort_dir, "phone_events")).repartition(5)
+    shuffled = habits.hour_profiles(read_hours(spark, cohort_dir, "phone_events")).repartition(5)
     assert_same_rows(habits.cluster_profiles(shuffled, str(tmp_path / "again")), clustered)
 
 
@@ -103,11 +112,18 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, tmp_path, peak
     rows = [("A", str(number), 20, [float(hour == peak) for hour in range(24)]) for number, peak in enumerate(peaks)]
     profiles = spark.createDataFrame(rows, "study string, subject string, n_hours bigint, profile array<double>")
     found = habits.cluster_profiles(profiles, str(tmp_path)).collect()
-    assert len(found) == len(peaks) and {(row.cluster, row.distance) for row in found} == {(number, 0) for number in range(clusters)}
+    assert len(found) == len(peaks) and {(row.cluster, row.distance) for row in found} == {
+        (number, 0) for number in range(clusters)
+    }
 
 
 # Made-up wearers: per state, whether the watch is worn, its mean temperature and the spread of its acceleration.
-STATES = {"active": (True, 31, 0.15), "asleep": (True, 32, 0.006), "outdoors": (True, 26.5, 0.3), "on a desk": (False, 22, 0.004)}
+STATES = {
+    "active": (True, 31, 0.15),
+    "asleep": (True, 32, 0.006),
+    "outdoors": (True, 26.5, 0.3),
+    "on a desk": (False, 22, 0.004),
+}
 
 
 @pytest.mark.parametrize("states", [list(STATES), ["active", "asleep"]], ids=["mixed", "always worn"])
@@ -118,18 +134,27 @@ def test_wear_is_recognised_also_in_states_that_do_not_label_themselves(spark, t
         start = at("2024-01-01 12:00") + datetime.timedelta(minutes=minute)
         truth[start + datetime.timedelta(hours=5)] = worn
         row = {"study": "A", "subject": "s", "serial_no": "w", "temperature": rng.gauss(warmth, 1.5)}
-        samples += [{**row, "local_time": f"{start:%F %T}:{tenth}", **{axis: rng.gauss(0, spread) for axis in "xyz"}} for tenth in range(10)]
+        samples += [
+            {**row, "local_time": f"{start:%F %T}:{tenth}", **{axis: rng.gauss(0, spread) for axis in "xyz"}}
+            for tenth in range(10)
+        ]
     write_table(tmp_path, "consent_rows", [{"study": "A", "line_no": 2, "subject": "s", "consent": "2023-12-31"}])
     judged = jobs.wrist_wear_detection(spark, write_table(tmp_path, "wrist_samples", samples))
 
     verdicts = dict(tuples(judged.select("minute_start", "worn")))
     assert np.mean([verdicts[minute] == worn for minute, worn in truth.items()]) >= 0.98
     worn = sum(verdicts.values())
-    assert_same_rows(wear.wear_time(judged), [("A", "s", 1, 0, 0, 0, True), ("A", "s", 2, 400, worn, 400 - worn, False)])
+    assert_same_rows(
+        wear.wear_time(judged), [("A", "s", 1, 0, 0, 0, True), ("A", "s", 2, 400, worn, 400 - worn, False)]
+    )
 
 
 @pytest.mark.parametrize(
-    "job, column", [(jobs.predict_empty_day, "p_empty"), (jobs.predict_dropout, "p_dropout"), (jobs.wrist_wear_detection, "p_worn")]
+    "job, column", [
+        (jobs.predict_empty_day, "p_empty"),
+        (jobs.predict_dropout, "p_dropout"),
+        (jobs.wrist_wear_detection, "p_worn"),
+    ]
 )
 def test_awkward_rows_still_give_probabilities(spark, awkward_dir, job, column):
     lowest, highest = job(spark, awkward_dir).select(F.min(column), F.max(column)).first()

@@ -46,7 +46,13 @@ def consents(spark):
 
 def test_daily_series_across_the_spring_clock_change(events, consents):
     samples = localize(
-        events("2024-03-07 15:00", "2024-03-09 04:59:59.1", "2024-03-09 04:59:59.9", "2024-03-10 06:59:59", "2024-03-10 07:00")
+        events(
+            "2024-03-07 15:00",
+            "2024-03-09 04:59:59.1",
+            "2024-03-09 04:59:59.9",
+            "2024-03-10 06:59:59",
+            "2024-03-10 07:00",
+        )
     )
     days = [(0, 4, "-0500", 1), (1, 5, "-0500", 2), (2, None, None, None), (3, 7, "-0500", 1), (3, 7, "-0400", 1)]
     expected = [("A", "s", *day) for day in days]
@@ -79,9 +85,16 @@ def test_a_stream_of_ones_own_may_be_timed_without_a_zone(spark):
 
 def test_missingness_is_the_share_of_zeros_in_the_dense_series(events):
     samples = events("2024-03-08 15:05:00", "2024-03-08 15:05:59.9", "2024-03-08 15:50", "2024-03-08 18:00")
-    dense = resample(samples, SUBJECT).groupBy("frequency").agg(F.count("*"), F.count_if(F.col("n_rows") == 0), F.sum("n_rows"))
+    dense = resample(samples, SUBJECT).groupBy("frequency").agg(
+        F.count("*"), F.count_if(F.col("n_rows") == 0), F.sum("n_rows")
+    )
     counts = {frequency: tuple(rest) for frequency, *rest in tuples(dense)}
-    assert [counts[name] for name in ("seconds", "minutes", "hours", "years")] == [(10_501, 10_497, 4), (176, 173, 4), (4, 2, 4), (1, 0, 4)]
+    assert [counts[name] for name in ("seconds", "minutes", "hours", "years")] == [
+        (10_501, 10_497, 4),
+        (176, 173, 4),
+        (4, 2, 4),
+        (1, 0, 4),
+    ]
     percentages = missingness(samples, SUBJECT).drop(*SUBJECT).first().asDict()
     assert percentages == {frequency: round(100 * empty / total, 3) for frequency, (total, empty, _) in counts.items()}
 
@@ -92,8 +105,15 @@ def test_missingness_keeps_the_order_asked_for_and_has_no_seconds_in_the_repeate
 
 
 def test_hour_bins_follow_the_clocks_of_a_half_hour_zone(events):
-    counts = bin_counts(events("2024-03-08 18:29", "2024-03-08 18:31"), SUBJECT, bins=Bins(("hours", "days"), "Asia/Kolkata"))
-    starts = [("hours", "2024-03-08 17:30"), ("hours", "2024-03-08 18:30"), ("days", "2024-03-07 18:30"), ("days", "2024-03-08 18:30")]
+    counts = bin_counts(
+        events("2024-03-08 18:29", "2024-03-08 18:31"), SUBJECT, bins=Bins(("hours", "days"), "Asia/Kolkata")
+    )
+    starts = [
+        ("hours", "2024-03-08 17:30"),
+        ("hours", "2024-03-08 18:30"),
+        ("days", "2024-03-07 18:30"),
+        ("days", "2024-03-08 18:30"),
+    ]
     assert_same_rows(counts, [("A", "s", frequency, at(start), 1) for frequency, start in starts])
 
 
@@ -105,7 +125,9 @@ def test_unknown_bins_are_refused(options):
 
 def test_pivot_names_orders_and_never_loses_a_label(spark):
     rows = [(1, "b.c", 2), (1, "Near", 1), (1, "near", 4), (1, "zz", 5), (2, "day", 3), (3, None, 9), (4, None, None)]
-    wide = pivot_labels(spark.createDataFrame(rows, "day int, label string, n bigint"), ["day"], ["near", "far"], max_columns=3)
+    wide = pivot_labels(
+        spark.createDataFrame(rows, "day int, label string, n bigint"), ["day"], ["near", "far"], max_columns=3
+    )
     assert wide.columns == ["day", "near", "far", "Near_2", "b.c", "day_2", "more_labels"]
     expected = [(1, 4, 0, 1, 2, 0, [("zz", 5)]), (2, 0, 0, 0, 0, 3, []), (3, 0, 0, 0, 0, 0, []), (4, *[None] * 5, [])]
     assert_same_rows(wide, expected)
@@ -125,7 +147,9 @@ def test_bursts_run_across_hours(events):
     seconds = sorted([*unbroken, *around_hours])
     groups = [[seconds[0]]]
     for previous, second in itertools.pairwise(seconds):
-        groups.append([second]) if second - previous > 5 else groups[-1].append(second)
+        if second - previous > 5:
+            groups.append([])
+        groups[-1].append(second)
     expected = [("A", "s", after(group[0]), after(group[-1]), len(set(group)), len(group)) for group in groups]
     assert_same_rows(bursts(events(*map(after, seconds)), SUBJECT, 5), expected)
 
@@ -147,14 +171,28 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark):
 
 def test_many_copies_of_one_interval_are_not_paired_with_each_other(spark):
     owner = F.when(F.col("id") == 0, "other").otherwise("copied")
-    copies = spark.range(100_001).withColumns({"resource": F.lit("x"), "owner": owner, "start": F.lit(START), "end": F.lit(START)})
+    copies = spark.range(100_001).withColumns(
+        {"resource": F.lit("x"), "owner": owner, "start": F.lit(START), "end": F.lit(START)}
+    )
     assert overlaps_between_owners(copies, "resource", ["owner"]).count() == 100_000
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(4).sample(range(300), 300)
-    edges = [*itertools.pairwise(chain), *((1500, leaf) for leaf in range(1000, 2000)), (-3, -2), (-2, -1), (-1, -3), (-9, -9)]
-    expected = [*((node, 0) for node in range(1, 300)), *((node, 1000) for node in range(1001, 2000)), (-2, -3), (-1, -3)]
+    edges = [
+        *itertools.pairwise(chain),
+        *((1500, leaf) for leaf in range(1000, 2000)),
+        (-3, -2),
+        (-2, -1),
+        (-1, -3),
+        (-9, -9),
+    ]
+    expected = [
+        *((node, 0) for node in range(1, 300)),
+        *((node, 1000) for node in range(1001, 2000)),
+        (-2, -3),
+        (-1, -3),
+    ]
     assert_same_rows(component_roots(spark.createDataFrame(edges, "a int, b int")), expected)
 
 
@@ -169,7 +207,9 @@ def test_a_count_exactly_three_deviations_away_is_no_outlier():
 
 
 def test_volume_outliers_equal_clipping_in_plain_python(spark, data_dir):
-    daily = f"SELECT study, subject, stream, day, count(*) FROM ({sql_spec('calendar_motion')}) GROUP BY ALL ORDER BY ALL"
+    daily = f"""
+        SELECT study, subject, stream, day, count(*) FROM ({sql_spec("calendar_motion")}) GROUP BY ALL ORDER BY ALL
+    """
     expected = []
     for _, group in itertools.groupby(tuples(run_sql(data_dir, daily)), key=lambda row: row[:3]):
         flags = dict.fromkeys(group)

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from studydays.consent import jobs as consent
+from studydays.consent.register import consent_dates
 from studydays.coverage import jobs as coverage
 from studydays.imaging import jobs as imaging
+from studydays.operators.calendar import number_days
 from studydays.phone import jobs as phone
 from studydays.quality import jobs as quality
 from studydays.wrist import jobs as wrist
@@ -43,19 +46,28 @@ SINGLE_PASS_JOBS = [
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, capsys):
-    """Plans as they are when no table is small enough to broadcast."""
-    overrides = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
-    for name, value in overrides.items():
-        spark.conf.set(name, value)
+def configure(spark):
+    """Changes settings for one test, in which no table is small enough to broadcast."""
+    changed = []
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    apply({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)
+
 
+@pytest.fixture
+def plan_of(spark, configure, sample_dir, capsys):
     def explain(job) -> str:
         job(spark, sample_dir).explain()
         return capsys.readouterr().out
 
-    yield explain
-    for name in overrides:
-        spark.conf.unset(name)
+    return explain
 
 
 @pytest.mark.parametrize("job", SINGLE_PASS_JOBS, ids=lambda job: job.__name__)
@@ -69,12 +81,37 @@ def test_raw_rows_are_read_once_and_aggregated_in_the_jvm_before_any_shuffle(pla
 
 
 def test_a_time_is_parsed_once_and_only_needed_columns_are_read(plan_of):
-    plan = plan_of(phone.phone_app_log_daily)
+    plan = plan_of(phone.phone_power_state_daily)
     assert plan.count("RLIKE(utc_time") == 1
+    assert "EqualTo(stream,power_state)" in plan
+    assert "struct<study:string,subject:string,stream:string,utc_time:string,event:string>" in plan
+
+
+def test_plain_counts_check_each_time_once_and_convert_only_hours(plan_of):
+    plan = plan_of(phone.phone_app_log_daily)
+    first_stage = plan[: plan.index("phone_events.parquet")].rpartition("Exchange")[2]
+    assert first_stage.partition("FileScan")[0].count("RLIKE(utc_time") == 1 and "timestamp" not in first_stage
     assert "EqualTo(stream,app_log)" in plan
     assert "struct<study:string,subject:string,stream:string,utc_time:string>" in plan
 
 
+def test_a_heavy_subject_is_split_when_consents_are_too_many_to_broadcast(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    people = spark.range(100_000, numPartitions=8).withColumns(
+        {"study": F.lit("A"), "subject": F.least("id", F.lit(999)).cast("string")}
+    )
+    consents = consent_dates(people.withColumns({"line_no": F.col("id"), "consent": F.lit("2024-01-01")}))
+    placed = number_days(people.withColumn("local_date", F.date_from_unix_date(F.col("id").cast("int"))), consents)
+    assert len(placed.collect()) == 100_000
+    placed.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_counting_files_does_not_read_them(plan_of):
     assert "ReadSchema: struct<path:string>" in plan_of(phone.phone_file_counts_daily)
 

@@ -31,7 +31,9 @@ def name(subject: str, days: str, period: str = "daily") -> str:
 
 
 def test_days_are_filled_before_they_are_clipped(rows, tmp_path):
-    write_reports(rows(("s", 3, 12_345_678.5), ("s", 9, 1.0), ("early", -2, 1.0)), str(tmp_path), Naming(day_from=2, day_to=4))
+    write_reports(
+        rows(("s", 3, 12_345_678.5), ("s", 9, 1.0), ("early", -2, 1.0)), str(tmp_path), Naming(day_from=2, day_to=4)
+    )
     lines = b",2,,,A,s,phone,appLog,,\n,3,,,A,s,phone,appLog,,12345678.5\n,4,,,A,s,phone,appLog,,\n"
     assert report_files(tmp_path) == {name("s", "2to4"): HEADER + lines, name("early", "2to4"): HEADER}
 
@@ -51,7 +53,9 @@ def test_a_rerun_replaces_only_its_own_series_and_keeps_what_it_replaced(rows, t
 
 def test_names_from_the_data_stay_inside_the_folder_and_apart(spark, tmp_path):
     subjects = [("..", "/../../up"), ("A", "é" * 300), ("A", "é" * 301), ("A-b", "c"), ("A", "b-c")]
-    summary = spark.createDataFrame(subjects, "study string, subject string").withColumns({"day": F.lit(1), "n": F.lit(1)})
+    summary = spark.createDataFrame(subjects, "study string, subject string").withColumns(
+        {"day": F.lit(1), "n": F.lit(1)}
+    )
     write_reports(report_rows(summary, "phone", F.lit("gps"), ["n"]), str(tmp_path / "out"))
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
     assert sorted(tuple(read_report(path)[1][4:6]) for path in (tmp_path / "out").glob("*.csv")) == sorted(subjects)
@@ -78,14 +82,21 @@ def test_a_write_that_stops_leaves_the_old_file_and_no_part_of_the_new(spark, tm
 def test_daily_export_returns_the_lines_of_its_files(spark, sample_dir, tmp_path):
     returned = export_daily_csv(spark, sample_dir, str(tmp_path)).select("file_name", "line_no", "line")
     files = report_files(tmp_path).items()
-    assert_same_rows(returned, [(path, *line) for path, content in files for line in enumerate(content.decode().splitlines(), 1)])
+    assert_same_rows(
+        returned, [(path, *line) for path, content in files for line in enumerate(content.decode().splitlines(), 1)]
+    )
 
 
 def test_seconds_export_returns_the_ordered_rows_of_its_files(spark, sample_dir, tmp_path):
-    returned = export_seconds_csv(spark, sample_dir, str(tmp_path)).select("file_name", "day", "timeofday", "data_points")
+    returned = export_seconds_csv(spark, sample_dir, str(tmp_path)).select(
+        "file_name", "day", "timeofday", "data_points"
+    )
     held = []
     for path in report_files(tmp_path):
-        lines = [(path, int(line[1]), line[2] or None, int(line[9]) if line[9] else None) for line in read_report(tmp_path / path)[1:]]
+        lines = [
+            (path, int(line[1]), line[2] or None, int(line[9]) if line[9] else None)
+            for line in read_report(tmp_path / path)[1:]
+        ]
         assert lines == sorted(lines)
         held += lines
     assert_same_rows(returned, held)
