@@ -43,7 +43,11 @@ _IMAGING_CELLS = {
 def summarize_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report on everything, each zone in its own ``processed`` folders, and list the files written."""
     archive = read_table(spark, data_dir, "archive_files")
-    run = report_archive(archive, output_dir or new_folder(spark, "reports"), Settings(per_zone=True))
+    return written_reports(report_archive(archive, output_dir or new_folder(spark, "reports"), Settings(per_zone=True)))
+
+
+def written_reports(run: Run) -> DataFrame:
+    """The files of a per-zone run, with data type and category spelt as in their names."""
     names = [camel_case(F.col(name)).alias(name) for name in ("datatype", "category")]
     return run.files.select("zone", *SUBJECT, *names, "file_name", "day_from", "day_to", "n_rows", "empty_days")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from studydays.consent import jobs as consent
 from studydays.imaging.jobs import dicom_header_scan
 from studydays.phone import jobs as phone
+from studydays.sessions.jobs import session_file_catalog
 from studydays.sources import text_files
 from studydays.sql_specs import sql_spec
 from studydays.streaming.jobs import stream_phone_uploads
@@ -164,6 +165,16 @@ def test_sampling_rates_against_forms(spark, data_dir, archive):
     assert_same_rows(wrist.wrist_rate_check(spark, data_dir), expected)
 
 
+def test_session_files(spark, data_dir, archive):
+    expected = [
+        (file.path, file.study, file.subject, data_type, category, session, time.date(), None)
+        for file, data_type, category, time, _, session in plain_readers.session_files(archive)
+    ]
+    rows = tuples(session_file_catalog(spark, data_dir))
+    assert_same_rows([row for row in rows if row[-1] is None], expected)
+    assert {row[4:] for row in rows if row[-1]} == {(None, None, None, reason) for reason in ("bad_name", "bad_date")}
+
+
 def test_dicom_headers(spark, data_dir, archive):
     headers = plain_readers.image_headers(archive)
     expected = [(file.path, file.study, file.subject, file.folders[0], *tags.values()) for file, tags in headers]
