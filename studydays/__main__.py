@@ -7,10 +7,10 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from studydays.phone.streams import SUPPORTED_STREAMS
-from studydays.plans.reporting import DATA_TYPES, Run, report_archive, report_one_subject
+from studydays.plans.reporting import DATA_TYPES, DEFAULT_START_DATE, Run, report_archive, report_one_subject
 from studydays.session import build_session
 from studydays.settings import Settings
-from studydays.sources.folders import list_archive
+from studydays.sources.folders import list_archive, list_raw_folder
 from studydays.sources.manifest import Selection
 
 
@@ -19,6 +19,7 @@ def _parser() -> argparse.ArgumentParser:
     add = parser.add_mutually_exclusive_group(required=True).add_argument
     add("--archive", help="folder laid out as <zone>/<study>/<subject>/<data type>/raw")
     add("--archive-table", help="Parquet table with the path, size_bytes and content of each file")
+    add("--raw-dir", help="one folder of raw files, for one --study, --subject and --data-type")
 
     add = parser.add_argument_group("selection (default: everything with consent)").add_argument
     add("--study", dest="studies", nargs="+", default=[], metavar="STUDY")
@@ -48,10 +49,12 @@ def _parser() -> argparse.ArgumentParser:
 def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.archive_table and not options.output_dir:
-        parser.error("--archive-table needs --output-dir")
+    if not options.archive and not options.output_dir:
+        parser.error("--archive-table and --raw-dir need --output-dir")
+    if options.raw_dir:
+        options.start_date = options.start_date or DEFAULT_START_DATE
     if options.start_date and not len(options.studies) == len(options.subjects) == len(options.data_types) == 1:
-        parser.error("--start-date needs exactly one --study, --subject and --data-type")
+        parser.error("--start-date and --raw-dir need exactly one --study, --subject and --data-type")
     options.per_zone = options.per_zone or not options.output_dir
     options.selection = _from_options(Selection, options)
     try:
@@ -66,15 +69,17 @@ def _from_options(kind: type, options: argparse.Namespace):
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> Run:
+    scope = (*options.studies, *options.subjects, *options.data_types)
     if options.archive:
         archive = list_archive(spark, options.archive, options.selection)
+    elif options.raw_dir:
+        archive = list_raw_folder(spark, options.raw_dir, *scope)
     else:
         archive = spark.read.parquet(options.archive_table)
-    output_dir = options.output_dir or options.archive
+    output_dir, settings = options.output_dir or options.archive, options.settings
     if options.start_date:
-        scope = (*options.studies, *options.subjects, *options.data_types, options.start_date)
-        return report_one_subject(archive, output_dir, *scope, options.settings, options.rejects_dir)
-    return report_archive(archive, output_dir, options.settings, options.rejects_dir)
+        return report_one_subject(archive, output_dir, *scope, options.start_date, settings, options.rejects_dir)
+    return report_archive(archive, output_dir, settings, options.rejects_dir)
 
 
 def main() -> None:

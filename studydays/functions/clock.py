@@ -16,12 +16,19 @@ HOUR = 3_600
 DAY = 86_400
 MICROS = 1_000_000
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-PHONE_TIME = rf"{_DATE}T\d\d:[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?"
-WRIST_TIME = rf"{_DATE} \d\d:[0-5]\d:[0-5]\d:\d{{1,6}}"
+# What follows the hour in a phone's and in a watch's time.
+PHONE_AFTER_HOUR = r":[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+WRIST_AFTER_HOUR = r":[0-5]\d:[0-5]\d:\d{1,6}"
 
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
+# A zone suffix triples the cost of a cast, and a session in UTC needs none. No other zone is level with UTC on
+# both of these dates. Spark decides this once, while planning.
+_SESSION_IS_UTC = " AND ".join(
+    f"timestamp('{day}') = timestamp('{day}T0:0:0Z')" for day in ("1800-01-01", "2024-07-01")
+)
+
 
 def has_shape(text: Column, shape: str) -> Column:
     return text.rlike(rf"\A{shape}\z")
@@ -34,12 +41,12 @@ def parse_date(text: Column) -> Column:
 
 def parse_phone_time(text: Column) -> Column:
     """``2024-03-08T10:00:00``, with an optional fraction of up to six digits."""
-    return _timestamp(text, PHONE_TIME, text)
+    return _timestamp(text, rf"{_DATE}T\d\d{PHONE_AFTER_HOUR}", text)
 
 
 def parse_wrist_time(text: Column) -> Column:
     """``2024-03-08 10:00:00:050``, where the last colon stands for a decimal point."""
-    return _timestamp(text, WRIST_TIME, F.overlay(text, F.lit("."), 20))
+    return _timestamp(text, rf"{_DATE} \d\d{WRIST_AFTER_HOUR}", F.overlay(text, F.lit("."), 20))
 
 
 def parse_form_time(date: Column, time: Column) -> Column:
@@ -77,7 +84,8 @@ def parse_month_name_date(text: Column) -> Column:
 
 
 def _timestamp(text: Column, shape: str, iso_text: Column) -> Column:
-    return F.when(has_shape(text, shape), F.concat(iso_text, F.lit("Z")).try_cast("timestamp"))
+    in_utc = F.when(F.expr(_SESSION_IS_UTC), iso_text).otherwise(F.concat(iso_text, F.lit("Z")))
+    return F.when(has_shape(text, shape), in_utc.try_cast("timestamp"))
 
 
 def to_instant(wall_time: Column, zone: str) -> Column:

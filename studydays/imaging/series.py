@@ -30,6 +30,7 @@ DEMOGRAPHICS = [
 
 # Imaging reports number Sunday 0, whereas all others number it 7.
 _SUNDAY = 0
+_ROUNDED = ("sliceThickness", "weight")
 
 
 def series_type() -> Column:
@@ -62,11 +63,11 @@ def _attributes() -> dict[str, Column]:
         "boldType": _bold_task(),
         "tr": finite("repetition_time"),
         "te": finite("echo_time"),
-        "sliceThickness": rounded(finite("slice_thickness")),
+        "sliceThickness": finite("slice_thickness"),
         "flipAngle": finite("flip_angle"),
         "fov": _field_of_view(),
         "software": F.col("software_versions"),
-        "weight": rounded(finite("patient_weight")),
+        "weight": finite("patient_weight"),
         "age": F.regexp_replace("patient_age", r"\D", "").try_cast("int"),
         "manufacturer": F.col("manufacturer"),
         "manufacturerModel": F.col("manufacturer_model_name"),
@@ -98,7 +99,9 @@ def reduce_series(
         [*owner, "session_dir", F.col("series_number").alias("seriesNum")],
         {"first": F.min_by(first, "path"), "frameNum": F.max("instance_number"), **(extra or {})},
     )
-    timed = series.select("*", "first.*").withColumn("seriesDurationSec", F.col("tr") * F.col("frameNum") / 1000)
+    shown = {name: rounded(F.col(name)) for name in _ROUNDED if name in attributes}
+    duration = F.col("tr") * F.col("frameNum") / 1000
+    timed = series.select("*", "first.*").withColumns({**shown, "seriesDurationSec": duration})
     return label_slots(localize(timed, output_tz, keep_repeated_hour=True).drop("first", "offset_sec"), _SUNDAY)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studydays import storage
+from studydays.operators.frames import single_row
 
 _MAX_ITERATIONS = 50
 _TOLERANCE = 1e-4
@@ -50,7 +51,7 @@ class Classifier:
         return scored.select(*examples.columns, vector_to_array("probability")[1].alias(name))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        spark.range(1, numPartitions=1).select(F.lit(self.share).alias("share")).write.parquet(f"{folder}/share")
+        single_row(spark, share=self.share).write.parquet(f"{folder}/share")
         if self.model is not None:
             self.model.save(f"{folder}/regression")
 

@@ -64,11 +64,12 @@ def summarize_subject(spark: SparkSession, data_dir: str, output_dir: str | None
     """Report on the phone data of the subject with the most phone files, without consulting consent."""
     archive = read_table(spark, data_dir, "archive_files")
     uploads = data_files(archive, "phone").dropna(subset="stream").groupBy(*SUBJECT).count()
-    heaviest = uploads.orderBy(F.desc("count"), *SUBJECT).first()
-    if heaviest is None:
-        raise FileNotFoundError("The archive has no phone files")
     output_dir = output_dir or new_folder(spark, "reports")
-    run = report_one_subject(archive, output_dir, heaviest.study, heaviest.subject, "phone")
+    if heaviest := uploads.orderBy(F.desc("count"), *SUBJECT).first():
+        run = report_one_subject(archive, output_dir, heaviest.study, heaviest.subject, "phone")
+    else:
+        # Without phone files, a run over everybody gives the empty result.
+        run = report_archive(archive, output_dir, Settings(Selection(data_types=["phone"])))
     category = camel_case(F.col("category")).alias("category")
     return run.files.select(*SUBJECT, category, "file_name", "first_day", "last_day", "n_rows", "empty_days")
 

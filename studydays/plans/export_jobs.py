@@ -10,7 +10,7 @@ from studydays.functions.text import camel_case
 from studydays.keys import DAILY, SERIES, SUBJECT
 from studydays.operators.binning import Bins, missingness
 from studydays.operators.calendar import append_empty_days, localize, on_study_calendar
-from studydays.operators.frames import union_sources
+from studydays.operators.frames import single_row, union_sources
 from studydays.operators.summaries import row_count, seconds_series, summarize
 from studydays.sinks.reports import (
     LINE_ORDER,
@@ -21,7 +21,7 @@ from studydays.sinks.reports import (
     write_missingness,
     write_reports,
 )
-from studydays.sources.folders import list_folders, top_folder, with_uri
+from studydays.sources.folders import list_folders, with_uri
 from studydays.sources.tables import count_by_clock, read_events, read_hours, read_table
 from studydays.sources.text_files import block_lines, text_blocks
 from studydays.workspace import materialize, new_folder
@@ -92,8 +92,9 @@ def _daily_rows(hours: DataFrame, consents: DataFrame, measure: str) -> DataFram
 
 def _count_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and summed counts of each report in a folder. A row starts with its day and ends with its count."""
-    reports = with_uri(list_folders(top_folder(spark), folder).where(F.col("path").endswith(".csv")), folder)
-    return block_lines(text_blocks(materialize(reports, "listing"), ["path"], header=True)).groupBy("path").agg(
+    listing = materialize(list_folders(single_row(spark, path=""), folder), "listing")
+    reports = with_uri(listing.where(F.col("path").endswith(".csv")), folder)
+    return block_lines(text_blocks(reports, ["path"], header=True)).groupBy("path").agg(
         F.count_if(F.col("line").rlike(r"\A,-?\d+,")).alias("n_rows"),
         F.sum(F.regexp_extract("line", r",[+-]\d{4},(\d+)\z", 1).try_cast("bigint")).alias("data_points"),
     )

@@ -14,15 +14,15 @@ from studydays.consent.sheets import scan_sheets
 from studydays.imaging.reports import imaging_findings
 from studydays.keys import SUBJECT
 from studydays.operators.calendar import fill_days, in_day_range, number_days
-from studydays.operators.frames import union_sources
+from studydays.operators.frames import single_row, union_sources
 from studydays.phone.reports import phone_findings
 from studydays.phone.streams import SUPPORTED_STREAMS
 from studydays.sessions.reports import behav_findings, eye_findings, interview_findings, physio_findings
 from studydays.settings import Settings
 from studydays.sinks.reports import series_columns, write_reports
 from studydays.sources.manifest import data_files, segment
-from studydays.sources.rejects import rejected
-from studydays.workspace import materialize, new_folder, run_together, save_table
+from studydays.sources.rejects import Findings, rejected
+from studydays.workspace import materialize, new_folder, run_together, save_table, unique_name
 from studydays.wrist.exports import actigraphy_findings
 from studydays.wrist.forms import watch_swap_findings
 
@@ -85,11 +85,11 @@ def report_one_subject(
     """
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", start_date):
         raise ValueError(f"The start date must be YYYY-MM-DD, not {start_date!r}")
-    first_day = {"study": study, "subject": subject, "consent_date": datetime.date.fromisoformat(start_date)}
+    first_date = datetime.date.fromisoformat(start_date)
     selection = replace(settings.selection, studies=[study], subjects=[subject], data_types=[data_type])
     if data_files(archive.where(selection.admits())).isEmpty():
         raise FileNotFoundError(f"No {data_type} files for subject {subject} of study {study}")
-    start = archive.sparkSession.range(1, numPartitions=1).select(*(F.lit(v).alias(k) for k, v in first_day.items()))
+    start = single_row(archive.sparkSession, study=study, subject=subject, consent_date=first_date)
     return report_subjects(archive, start, output_dir, replace(settings, selection=selection), rejects_dir)
 
 
@@ -103,24 +103,31 @@ def report_subjects(
 ) -> Run:
     """Report on the selected files of the subjects in ``consents``, counting days from ``consent_date``.
 
-    What cannot be used is saved as a new table at ``rejects_dir``, by default in the shared folder.
+    What cannot be used is saved in a table of this run's own, under ``rejects_dir`` or else in the shared folder.
     """
     _check(settings)
     spark = archive.sparkSession
     consents = materialize(consents.select(*SUBJECT, "consent_date"), "consents")
     selected = archive.where(settings.selection.admits()).withColumns({name: segment(name) for name in SUBJECT})
     files = selected.transform(early_filter(consents))
+    rows_dir = new_folder(spark, "report-rows")
+
+    def read(data_type: str) -> Findings:
+        found = DATA_TYPES[data_type](files, settings)
+        dated = number_days(found.rows, consents).drop("local_date", "consent_date")
+        return Findings(save_table(dated, f"{rows_dir}/{data_type}"), found.rejects)
 
     data_types = dict.fromkeys(settings.selection.data_types or DATA_TYPES)
-    findings = run_together(spark, *(partial(DATA_TYPES[name], files, settings) for name in data_types))
-    dated = number_days(union_sources(found.rows for found in findings), consents).drop("local_date", "consent_date")
+    findings = run_together(spark, *(partial(read, name) for name in data_types))
+    layout = union_sources(found.rows for found in findings).schema
+    rows = spark.read.schema(layout).parquet(*(f"{rows_dir}/{name}" for name in data_types))
     bad = union_sources(found.rejects for found in findings).join(consents, SUBJECT, "left_semi")
     if earlier_rejects is not None:
         bad = bad.unionByName(earlier_rejects)
-    save_rejects = partial(save_table, bad, rejects_dir or new_folder(spark, "rejects"))
-    rows, rejects = run_together(spark, partial(materialize, dated, "report-rows"), save_rejects)
-
-    written = write_reports(rows, output_dir, settings.naming)
+    rejects_path = f"{rejects_dir}/{unique_name('rejects')}" if rejects_dir else new_folder(spark, "rejects")
+    written, rejects = run_together(
+        spark, partial(write_reports, rows, output_dir, settings.naming), partial(save_table, bad, rejects_path)
+    )
     held = fill_days(rows, series_columns(rows)).where(in_day_range(settings.day_from, settings.day_to))
     return Run(written, held, rejects)
 

@@ -38,13 +38,13 @@ def safe_stem(stem: Column) -> Column:
 def write_files(lines: DataFrame, root: str) -> DataFrame:
     """Write each ``line`` now, and return a row for each file written.
 
-    The lines of a file must follow each other in one partition. On its header line ``path`` names the file
-    below ``root``, and the struct ``about`` describes it, ``n_rows`` being the number of lines that follow;
-    on those both are null. Should two files claim one path, the later gets ``~2`` before its extension.
+    The rows of a file must follow each other in one partition, and each holds ``n_lines`` lines. On the first,
+    ``path`` names the file below ``root`` and the struct ``about`` describes it, ``n_rows`` being its lines below
+    the header; on the others both are null. Should two files claim one path, the later gets ``~2`` in its name.
     """
     schema = StructType([StructField("path", StringType()), *lines.schema["about"].dataType.toNullable()])
     task = partial(_write_partition, qualify(lines.sparkSession, root))
-    return materialize(lines.select("path", "about", "line").mapInArrow(task, schema), "written-files")
+    return materialize(lines.select("path", "about", "line", "n_lines").mapInArrow(task, schema), "written-files")
 
 
 def _write_partition(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,22 +54,25 @@ def _write_partition(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     claims, lines_left = Counter(), 0
     with ExitStack() as open_file:
         for batch in batches:
+            texts, counts = (batch[name].to_numpy(zero_copy_only=False) for name in ("line", "n_lines"))
             headers, paths = pc.indices_nonzero(batch["path"].is_valid()), []
+            about = pa.RecordBatch.from_struct_array(batch["about"].take(headers))
+            files = zip(batch["path"].take(headers).to_pylist(), about["n_rows"].to_pylist())
             for start, end in pairwise(sorted({0, *headers.to_pylist(), len(batch)})):
                 if lines_left == 0:
-                    paths.append(_claim(batch["path"][start].as_py(), claims))
+                    path, n_rows = next(files)
+                    paths.append(_claim(path, claims))
                     make_folder(posixpath.dirname(draft))
-                    make_folder(posixpath.dirname(f"{base}/{paths[-1]}"))
+                    make_folder(posixpath.dirname(f"{base}/{path}"))
                     stream = open_file.enter_context(_publish(filesystem, draft, f"{base}/{paths[-1]}"))
-                    lines_left = 1 + batch["about"].field("n_rows")[start].as_py()
-                stream.write(_joined(batch["line"][start:end]))
-                lines_left -= end - start
+                    lines_left = 1 + n_rows
+                stream.write(("\n".join(texts[start:end]) + "\n").encode())
+                lines_left -= counts[start:end].sum()
                 if lines_left == 0:
                     open_file.close()
             if paths:
-                about = pa.RecordBatch.from_struct_array(batch["about"].take(headers))
                 yield about.add_column(0, "path", pa.array(paths, batch["path"].type))
-        # When its executor dies, a Python worker sees its input end as if it were complete.
+        # When its task fails in the JVM, a Python worker sees its input end as if it were complete.
         if lines_left:
             raise OSError("The lines of a file did not match its header's count")
 
@@ -80,11 +83,6 @@ def _claim(path: str, claims: Counter) -> str:
     return path if claims[path] == 1 else f"{stem}~{claims[path]}{extension}"
 
 
-def _joined(lines: pa.Array) -> bytes:
-    as_list = pa.ListArray.from_arrays([0, len(lines)], lines.cast(pa.binary()))
-    return pc.binary_join(as_list, b"\n")[0].as_py() + b"\n"
-
-
 @contextmanager
 def _publish(filesystem: fs.FileSystem, draft: str, final: str) -> Iterator[pa.NativeFile]:
     try:

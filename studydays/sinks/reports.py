@@ -7,13 +7,14 @@ Summaries of any shape first become *report rows*, which carry the names of thei
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studydays import storage
 from studydays.functions.text import camel_case, csv_line, title_case
 from studydays.keys import PER_SECOND, SERIES, SUBJECT
 from studydays.operators.calendar import in_day_range
+from studydays.operators.frames import join_lookup
 from studydays.sinks.files import safe_stem, set_aside, write_files
 from studydays.sources.folders import list_folders
 from studydays.workspace import task_count
@@ -24,6 +25,7 @@ STANDARD_COLUMNS = ["reftime", "day", "timeofday", "weekday", "study", "subject"
 # The header has no day, so it comes first.
 LINE_ORDER = ["day", "timeofday", "UTC_offset", "line"]
 
+_LINES_PER_BUNDLE = 1_000
 _FACTS = ["day_from", "day_to", "first_day", "last_day", "n_rows", "empty_days"]
 _PLACEMENT = {"zone", *SUBJECT, *PER_SECOND, "day", "weekday", "timeofday", "UTC_offset"}
 _DAY_RANGE_SUFFIX = r"-day-?\d+to-?\d+(~\d+)?\.csv\z"
@@ -59,7 +61,7 @@ def labelled_report_rows(
     counts = F.transform("labels", lambda label: F.coalesce(F.col("counts")[label], F.lit(0)).cast("string"))
     columns = F.concat(F.lit(list(before)), "labels", F.lit(list(after)))
     cells = F.concat(F.array(*_cells(summary, before)), counts, F.array(*_cells(summary, after)))
-    return _as_rows(summary.join(labels, series), datatype, F.col("category"), columns, cells)
+    return _as_rows(join_lookup(summary, labels, series), datatype, F.col("category"), columns, cells)
 
 
 def _as_rows(summary: DataFrame, datatype: str, category: Column, columns: Column, cells: Column) -> DataFrame:
@@ -160,18 +162,33 @@ def write_reports(rows: DataFrame, output_dir: str, naming: Naming = Naming()) -
     others directly into it. An earlier report whose name shows other days is set aside only after its
     successor is in place, so a run that stops never leaves a series without a report.
 
-    Lines are formatted by all tasks. The task that owns a file only sorts them, spilling if it must, and
-    streams them out, so no report has to fit in memory.
+    Lines are formatted by all tasks, and those of per-second reports also sorted. The task that owns a file
+    only puts its days in order and streams them out, so no report has to fit in memory.
     """
-    spark = rows.sparkSession
+    spark, series = rows.sparkSession, series_columns(rows)
     is_rerun = storage.exists(spark, output_dir)
-    lines = report_lines(rows, naming).repartition(task_count(spark), "stem")
-    written = write_files(lines.sortWithinPartitions(*series_columns(rows), *LINE_ORDER), output_dir)
+    # Leading with a hash lets sorts tell most series apart without comparing their names.
+    lines = report_lines(rows, naming).withColumns({"hash": F.xxhash64("stem"), "n_lines": F.lit(1)})
+    order = LINE_ORDER
+    if naming.period == "seconds":
+        lines, order = _bundled(lines, ["hash", *series, "day"]), ["day", "bundle"]
+    in_order = lines.repartition(task_count(spark), "hash").sortWithinPartitions("hash", *series, *order)
+    written = write_files(in_order, output_dir)
     if is_rerun:
         set_aside(_outdated(written, output_dir), output_dir)
     return written
 
 
+def _bundled(lines: DataFrame, day: Sequence[str]) -> DataFrame:
+    """Join the lines of each day, in order, into a few rows of bounded size."""
+    numbered = lines.withColumn("position", F.row_number().over(Window.partitionBy(*day).orderBy(*LINE_ORDER)))
+    return numbered.groupBy(*day, F.ceil(F.col("position") / _LINES_PER_BUNDLE).alias("bundle")).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "\n").alias("line"),
+        F.count("*").alias("n_lines"),
+        *(F.first(name).alias(name) for name in ("path", "about")),
+    )
+
+
 def _outdated(written: DataFrame, output_dir: str) -> DataFrame:
     folders = written.select(F.regexp_replace("path", r"[^/]*\z", "").alias("path")).distinct()
     prefix = F.regexp_replace("path", _DAY_RANGE_SUFFIX, "").alias("prefix")
@@ -188,7 +205,7 @@ def write_missingness(
     values = F.array(*(F.col(name).cast("decimal(6,3)").cast("string") for name in frequencies))
     header_and_row = F.posexplode(F.array(F.lit(",".join(frequencies)), csv_line(values))).alias("row", "line")
     spread = table.repartition(task_count(table.sparkSession), stem)
-    lines = spread.select(*SERIES, header_and_row).sortWithinPartitions(*SERIES, "row")
+    lines = spread.select(*SERIES, header_and_row, F.lit(1).alias("n_lines")).sortWithinPartitions(*SERIES, "row")
     path, about = F.concat(safe_stem(stem), F.lit(".csv")), F.struct(*SERIES, F.lit(1).alias("n_rows"))
     is_header = F.col("row") == 0
     described = lines.withColumns({"path": F.when(is_header, path), "about": F.when(is_header, about)})

@@ -1,11 +1,13 @@
 """Opening the files of an archive inside tasks, whether it holds their bytes or their addresses."""
 
 import io
+import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +17,7 @@ from studydays.workspace import task_count
 
 Reader = Callable[[str, BinaryIO], Iterator[dict]]
 
+_HOST_AND_PATH = re.compile(r"([^:]+:(?://[^/]*)?)(/.*)", re.DOTALL)
 _BATCH_BYTES = 8 << 20
 _READ_AHEAD_BYTES = 64 << 10
 
@@ -41,11 +44,11 @@ def _read_batches(
         columns = batch.select(keep).take(owners).columns + pa.RecordBatch.from_pylist(records, schema).columns
         return pa.RecordBatch.from_arrays(columns, [*keep, *schema.names])
 
-    connections = {}
+    connect_once = cache(connect)
     for batch in batches:
         owners, records, size = [], [], 0
         for index, (path, value) in enumerate(zip(batch["path"].to_pylist(), batch[source].to_pylist())):
-            with io.BytesIO(value) if source == "content" else _open(value, path, connections) as stream:
+            with io.BytesIO(value) if source == "content" else _open(value, connect_once) as stream:
                 for record in reader(path, stream):
                     owners.append(index)
                     records.append(record)
@@ -57,12 +60,10 @@ def _read_batches(
             yield assemble(batch, owners, records)
 
 
-def _open(uri: str, path: str, connections: dict) -> BinaryIO:
-    root = uri.removesuffix(f"/{path}")
-    if root not in connections:
-        connections[root] = connect(root)
-    filesystem, base = connections[root]
+def _open(uri: str, connect_once: Callable[[str], tuple[fs.FileSystem, str]]) -> BinaryIO:
+    host, path = _HOST_AND_PATH.fullmatch(uri).groups()
+    filesystem, base = connect_once(f"{host}/")
     try:
-        return io.BufferedReader(filesystem.open_input_file(base + uri[len(root) :]), _READ_AHEAD_BYTES)
+        return io.BufferedReader(filesystem.open_input_file(base.rstrip("/") + path), _READ_AHEAD_BYTES)
     except FileNotFoundError:
         return io.BytesIO()

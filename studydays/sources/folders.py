@@ -9,41 +9,43 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studydays.operators.frames import union_sources
+from studydays.operators.frames import single_row
 from studydays.sources.manifest import Selection, segment
 from studydays.storage import connect, exists, qualify
-from studydays.workspace import materialize, task_count
+from studydays.workspace import new_folder, save_table, task_count
 
 _ENTRY = pa.schema([("path", pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC"))])
 _ENTRIES_PER_BATCH = 10_000
+_LOOSE_ZONE = "LOOSE"
 
 
 def list_archive(spark: SparkSession, root: str, selection: Selection = Selection()) -> DataFrame:
     """The archive below ``root``, with a ``uri`` per file. Folders are listed too, ending in ``/``.
 
-    The tree is walked one level at a time and each level is spread over all tasks, so one large subject
-    does not hold up the rest. Unselected and hidden folders, and earlier output, are never entered.
+    Unselected folders, and those beside ``raw`` such as earlier output, are never entered.
     """
-    root = qualify(spark, root)
-    if not exists(spark, root):
-        raise FileNotFoundError(root)
-    path = F.col("path")
-    leads_to_data = F.coalesce(segment("stage") == "raw", F.lit(True))
-    worth_entering = path.endswith("/") & ~path.rlike(r"(\A|/)\.") & leads_to_data
-    levels = []
-    folders = top_folder(spark)
-    while not folders.isEmpty():
-        levels.append(materialize(list_folders(folders, root), "listing"))
-        folders = levels[-1].where(worth_entering & selection.admits()).select("path")
-    return with_uri(union_sources(levels), root)
+    return _walk(spark, root, selection.admits() & F.coalesce(segment("stage") == "raw", F.lit(True)))
+
 
+def list_raw_folder(spark: SparkSession, folder: str, study: str, subject: str, data_type: str) -> DataFrame:
+    """Any ``folder`` as an archive in which it is the ``raw`` folder of one subject and data type."""
+    place = F.lit(f"{_LOOSE_ZONE}/{study}/{subject}/{data_type}/raw/")
+    return _walk(spark, folder, F.lit(True)).withColumn("path", F.concat(place, "path"))
 
-def top_folder(spark: SparkSession) -> DataFrame:
-    """The root itself, as input for ``list_folders``."""
-    return spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+
+def _walk(spark: SparkSession, root: str, worth_entering: Column) -> DataFrame:
+    """List a tree level by level, each spread over all tasks, so that one large branch does not hold up the rest."""
+    if not exists(spark, qualify(spark, root)):
+        raise FileNotFoundError(f"No such folder: {root}")
+    is_visible_folder = F.col("path").endswith("/") & ~F.col("path").rlike(r"(\A|/)\.")
+    levels, folders = [], single_row(spark, path="")
+    while not folders.isEmpty():
+        levels.append(new_folder(spark, "listing"))
+        folders = save_table(list_folders(folders, root), levels[-1]).where(is_visible_folder & worth_entering)
+    return with_uri(spark.read.schema(folders.schema).parquet(*levels), root)
 
 
 def with_uri(files: DataFrame, root: str) -> DataFrame:

@@ -67,15 +67,16 @@ def count_by_clock(rows: DataFrame, by: Sequence[str], per: str = "hour") -> Dat
     whole hours off UTC, and minutes all others.
     """
     if "local_time" in rows.columns:
-        name, shape, zeros = "local_time", clock.WRIST_TIME, ":00:00:0"
+        name, after_hour, zeros = "local_time", clock.WRIST_AFTER_HOUR, ":00:00:0"
     else:
-        name, shape, zeros = "utc_time", clock.PHONE_TIME, ":00:00"
-    text = F.col(name)
+        name, after_hour, zeros = "utc_time", clock.PHONE_AFTER_HOUR, ":00:00"
+    text, hour_width = F.col(name), _TEXT_UP_TO["hour"]
+    plausible = rows.where(clock.has_shape(F.substr(text, F.lit(hour_width + 1)), after_hour))
     # Before zones were standardised, midnight could fall on any second.
     width = F.when(text < "1973", _TEXT_UP_TO["second"]).otherwise(_TEXT_UP_TO[per])
-    groups = rows.where(clock.has_shape(text, shape)).groupBy(*by, F.substring(text, 1, width).alias(name))
-    start = F.concat(text, F.substr(F.lit(zeros), F.length(text) - _TEXT_UP_TO["hour"] + 1))
-    return with_event_time(groups.agg(F.count("*").alias("n")).withColumn(name, start))
+    counts = plausible.groupBy(*by, F.substring(text, 1, width).alias(name)).agg(F.count("*").alias("n"))
+    start = F.concat(text, F.substr(F.lit(zeros), F.length(text) - hour_width + 1))
+    return with_event_time(counts.withColumn(name, start))
 
 
 def read_events(spark: SparkSession, data_dir: str, name: str, *streams: str) -> DataFrame:

@@ -87,7 +87,7 @@ def whole_text(files: DataFrame, keep: Sequence[str]) -> DataFrame:
         documents = files.select(*keep, F.col("content").cast("string").alias("text"))
     else:
         documents = read_each(files, keep, _read_whole, "text string")
-    return documents.withColumn("text", F.ltrim("text", F.lit("\ufeff")))
+    return documents.withColumn("text", F.regexp_replace("text", r"\A\ufeff", ""))
 
 
 def _read_whole(path: str, stream: BinaryIO) -> Iterator[dict]:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The full URI of a path, so that tasks look for it on the file system that Spark means."""
-    filesystem, location = _hadoop(spark, os.path.expanduser(path))
+    filesystem, location = _hadoop(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
@@ -38,5 +38,5 @@ def connect(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _hadoop(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(os.path.expanduser(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

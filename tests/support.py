@@ -69,10 +69,10 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_rows(actual, expected, may_be_empty: bool = False) -> None:
+def assert_same_rows(actual, expected) -> None:
     """Compare as bags, allowing floats the noise of a different order of summation."""
     left, right = _in_order(actual), _in_order(expected)
-    assert right or may_be_empty, "nothing was expected, so the comparison would prove nothing"
+    assert right, "nothing was expected, so the comparison would prove nothing"
     for got, wanted in zip(left, right):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(left) == len(right), f"got {len(left)} rows, expected {len(right)}"

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from studydays import __main__ as command_line
-from studydays.archive.inventory import catalogue, duplicates
+from studydays.archive.inventory import catalogue, duplicates, totals
 from studydays.consent import gate
 from studydays.plans import archive_jobs
 from studydays.plans.reporting import report_archive, report_one_subject
@@ -17,7 +17,7 @@ from studydays.sources.manifest import Selection
 from studydays.sources.tables import read_table
 from tests import awkward, plain_readers
 from tests.plain_reports import camel, file_name, reports
-from tests.support import UTC, assert_same_rows, read_report, registered_consents, report_files, tuples
+from tests.support import UTC, assert_same_rows, read_report, registered_consents, report_files, tuples, write_table
 
 STANDARD_HEADER = "reftime,day,timeofday,weekday,study,subject,datatype,category,UTC_offset".split(",")
 
@@ -109,6 +109,13 @@ def test_heaviest_subject(spark, data_dir, archive):
     assert_same_rows(archive_jobs.summarize_subject(spark, data_dir), expected)
 
 
+def test_an_empty_archive_has_a_grand_total_and_no_reports(spark, tmp_path):
+    data_dir = write_table(tmp_path, "archive_files", [])
+    assert tuples(totals(read_table(spark, data_dir, "archive_files"))) == [("all", None, None, 0, 0, 0, 0, 0, None)]
+    assert archive_jobs.summarize_subject(spark, data_dir, f"{tmp_path}/out").count() == 0
+    assert not (tmp_path / "out").exists()
+
+
 def rows_of(data_dir: str, archive: dict, datatype: str):
     for series, rows in reports(archive, registered_consents(data_dir)).items():
         for row in rows if series.datatype == datatype else []:
@@ -160,6 +167,17 @@ def test_command_line_writes_per_second_reports_into_an_archive_folder(spark, ar
     assert {row.subject for row in rejects if "/raw/" in row.path} == {"007", 'x,"y"'}
 
 
+def test_command_line_reports_on_a_loose_folder_and_can_be_repeated(spark, archive_folder, tmp_path):
+    places = ["--raw-dir", f"{archive_folder}/GENERAL/C/unlisted/actigraphy/raw", "--output-dir", f"{tmp_path}/out"]
+    request = "--study X --subject y --data-type actigraphy --start-date 2024-03-08 --rejects-dir".split()
+    for _ in range(2):
+        command_line.run(spark, command_line.parse_options([*places, *request, f"{tmp_path}/rejects"]))
+    (name,) = report_files(tmp_path / "out")
+    assert name == "X-y-actigraphy_GENEActiv_summary_daily-day1to3.csv"
+    assert [line[-1] for line in read_report(tmp_path / "out" / name)] == ["data_points", "2", "", "2"]
+    assert len(list((tmp_path / "rejects").iterdir())) == 2
+
+
 def test_a_folder_and_a_table_are_the_same_archive(spark, archive_folder, awkward_dir):
     listed, table = list_archive(spark, str(archive_folder)), read_table(spark, awkward_dir, "archive_files")
     assert_same_rows(catalogue(listed), catalogue(table))
@@ -222,6 +240,7 @@ def test_one_subject_refuses_bad_requests_and_writes_nothing(spark, awkward_dir,
     "arguments",
     [
         "--archive-table files",
+        "--raw-dir inbox --output-dir out",
         "--archive root --start-date 2024-03-01 --study A",
         "--archive root --output-tz Mars/Base",
         "--archive root --day-from 5 --day-to 4",

@@ -90,7 +90,7 @@ def test_a_time_is_parsed_once_and_only_needed_columns_are_read(plan_of):
 def test_plain_counts_check_each_time_once_and_convert_only_hours(plan_of):
     plan = plan_of(phone.phone_app_log_daily)
     first_stage = plan[: plan.index("phone_events.parquet")].rpartition("Exchange")[2]
-    assert first_stage.partition("FileScan")[0].count("RLIKE(utc_time") == 1 and "timestamp" not in first_stage
+    assert first_stage.partition("FileScan")[0].count("RLIKE(") == 1 and "timestamp" not in first_stage
     assert "EqualTo(stream,app_log)" in plan
     assert "struct<study:string,subject:string,stream:string,utc_time:string>" in plan
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from studydays.functions.clock import format_time_of_day
 from studydays.phone.jobs import phone_label_pivot_daily
 from studydays.plans.export_jobs import export_daily_csv, export_missingness, export_seconds_csv
 from studydays.sinks import stored_table
@@ -61,6 +62,15 @@ def test_names_from_the_data_stay_inside_the_folder_and_apart(spark, tmp_path):
     assert sorted(tuple(read_report(path)[1][4:6]) for path in (tmp_path / "out").glob("*.csv")) == sorted(subjects)
 
 
+def test_a_busy_day_of_seconds_is_written_in_order(spark, tmp_path):
+    second = F.col("id") * 7 % 2_500
+    columns = {"study": F.lit("A"), "subject": F.lit("s"), "day": F.lit(2), "timeofday": format_time_of_day(second)}
+    summary = spark.range(2_500).withColumns({**columns, "n": second})
+    write_reports(report_rows(summary, "phone", F.lit("app_log"), ["n"]), str(tmp_path), Naming(period="seconds"))
+    counts = [line[-1] for line in read_report(tmp_path / name("s", "1to2", "seconds"))]
+    assert counts == ["n", "", *map(str, range(2_500))]
+
+
 def test_a_write_that_stops_leaves_the_old_file_and_no_part_of_the_new(spark, tmp_path):
     (tmp_path / "report.csv").write_text("old")
     number = F.col("id")
@@ -70,6 +80,7 @@ def test_a_write_that_stops_leaves_the_old_file_and_no_part_of_the_new(spark, tm
             F.when(number == 0, "report.csv").alias("path"),
             F.when(number == 0, F.struct(F.lit(49_999).alias("n_rows"))).alias("about"),
             F.when(number == stop_at, F.raise_error("stopped")).otherwise(number.cast("string")).alias("line"),
+            F.lit(1).alias("n_lines"),
         )
 
     with pytest.raises(Exception, match="stopped"):
