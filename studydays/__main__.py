@@ -41,6 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--output-dir", help="one folder for all reports (default: the archive's own processed folders)")
     add("--per-zone", action="store_true", help="lay the output folder out like the archive")
     add("--per-second", action="store_true", help="write a row per second instead of per day")
+    add("--radio-headers", nargs="+", default=[], metavar="NAME", help="further scan columns to count values of")
+    add("--identifier-headers", nargs="+", default=[], metavar="NAME", help="further identifier columns to list")
     add("--tag", default=Settings.tag, help="word in the names of the reports (%(default)s)")
     add("--rejects-dir", help="new folder for the table of files and lines that were set aside")
     return parser

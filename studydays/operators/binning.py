@@ -16,7 +16,6 @@ from studydays.functions.clock import HOUR, MINUTE, NEW_YORK
 from studydays.functions.numbers import finite, rounded
 from studydays.operators.ordered import with_next
 from studydays.operators.summaries import summarize
-from studydays.workspace import task_count
 
 FREQUENCIES = ("seconds", "minutes", "hours", "days", "weeks", "months", "quarters", "years")
 
@@ -102,7 +101,8 @@ def resample(events: DataFrame, series: Sequence[str], bins: Bins = Bins()) -> D
     runs = with_next(occupied, [*series, "frequency"], "bin", F.floor(number / _BINS_PER_PIECE), number)
     last = F.coalesce(F.col("next") - 1, number)
     pieces = runs.withColumn("piece", F.explode(F.sequence(number, last, F.lit(_BINS_PER_PIECE).cast("long"))))
-    spread = pieces.repartition(task_count(events.sparkSession), *series, "piece")
+    # Left to itself, Spark would merge these partitions, as it cannot foresee how much they will grow.
+    spread = pieces.repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), *series, "piece")
     piece_end = F.least(F.col("piece") + (_BINS_PER_PIECE - 1), last)
     dense = spread.withColumn("position", F.explode(F.sequence("piece", piece_end)))
     return dense.select(

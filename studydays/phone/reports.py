@@ -1,5 +1,8 @@
 """From raw phone uploads to the rows of their reports."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from studydays.functions.text import lookup
 from studydays.keys import DAILY
 from studydays.operators.calendar import label_slots
 from studydays.operators.frames import union_sources
-from studydays.operators.summaries import Measures, attach_daily_stats, summarize
+from studydays.operators.summaries import Measures, attach_daily_stats, distinct_per_second, summarize
 from studydays.phone import measures
 from studydays.phone.streams import COUNTED_STREAMS, DEFAULT_STREAMS, LABELLED_STREAMS, NAME_STREAMS, SUPPORTED_STREAMS
 from studydays.phone.summaries import count_labels, label_map
@@ -30,8 +33,10 @@ def phone_findings(archive: DataFrame, settings: Settings) -> Findings:
     streams = list(settings.selection.streams or DEFAULT_STREAMS)
     stream = F.col("stream")
     files = phone_files(archive, settings.input_tz).where(stream.isin(streams) | ~stream.isin(SUPPORTED_STREAMS))
-    lines = settings.localize(union_sources([scan_uploads(files, settings.input_tz, _FIELDS), unopened(files)]))
-    payload = ["device_id", *_FIELDS, *([] if settings.per_second else ["second_of_day"])]
+    further = _aliases("radio", settings.radio_headers) | _aliases("identifier", settings.identifier_headers)
+    fields = _FIELDS | {alias: (header, "string") for alias, header in further.items()}
+    lines = settings.localize(union_sources([scan_uploads(files, settings.input_tz, fields), unopened(files)]))
+    payload = ["device_id", *fields, *([] if settings.per_second else ["second_of_day"])]
     events = materialize(tally(lines, _row_key(settings), ~stream.isin(*_COUNT_NAMES), payload), "phone-events")
     rows = union_sources(
         summarise(accepted(events).where(stream.isin(*family)), settings)
@@ -57,11 +62,10 @@ def _ios_log(events: DataFrame, settings: Settings) -> DataFrame:
     return labelled_report_rows(summary, "phone", always=F.array(), after=list(statistics))
 
 
-def _radios(events: DataFrame, settings: Settings) -> DataFrame:
-    """Bluetooth reports lack the last column, that of frequencies."""
-    width = F.size("columns") - (F.col("category") == "bluetooth").cast("int")
-    rows = _measured(events, settings, measures.radio_counts())
-    return rows.withColumns({name: F.slice(name, 1, width) for name in ("columns", "cells")})
+def _radios(columns: Sequence[str], events: DataFrame, settings: Settings) -> DataFrame:
+    names = {column: measures.RADIO_COLUMNS[column] for column in columns} | _aliases("radio", settings.radio_headers)
+    rows = _measured(events, settings, distinct_per_second({column: column for column in names}))
+    return rows.withColumn("columns", F.lit(list(names.values())))
 
 
 def _calls(events: DataFrame, settings: Settings) -> DataFrame:
@@ -77,7 +81,9 @@ def _texts(events: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _identifiers(events: DataFrame, settings: Settings) -> DataFrame:
-    return report_rows(events, "phone", F.col("stream"), ["device_id", *IDENTIFIER_FIELDS])
+    names = {name: name for name in ["device_id", *IDENTIFIER_FIELDS]}
+    names |= _aliases("identifier", settings.identifier_headers)
+    return report_rows(events, "phone", F.col("stream"), list(names)).withColumn("columns", F.lit(list(names.values())))
 
 
 # Streams that are summarised alike, with the function that does it.
@@ -85,13 +91,19 @@ _FAMILIES = {
     tuple(_COUNT_NAMES): _counts,
     tuple(stream for stream in LABELLED_STREAMS if stream != "ios_log"): _labels,
     ("ios_log",): _ios_log,
-    ("bluetooth", "wifi"): _radios,
+    ("bluetooth",): partial(_radios, ["hashed_mac", "rssi"]),
+    ("wifi",): partial(_radios, ["hashed_mac", "frequency", "rssi"]),
     ("calls",): _calls,
     ("texts",): _texts,
     ("identifiers",): _identifiers,
 }
 
 
+def _aliases(kind: str, headers: Sequence[str]) -> dict[str, str]:
+    """Safe column names for headers that the user asked for, which may hold any text."""
+    return {f"{kind}_{index}": header for index, header in enumerate(headers)}
+
+
 def _row_key(settings: Settings) -> list[str]:
     return [*settings.owner, "stream", *settings.slot]
 

@@ -1,5 +1,6 @@
 """The options of a reporting run."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
@@ -26,6 +27,8 @@ class Settings:
         per_zone: Report each archive zone apart, in ``processed`` folders, instead of in one shared folder.
         per_second: Write a row per second with data instead of one per day.
         keep_repeated_hour: Keep the events of the hour that the output zone repeats in autumn.
+        radio_headers: Further columns of Bluetooth and Wi-Fi files to count the distinct values of.
+        identifier_headers: Further columns of identifier files to list.
         consent_zone: The archive zone that holds consent sheets and the folders of enrolled subjects.
         tag: A word for the names of this run's reports.
     """
@@ -39,6 +42,8 @@ class Settings:
     per_zone: bool = False
     per_second: bool = False
     keep_repeated_hour: bool = False
+    radio_headers: Sequence[str] = ()
+    identifier_headers: Sequence[str] = ()
     consent_zone: str = "GENERAL"
     tag: str = Naming.tag
 

@@ -25,6 +25,8 @@ STANDARD_COLUMNS = ["reftime", "day", "timeofday", "weekday", "study", "subject"
 # The header has no day, so it comes first.
 LINE_ORDER = ["day", "timeofday", "UTC_offset", "line"]
 
+_ROWS_PER_TASK = 200_000
+_FILES_PER_TASK = 2_000
 _LINES_PER_BUNDLE = 1_000
 _FACTS = ["day_from", "day_to", "first_day", "last_day", "n_rows", "empty_days"]
 _PLACEMENT = {"zone", *SUBJECT, *PER_SECOND, "day", "weekday", "timeofday", "UTC_offset"}
@@ -158,9 +160,9 @@ def _outlines(rows: DataFrame, naming: Naming) -> DataFrame:
 def write_reports(rows: DataFrame, output_dir: str, naming: Naming = Naming()) -> DataFrame:
     """Write one report per series, replacing that series' earlier one, and return a row per file.
 
-    Rows with a ``zone`` go to ``<zone>/<study>/<subject>/<datatype>/processed`` below ``output_dir``,
-    others directly into it. An earlier report whose name shows other days is set aside only after its
-    successor is in place, so a run that stops never leaves a series without a report.
+    ``rows`` should be materialized. Those with a ``zone`` go to ``<zone>/<study>/<subject>/<datatype>/processed``
+    below ``output_dir``, others directly into it. An earlier report whose name shows other days is set aside only
+    after its successor is in place, so a run that stops never leaves a series without a report.
 
     Lines are formatted by all tasks, and those of per-second reports also sorted. The task that owns a file
     only puts its days in order and streams them out, so no report has to fit in memory.
@@ -172,8 +174,8 @@ def write_reports(rows: DataFrame, output_dir: str, naming: Naming = Naming()) -
     order = LINE_ORDER
     if naming.period == "seconds":
         lines, order = _bundled(lines, ["hash", *series, "day"]), ["day", "bundle"]
-    in_order = lines.repartition(task_count(spark), "hash").sortWithinPartitions("hash", *series, *order)
-    written = write_files(in_order, output_dir)
+    spread = lines.repartition(task_count(spark, rows.count(), _ROWS_PER_TASK), "hash")
+    written = write_files(spread.sortWithinPartitions("hash", *series, *order), output_dir)
     if is_rerun:
         set_aside(_outdated(written, output_dir), output_dir)
     return written
@@ -204,7 +206,7 @@ def write_missingness(
     stem = F.concat_ws("-", *SUBJECT, F.concat(title_case(F.col("stream")), F.lit(f"_{tag}")))
     values = F.array(*(F.col(name).cast("decimal(6,3)").cast("string") for name in frequencies))
     header_and_row = F.posexplode(F.array(F.lit(",".join(frequencies)), csv_line(values))).alias("row", "line")
-    spread = table.repartition(task_count(table.sparkSession), stem)
+    spread = table.repartition(task_count(table.sparkSession, table.count(), _FILES_PER_TASK), stem)
     lines = spread.select(*SERIES, header_and_row, F.lit(1).alias("n_lines")).sortWithinPartitions(*SERIES, "row")
     path, about = F.concat(safe_stem(stem), F.lit(".csv")), F.struct(*SERIES, F.lit(1).alias("n_rows"))
     is_header = F.col("row") == 0

@@ -62,7 +62,7 @@ class StoredTable:
         rows = self._scan(versions) if where is None else self._scan(versions).where(where)
         if self.key:
             if only is not None:
-                rows = rows.join(only.select(*self.key), self.key, "left_semi").select(*rows.columns)
+                rows = rows.join(only.select(*self.key).distinct(), self.key, "left_semi").select(*rows.columns)
             newest = F.max("version").over(Window.partitionBy(*self.key))
             rows = rows.withColumn("_newest", newest).where(F.col("version") == F.col("_newest"))
         return _without_bookkeeping(rows)

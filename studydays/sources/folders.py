@@ -19,6 +19,7 @@ from studydays.workspace import new_folder, save_table, task_count
 
 _ENTRY = pa.schema([("path", pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC"))])
 _ENTRIES_PER_BATCH = 10_000
+_FOLDERS_PER_TASK = 500
 _LOOSE_ZONE = "LOOSE"
 
 
@@ -55,7 +56,7 @@ def with_uri(files: DataFrame, root: str) -> DataFrame:
 def list_folders(folders: DataFrame, root: str) -> DataFrame:
     """The entries directly inside each folder, whose ``path`` below ``root`` is empty or ends in ``/``."""
     spark = folders.sparkSession
-    spread = folders.select("path").repartition(task_count(spark), "path")
+    spread = folders.select("path").repartition(task_count(spark, folders.count(), _FOLDERS_PER_TASK), "path")
     return spread.mapInArrow(
         partial(_list_entries, qualify(spark, root)), "path string, size_bytes bigint, modified_at timestamp"
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from studydays.functions.text import csv_value, non_blank, split_csv
 from studydays.operators.frames import compute_once
-from studydays.sources.contents import read_each
+from studydays.sources.contents import BYTES_PER_TASK, read_each, reading_work
 from studydays.workspace import task_count
 
 BLOCK_BYTES = 1 << 20
@@ -37,10 +37,11 @@ def text_blocks(files: DataFrame, keep: Sequence[str], header: bool = False, ski
     """
     reader = partial(_cut_into_blocks, header, skip_lines, BLOCK_BYTES)
     is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    if files.isStreaming or files.where(is_large).count() == 0:
+    large_work = 0 if files.isStreaming else reading_work(files.where(is_large))
+    if not large_work:
         return read_each(files, keep, reader, _BLOCK)
     large = read_each(files.where(is_large), keep, reader, _BLOCK)
-    spread = large.repartition(task_count(files.sparkSession), *keep, "first_line")
+    spread = large.repartition(task_count(files.sparkSession, large_work, BYTES_PER_TASK), *keep, "first_line")
     return read_each(files.where(~is_large), keep, reader, _BLOCK).unionByName(spread)
 
 

@@ -15,8 +15,8 @@ def on_dates_of(rows: DataFrame, date: str) -> Column:
 
     The list of dates is bounded by the calendar, not by the size of the load.
     """
-    days = [row[0] for row in rows.select(F.unix_date(date)).distinct().collect()]
-    return F.expr(f"{date} IN ({', '.join(f'date_from_unix_date({day})' for day in days)})") if days else F.lit(False)
+    literals = [f"DATE '{text}'" for (text,) in rows.select(F.col(date).cast("string")).distinct().collect()]
+    return F.expr(f"{date} IN ({', '.join(literals)})") if literals else F.lit(False)
 
 
 def insert_new(table: StoredTable, rows: DataFrame, load: int, nearby: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import math
 import tempfile
 import time
 import uuid
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_MAX_TASKS = 100_000
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -50,9 +53,12 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return save_table(rows, new_folder(rows.sparkSession, label), partition_by)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for rows that are small but stand for much work, such as file names."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, work: int, per_task: int) -> int:
+    """Enough tasks to occupy the cluster and to keep each one short.
+
+    Spark sizes tasks by bytes, which misleads it where small rows stand for much ``work``, as file names do.
+    """
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(work / per_task), _MAX_TASKS))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

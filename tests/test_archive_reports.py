@@ -17,7 +17,16 @@ from studydays.sources.manifest import Selection
 from studydays.sources.tables import read_table
 from tests import awkward, plain_readers
 from tests.plain_reports import camel, file_name, reports
-from tests.support import UTC, assert_same_rows, read_report, registered_consents, report_files, tuples, write_table
+from tests.support import (
+    UTC,
+    archive_of,
+    assert_same_rows,
+    read_report,
+    registered_consents,
+    report_files,
+    tuples,
+    write_table,
+)
 
 STANDARD_HEADER = "reftime,day,timeofday,weekday,study,subject,datatype,category,UTC_offset".split(",")
 
@@ -224,6 +233,16 @@ def test_streams_outside_the_default_run_are_reported_when_named(spark, awkward_
     }
 
 
+def test_further_columns_are_counted_or_listed_on_request(spark, tmp_path):
+    upload = b"UTC time,hashed MAC,ch.no\n2024-03-08T12:00:00,a,1\n2024-03-08T12:00:00,a,6\n"
+    streams = ["wifi", "identifiers"]
+    archive = archive_of(spark, {f"Z/A/s/phone/raw/p/{stream}/2024-03-08 12_00_00.csv": upload for stream in streams})
+    settings = Settings(Selection(streams=streams), radio_headers=["ch.no"], identifier_headers=["ch.no"])
+    report_one_subject(archive, str(tmp_path), "A", "s", "phone", "2024-03-08", settings)
+    last_columns = [[line[-1] for line in read_report(tmp_path / name)] for name in sorted(report_files(tmp_path))]
+    assert last_columns == [["ch.no", "1", "6"], ["ch.no", "2"]]
+
+
 @pytest.mark.parametrize(
     "subject, start_date, error",
     [("007", "2024-02-30", ValueError), ("007", "20240301", ValueError), ("nobody", "2024-03-01", FileNotFoundError)],
