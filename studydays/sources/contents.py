@@ -8,7 +8,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +20,8 @@ Reader = Callable[[str, BinaryIO], Iterator[dict]]
 
 BYTES_PER_TASK = 256 << 20
 
-_OPENING_COST_BYTES = 256 << 10
+_GZIP_RATIO = 8
+_OPENING_COST_BYTES = 16 << 10
 _HOST_AND_PATH = re.compile(r"([^:]+:(?://[^/]*)?)(/.*)", re.DOTALL)
 _BATCH_BYTES = 8 << 20
 _READ_AHEAD_BYTES = 64 << 10
@@ -35,15 +36,17 @@ def read_each(files: DataFrame, keep: Sequence[str], reader: Reader, schema: str
     source = "content" if "content" in files.columns else "uri"
     wanted = files.select(*dict.fromkeys([*keep, "path", source]))
     if source == "uri":
-        wanted = wanted.repartition(task_count(files.sparkSession, reading_work(files), BYTES_PER_TASK), "path")
+        work = files.select(F.sum(reading_work())).first()[0] or 0
+        wanted = wanted.repartition(task_count(files.sparkSession, work, BYTES_PER_TASK), "path")
     found = StructType.fromDDL(schema)
     task = partial(_read_batches, list(keep), source, reader, to_arrow_schema(found))
     return wanted.mapInArrow(task, StructType([*(wanted.schema[name] for name in keep), *found]))
 
 
-def reading_work(files: DataFrame) -> int:
-    """The bytes of all files, plus an allowance for opening each."""
-    return files.select(F.sum(F.col("size_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
+def reading_work() -> Column:
+    """Roughly the bytes that a file holds once unpacked, plus an allowance for opening it."""
+    expansion = F.when(F.col("path").endswith(".gz"), _GZIP_RATIO).otherwise(1)
+    return F.col("size_bytes").cast("double") * expansion + _OPENING_COST_BYTES
 
 
 def _read_batches(

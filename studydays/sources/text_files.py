@@ -21,7 +21,7 @@ from studydays.sources.contents import BYTES_PER_TASK, read_each, reading_work
 from studydays.workspace import task_count
 
 BLOCK_BYTES = 1 << 20
-LARGE_FILE_BYTES = 64 << 20
+LARGE_FILE_BYTES = 16 << 20
 
 _BLOCK = "readable boolean, is_first boolean, header string, first_line bigint, text string"
 
@@ -32,17 +32,18 @@ def text_blocks(files: DataFrame, keep: Sequence[str], header: bool = False, ski
     A file is not ``readable`` if it is empty, or named ``.gz`` and fails to decompress to its end. With
     ``header``, its first non-blank line goes into that column of all its blocks.
 
-    The blocks of large files are shuffled, so that many tasks parse them; all others stay where they were
-    read. That takes a second scan, so the sizes are consulted first.
+    Blocks are parsed where they were read, unless a file is more than one core's share of the work. Its blocks
+    are then shuffled so that all cores parse them, which takes a second scan.
     """
-    reader = partial(_cut_into_blocks, header, skip_lines, BLOCK_BYTES)
-    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    large_work = 0 if files.isStreaming else reading_work(files.where(is_large))
-    if not large_work:
-        return read_each(files, keep, reader, _BLOCK)
-    large = read_each(files.where(is_large), keep, reader, _BLOCK)
-    spread = large.repartition(task_count(files.sparkSession, large_work, BYTES_PER_TASK), *keep, "first_line")
-    return read_each(files.where(~is_large), keep, reader, _BLOCK).unionByName(spread)
+    spark, reader = files.sparkSession, partial(_cut_into_blocks, header, skip_lines, BLOCK_BYTES)
+    if not files.isStreaming:
+        total, largest = (work or 0 for work in files.select(F.sum(reading_work()), F.max(reading_work())).first())
+        share = max(LARGE_FILE_BYTES, total / spark.sparkContext.defaultParallelism)
+        if largest > share:
+            large = read_each(files.where(reading_work() > share), keep, reader, _BLOCK)
+            spread = large.repartition(task_count(spark, largest, BYTES_PER_TASK), *keep, "first_line")
+            return read_each(files.where(reading_work() <= share), keep, reader, _BLOCK).unionByName(spread)
+    return read_each(files, keep, reader, _BLOCK)
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:

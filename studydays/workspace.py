@@ -53,7 +53,7 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return save_table(rows, new_folder(rows.sparkSession, label), partition_by)
 
 
-def task_count(spark: SparkSession, work: int, per_task: int) -> int:
+def task_count(spark: SparkSession, work: float, per_task: int) -> int:
     """Enough tasks to occupy the cluster and to keep each one short.
 
     Spark sizes tasks by bytes, which misleads it where small rows stand for much ``work``, as file names do.

@@ -8,7 +8,6 @@ from studydays.functions.clock import NEW_YORK
 from studydays.functions.text import non_blank
 from studydays.keys import SUBJECT
 from studydays.operators.calendar import label_slots
-from studydays.operators.frames import compute_once
 from studydays.operators.summaries import summarize
 from studydays.settings import Settings
 from studydays.sinks.reports import report_rows
@@ -22,6 +21,7 @@ REQUIRED_KEYS = ["date_watch", "time_watch_new", "watch_sampling_new", "watch_sa
 CATEGORY = "watchSwap"
 
 _FILE = ["path", "zone", *SUBJECT]
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def scan_forms(archive: DataFrame, site_tz: str = NEW_YORK) -> DataFrame:
@@ -31,29 +31,7 @@ def scan_forms(archive: DataFrame, site_tz: str = NEW_YORK) -> DataFrame:
     the single row of a file that is no JSON, or another questionnaire.
     """
     files = data_files(archive, "surveys").where(F.col("file_name").endswith(".json"))
-    cells = _cells(whole_text(files, _FILE))
-
-    def of_key(key: str, value: Column) -> Column:
-        return F.max(F.when(F.col("key") == key, value))
-
-    text = non_blank(F.col("value").try_cast("string"))
-    kind = F.schema_of_variant("value")
-    integer = F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"\A\d+\z")), text.try_cast("int"))
-
-    def setting(key: str) -> Column:
-        return F.when(of_key(key, text).isNull(), 0).otherwise(of_key(key, integer))
-
-    records = summarize(
-        cells.repartition("path"),
-        [*_FILE, "is_json", "record"],
-        {
-            "date": of_key("date_watch", text),
-            "time": F.coalesce(of_key("time_watch_new", text), F.lit("00:00")),
-            "frequency": setting("watch_sampling_new"),
-            "hand": setting("hand_watch_new"),
-            **{f"has_{key}": F.count_if(F.col("key") == key) > 0 for key in REQUIRED_KEYS},
-        },
-    )
+    records = _records(_cells(whole_text(files, _FILE)))
     in_order = Window.partitionBy("path").orderBy("record")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     judged = records.withColumns(
@@ -74,25 +52,52 @@ def scan_forms(archive: DataFrame, site_tz: str = NEW_YORK) -> DataFrame:
     return kept.select(*_FILE, "ts", "frequency", "hand", reason.alias("reason"), line.alias("line"))
 
 
+def _records(cells: DataFrame) -> DataFrame:
+    """Gather the cells of each record, noting which of the required keys it has."""
+    text, kind = non_blank(F.col("value").try_cast("string")), F.schema_of_variant("value")
+    is_integer = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"\A\d+\z"))
+    typed = cells.withColumns({"text": text, "integer": F.when(is_integer, text.try_cast("int"))})
+
+    def of_key(key: str, column: str) -> Column:
+        return F.max(F.when(F.col("key") == key, F.col(column)))
+
+    def setting(key: str) -> Column:
+        return F.when(of_key(key, "text").isNull(), 0).otherwise(of_key(key, "integer"))
+
+    fields = {
+        "date": of_key("date_watch", "text"),
+        "time": F.coalesce(of_key("time_watch_new", "text"), F.lit("00:00")),
+        "frequency": setting("watch_sampling_new"),
+        "hand": setting("hand_watch_new"),
+        **{f"has_{key}": F.count_if(F.col("key") == key) > 0 for key in REQUIRED_KEYS},
+    }
+    return summarize(typed, [*_FILE, "is_json", "record"], fields)
+
+
 def _cells(documents: DataFrame) -> DataFrame:
-    """Flatten arrays of records and objects of columns alike into ``record``, ``key`` and ``value``."""
+    """Flatten arrays of records and objects of columns alike into ``record``, ``key`` and ``value``.
+
+    Documents are parsed one level at a time. As a single variant, each value would carry all keys of its file.
+    """
     # The parser stops after the first complete value. Text after that is caught by asking for a second.
-    pair = F.try_parse_json(F.concat(F.lit("["), "text", F.lit(",0]"))).try_cast("array<variant>")
-    parsed = compute_once(documents, "pair", pair)
-    is_json = F.size("pair").eqNullSafe(2)
-    forms = parsed.select(*_FILE, is_json.alias("is_json"), F.when(is_json, F.get("pair", 0)).alias("form"))
-
-    explode = documents.sparkSession.tvf.variant_explode_outer
-    members = forms.lateralJoin(explode(F.col("form").outer()).toDF("index", "column", "member")).drop("form")
-    entries = members.lateralJoin(explode(F.col("member").outer()).toDF("position", "label", "value"))
-    by_column = F.col("column").isNotNull()
-    return entries.select(
-        *_FILE,
-        "is_json",
-        F.when(by_column, F.col("label")).otherwise(F.col("index").cast("string")).alias("record"),
-        F.when(F.col("label").isNotNull(), F.coalesce("column", "label")).alias("key"),
-        "value",
+    pair = F.from_json(F.concat(F.lit("["), "text", F.lit(",0]")), "array<string>", _STRICT_JSON)
+    checked = documents.withColumns(
+        {"is_json": F.size(pair).eqNullSafe(2), "by_column": F.col("text").rlike(r"\A\s*\{")}
+    )
+    columns = F.map_entries(F.from_json("text", "map<string,string>"))
+    records = F.transform(
+        F.from_json("text", "array<string>"),
+        lambda record, index: F.struct(index.cast("string").alias("key"), record.alias("value")),
     )
+    by_column, file = F.col("by_column"), [*_FILE, "is_json", "by_column"]
+    outer = F.when(F.col("is_json"), F.when(by_column, columns).otherwise(records))
+    members = checked.select(*file, F.inline_outer(outer).alias("outer_key", "member"))
+    inner = F.from_json("member", "map<string,variant>")
+    cells = members.select(*file, "outer_key", F.explode_outer(inner).alias("inner_key", "value"))
+    outer_key, inner_key = F.col("outer_key"), F.col("inner_key")
+    record = F.when(by_column, inner_key).otherwise(outer_key)
+    key = F.when(by_column & inner_key.isNotNull(), outer_key).otherwise(inner_key)
+    return cells.select(*file, record.alias("record"), key.alias("key"), "value")
 
 
 def watch_swap_findings(archive: DataFrame, settings: Settings) -> Findings:

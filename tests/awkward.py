@@ -338,6 +338,7 @@ def _wrist_files() -> dict[str, bytes | None]:
         "surveys/raw/lacks_a_key.json": json.dumps(records[1:]).encode(),
         "surveys/raw/cut_off.json": json.dumps(records).encode()[:-1],
         "surveys/raw/trailing_text.json": json.dumps(records).encode() + b"]",
+        "surveys/raw/two_documents.json": json.dumps(records).encode() + b", [1",
         "surveys/raw/single_quotes.json": json.dumps(records).replace('"', "'").encode(),
         "surveys/raw/records.txt": json.dumps(records).encode(),
         "surveys/raw/none.json": b"[]",

@@ -1,6 +1,7 @@
 """The scans of raw files agree with reading each file in plain Python."""
 
 import gzip
+import json
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from studydays.sql_specs import sql_spec
 from studydays.streaming.jobs import stream_phone_uploads
 from studydays.streaming.uploads import UploadStore
 from studydays.wrist import jobs as wrist
+from studydays.wrist.forms import REQUIRED_KEYS, scan_forms
 from tests import plain_readers
 from tests.plain_readers import NEW_YORK, integer, moment, real
 from tests.support import archive_of, assert_same_rows, registered_consents, run_sql, tuples, write_table
@@ -149,6 +151,13 @@ def test_watch_forms(spark, data_dir, archive):
     assert_same_rows(wrist.watch_form_scan(spark, data_dir), expected)
 
 
+def test_a_form_with_very_many_row_labels(spark):
+    column = dict.fromkeys(range(100_000), "")
+    form = {**dict.fromkeys(REQUIRED_KEYS, column), "date_watch": dict.fromkeys(column, "2024-03-08")}
+    records = scan_forms(archive_of(spark, {"Z/A/s/surveys/raw/all.json": json.dumps(form).encode()}))
+    assert tuples(records.groupBy("reason").count()) == [(None, 100_000)]
+
+
 def test_sampling_rates_against_forms(spark, data_dir, archive):
     instants = defaultdict(lambda: defaultdict(set))
     for row in pq.read_table(f"{data_dir}/wrist_samples.parquet").to_pylist():
