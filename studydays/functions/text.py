@@ -5,9 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The quantifiers are possessive so that very long fields cannot overflow the matcher's stack.
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf', *+((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
+# A field with the comma before it. Quantifiers are possessive so that long fields cannot overflow the stack.
+_FIELD = r', *+((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
+
+# Quoted text, from an opening or doubled quote to the next doubled quote or else the end of the field.
+_QUOTED_RUN = r'(?:(?<=\n)"|\G(?<=""))([^"\n]*+)"?("|[^\n]*+)'
 
 
 def non_blank(text: Column | str) -> Column:
@@ -35,20 +37,15 @@ def camel_case(text: Column) -> Column:
 
 
 def split_csv(line: Column) -> Column:
-    """The fields of a CSV line, still quoted. Pick them with ``csv_value``.
+    """The fields of one CSV line, without their leading spaces and quoting.
 
-    ``from_csv`` needs the columns in advance, whereas here every file has a header of its own.
+    ``from_csv`` needs the columns in advance, whereas here every file has a header of its own. Most lines can
+    simply be split. In the others, line breaks first take the place of the commas that separate fields.
     """
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def csv_value(field: Column) -> Column:
-    """A field from ``split_csv`` without its leading spaces and quoting; null if blank."""
-    text = F.ltrim(field)
-    inner = F.regexp_replace(text, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    unquoted = non_blank(F.replace(inner, F.lit('""'), F.lit('"')))
-    return F.when(text.startswith('"'), unquoted).when(text != "", text)
+    separated = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1")
+    unquoted = F.substr(F.regexp_replace(separated, _QUOTED_RUN, "$1$2"), F.lit(2))
+    is_plain = ~(line.contains('"') | line.contains(", ") | line.startswith(" "))
+    return F.when(is_plain, F.split(line, ",")).otherwise(F.split(unquoted, "\n"))
 
 
 def csv_line(values: Column) -> Column:

@@ -15,7 +15,7 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studydays.functions.text import csv_value, non_blank, split_csv
+from studydays.functions.text import non_blank, split_csv
 from studydays.operators.frames import compute_once
 from studydays.sources.contents import BYTES_PER_TASK, read_each, reading_work
 from studydays.workspace import task_count
@@ -61,8 +61,7 @@ def csv_by_header(
     ``columns`` maps output columns to header names; they are text, null if absent or blank. A file is
     ``usable`` if it has all the ``required`` headers. Any other gives one row, without a line.
     """
-    titles = F.transform(split_csv(F.col("header")), csv_value)
-    blocks = compute_once(text_blocks(files, keep, header=True), "header", titles)
+    blocks = compute_once(text_blocks(files, keep, header=True), "header", split_csv(F.col("header")))
     usable = F.size(F.array_except(F.lit(list(required)), "header")) == 0
     bound = blocks.where(usable | F.col("is_first")).withColumns(
         {
@@ -73,13 +72,13 @@ def csv_by_header(
         }
     )
     lines = compute_once(block_lines(bound), "fields", split_csv(F.col("line")))
-    return lines.withColumns({name: csv_value(F.get("fields", F.col(name))) for name in columns}).drop("fields")
+    return lines.withColumns({name: non_blank(F.get("fields", F.col(name))) for name in columns}).drop("fields")
 
 
 def csv_by_position(files: DataFrame, keep: Sequence[str], columns: Sequence[str], skip_lines: int = 0) -> DataFrame:
     """The lines of CSV files without a header, their first fields as the text ``columns``."""
     lines = block_lines(text_blocks(files, keep, skip_lines=skip_lines))
-    values = {name: csv_value(F.get("fields", index)) for index, name in enumerate(columns)}
+    values = {name: non_blank(F.get("fields", index)) for index, name in enumerate(columns)}
     return compute_once(lines, "fields", split_csv(F.col("line"))).withColumns(values).drop("fields")
 
 
