@@ -4,7 +4,7 @@ WITH timed AS (
 ), observed AS (
     SELECT user_id, (local_ts::DATE - DATE '2024-01-01' + 1)::INTEGER AS day,
         isodow(local_ts)::INTEGER AS weekday,
-        printf('%+03d00', date_diff('hour', ts, local_ts)) AS UTC_offset,
+        printf('%+05d', hour(local_ts - ts) * 100 + minute(local_ts - ts)) AS UTC_offset,
         count(*) AS n_events,
         count(*) FILTER (event_type = 'view') AS n_view,
         count(*) FILTER (event_type = 'click') AS n_click,

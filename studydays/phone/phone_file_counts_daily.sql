@@ -14,7 +14,7 @@ WITH stamped AS (
 ), observed AS (
     SELECT study, subject, stream, measure, (local_ts::DATE - consent_date + 1)::INTEGER AS day,
         isodow(local_ts)::INTEGER AS weekday,
-        printf('%+03d00', date_diff('hour', ts, local_ts)) AS UTC_offset,
+        printf('%+05d', hour(local_ts - ts) * 100 + minute(local_ts - ts)) AS UTC_offset,
         count(*) AS n
     FROM stamped
     JOIN consented USING (study, subject)

@@ -13,7 +13,7 @@ from studydays.consent.gate import early_filter, eligibility
 from studydays.consent.sheets import scan_sheets
 from studydays.imaging.reports import imaging_findings
 from studydays.keys import SUBJECT
-from studydays.operators.calendar import fill_days, in_day_range, number_days
+from studydays.operators.calendar import append_empty_days, in_day_range, number_days
 from studydays.operators.frames import single_row, union_sources
 from studydays.phone.reports import phone_findings
 from studydays.phone.streams import SUPPORTED_STREAMS
@@ -128,7 +128,7 @@ def report_subjects(
     written, rejects = run_together(
         spark, partial(write_reports, rows, output_dir, settings.naming), partial(save_table, bad, rejects_path)
     )
-    held = fill_days(rows, series_columns(rows)).where(in_day_range(settings.day_from, settings.day_to))
+    held = append_empty_days(rows, series_columns(rows)).where(in_day_range(settings.day_from, settings.day_to))
     return Run(written, held, rejects)
 
 

@@ -38,7 +38,7 @@ WITH named AS (
 SELECT study, subject, data_type, category, task, session,
     (local_ts::DATE - consent_date + 1)::INTEGER AS day,
     isodow(local_ts)::INTEGER AS weekday,
-    printf('%+03d00', date_diff('hour', ts, local_ts)) AS UTC_offset
+    printf('%+05d', hour(local_ts - ts) * 100 + minute(local_ts - ts)) AS UTC_offset
 FROM dated
 JOIN consented USING (study, subject)
 WHERE local_ts IS NOT NULL

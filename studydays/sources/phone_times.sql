@@ -15,7 +15,7 @@ WITH texts AS (
 SELECT utc_time, ts, local_ts, local_ts::DATE AS local_date,
     isodow(local_ts)::INTEGER AS weekday,
     strftime(local_ts, '%H:%M:%S') AS timeofday,
-    printf('%+03d00', date_diff('hour', ts, local_ts)) AS UTC_offset,
+    printf('%+05d', hour(local_ts - ts) * 100 + minute(local_ts - ts)) AS UTC_offset,
     local_ts IN (
         timezone('America/New_York', instant - INTERVAL 1 HOUR),
         timezone('America/New_York', instant + INTERVAL 1 HOUR)

@@ -7,11 +7,11 @@ WITH seen AS (
     JOIN wrist_times USING (local_time)
     JOIN consented USING (study, subject)
 ), shown AS (
-    SELECT *, timezone(output_tz, instant) AS wall, date_diff('minute', ts, wall) AS ahead FROM seen
+    SELECT *, timezone(output_tz, instant) AS wall, wall - ts AS ahead FROM seen
 )
 SELECT study, subject, output_tz, (wall::DATE - consent_date + 1)::INTEGER AS day,
     isodow(wall)::INTEGER AS weekday,
-    printf('%+03d%02d', ahead // 60, ahead % 60) AS UTC_offset,
+    printf('%+05d', hour(ahead) * 100 + minute(ahead)) AS UTC_offset,
     count(*) AS data_points
 FROM shown
 WHERE wall NOT IN (timezone(output_tz, instant - INTERVAL 1 HOUR), timezone(output_tz, instant + INTERVAL 1 HOUR))

@@ -98,12 +98,12 @@ def write_tables(folder, seed: int = 7) -> str:
             for line, (study, subject, consent) in reversed(list(enumerate(CONSENT_LINES)))
         ],
         "phone_motion": rows(
-            900, stream=[
-                "accelerometer",
-                "accelerometer",
-                "gyro",
-                "new_3d sensor",
-            ], accuracy=["high", "", None], x=axis, y=axis, z=axis
+            900,
+            stream=["accelerometer", "accelerometer", "gyro", "new_3d sensor"],
+            accuracy=["high", "", None],
+            x=axis,
+            y=axis,
+            z=axis,
         ),
         "phone_events": rows(
             1500,
@@ -146,12 +146,14 @@ def write_tables(folder, seed: int = 7) -> str:
             message_length=["10", "007", "2.5", "0.0625", "-3", "1e2", "4.", " 4", "MMS", "", None],
         ),
         "wrist_samples": rows(
-            500, serial_no=[
-                "w1",
-                "w1",
-                "w2",
-                "",
-            ], upload_id=list(range(40)), x=axis, y=[0.5], z=axis, lux=[0.1, 0.1, NAN], temperature=[21.0, 31.5, None]
+            500,
+            serial_no=["w1", "w1", "w2", ""],
+            upload_id=list(range(40)),
+            x=axis,
+            y=[0.5],
+            z=axis,
+            lux=[0.1, 0.1, NAN],
+            temperature=[21.0, 31.5, None],
         ),
         "mri_headers": [
             {**row, "path": f"{rng.choice('aBé')}/{index}.dcm"}
@@ -196,6 +198,9 @@ def write_tables(folder, seed: int = 7) -> str:
         ],
         "archive_files": archive_rows(archive()),
     }
+    # In 1850, New York's midnight fell at 04:56:02 UTC.
+    tables["phone_motion"] += rows(6, stream=["gyro"], utc_time=["1850-06-01T04:55:00", "1850-06-01T04:58:00"])
+    tables["wrist_samples"] += rows(4, serial_no=["w3"], local_time=["1850-06-01 00:00:01:0"])
     for name, table in tables.items():
         write_table(folder, name, table)
     return str(folder)
@@ -238,12 +243,10 @@ def _phone_files() -> dict[str, bytes | None]:
         return "\n".join([f"timestamp,UTC time,{header}", *lines, f"1,2024-11-03T05:30:00,{fields[0]}"]).encode()
 
     motion = upload("x,y,z", "0.5,-1e-2,.5", "NaN,1d,0x1p3", "1e999, 2,3,surplus", '"4",,')
-    stamp = "2024-03-09 15_00_00"
+    halves, stamp = [motion[:40], motion[40:]], "2024-03-09 15_00_00"
     files = {
         f"accelerometer/{stamp}.csv": motion,
-        f"accelerometer/a+b %20/{stamp}.csv.gz": gzip.compress(
-            motion[:40], mtime=0
-        ) + gzip.compress(motion[40:], mtime=0),
+        f"accelerometer/a+b %20/{stamp}.csv.gz": b"".join(gzip.compress(part, mtime=0) for part in halves),
         "accelerometer/2024-13-40 15_00_00.csv": (
             "\ufeff\r\n\r\nz, UTC time\r\n1,2024-04-20T12:00:00\r\n\r\nz, UTC time\r\n \r\n2\r\n".encode()
         ),

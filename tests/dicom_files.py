@@ -1,4 +1,4 @@
-"""Building small DICOM files."""
+"""Building small DICOM files, whose contents are made up for the tests."""
 
 import struct
 

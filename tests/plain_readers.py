@@ -73,6 +73,10 @@ def moment(text, shape: str, zone=UTC) -> datetime.datetime | None:
         return None
 
 
+def occurs_once(local: datetime.datetime) -> bool:
+    return local.replace(fold=0).utcoffset() == local.replace(fold=1).utcoffset()
+
+
 def real(text: str | None) -> float | None:
     try:
         return float(text) if math.isfinite(float(text)) else None
@@ -204,9 +208,9 @@ def _data_set(data: bytes) -> dict[int, bytes]:
 
 def _element(data: bytes, position: int, explicit: bool) -> tuple[int, bytes, int]:
     group, number, vr = struct.unpack_from("<HH2s", data, position)
-    layout = "<4xI" if not explicit or group == 0xFFFE else "<8xI" if vr in (
-        b"OB", b"OW", b"SQ", b"UN", b"UT"
-    ) else "<6xH"
+    layout = "<8xI" if vr in (b"OB", b"OW", b"SQ", b"UN", b"UT") else "<6xH"
+    if not explicit or group == 0xFFFE:
+        layout = "<4xI"
     (length,), position = struct.unpack_from(layout, data, position), position + struct.calcsize(layout)
     if length != UNDEFINED:
         return group << 16 | number, struct.unpack_from(f"{length}s", data, position)[0], position + length

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from studydays.phone.streams import POWER_LABELS, SURVEY_MARKERS
 from tests import plain_readers
-from tests.plain_readers import NEW_YORK, integer, moment, real
+from tests.plain_readers import NEW_YORK, integer, moment, occurs_once, real
 
 
 class Series(NamedTuple):
@@ -48,10 +48,7 @@ def reports(archive: dict, consents: dict, per_zone=False, per_second=False, zon
         return series, Row(day, f"{local:%H:%M:%S}", local.isoweekday(), f"{local:%z}", None)
 
     for file, datatype, category, time, item in _events(archive):
-        local = time.astimezone(zone)
-        if (
-            file.study, file.subject
-        ) in consents and local.replace(fold=0).utcoffset() == local.replace(fold=1).utcoffset():
+        if (file.study, file.subject) in consents and occurs_once(time.astimezone(zone)):
             series, row = place(file, datatype, category, time)
             slots[series, row if per_second else row._replace(timeofday=None)].append(item)
 
@@ -189,18 +186,16 @@ def _imaging_rows(archive: dict, per_zone: bool):
         file, tags, time, kind = min(members, key=lambda member: member[0].path)
         frames = max({member[1]["instance_number"] for member in members} - {None}, default=None)
         ids = [tags[name] for name in ("accession_number", "patient_id", "patient_name") if tags[name] is not None]
-        session = {"XNAT_sessionID": ids[0] if ids else None}
+        session, repetition = {"XNAT_sessionID": ids[0] if ids else None}, tags["repetition_time"]
         run = session | {
             "seriesDesc": tags["series_description"],
             "seriesType": kind,
             "seriesNum": tags["series_number"],
             "frameNum": frames,
-            "seriesDurationSec": None if None in (
-                frames, tags["repetition_time"]
-            ) else tags["repetition_time"] * frames / 1000,
+            "seriesDurationSec": None if None in (frames, repetition) else repetition * frames / 1000,
         }
         settings = {
-            "tr": tags["repetition_time"],
+            "tr": repetition,
             "te": tags["echo_time"],
             "sliceThickness": _three_places(tags["slice_thickness"]),
             "flipAngle": tags["flip_angle"],

@@ -123,7 +123,7 @@ def test_phone_identifiers(spark, data_dir, archive):
         subject = (file.study, file.subject)
         for time, row in file.events if file.stream == "identifiers" and subject in consents else []:
             local = time.astimezone(NEW_YORK)
-            if local.replace(fold=0).utcoffset() == local.replace(fold=1).utcoffset():
+            if plain_readers.occurs_once(local):
                 days[subject].add(day := (local.date() - consents[subject]).days + 1)
                 fields = map(row.get, ["device_os", "os_version", "model", "app_version"])
                 expected.append(

@@ -78,9 +78,8 @@ def test_features_do_not_change_when_later_days_do(spark, sample_dir):
 @pytest.mark.parametrize("labels, probability", [([], 0.5), ([True, True], 1.0), ([False], 0.0)])
 def test_without_both_classes_the_share_is_predicted(spark, tmp_path, labels, probability):
     schema = "features array<double>, label boolean"
-    Classifier.fit(
-        spark.createDataFrame([([1.0], label) for label in labels], schema), "label", 0.1
-    ).save(spark, str(tmp_path))
+    examples = spark.createDataFrame([([1.0], label) for label in labels], schema)
+    Classifier.fit(examples, "label", 0.1).save(spark, str(tmp_path))
     scored = Classifier.load(spark, str(tmp_path)).score(spark.createDataFrame([([2.0], None)], schema), "p")
     assert scored.first().p == probability
 
@@ -150,11 +149,8 @@ def test_wear_is_recognised_also_in_states_that_do_not_label_themselves(spark, t
 
 
 @pytest.mark.parametrize(
-    "job, column", [
-        (jobs.predict_empty_day, "p_empty"),
-        (jobs.predict_dropout, "p_dropout"),
-        (jobs.wrist_wear_detection, "p_worn"),
-    ]
+    "job, column",
+    [(jobs.predict_empty_day, "p_empty"), (jobs.predict_dropout, "p_dropout"), (jobs.wrist_wear_detection, "p_worn")],
 )
 def test_awkward_rows_still_give_probabilities(spark, awkward_dir, job, column):
     lowest, highest = job(spark, awkward_dir).select(F.min(column), F.max(column)).first()
