@@ -66,10 +66,10 @@ def bursts(events: DataFrame, series: Sequence[str], pause_seconds: int) -> Data
     )
     hour = elapsed_bin(F.col("burst_start"), HOUR)
     within_hours = _join_pieces(seconds, series, hour, pause_seconds)
-    is_finished = (F.unix_seconds("burst_start") - hour * HOUR > pause_seconds) & (
-        (hour + 1) * HOUR - F.unix_seconds("burst_end") > pause_seconds + 1
-    )
-    return _join_pieces(within_hours, series, F.when(is_finished, hour), pause_seconds)
+    is_past_start = F.unix_seconds("burst_start") - hour * HOUR > pause_seconds
+    is_short_of_end = (hour + 1) * HOUR - F.unix_seconds("burst_end") > pause_seconds + 1
+    # Bursts well inside their hour are finished. All others of a series form one group.
+    return _join_pieces(within_hours, series, F.when(is_past_start & is_short_of_end, hour), pause_seconds)
 
 
 def _join_pieces(pieces: DataFrame, series: Sequence[str], group: Column, pause_seconds: int) -> DataFrame:

@@ -66,9 +66,7 @@ def summarize(events: DataFrame, by: Sequence[str | Column], measures: Measures)
 
 def measure_stats(events: DataFrame, by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
     """``statistics`` of several values in one pass: a row per group and ``measure`` that has any."""
-    entries = [
-        F.struct(F.lit(name).alias("measure"), *named(statistics(F.col(name)))) for name in values
-    ]
+    entries = [F.struct(F.lit(name).alias("measure"), *named(statistics(F.col(name)))) for name in values]
     grouped = events.withColumns(dict(values)).groupBy(*by).agg(F.array(*entries).alias("entries"))
     return grouped.select(*by, F.inline("entries")).where(F.col("n") > 0)
 

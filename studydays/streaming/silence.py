@@ -11,6 +11,8 @@ from studydays.workspace import materialize
 
 SILENT_HOURS = 72
 
+_BEFORE_ALL_TIME = -(2**63)
+
 
 class SilenceAlerts:
     """Opens an alert after a long silence and closes it when uploads resume.
@@ -33,22 +35,27 @@ class SilenceAlerts:
             arrivals = arrivals.unionByName(remembered)
         gaps = materialize(silences(arrivals, SUBJECT, self._silent_seconds), "silences")
 
-        now = gaps.select(F.max(F.unix_micros("gap_start"))).first()[0]
-        deadline = F.unix_micros("gap_start") + self._silent_seconds * MICROS
-        is_open = F.col("gap_end").isNull()
-        alerts = gaps.where(deadline < F.lit(now)).select(
+        deadline, is_open = F.unix_micros("gap_start") + self._silent_seconds * MICROS, F.col("gap_end").isNull()
+        due = gaps.where(deadline < _clock(gaps, "gap_start"))
+        latest = gaps.where(is_open).select(*SUBJECT, F.col("gap_start").alias("ts"))
+        if remembered is not None:
+            # Only changes are written: an alert that was already due after the last load is stored as open.
+            due = due.where(~is_open | (deadline >= _clock(remembered, "ts")))
+            latest = latest.join(remembered, latest.columns, "left_anti")
+        alerts = due.select(
             *SUBJECT,
             F.col("gap_start").alias("silent_since"),
             F.timestamp_micros(deadline).alias("alert_at"),
             F.col("gap_end").alias("resumed_at"),
             F.when(is_open, "open").otherwise("closed").alias("status"),
         )
-        latest = gaps.where(is_open).select(*SUBJECT, F.col("gap_start").alias("ts"))
-        if remembered is not None:
-            alerts = alerts.join(self._alerts.read(), [*self._alerts.key, "status"], "left_anti")
-            latest = latest.join(remembered, latest.columns, "left_anti")
         self._alerts.write(alerts, load)
         self._last_uploads.write(latest, load)
 
     def read(self) -> DataFrame:
         return self._alerts.read().select(*SUBJECT, "silent_since", "alert_at", "resumed_at", "status")
+
+
+def _clock(rows: DataFrame, time: str) -> int:
+    """The latest of the times, in microseconds."""
+    return rows.select(F.coalesce(F.max(F.unix_micros(time)), F.lit(_BEFORE_ALL_TIME))).first()[0]
