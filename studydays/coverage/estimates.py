@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from studydays.functions import clock
 from studydays.functions.clock import MICROS, MINUTE, NEW_YORK
 from studydays.keys import SUBJECT
-from studydays.operators.summaries import summarize
+from studydays.operators.summaries import Measures, named, summarize
 
 # A theta sketch keeps the 2^13 lowest hashes: exact up to that many values, about 1.1% off beyond. Unlike
 # the usual estimate of an HLL sketch, its estimate does not depend on the order or repetition of rows.
 _SKETCH_LOG_SIZE = 13
 
+_LANES = 256
+
 # A rank error of 1 in 2,000.
 _QUANTILE_ACCURACY = 2_000
 
@@ -22,27 +24,26 @@ def distinct_radios(scans: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     """Sightings and estimated distinct radios per study and stream, for each month and for ``all``."""
     month = F.trunc(clock.local_date(F.col("ts"), zone), "month").alias("month")
     sketched = {"sightings": F.count("*"), "sketch": F.theta_sketch_agg("hashed_mac", _SKETCH_LOG_SIZE)}
-    months = summarize(scans.where(F.col("hashed_mac") != ""), ["study", "stream", month], sketched)
+    months = _summarize_in_lanes(scans.where(F.col("hashed_mac") != ""), ["study", "stream", month], sketched)
     month_name = F.substring(F.col("month").cast("string"), 1, len("2024-03"))
     periods = months.withColumn("period", F.explode(F.array(month_name, F.lit("all"))))
-    merged = {
-        "sightings": F.sum("sightings"),
-        "radios": F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_LOG_SIZE)),
-    }
+    merged = {"sightings": F.sum("sightings"), "radios": _merged_estimate()}
     return summarize(periods, ["study", "stream", "period"], merged)
 
 
 def occupancy(events: DataFrame, series: Sequence[str] = SUBJECT) -> DataFrame:
     """The estimated share of seconds, and of minutes, without any event between a series' first and last."""
 
-    def entry(frequency: str, number: Column) -> Column:
-        span = F.max(number) - F.min(number) + 1
-        estimate = F.least(F.theta_sketch_estimate(F.theta_sketch_agg(number, _SKETCH_LOG_SIZE)), span)
-        return F.struct(F.lit(frequency).alias("frequency"), span.alias("span_bins"), estimate.alias("occupied_bins"))
+    def entry(frequency: str) -> Column:
+        sketch = F.theta_sketch_agg(frequency, _SKETCH_LOG_SIZE)
+        fields = {"frequency": F.lit(frequency), "first": F.min(frequency), "last": F.max(frequency), "sketch": sketch}
+        return F.struct(*named(fields))
 
-    numbered = events.withColumns({"seconds": F.unix_seconds("ts"), "minutes": clock.elapsed_bin(F.col("ts"), MINUTE)})
-    entries = F.array(*(entry(name, F.col(name)) for name in ("seconds", "minutes")))
-    bins = summarize(numbered, series, {"entries": entries}).select(*series, F.inline("entries"))
+    numbers = {"seconds": F.unix_seconds("ts"), "minutes": clock.elapsed_bin(F.col("ts"), MINUTE)}
+    parts = _summarize_in_lanes(events.withColumns(numbers), series, {"entries": F.array(*map(entry, numbers))})
+    span = F.max("last") - F.min("first") + 1
+    merged = {"span_bins": span, "occupied_bins": F.least(_merged_estimate(), span)}
+    bins = summarize(parts.select(*series, F.inline("entries")), [*series, "frequency"], merged)
     return bins.withColumn("missing_percent", 100 * (1 - F.col("occupied_bins") / F.col("span_bins")))
 
 
@@ -52,3 +53,12 @@ def upload_delays(events: DataFrame, by: Sequence[str], percentiles: Sequence[in
     quantiles = F.percentile_approx("delay", [percent / 100 for percent in percentiles], _QUANTILE_ACCURACY)
     estimates = {f"delay_p{percent}": quantiles[index] for index, percent in enumerate(percentiles)}
     return summarize(delays, by, {"n_rows": F.count("*"), **estimates, "delay_max": F.max("delay")})
+
+
+def _summarize_in_lanes(rows: DataFrame, by: Sequence[str | Column], measures: Measures) -> DataFrame:
+    """Several rows per group, so that no task has to merge a heavy group's sketches from all input tasks."""
+    return summarize(rows.withColumn("lane", F.spark_partition_id() % _LANES), [*by, "lane"], measures)
+
+
+def _merged_estimate() -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_LOG_SIZE))

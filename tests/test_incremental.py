@@ -1,5 +1,7 @@
 """Incremental jobs give the same tables however their input is batched, and wherever they stop."""
 
+from functools import partial
+
 import pytest
 
 from studydays.consent.register import merge_sheets, read_consents
@@ -14,6 +16,22 @@ from studydays.streaming.silence import SilenceAlerts
 from tests.support import assert_same_rows, at, run_sql
 
 
+def stop_at_a_write(monkeypatch, table: str, moment: str, run) -> None:
+    """Let ``run`` fail just before or just after it writes load 1 to a stored table."""
+    write = StoredTable.write
+
+    def stopping_write(self, rows, load, delete=None):
+        is_fatal = load == 1 and self.path.endswith(table)
+        if not is_fatal or moment == "after":
+            write(self, rows, load, delete)
+        if is_fatal:
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(StoredTable, "write", stopping_write)
+        run()
+
+
 @pytest.mark.parametrize("moment", ["before", "after"])
 @pytest.mark.parametrize(
     "job, table",
@@ -27,22 +45,17 @@ from tests.support import assert_same_rows, at, run_sql
 def test_a_stream_that_stops_around_a_write_resumes_exactly(
     spark, awkward_dir, tmp_path, monkeypatch, job, table, moment
 ):
-    write = StoredTable.write
-
-    def stopping_write(self, rows, load, delete=None):
-        is_fatal = load == 1 and self.path.endswith(table)
-        if not is_fatal or moment == "after":
-            write(self, rows, load, delete)
-        if is_fatal:
-            raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(StoredTable, "write", stopping_write)
-        job(spark, awkward_dir, str(tmp_path))
+    stop_at_a_write(monkeypatch, table, moment, lambda: job(spark, awkward_dir, str(tmp_path)))
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, sql_spec(job.__name__)))
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
 
 
+def test_a_half_applied_load_can_be_finished_after_later_ones(spark, awkward_dir, tmp_path, monkeypatch):
+    merge = partial(jobs.merge_late_uploads, spark, awkward_dir, str(tmp_path))
+    stop_at_a_write(monkeypatch, "summary", "before", merge)
+    assert_same_rows(merge(deliveries=(2, 3, 1)), run_sql(awkward_dir, sql_spec("merge_late_uploads")))
+
+
 def test_loads_may_come_in_any_order_and_more_than_once(spark, awkward_dir):
     merged = jobs.merge_late_uploads(spark, awkward_dir, deliveries=(3, 1, 3, 2, 1))
     assert_same_rows(merged, run_sql(awkward_dir, sql_spec("merge_late_uploads")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from studydays.functions.clock import format_time_of_day
 from studydays.phone.jobs import phone_label_pivot_daily
 from studydays.plans.export_jobs import export_daily_csv, export_missingness, export_seconds_csv
-from studydays.sinks import stored_table
+from studydays.sinks import reports, stored_table
 from studydays.sinks.files import write_files
 from studydays.sinks.reports import Naming, report_rows, write_reports
 from studydays.sinks.stored_table import StoredTable
@@ -52,6 +52,16 @@ def test_a_rerun_replaces_only_its_own_series_and_keeps_what_it_replaced(rows, t
     assert [path.read_bytes() for path in tmp_path.glob(".superseded/*/*")] == [before[name("s", "-1to-1")]]
 
 
+def test_a_restart_finishes_a_replacement_that_stopped_halfway(rows, tmp_path, monkeypatch):
+    write_reports(rows(("s", 1, 1.0)), str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(reports, "set_aside", lambda files, root: None)
+        write_reports(rows(("s", 2, 1.0)), str(tmp_path))
+    assert set(report_files(tmp_path)) == {name("s", "1to1"), name("s", "1to2")}
+    write_reports(rows(("s", 3, 1.0)), str(tmp_path))
+    assert set(report_files(tmp_path)) == {name("s", "1to3")}
+
+
 def test_names_from_the_data_stay_inside_the_folder_and_apart(spark, tmp_path):
     subjects = [("..", "/../../up"), ("A", "é" * 300), ("A", "é" * 301), ("A-b", "c"), ("A", "b-c")]
     summary = spark.createDataFrame(subjects, "study string, subject string").withColumns(
