@@ -1,6 +1,7 @@
 """Ways of merging a load into a stored table. Applying a load twice changes nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,15 @@ from studydays.operators.summaries import Measures, summarize
 from studydays.sinks.stored_table import StoredTable
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows for the duration of one load. Unlike a written table, this leaves nothing behind in a long stream."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def on_dates_of(rows: DataFrame, date: str) -> Column:
     """A filter for the dates that a load touches, with which a scan skips the files of other days.
 
@@ -28,7 +38,7 @@ def insert_new(table: StoredTable, rows: DataFrame, load: int, nearby: Column) -
     if stored is not None:
         same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in rows.columns]
         rows = rows.alias("new").join(stored.alias("old"), same, "left_anti")
-    table.write(rows, load)
+    table.write(rows.hint("rebalance"), load)
     return table.read_load(load)
 
 

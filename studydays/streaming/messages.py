@@ -7,8 +7,7 @@ from studydays.functions.clock import UTC, local_date
 from studydays.keys import SUBJECT
 from studydays.sinks.stored_table import StoredTable
 from studydays.sources.tables import with_event_time
-from studydays.streaming.merging import insert_new, on_dates_of
-from studydays.workspace import materialize
+from studydays.streaming.merging import cached, insert_new, on_dates_of
 
 MESSAGE = [*SUBJECT, "device_id", "ts", "hashed_phone_number", "sent_vs_received", "message_length"]
 
@@ -27,8 +26,8 @@ class DistinctMessages:
         if self._table.has_load(load):
             return
         distinct = with_event_time(texts).select(*MESSAGE).distinct()
-        messages = materialize(distinct.withColumn("date", local_date(F.col("ts"), UTC)), "message-load")
-        insert_new(self._table, messages, load, on_dates_of(messages, "date"))
+        with cached(distinct.withColumn("date", local_date(F.col("ts"), UTC))) as messages:
+            insert_new(self._table, messages, load, on_dates_of(messages, "date"))
 
     def read(self) -> DataFrame:
         return self._table.read().select(*MESSAGE)

@@ -18,8 +18,7 @@ from studydays.operators.frames import union_sources
 from studydays.operators.summaries import DAY_COLUMNS, Measures, summarize
 from studydays.sinks.stored_table import StoredTable
 from studydays.sources.tables import with_event_time
-from studydays.streaming.merging import accumulate, insert_new, on_dates_of
-from studydays.workspace import materialize
+from studydays.streaming.merging import accumulate, cached, insert_new, on_dates_of
 
 LATE_AFTER_HOURS = 48
 
@@ -34,12 +33,12 @@ class _RadioTables:
 
     def merge(self, per_radio: DataFrame, combine: Measures, load: int) -> None:
         """Take in partial aggregates per key and ``radio``. The summary is written last, which completes the load."""
-        per_radio = materialize(per_radio, "radio-load")
-        nearby = on_dates_of(per_radio, self._date)
-        seen = per_radio.select(*self.summary.key, "radio").dropna(subset="radio")
-        new = insert_new(self._counted, seen, load, nearby)
-        partials = union_sources([per_radio.withColumn("radios", F.lit(0)), new.withColumn("radios", F.lit(1))])
-        accumulate(self.summary, partials, {**combine, "radios": F.sum("radios")}, load, nearby)
+        with cached(per_radio) as rows:
+            nearby = on_dates_of(rows, self._date)
+            seen = rows.select(*self.summary.key, "radio").dropna(subset="radio")
+            new = insert_new(self._counted, seen, load, nearby)
+            partials = union_sources([rows.withColumn("radios", F.lit(0)), new.withColumn("radios", F.lit(1))])
+            accumulate(self.summary, partials, {**combine, "radios": F.sum("radios")}, load, nearby)
 
 
 class DailyRadios:

@@ -7,7 +7,7 @@ from studydays.functions.clock import HOUR, MICROS
 from studydays.keys import SUBJECT
 from studydays.operators.ordered import silences
 from studydays.sinks.stored_table import StoredTable
-from studydays.workspace import materialize
+from studydays.streaming.merging import cached
 
 SILENT_HOURS = 72
 
@@ -33,8 +33,10 @@ class SilenceAlerts:
         arrivals, remembered = rows.select(*SUBJECT, F.col("received_at").alias("ts")), self._last_uploads.read()
         if remembered is not None:
             arrivals = arrivals.unionByName(remembered)
-        gaps = materialize(silences(arrivals, SUBJECT, self._silent_seconds), "silences")
+        with cached(silences(arrivals, SUBJECT, self._silent_seconds)) as gaps:
+            self._record(gaps, remembered, load)
 
+    def _record(self, gaps: DataFrame, remembered: DataFrame | None, load: int) -> None:
         deadline, is_open = F.unix_micros("gap_start") + self._silent_seconds * MICROS, F.col("gap_end").isNull()
         due = gaps.where(deadline < _clock(gaps, "gap_start"))
         latest = gaps.where(is_open).select(*SUBJECT, F.col("gap_start").alias("ts"))
@@ -49,8 +51,8 @@ class SilenceAlerts:
             F.col("gap_end").alias("resumed_at"),
             F.when(is_open, "open").otherwise("closed").alias("status"),
         )
-        self._alerts.write(alerts, load)
-        self._last_uploads.write(latest, load)
+        self._alerts.write(alerts.hint("rebalance"), load)
+        self._last_uploads.write(latest.hint("rebalance"), load)
 
     def read(self) -> DataFrame:
         return self._alerts.read().select(*SUBJECT, "silent_since", "alert_at", "resumed_at", "status")
