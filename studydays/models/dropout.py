@@ -48,7 +48,10 @@ def subject_examples(motion: DataFrame, log: DataFrame, consents: DataFrame) ->
 
 
 def assign_folds(subjects: DataFrame) -> DataFrame:
-    """Deal subjects into folds of nearly equal size, by a hash of their names and so the same on every run."""
+    """Deal subjects into folds of nearly equal size, by a hash of their names and so the same on every run.
+
+    They are dealt from decks of bounded size, so that no task has to sort them all.
+    """
     shuffled = F.xxhash64(*SUBJECT)
     deck = F.pmod(shuffled, F.lit(subjects.count() // _SUBJECTS_PER_DECK + 1))
     position = F.row_number().over(Window.partitionBy(deck).orderBy(shuffled, *SUBJECT))

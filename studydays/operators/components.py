@@ -1,7 +1,7 @@
 """Connected components of a graph, by alternating large-star and small-star steps.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Chains
-shrink by half or more in each pass, and the number of edges never grows.
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each pass
+roughly halves the length of chains, and the number of edges never grows.
 """
 
 from pyspark.sql import DataFrame

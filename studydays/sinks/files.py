@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from studydays.storage import connect, qualify
-from studydays.workspace import materialize
+from studydays.workspace import materialize, unique_name
 
 DRAFT_FOLDER = ".drafts"
 SUPERSEDED_FOLDER = ".superseded"
@@ -97,8 +97,10 @@ def _publish(filesystem: fs.FileSystem, draft: str, final: str) -> Iterator[pa.N
 
 def set_aside(files: DataFrame, root: str) -> None:
     """Move each ``path`` into a new folder under ``<root>/.superseded``, where it is kept as history."""
-    task = partial(_move_partition, qualify(files.sparkSession, root), f"{SUPERSEDED_FOLDER}/{uuid.uuid4().hex}")
-    files.select("path").mapInArrow(task, "path string").write.format("noop").mode("append").save()
+    spark = files.sparkSession
+    task = partial(_move_partition, qualify(spark, root), f"{SUPERSEDED_FOLDER}/{unique_name('replaced')}")
+    spread = files.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
+    spread.mapInArrow(task, "path string").write.format("noop").mode("append").save()
 
 
 def _move_partition(root: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
