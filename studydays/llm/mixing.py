@@ -46,7 +46,7 @@ def predict_domains(
     labelled: DataFrame,
     max_examples: int = 2000,
     buckets: int = 1 << 16,
-    evidence: int = 12,
+    evidence: int = 4,
 ) -> Memberships:
     """Classify every whole text by its hashed words, which also serve as its tokens.
 

@@ -20,7 +20,7 @@ Encoder = Callable[[str], np.ndarray]
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Characters outside long-settled Unicode blocks, on whose classes two regex engines may disagree.
-_UNSETTLED = re.compile("[^\x00-ԯḀ-₿℀-⟿　-ヿ一-龥가-힣＀-￯]")
+_UNSETTLED = re.compile(r"[^\u0000-\u052f\u1e00-\u20bf\u2100-\u27ff\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3\uff00-\uffef]")
 _LONG_RUN = 1000
 
 
