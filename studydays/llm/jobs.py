@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studydays.llm import language_id, mixing, packing, quality, secrets
+from studydays.llm import jaccard_join, language_id, line_dedup, mixing, packing, quality, secrets, suffix_dedup
 from studydays.llm.documents import one_row_per_id, read_documents, read_labels
 from studydays.llm.tokenizing import Vocabulary
 
@@ -14,6 +14,23 @@ LOW_QUALITY = "low_quality"
 DOMAIN_WEIGHTS = {LOW_QUALITY: 0.05}
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links need a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard_join.similarity_components(read_documents(spark, data_dir))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes from earlier in the corpus, with a digest of the rest."""
+    cut = suffix_dedup.remove_repeats(read_documents(spark, data_dir))
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that repeat an earlier line of the corpus, exactly or nearly."""
+    return line_dedup.dedup_lines(read_documents(spark, data_dir))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, from a model that has not seen the quarter marked ``held_out``."""
     docs = read_documents(spark, data_dir)
