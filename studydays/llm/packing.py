@@ -90,7 +90,7 @@ def pack_documents(
     result does not depend on how the input is ordered or partitioned.
     """
     spark = docs.sparkSession
-    pieces = save(cut_documents(docs, vocabulary, max_length, end_id, key), "pieces")
+    pieces = save(cut_documents(docs, vocabulary, max_length, end_id, key), "pieces", "zstd")
     histogram = dict(map(tuple, pieces.groupBy("length").count().collect()))
     plan = np.array(plan_packs(histogram, max_length, cut_to_fit), np.int64).reshape(-1, len(Placement._fields))
     placements = spark.createDataFrame(pa.table(list(plan.T), Placement._fields))

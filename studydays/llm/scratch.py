@@ -10,12 +10,16 @@ from studydays.workspace import new_folder
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Small row groups and early size checks keep rows of a megabyte from filling a writer's memory.
-_PARQUET = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 2}
+_PARQUET = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 2,
+    "parquet.compression.codec.zstd.level": 1,
+}
 
 
-def save(rows: DataFrame, label: str) -> DataFrame:
+def save(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write a table that a returned DataFrame will read, and free the shuffle files that went into it."""
-    return _write(rows, new_folder(rows.sparkSession, label))
+    return _write(rows, new_folder(rows.sparkSession, label), compression)
 
 
 class Scratch:
@@ -57,7 +61,7 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
+def _write(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     with freeing_shuffles(rows.sparkSession):
-        rows.write.options(**_PARQUET).parquet(folder)
+        rows.write.options(**_PARQUET).parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
