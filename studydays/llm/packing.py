@@ -6,6 +6,7 @@ their place in it by their rank among pieces of the same length.
 """
 
 import heapq
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -21,7 +22,6 @@ from studydays.llm.scratch import save
 from studydays.llm.tokenizing import Vocabulary
 
 _ID_BYTES = 4
-_RANK_LANES = 4096
 
 
 class Placement(NamedTuple):
@@ -96,7 +96,7 @@ def pack_documents(
     placements = spark.createDataFrame(pa.table(list(plan.T), Placement._fields))
 
     index = F.col("rank") - F.col("first_rank")
-    placed = _rank_by_length(pieces, [*key, "start"]).join(F.broadcast(placements), "length")
+    placed = _rank_by_length(pieces, [*key, "start"], histogram).join(F.broadcast(placements), "length")
     ids = F.substr("ids", (_ID_BYTES * F.col("skipped") + 1).cast("int"), (_ID_BYTES * F.col("taken")).cast("int"))
     return placed.where((index >= 0) & (index < F.col("count"))).select(
         *key,
@@ -157,9 +157,11 @@ def build_sequences(placed: DataFrame, max_length: int = 1024, pad_id: int = 0)
     return sequences.select("sequence_id", ids.alias("ids"), "n_tokens", F.col("pieces.offset").alias("piece_offsets"))
 
 
-def _rank_by_length(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Number the pieces of each length from 0. Most have the full length, so each length is ranked in many lanes."""
-    laned = pieces.withColumn("lane", F.pmod(F.xxhash64(*key), F.lit(_RANK_LANES)))
+def _rank_by_length(pieces: DataFrame, key: Sequence[str], histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. The n of one length are ranked in sqrt(n) lanes of that size."""
+    widths = ",".join(str(math.isqrt(histogram.get(length, 1))) for length in range(max(histogram, default=0) + 1))
+    lane = F.pmod(F.xxhash64(*key), F.expr(f"array({widths})")[F.col("length").cast("int")])
+    laned = pieces.withColumn("lane", lane)
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = laned.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "lane").orderBy(*key)) - 1
