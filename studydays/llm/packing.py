@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from studydays.llm import arrays
 from studydays.llm.documents import texts_by_id
 from studydays.llm.scratch import save
-from studydays.llm.tokenizing import Vocabulary
+from studydays.llm.tokenizing import BLOCK_BYTES, Vocabulary
 
 _ID_BYTES = 4
 
@@ -56,9 +56,9 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = None, end_id.to_bytes(_ID_BYTES, "little")
-        for block in arrays.in_blocks(batches, "text", 2 << 20):
+        for block in arrays.in_blocks(batches, "text", BLOCK_BYTES):
             encode = encode or vocabulary.encoder()
-            encoded = [encode(text).astype("<u4").tobytes() + end for text in block["text"].to_pylist()]
+            encoded = [ids.astype("<u4").tobytes() + end for ids in encode(block["text"])]
             tokens = np.fromiter(map(len, encoded), np.int64) // _ID_BYTES
             counts = -(-tokens // max_length)
             doc, start = arrays.owners(counts), arrays.ranges(0, counts) * max_length

@@ -10,7 +10,7 @@ from studydays import storage
 from studydays.llm import arrays
 from studydays.llm.documents import one_row_per_id
 from studydays.llm.scratch import freeing_shuffles
-from studydays.llm.tokenizing import Vocabulary
+from studydays.llm.tokenizing import BLOCK_BYTES, Vocabulary
 from studydays.workspace import save_table, unique_name
 
 GROUP = ("source", "lang", "tokenizer")
@@ -100,12 +100,12 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = {}
-        for block in arrays.in_blocks(batches, "text", 2 << 20):
+        for block in arrays.in_blocks(batches, "text", BLOCK_BYTES):
             encoders = encoders or {vocabulary.name: vocabulary.encoder() for vocabulary in vocabularies}
-            texts = block["text"].to_pylist()
             for name, encode in encoders.items():
-                counted = block.drop_columns("text").append_column("tokenizer", pa.repeat(name, len(texts)))
-                yield from counted.append_column("n_tokens", pa.array([len(encode(t)) for t in texts])).to_batches()
+                n_tokens = pa.array([len(ids) for ids in encode(block["text"])])
+                named = block.drop_columns("text").append_column("tokenizer", pa.repeat(name, len(block)))
+                yield from named.append_column("n_tokens", n_tokens).to_batches()
 
     schema = "doc_id long, source string, lang string, n_bytes long, tokenizer string, n_tokens long"
     return rows.mapInArrow(count, schema).withColumn("n_docs", F.lit(1).cast("long"))

@@ -9,19 +9,27 @@ from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-Encoder = Callable[[str], np.ndarray]
+from studydays.llm import arrays
+
+Encoder = Callable[[pa.ChunkedArray], list[np.ndarray]]
+
+# Texts are best encoded in blocks of this size, in which most words come more than once.
+BLOCK_BYTES = 8 << 20
 
 # How byte-level BPE vocabularies split a text before merging.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Characters outside long-settled Unicode blocks, on whose classes two regex engines may disagree.
 _UNSETTLED = re.compile(r"[^\u0000-\u052f\u1e00-\u20bf\u2100-\u27ff\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3\uff00-\uffef]")
 _LONG_RUN = 1000
+# The first UTF-8 bytes of the white space characters outside ASCII.
+_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 class Vocabulary:
@@ -40,43 +48,78 @@ class Vocabulary:
         self._content = spark.sparkContext.broadcast(path.read_bytes())
 
     def encoder(self) -> Encoder:
-        """A function from a text to its ids, with no special tokens added. Build it once per task."""
+        """A function from texts without nulls to the ids of each, no special tokens added. Build it once per task."""
         return self._build(self._content.value)
 
 
 def _from_ranks(content: bytes) -> Encoder:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    fast, tokenizer = _rank_encoder(ranks), cache(lambda: _tokenizer_of(ranks))
-    return lambda text: np.array(tokenizer().encode(text).ids, np.uint32) if _has_long_run(text) else fast(text)
+    return _with_fallback(_rank_encoder(ranks), cache(lambda: _tokenizer_of(ranks)), _has_long_run)
 
 
 def _from_sentencepiece(content: bytes) -> Encoder:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
-    return lambda text: np.array(model.encode(text), np.uint32)
+    return lambda texts: [np.array(model.encode(text), np.uint32) for text in texts.to_pylist()]
 
 
 def _from_json(content: bytes) -> Encoder:
     """The ids that ``tokenizers`` gives.
 
-    For a plain byte-level BPE vocabulary and ordinary text, ``tiktoken`` finds the same ids six times as fast.
+    For a plain byte-level BPE vocabulary and ordinary text, ``tiktoken`` finds the same ids many times as fast.
     """
     spec = json.loads(content)
-    tokenizer = cache(lambda: Tokenizer.from_buffer(content))
-    ranks = _merge_ranks(spec)
-    fast = _rank_encoder(ranks) if ranks else None
-    special = [token["content"] for token in spec["added_tokens"]]
+    ranks, special = _merge_ranks(spec), [token["content"] for token in spec["added_tokens"]]
+
+    def is_unusual(text: str) -> bool:
+        return not ranks or bool(_UNSETTLED.search(text)) or _has_long_run(text) or any(t in text for t in special)
+
+    return _with_fallback(ranks and _rank_encoder(ranks), cache(lambda: Tokenizer.from_buffer(content)), is_unusual)
 
-    def encode(text: str) -> np.ndarray:
-        if fast and not (_UNSETTLED.search(text) or _has_long_run(text) or any(token in text for token in special)):
-            return fast(text)
-        return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
+
+def _with_fallback(fast: Encoder | None, fallback: Callable[[], Tokenizer], needs_it: Callable[[str], bool]) -> Encoder:
+    def encode(texts: pa.ChunkedArray) -> list[np.ndarray]:
+        unusual = {row: text for row, text in enumerate(texts.to_pylist()) if needs_it(text)}
+        ids = {row: np.uint32(fallback().encode(text, add_special_tokens=False).ids) for row, text in unusual.items()}
+        if usual := [row for row in range(len(texts)) if row not in unusual]:
+            ids.update(zip(usual, fast(texts.take(usual))))
+        return [ids[row] for row in range(len(texts))]
 
     return encode
 
 
 def _rank_encoder(ranks: dict[bytes, int]) -> Encoder:
-    encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+    """Encode each distinct word of a block once. No token reaches across a space that opens a word."""
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+    token_bytes[list(ranks.values())] = list(map(len, ranks))
+    is_visible = np.array([byte > 32 and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
+
+    def merge(data: np.ndarray) -> np.ndarray:
+        return encoding.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+
+    def encode(texts: pa.ChunkedArray) -> list[np.ndarray]:
+        data, lengths = arrays.utf8_bytes(texts)
+        is_space, text_starts = data == 32, arrays.starts_of(lengths)
+        is_space[(text_starts + lengths - 1)[lengths > 0]] = False
+        spaces = np.flatnonzero(is_space)
+        spaces = spaces[is_visible[data[spaces + 1]]]
+
+        # What comes before the first such space of a text is its opening, and is encoded apart.
+        before = np.searchsorted(spaces, text_starts)
+        cuts, openings = np.append(np.insert(spaces, before, text_starts), len(data)), before + np.arange(len(before))
+        is_word = np.ones(len(cuts) - 1, bool)
+        is_word[openings] = False
+        buffers = [pa.py_buffer(each) for each in (np.packbits(is_word, bitorder="little"), cuts, data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(is_word), buffers).dictionary_encode()
+
+        distinct, sizes = arrays.utf8_bytes(pa.chunked_array([words.dictionary]))
+        tokens, word = merge(distinct), words.indices.drop_null().to_numpy()
+        bounds = np.searchsorted(np.cumsum(token_bytes[tokens]), np.append(0, np.cumsum(sizes)), "right")
+        counts = np.diff(bounds)[word]
+        rests = np.split(tokens[arrays.ranges(bounds[word], counts)], np.append(0, np.cumsum(counts))[before[1:]])
+        return [np.concatenate([merge(data[cuts[at] : cuts[at + 1]]), rest]) for at, rest in zip(openings, rests)]
+
+    return encode
 
 
 def _tokenizer_of(ranks: dict[bytes, int]) -> Tokenizer:
