@@ -78,6 +78,16 @@ def window_starts(lengths: np.ndarray, width: int) -> np.ndarray:
     return ranges(starts_of(lengths), window_counts(lengths, width))
 
 
+def distinct_windows(values: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct window hashes of each piece, and how many each has."""
+    hashes, counts = window_hashes(values, width)[window_starts(lengths, width)], window_counts(lengths, width)
+    for start, count in zip(starts_of(counts).tolist(), counts.tolist()):
+        hashes[start : start + count].sort()
+    piece = owners(counts)
+    distinct = run_heads(hashes, piece)
+    return hashes[distinct], np.bincount(piece[distinct], minlength=len(lengths))
+
+
 def utf8_bytes(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column without nulls, and how many belong to each row."""
     column = texts.cast(pa.large_binary()).combine_chunks()

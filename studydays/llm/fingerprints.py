@@ -97,7 +97,7 @@ def search(queries: DataFrame, index: DataFrame, radius: int = 6, key_blocks: in
     members = _tables(index.groupBy("fingerprint").agg(*holders), radius, key_blocks)
     probes = _tables(queries.select("fingerprint").distinct(), radius, key_blocks).toDF("sought", "bucket")
     crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
-    met = meet_in_tiles(join_lookup(probes, crowds, ["bucket"]), join_lookup(members, crowds, ["bucket"]))
+    met = meet_in_tiles(join_lookup(probes, crowds, ["bucket"]), join_lookup(members, crowds, ["bucket"]), "doc_id")
     near = met.withColumn("distance", distance(F.col("sought"), F.col("fingerprint"))).where(f"distance <= {radius}")
     asked = queries.select(F.col("doc_id").alias("query_id"), F.col("fingerprint").alias("sought"))
     return asked.join(near.drop("bucket", "tile").distinct(), "sought").drop("sought")

@@ -7,8 +7,9 @@ Unstructured Text", 2016). Sets that meet are then verified on all their tokens.
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,11 @@ from studydays.llm.scratch import Scratch, save
 from studydays.llm.union_find import union_find
 from studydays.operators.frames import join_lookup
 
-_BLOCK_BYTES = 8 << 20
+Shingler = Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]]
+
+CLASS_LIMITS = (16, 1024)
+
+_BLOCK_TOKENS = 1_400_000
 _CACHE_BYTES = 1 << 17
 _BYTES_PER_WORD = 6
 # A token is its frequency band, its part and its rank there, so tokens sort from rare to frequent.
@@ -34,7 +39,7 @@ def similarity_components(
     docs: DataFrame,
     threshold: float = 0.75,
     shingle_words: int = 5,
-    class_limits: Sequence[int] = (16, 1024),
+    class_limits: Sequence[int] = CLASS_LIMITS,
 ) -> DataFrame:
     """Per document, ``n_shingles`` and ``component_id``, the lowest ``doc_id`` that links lead to.
 
@@ -46,11 +51,23 @@ def similarity_components(
     A null text or one without words has an empty set and links with nothing. Repeated and null ids, further
     columns and empty tables follow the rules of the package.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The threshold must lie in (0, 1], and a shingle needs a word.")
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    with Scratch(docs.sparkSession) as scratch:
-        sets = scratch.save(_shared_tokens(texts_by_id(docs), ratio, shingle_words), "sets")
+    if shingle_words < 1:
+        raise ValueError("A shingle needs a word.")
+    shingler = partial(shingle_sets, width=shingle_words)
+    return set_components(texts_by_id(docs), shingler, _BYTES_PER_WORD, threshold, class_limits)
+
+
+def set_components(
+    texts: DataFrame,
+    shingler: Shingler,
+    bytes_per_token: int,
+    threshold: float,
+    class_limits: Sequence[int] = CLASS_LIMITS,
+) -> DataFrame:
+    """``similarity_components`` for any ``shingler``, which gives the distinct token hashes of texts and their counts."""
+    ratio = as_ratio(threshold)
+    with Scratch(texts.sparkSession) as scratch:
+        sets = scratch.save(_shared_tokens(texts, ratio, shingler, bytes_per_token), "sets")
         twins = sets.where(F.col("digest").isNotNull()).select("doc_id", "digest")
         firsts = twins.groupBy("digest").agg(F.min("doc_id").alias("node"))
         copies = scratch.save(join_lookup(twins, firsts, ["digest"]).where("doc_id != node").drop("digest"), "copies")
@@ -71,6 +88,13 @@ def similarity_components(
         return save(nodes.join(roots, "node", "left").select("doc_id", "n_shingles", component), "components")
 
 
+def as_ratio(threshold: float) -> Fraction:
+    """A similarity threshold as a fraction, so that pairs exactly on it are judged in integers."""
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must lie in (0, 1].")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text, and how many each has."""
     data, lengths = arrays.utf8_bytes(texts)
@@ -85,15 +109,7 @@ def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nda
     word_starts, word_lengths = arrays.runs(begins[in_word])
     factors = arrays.mix(np.arange(word_lengths.max(initial=0))) | np.uint64(1)
     words = arrays.mix(np.add.reduceat(factors[arrays.ranges(0, word_lengths)] * (letters + np.uint8(1)), word_starts))
-
-    words, word_counts = arrays.pad_short(words, word_counts, width)
-    hashes = arrays.window_hashes(words, width)[arrays.window_starts(word_counts, width)]
-    counts = arrays.window_counts(word_counts, width)
-    for start, count in zip(arrays.starts_of(counts).tolist(), counts.tolist()):
-        hashes[start : start + count].sort()
-    text = arrays.owners(counts)
-    distinct = arrays.run_heads(hashes, text)
-    return hashes[distinct], np.bincount(text[distinct], minlength=len(lengths))
+    return arrays.distinct_windows(*arrays.pad_short(words, word_counts, width), width)
 
 
 def prefix_signatures(
@@ -152,17 +168,17 @@ def _band(frequency: np.ndarray) -> np.ndarray:
     return np.ceil(2 * np.log2(frequency)).astype(np.int64)
 
 
-def _shared_tokens(texts: DataFrame, ratio: Fraction, width: int) -> DataFrame:
+def _shared_tokens(texts: DataFrame, ratio: Fraction, shingler: Shingler, bytes_per_token: int) -> DataFrame:
     """Count every shingle's documents. A set is then its size and the ``tokens`` that other sets have too.
 
     A set that shares too few for any link keeps none. One that shares all may have a twin, and gets a ``digest``.
     """
-    parts = exchange.part_count(texts.sparkSession, text_bytes(texts) / _BYTES_PER_WORD)
+    parts = exchange.part_count(texts.sparkSession, text_bytes(texts) / bytes_per_token)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[exchange.Inquiry]:
-        for block in arrays.in_blocks(batches, "text", _BLOCK_BYTES):
+        for block in arrays.in_blocks(batches, "text", _BLOCK_TOKENS * bytes_per_token):
             pieces = arrays.in_blocks(block.to_batches(), "text", _CACHE_BYTES)
-            hashes, sizes = map(np.concatenate, zip(*(shingle_sets(piece["text"], width) for piece in pieces)))
+            hashes, sizes = map(np.concatenate, zip(*(shingler(piece["text"]) for piece in pieces)))
             yield exchange.ask_counts(hashes, arrays.owners(sizes), parts, ids=block["doc_id"].to_numpy(), sizes=sizes)
 
     def name_tokens(part: int, questions: np.ndarray) -> np.ndarray:

@@ -6,19 +6,24 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydays.llm import arrays, exchange
 from studydays.llm.documents import NOT_SPACE, let, texts_by_id
+from studydays.llm.jaccard_join import as_ratio, set_components
 from studydays.llm.linking import Linker, connect_buckets
 from studydays.llm.scratch import Scratch, save
 from studydays.llm.union_find import union_find
 
 _BLOCK_BYTES = 16 << 20
 _CACHE_BYTES = 1 << 17
-# ``holders`` adds up the hashes of a block's lines with that band.
-_BAND = np.dtype([("key", "<u8"), ("holders", "<u8"), ("is_shared", "?")])
+_BITMAP_WORDS = [f"bits_{word}" for word in range(16)]
+# ``holders`` adds up the hashes of the ``count`` lines with that band in one block.
+_BAND = np.dtype([("key", "<u8"), ("holders", "<u8"), ("count", "<u4")])
+# The low bits of a bucket hold the logarithm of its size.
+_SIZE_BITS = 0x7F
 
 
 @dataclass(frozen=True)
@@ -29,6 +34,10 @@ class Banding:
     bands: int = 16
     rows: int = 5
 
+    def shingles(self, lines: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct shingle hashes of each line, and how many each has."""
+        return arrays.distinct_windows(*_characters(lines, self.shingle_chars), self.shingle_chars)
+
     def keys(self, lines: pa.ChunkedArray) -> np.ndarray:
         """For each non-empty line, a hash of every band of its MinHash signature."""
         points, lengths = _characters(lines, self.shingle_chars)
@@ -44,7 +53,11 @@ class Banding:
 
 
 def dedup_lines(
-    docs: DataFrame, threshold: float = 0.8, banding: Banding = Banding(), keep: Sequence[str] = ()
+    docs: DataFrame,
+    threshold: float = 0.8,
+    banding: Banding = Banding(),
+    keep: Sequence[str] = (),
+    max_crowd: int = Linker.max_crowd,
 ) -> DataFrame:
     """Per document, its ``text`` without repeated lines, the columns in ``keep``, ``n_lines`` and ``n_removed``.
 
@@ -52,18 +65,31 @@ def dedup_lines(
     their shingles is ``threshold`` or more; a line shorter than a shingle is one. Of each connected group the
     first line stays, by ``doc_id`` and then by position. Blank lines are not counted and always stay. A null text
     comes back empty. Repeated and null ids, further columns and empty tables follow the rules of the package.
+
+    Lines that merely contain the same passage can fill a band without being linked. Beyond ``max_crowd`` of them,
+    their links are found by the exact prefix join instead of pair by pair.
     """
-    texts = texts_by_id(docs, *keep)
+    texts, ratio = texts_by_id(docs, *keep), as_ratio(threshold)
     with Scratch(docs.sparkSession) as scratch:
         identity = F.xxhash64("line").alias("node"), F.xxhash64(F.lit(1), "line").alias("check")
         firsts = _lines(texts).groupBy(*identity).agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
         firsts = scratch.save(firsts.drop("check"), "first-lines")
         postings = scratch.save(_shared_bands(texts, banding, firsts.count()), "postings")
-        candidates = scratch.save(_with_text(firsts.join(postings, "node", "left_semi"), texts), "candidate-lines")
+        candidates = _with_text(firsts.join(postings, "node", "left_semi"), texts)
+        candidates = scratch.save(_with_sketch(candidates, banding), "candidate-lines")
+
+        def join_crowds(nodes: DataFrame) -> DataFrame:
+            lines = candidates.join(nodes, "node", "left_semi").select("node", "line").toDF("doc_id", "text")
+            return set_components(lines, banding.shingles, 1, threshold).select("doc_id", "component_id")
 
         linker = Linker(
             find_roots=lambda edges: union_find(edges, scratch),
-            confirm=lambda pairs: _verify(pairs, candidates, threshold, banding.shingle_chars),
+            confirm=lambda pairs: _verify(pairs, candidates, ratio, banding.shingle_chars),
+            eccentricity=lambda member: member["eccentricity"],
+            sketches=candidates.select("node", "sketch.*"),
+            may_match=lambda left, right: _may_match(left, right, ratio),
+            join_crowds=join_crowds,
+            max_crowd=max_crowd,
         )
         roots = connect_buckets(postings, linker, scratch)
         labelled = firsts.join(roots.union(roots.select("root", "root").distinct()), "node", "left")
@@ -111,7 +137,10 @@ def _has_content(line: Column) -> Column:
 
 
 def _shared_bands(texts: DataFrame, banding: Banding, distinct_lines: int) -> DataFrame:
-    """The ``bucket`` and ``node`` of each band that different lines share. Bands with the same lines are one bucket."""
+    """The ``bucket`` and ``node`` of each band that different lines share. Bands with the same lines are one bucket.
+
+    ``eccentricity`` is lowest for the line whose bands are the most popular, which tends to be a crowd's original.
+    """
     parts = exchange.part_count(texts.sparkSession, distinct_lines * banding.bands)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[exchange.Inquiry]:
@@ -123,32 +152,36 @@ def _shared_bands(texts: DataFrame, banding: Banding, distinct_lines: int) -> Da
             keys, holders = keys[order], (order // banding.bands).astype(np.int32)
             starts, counts = arrays.runs(arrays.run_heads(keys))
             questions = np.empty(len(starts), _BAND)
-            questions["key"], questions["is_shared"] = keys[starts], counts > 1
+            questions["key"], questions["count"] = keys[starts], counts
             questions["holders"] = np.add.reduceat(nodes[holders], starts)
-            memo = {"nodes": nodes, "holders": holders, "counts": counts.astype(np.uint32)}
+            sizes = pc.binary_length(block["line"]).to_numpy()[rows]
+            memo = {"nodes": nodes, "sizes": sizes, "holders": holders, "counts": counts.astype(np.uint32)}
             yield exchange.Inquiry(questions, exchange.part_of(keys[starts], parts), memo)
 
     def name_buckets(part: int, questions: np.ndarray) -> np.ndarray:
         order = np.argsort(questions["key"], kind="stable")
         heads = arrays.run_heads(questions["key"][order])
-        crowded = order[~(heads & np.append(heads[1:], True)) | questions["is_shared"][order]]
+        crowded = order[~(heads & np.append(heads[1:], True)) | (questions["count"][order] > 1)]
         crowded = crowded[np.lexsort((questions["holders"][crowded], questions["key"][crowded]))]
-        key, holders, is_shared = (questions[name][crowded] for name in _BAND.names)
+        key, holders, counts = (questions[name][crowded] for name in _BAND.names)
         (starts, sizes), distinct = arrays.runs(arrays.run_heads(key)), arrays.run_heads(key, holders)
-        differ = np.add.reduceat(distinct.astype(np.int64) + is_shared, starts) > 1
-        buckets = np.zeros(len(questions), np.uint64)
-        buckets[crowded] = np.repeat((np.add.reduceat(holders * distinct, starts) | np.uint64(1)) * differ, sizes)
+        lines, names = (np.add.reduceat(each.astype(np.int64) * distinct, starts) for each in (counts, holders))
+        names = names & ~_SIZE_BITS | np.ceil(2 * np.log2(lines)).astype(np.int64)
+        buckets = np.zeros(len(questions), np.int64)
+        buckets[crowded] = np.repeat(names * (lines > 1), sizes)
         return buckets
 
     def conclude(memo: exchange.Arrays, answers: np.ndarray) -> pa.Table:
         holders, buckets = exchange.answers_by_holder(memo, answers)
         order = np.lexsort((buckets, holders))
         distinct = order[arrays.run_heads(buckets[order], holders[order])]
-        return pa.table({"bucket": buckets[distinct], "node": memo["nodes"][holders[distinct]]})
+        popularity = np.bincount(holders, buckets & _SIZE_BITS, len(memo["nodes"])).astype(np.int64)
+        line, eccentricity = holders[distinct], memo["sizes"] - (popularity << 32)
+        return pa.table({"bucket": buckets[distinct], "node": memo["nodes"][line], "eccentricity": eccentricity[line]})
 
     lines = _lines(texts.sortWithinPartitions("doc_id")).select(F.xxhash64("line").alias("node"), "line")
     service = exchange.Service(_BAND, np.dtype("<i8"), name_buckets)
-    return exchange.consult(lines, ask, service, conclude, "bucket long, node long", parts)
+    return exchange.consult(lines, ask, service, conclude, "bucket long, node long, eccentricity long", parts)
 
 
 def _with_text(firsts: DataFrame, texts: DataFrame) -> DataFrame:
@@ -161,9 +194,30 @@ def _with_text(firsts: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(wanted, "doc_id").select(F.inline(let(F.split("text", "\n"), pick)).alias("node", "line"))
 
 
-def _verify(pairs: DataFrame, candidates: DataFrame, threshold: float, width: int) -> DataFrame:
-    ratio = Fraction(threshold).limit_denominator(10_000)
+def _with_sketch(lines: DataFrame, banding: Banding) -> DataFrame:
+    """Add each line's number of shingles and a bitmap in which every shingle has flipped one bit."""
+    bits = 64 * len(_BITMAP_WORDS)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.in_blocks(batches, "line", _CACHE_BYTES, per_row=256):
+            hashes, sizes = banding.shingles(block["line"])
+            places = arrays.owners(sizes) * bits + exchange.part_of(hashes, bits)
+            bitmaps = np.packbits(np.bincount(places, minlength=len(sizes) * bits).astype(np.uint8) & 1).view(np.int64)
+            fields = pa.StructArray.from_arrays([sizes, *bitmaps.reshape(len(sizes), -1).T], ["size", *_BITMAP_WORDS])
+            yield from block.append_column("sketch", fields).to_batches()
+
+    fields = ", ".join(f"{name}: long" for name in ["size", *_BITMAP_WORDS])
+    return lines.mapInArrow(sketch, f"node long, line string, sketch struct<{fields}>")
+
+
+def _may_match(left: Column, right: Column, ratio: Fraction) -> Column:
+    """Two sets differ in at least as many shingles as their bitmaps do in bits, so this loses no link."""
+    differing = sum(F.bit_count(left[word].bitwiseXOR(right[word])) for word in _BITMAP_WORDS)
+    p, q = ratio.numerator, ratio.denominator
+    return differing * (q + p) <= (left["size"] + right["size"]) * (q - p)
+
 
+def _verify(pairs: DataFrame, candidates: DataFrame, ratio: Fraction, width: int) -> DataFrame:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.in_blocks(batches, "line_a", _CACHE_BYTES // 4):
             shared, union = shingle_overlaps(block["line_a"], block["line_b"], width)
@@ -171,8 +225,9 @@ def _verify(pairs: DataFrame, candidates: DataFrame, threshold: float, width: in
             yield from block.select(["a", "b"]).filter(is_link).to_batches()
 
     for end in "ab":
-        pairs = pairs.join(candidates.toDF(end, f"line_{end}"), end)
-    return pairs.mapInArrow(confirm, "a long, b long")
+        pairs = pairs.join(candidates.toDF(end, f"line_{end}", f"sketch_{end}"), end)
+    likely = pairs.where(_may_match(F.col("sketch_a"), F.col("sketch_b"), ratio))
+    return likely.select("a", "b", "line_a", "line_b").mapInArrow(confirm, "a long, b long")
 
 
 def _rebuild(lines: Column) -> Column:

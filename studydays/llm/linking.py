@@ -10,15 +10,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studydays.llm.scratch import Scratch
 from studydays.operators.frames import join_lookup
 
 _TILE = 512
-# Pivots are tried again while more comparisons than this per member are open, and the last ones settled a third.
-_COMPARISONS_PER_MEMBER = 32
+# New pivots are tried while a member faces more than a tile of others, and the last ones settled a third of the work.
 _PROGRESS = 2 / 3
 
 
@@ -26,15 +25,26 @@ _PROGRESS = 2 / 3
 class Linker:
     """How to tell links.
 
-    ``find_roots`` maps the nodes of edges ``a``, ``b`` to the lowest of their component. ``may_link`` is a quick
-    test on two members, structs with the columns of the postings, that must pass for every true link. ``confirm``
-    keeps the true links of pairs ``a``, ``b``. The member with the lowest ``eccentricity`` is the first pivot.
+    Attributes:
+        find_roots: Maps the nodes of edges ``a``, ``b`` to the lowest of their component.
+        may_link: A quick test that every true link passes, on two members: structs with the columns of the postings.
+        confirm: Keeps the true links of pairs ``a``, ``b``.
+        eccentricity: The member for which this is lowest is its bucket's first pivot.
+        sketches: Columns for each ``node`` that are too large for postings, and are only attached for the tiles.
+            A node must then be in few buckets, as it carries their list so that each pair meets just once.
+        may_match: A test like ``may_link``, on two members with their sketches.
+        join_crowds: An exact way to find the links among some ``node`` ids. It takes the place of tiles for buckets
+            that are still divided and have more than ``max_crowd`` members.
     """
 
     find_roots: Callable[[DataFrame], DataFrame]
     may_link: Callable[[Column, Column], Column] = lambda left, right: F.lit(True)
     confirm: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
     eccentricity: Callable[[Column], Column] = lambda member: F.lit(0)
+    sketches: DataFrame | None = None
+    may_match: Callable[[Column, Column], Column] | None = None
+    join_crowds: Callable[[DataFrame], DataFrame] | None = None
+    max_crowd: int = 16 * _TILE
 
 
 def connect_buckets(postings: DataFrame, linker: Linker, scratch: Scratch) -> DataFrame:
@@ -44,49 +54,67 @@ def connect_buckets(postings: DataFrame, linker: Linker, scratch: Scratch) -> Da
     """
     traits = [name for name in postings.columns if name != "bucket"]
     member = F.struct(*traits, "root")
-    left, right = F.col("left"), F.col("right")
-    tested, roots = None, None
-
-    def compare(meetings: DataFrame) -> None:
-        nonlocal tested, roots
-        open_pairs = meetings.where((left["root"] != right["root"]) & linker.may_link(left, right))
-        ends = F.least(left["node"], right["node"]).alias("a"), F.greatest(left["node"], right["node"]).alias("b")
-        pairs = open_pairs.select(*ends).distinct()
-        pairs = scratch.save(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        confirmed = linker.confirm(pairs)
-        links = pairs if confirmed is pairs else scratch.save(confirmed.select("a", "b"), "links")
-        if roots is None or not links.isEmpty():
-            roots = scratch.save(linker.find_roots(links if roots is None else links.union(roots)), "roots")
-
-    members, work = postings.withColumn("root", F.col("node")), math.inf
+
+    def joined_by(links: DataFrame, roots: DataFrame | None) -> DataFrame:
+        edges = scratch.save(links, "links")
+        return scratch.save(linker.find_roots(edges if roots is None else edges.union(roots)), "roots")
+
+    members, roots, work = postings.withColumn("root", F.col("node")), None, math.inf
     for attempt in count():
         order = F.xxhash64("node", F.lit(attempt)) if attempt else F.struct(linker.eccentricity(member), "node")
         pivots = members.groupBy("bucket").agg(F.min_by(member, order).alias("right"))
-        compare(join_lookup(members.select("bucket", member.alias("left")), pivots, ["bucket"]))
+        meetings = join_lookup(members.select("bucket", member.alias("left")), pivots, ["bucket"])
+        roots = joined_by(_new_links(meetings, linker), roots)
 
         labelled = members.select("bucket", *traits).join(roots, "node", "left")
         members = scratch.save(_divided_buckets(labelled.withColumn("root", F.coalesce("root", "node"))), "members")
-        size, open_work = members.agg(F.count("*"), F.sum(F.when(F.col("is_outside"), F.col("crowd")))).first()
+        size, open_work = members.agg(F.count("*"), F.sum(F.col("crowd") * F.col("is_outside").cast("double"))).first()
         if not size:
             return roots
-        if open_work <= _COMPARISONS_PER_MEMBER * size or open_work > _PROGRESS * work:
-            break
+        if open_work <= _TILE * size or open_work > _PROGRESS * work:
+            return joined_by(_remaining_links(members, linker), roots)
         work = open_work
 
-    outsiders = members.where("is_outside").select("bucket", "crowd", member.alias("left"))
-    compare(meet_in_tiles(outsiders, members.select("bucket", "crowd", member.alias("right"))))
-    return roots
-
 
-def meet_in_tiles(probes: DataFrame, members: DataFrame) -> DataFrame:
-    """Join on ``bucket``, whose size both sides give as ``crowd``. A large bucket is spread over many tasks."""
+def meet_in_tiles(probes: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Join on ``bucket``, whose size both sides give as ``crowd``. A large one is spread by its members' ``key``."""
     tiles = F.ceil(F.col("crowd") / _TILE)
-    dealt = members.withColumn("tile", F.pmod(F.xxhash64(*members.columns), tiles)).drop("crowd")
+    dealt = members.withColumn("tile", F.pmod(F.xxhash64(key), tiles)).drop("crowd")
     copied = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("crowd")
     return copied.join(dealt, ["bucket", "tile"])
 
 
+def _new_links(meetings: DataFrame, linker: Linker) -> DataFrame:
+    """The links among meetings of a ``left`` and a ``right`` member that are not in one group yet."""
+    left, right = F.col("left"), F.col("right")
+    open_pairs = meetings.where((left["root"] != right["root"]) & linker.may_link(left, right))
+    ends = F.least(left["node"], right["node"]).alias("a"), F.greatest(left["node"], right["node"]).alias("b")
+    return linker.confirm(open_pairs.select(*ends).distinct()).select("a", "b")
+
+
+def _remaining_links(members: DataFrame, linker: Linker) -> DataFrame:
+    """Every link between the groups of a divided bucket. Each has an end outside the bucket's largest group."""
+    is_crowd = F.col("crowd") > linker.max_crowd
+    if linker.join_crowds and not members.where(is_crowd).isEmpty():
+        in_crowds = linker.join_crowds(members.where(is_crowd).select("node").distinct())
+        return _remaining_links(members.where(~is_crowd), linker).union(in_crowds)
+    # Two outsiders meet both ways round.
+    is_wanted = ~F.col("is_outside") | (F.col("left.node") < F.col("right.node"))
+    if linker.sketches is not None:
+        own_buckets = F.collect_list("bucket").over(Window.partitionBy("node"))
+        members = members.withColumn("buckets", own_buckets).join(linker.sketches, "node")
+        is_first_meeting = F.array_min(F.array_intersect("left.buckets", "right.buckets")) == F.col("bucket")
+        is_wanted &= F.when(linker.may_match(F.col("left"), F.col("right")), is_first_meeting)
+
+    # The join compares plain columns several times as fast as fields of structs, which Catalyst sees through.
+    fields = [name for name in members.columns if name not in ("bucket", "crowd", "is_outside")]
+    left, right = ({name: f"{side}_{name}" for name in fields} for side in ("left", "right"))
+    outsiders = members.where("is_outside").drop("is_outside").withColumnsRenamed(left)
+    met = meet_in_tiles(outsiders, members.withColumnsRenamed(right), "right_node")
+    sides = {side: F.struct(*(F.col(f"{side}_{name}").alias(name) for name in fields)) for side in ("left", "right")}
+    return _new_links(met.withColumns(sides).where(is_wanted), linker)
+
+
 def _divided_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that span several groups, marking those outside their bucket's largest group."""
     groups = members.groupBy("bucket", "root").count()

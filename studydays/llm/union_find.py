@@ -26,6 +26,8 @@ def union_find(edges: DataFrame, scratch: Scratch, edges_per_task: int = 250_000
     labels = None
     for seed in count():
         shares = max(1, -(-edges.count() // edges_per_task))
+        if shares == 1 and labels is None:
+            return _local_forests(edges, shares, None).where("node != root").drop("rank")
         forest = scratch.save(_local_forests(edges, shares, seed), "forest")
         best = forest if shares == 1 else forest.groupBy("node").agg(F.min_by("root", "rank").alias("root"))
         labels = best if labels is None else scratch.save(_relabel(labels, "root", best), "labels")
@@ -40,7 +42,7 @@ def union_find(edges: DataFrame, scratch: Scratch, edges_per_task: int = 250_000
     return rooted.where(F.col("node") != F.col("root"))
 
 
-def _local_forests(edges: DataFrame, shares: int, seed: int) -> DataFrame:
+def _local_forests(edges: DataFrame, shares: int, seed: int | None) -> DataFrame:
     def join_share(share: pa.Table) -> pa.Table:
         return _join_nodes(share, seed)
 
@@ -53,10 +55,13 @@ def _relabel(rows: DataFrame, column: str, best: DataFrame) -> DataFrame:
     return join_lookup(rows, renamed, [column], "left").withColumn(column, F.coalesce("label", column)).drop("label")
 
 
-def _join_nodes(edges: pa.Table, seed: int) -> pa.Table:
-    """Union by hashed rank with full path compression, applied to all edges at once until none joins two trees."""
+def _join_nodes(edges: pa.Table, seed: int | None) -> pa.Table:
+    """Union with full path compression, applied to all edges at once until none joins two trees.
+
+    The root of a tree is the node with the lowest hash under ``seed``, or without one, the lowest node.
+    """
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
-    hashes = arrays.mix(arrays.mix(ends) + np.uint64(seed)).view(np.int64)
+    hashes = ends if seed is None else arrays.mix(arrays.mix(ends) + np.uint64(seed)).view(np.int64)
     ranks, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
     a, b = numbers.reshape(2, -1)
     parent = np.arange(len(ranks))
