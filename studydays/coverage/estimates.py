@@ -16,8 +16,8 @@ _SKETCH_LOG_SIZE = 13
 
 _LANES = 256
 
-# A rank error of 1 in 2,000.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is off by less than 0.1% in rank, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 4_000
 
 
 def distinct_radios(scans: DataFrame, zone: str = NEW_YORK) -> DataFrame:
@@ -50,9 +50,14 @@ def occupancy(events: DataFrame, series: Sequence[str] = SUBJECT) -> DataFrame:
 def upload_delays(events: DataFrame, by: Sequence[str], percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles, and the exact maximum, of the seconds from an event to its arrival."""
     delays = events.withColumn("delay", clock.micros_between("ts", "received_at") / MICROS)
-    quantiles = F.percentile_approx("delay", [percent / 100 for percent in percentiles], _QUANTILE_ACCURACY)
-    estimates = {f"delay_p{percent}": quantiles[index] for index, percent in enumerate(percentiles)}
-    return summarize(delays, by, {"n_rows": F.count("*"), **estimates, "delay_max": F.max("delay")})
+    sketch = F.kll_sketch_agg_double("delay", _QUANTILE_SKETCH_SIZE)
+    parts = _summarize_in_lanes(delays, by, {"n_rows": F.count("*"), "delay_max": F.max("delay"), "sketch": sketch})
+    merged, highest = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE), F.max("delay_max")
+    estimates = {
+        f"delay_p{percent}": F.when(highest.isNotNull(), F.kll_sketch_get_quantile_double(merged, F.lit(percent / 100)))
+        for percent in percentiles
+    }
+    return summarize(parts, by, {"n_rows": F.sum("n_rows"), **estimates, "delay_max": highest})
 
 
 def _summarize_in_lanes(rows: DataFrame, by: Sequence[str | Column], measures: Measures) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LABEL_COLUMNS = 500
+MAX_LABEL_COLUMNS = 10_000
 
 
 def pivot_labels(
@@ -14,22 +14,20 @@ def pivot_labels(
     """Turn rows of ``label`` and ``n`` into one row per group, with a column per label and 0 where absent.
 
     The ``always`` labels come first, then the others sorted. A null label only makes its group appear,
-    and a group whose ``n`` are all null stays null. Should there be more than ``max_columns`` other
-    labels, the rest are kept in a map column, ``more_labels``.
+    and a group whose ``n`` are all null stays null. More than ``max_columns`` other labels are refused, as
+    they would be free text rather than labels.
     """
     label = F.col("label")
     others = counts.select(label).where(label.isNotNull() & ~label.isin(*always)).distinct()
     found = [row.label for row in others.orderBy(label).take(max_columns + 1)]
-    labels = [*always, *found[:max_columns]]
-    cells = [F.sum(F.when(label == text, F.col("n")).otherwise(F.col("n") * 0)) for text in labels]
     if len(found) > max_columns:
-        counts = counts.groupBy(*by, label).agg(F.sum("n").alias("n"))
-        rest = F.collect_list(F.when(~label.isin(labels), F.struct(label, "n")))
-        cells.append(F.map_from_entries(F.sort_array(rest)))
-        labels.append("more_labels")
-    if not cells:
-        return counts.select(*by).distinct()
-    return counts.groupBy(*by).agg(*cells).toDF(*_distinct_names([*by, *labels]))
+        raise ValueError(f"More than {max_columns} labels; raise max_columns, or keep the counts in long form.")
+    labels = [*always, *found]
+    entries = F.collect_list(F.when(label.isNotNull(), F.struct(label, "n")))
+    summed = counts.groupBy(*by, label).agg(F.sum("n").alias("n"))
+    groups = summed.groupBy(*by).agg(F.map_from_entries(entries).alias("_counts"), (F.max("n") * 0).alias("_absent"))
+    cells = [F.coalesce(F.col("_counts")[text], "_absent") for text in labels]
+    return groups.select(*by, *cells).toDF(*_distinct_names([*by, *labels]))
 
 
 def _distinct_names(names: Iterable[str]) -> list[str]:

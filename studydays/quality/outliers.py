@@ -1,8 +1,12 @@
 """Days with implausible counts, found by repeated three-sigma clipping."""
 
+import itertools
+import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ def flag_outliers(days: DataFrame, series: Sequence[str], count: str) -> DataFra
     ``days`` has a row per series and ``day``, so the calendar bounds a series. All passes over one are
     therefore made in a single task, rather than as a job per pass over all series.
     """
-    clip = F.arrow_udf(_clip_batch, "array<int>")
+    clip = F.arrow_udf(clipping_passes, "array<int>")
     packed = days.groupBy(*series).agg(F.collect_list(F.struct("day", count)).alias("days"))
     arrays = packed.select(*series, "days.day", F.col("days")[count].alias(count))
     flagged = arrays.withColumn("flagged_round", clip(count))
@@ -25,24 +29,30 @@ def flag_outliers(days: DataFrame, series: Sequence[str], count: str) -> DataFra
     return flagged.withColumn("baseline", baseline).select(*series, F.inline(entries), "baseline")
 
 
-def clipping_passes(counts: Sequence[int]) -> list[int | None]:
-    """The pass, from 1, in which each count is over three sample deviations from the mean of those left.
+def clipping_passes(series: pa.Array) -> pa.Array:
+    """For lists of counts, the pass, from 1, in which each is over three sample deviations from those left.
 
+    Each pass works on all days of the batch at once, and only series that lost a day take part in the next.
     The comparison is made in integers, so a count exactly on the limit stays whatever the order of the days.
     """
-    passes: list[int | None] = [None] * len(counts)
-    left, number = dict(enumerate(counts)), 1
-    while True:
-        n, total = len(left), sum(left.values())
-        limit = SIGMAS**2 * n * (n * sum(value * value for value in left.values()) - total**2)
-        outliers = [index for index, value in left.items() if (n - 1) * (n * value - total) ** 2 > limit]
-        if not outliers:
-            return passes
-        for index in outliers:
-            passes[index] = number
-            del left[index]
-        number += 1
-
-
-def _clip_batch(series: pa.Array) -> pa.Array:
-    return pa.array([clipping_passes(counts) for counts in series.to_pylist()], pa.list_(pa.int32()))
+    lengths, counts = pc.list_value_length(series).to_numpy(), series.flatten().to_numpy().astype(np.int64)
+    if int(lengths.max(initial=0)) * int(np.abs(counts).max(initial=0)) ** 2 >= 2**62:
+        counts = counts.astype(object)
+    owner, passes = np.repeat(np.arange(len(lengths)), lengths), np.zeros(len(counts), np.int32)
+    left = np.arange(len(counts))
+    for number in itertools.count(1):
+        if not len(left):
+            offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, pa.array(passes, mask=passes == 0))
+        values, starts = counts[left], np.flatnonzero(np.diff(owner[left], prepend=-1))
+        sizes = np.diff(starts, append=len(left))
+        totals, squares = np.add.reduceat(values, starts), np.add.reduceat(values * values, starts)
+        limits = _deviation_limits(*(each.astype(object) for each in (sizes, totals, squares))).astype(values.dtype)
+        is_outlier = abs(np.repeat(sizes, sizes) * values - np.repeat(totals, sizes)) > np.repeat(limits, sizes)
+        passes[left[is_outlier]] = number
+        left = left[~is_outlier & np.repeat(np.logical_or.reduceat(is_outlier, starts), sizes)]
+
+
+def _deviation_limits(n: np.ndarray, total: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Per series, the largest ``|n * count - total|`` that is no outlier, from integers of any size."""
+    return np.frompyfunc(math.isqrt, 1, 1)(SIGMAS**2 * n * (n * squares - total**2) // np.maximum(n - 1, 1))

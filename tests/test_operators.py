@@ -5,6 +5,7 @@ import itertools
 import random
 import statistics
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -125,12 +126,16 @@ def test_unknown_bins_are_refused(options):
 
 def test_pivot_names_orders_and_never_loses_a_label(spark):
     rows = [(1, "b.c", 2), (1, "Near", 1), (1, "near", 4), (1, "zz", 5), (2, "day", 3), (3, None, 9), (4, None, None)]
-    wide = pivot_labels(
-        spark.createDataFrame(rows, "day int, label string, n bigint"), ["day"], ["near", "far"], max_columns=3
-    )
-    assert wide.columns == ["day", "near", "far", "Near_2", "b.c", "day_2", "more_labels"]
-    expected = [(1, 4, 0, 1, 2, 0, [("zz", 5)]), (2, 0, 0, 0, 0, 3, []), (3, 0, 0, 0, 0, 0, []), (4, *[None] * 5, [])]
-    assert_same_rows(wide, expected)
+    wide = pivot_labels(spark.createDataFrame(rows, "day int, label string, n bigint"), ["day"], ["near", "far"])
+    assert wide.columns == ["day", "near", "far", "Near_2", "b.c", "day_2", "zz"]
+    assert_same_rows(wide, [(1, 4, 0, 1, 2, 0, 5), (2, 0, 0, 0, 0, 3, 0), (3, *[0] * 6), (4, *[None] * 6)])
+
+
+def test_every_label_gets_a_column_or_the_pivot_is_refused(spark):
+    counts = spark.range(600).selectExpr("1 AS day", "format_string('label%03d', id) AS label", "id AS n")
+    assert pivot_labels(counts, ["day"]).first().asDict() == {"day": 1} | {f"label{n:03d}": n for n in range(600)}
+    with pytest.raises(ValueError, match="599 labels"):
+        pivot_labels(counts, ["day"], max_columns=599)
 
 
 def test_with_next_looks_across_spans(spark):
@@ -197,13 +202,15 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 
 
 def test_a_big_outlier_does_not_hide_a_smaller_one():
-    assert clipping_passes([10] * 15 + [11] * 15 + [100, 100_000]) == [None] * 30 + [2, 1]
-    assert clipping_passes([]) == [] and clipping_passes([5]) == [None]
+    nested = [10] * 15 + [11] * 15 + [100, 100_000]
+    for scale in (1, 10**12):
+        passes = clipping_passes(pa.array([[], [scale * count for count in nested], [5], nested[:-1]]))
+        assert passes.to_pylist() == [[], [None] * 30 + [2, 1], [None], [None] * 30 + [1]]
 
 
 def test_a_count_exactly_three_deviations_away_is_no_outlier():
     counts = [1, 7, *[4] * 17]
-    assert statistics.stdev(counts) == 1 and clipping_passes(counts) == [None] * 19
+    assert statistics.stdev(counts) == 1 and clipping_passes(pa.array([counts])).to_pylist() == [[None] * 19]
 
 
 def test_volume_outliers_equal_clipping_in_plain_python(spark, data_dir):
