@@ -30,26 +30,35 @@ def consent_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_consent_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Start a stored register from the loaded consent rows, merge the current sheets, and list the changes."""
+    """Start a stored register from the loaded consent rows, merge the current sheets, and list the changes.
+
+    Given the same ``output_dir`` again, it merges the sheets as they are then, and lists what the last merge that
+    changed anything did.
+    """
     output_dir = output_dir or new_folder(spark, "consent-register")
     register = StoredTable(spark, f"{output_dir}/register", SUBJECT)
     register.write(read_consents(spark, data_dir), load=0)
     sheets = scan_sheets(read_table(spark, data_dir, "archive_files"))
-    return merge_sheets(register, StoredTable(spark, f"{output_dir}/changes"), sheets, load=1)
+    return merge_sheets(register, StoredTable(spark, f"{output_dir}/changes"), sheets)
 
 
 def rebase_after_consent_change(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store daily motion counts under the old consents, then rewrite only the subjects that the sheets change."""
+    """Store daily motion counts under the old consents, then rewrite only the subjects that the sheets change.
+
+    Given the same ``output_dir`` again, it applies every logged merge that the stored table has not had yet.
+    """
     output_dir = output_dir or new_folder(spark, "rebase")
     motion = read_table(spark, data_dir, "phone_motion")
 
     def series_of(consents: DataFrame) -> DataFrame:
         return motion_daily(count_by_clock(motion.transform(early_filter(consents)), SERIES), consents)
 
-    daily = StoredTable(spark, f"{output_dir}/motion_daily", SUBJECT)
-    daily.write(series_of(read_consents(spark, data_dir)), load=0)
-    changes = merge_consent_sheets(spark, data_dir, output_dir)
-    rebase_series(daily, SERIES, changes, series_of, load=1)
+    daily = StoredTable(spark, f"{output_dir}/motion_daily", SUBJECT, cluster_by=SUBJECT)
+    if not daily.loads():
+        daily.write(series_of(read_consents(spark, data_dir)), load=0)
+    changes, log = merge_consent_sheets(spark, data_dir, output_dir), StoredTable(spark, f"{output_dir}/changes")
+    for load in sorted(set(log.loads()) - set(daily.loads())):
+        rebase_series(daily, SERIES, log.read_load(load), series_of, load)
     rewritten = changes.select(*SUBJECT, F.col("action").isin(NEW_DATE_ACTIONS).alias("rewritten"))
     return daily.read().join(rewritten, SUBJECT)
 

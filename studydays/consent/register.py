@@ -11,6 +11,7 @@ from studydays.keys import SUBJECT
 from studydays.operators.calendar import fill_days
 from studydays.sinks.stored_table import StoredTable
 from studydays.sources.tables import read_table
+from studydays.workspace import materialize
 
 NEW_DATE_ACTIONS = ["inserted", "updated"]
 
@@ -49,16 +50,25 @@ def sheet_changes(register: DataFrame, sheets: DataFrame) -> DataFrame:
     )
 
 
-def merge_sheets(register: StoredTable, log: StoredTable, sheets: DataFrame, load: int) -> DataFrame:
-    """Bring the register in line with the sheets and return the changes.
+def merge_sheets(register: StoredTable, log: StoredTable, sheets: DataFrame) -> DataFrame:
+    """Bring the register in line with the sheets, and return the last entry of the log.
 
-    They are logged first and applied from the log, so a merge that stops can simply be run again.
+    Each merge that changes something, and the first in any case, is logged under the next load id and then
+    applied from the log. A merge that stopped in between is finished first.
     """
-    log.write(sheet_changes(register.read(), sheets), load)
-    changes = log.read_load(load)
-    dated = changes.where(F.col("action").isin(NEW_DATE_ACTIONS)).select(*SUBJECT, "consent_date")
-    register.write(dated, load, delete=changes.where(F.col("action") == "removed"))
-    return changes
+    _apply_log(register, log)
+    changes, logged = sheet_changes(register.read(), sheets), log.loads()
+    if not logged or not changes.where(F.col("action").isin(*NEW_DATE_ACTIONS, "removed")).isEmpty():
+        log.write(changes, register.loads()[-1] + 1)
+        _apply_log(register, log)
+    return log.read_load(log.loads()[-1])
+
+
+def _apply_log(register: StoredTable, log: StoredTable) -> None:
+    for load in sorted(set(log.loads()) - set(register.loads())):
+        changes = log.read_load(load)
+        dated = changes.where(F.col("action").isin(NEW_DATE_ACTIONS)).select(*SUBJECT, "consent_date")
+        register.write(dated, load, delete=changes.where(F.col("action") == "removed"))
 
 
 def rebase_series(
@@ -71,10 +81,11 @@ def rebase_series(
     """Apply consent changes to a table of gap-filled daily series that is keyed by subject.
 
     A corrected date only renumbers stored rows, because days before consent are stored too. Raw data is
-    needed for new subjects alone, whose series ``summarize`` must make from their consents.
+    needed for new subjects alone, whose series ``summarize`` must make from their consents. The rows of those who
+    have withdrawn are erased.
     """
     updated, inserted, removed = (changes.where(F.col("action") == name) for name in ("updated", "inserted", "removed"))
     observed = table.read(only=updated).where(F.col("weekday").isNotNull())
     shifted = observed.join(updated.select(*SUBJECT, "day_shift"), SUBJECT)
     renumbered = fill_days(shifted.withColumn("day", F.col("day") + F.col("day_shift")).drop("day_shift"), series)
-    table.write(renumbered.unionByName(summarize(inserted)), load, delete=removed)
+    table.write_and_erase(materialize(renumbered.unionByName(summarize(inserted)), "rebased"), load, removed)

@@ -1,5 +1,6 @@
 """A Parquet table that takes loads exactly once, for clusters without a transactional table format."""
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -9,32 +10,48 @@ from pyspark.sql import functions as F
 
 from studydays import storage
 
-SNAPSHOT_EVERY = 50
+# This many versions with equally many loads are compacted into one, so a row is rewritten about log(loads) times.
+FAN_IN = 8
+ROWS_PER_FILE = 2_000_000
 
-_SNAPSHOT = -1
 _FOLDER = re.compile(r"/version=(\d+)/load=(-?\d+)$")
 
+_log = logging.getLogger(__name__)
+
 
 class _Version(NamedTuple):
+    """A negative ``load`` marks a compaction, which stands in for all versions from number ``-load`` on."""
+
     number: int
     load: int
     folder: str
 
+    @property
+    def first_number(self) -> int:
+        return -self.load if self.load < 0 else self.number
+
 
 class StoredTable:
     """Each load becomes a folder ``version=<n>/load=<id>``, and counts once Spark has marked it ``_SUCCESS``.
 
-    Nothing is ever rewritten or deleted: the folder of a write that stopped is just ignored. Without a
-    ``key`` loads are appended. With one, a load replaces all earlier rows of the keys that it brings, and
-    now and then a snapshot is added so that readers can skip what came before. There is one writer at a time.
+    Without a ``key`` loads are appended. With one, a load replaces all earlier rows of the keys that it brings.
+    Files are sorted by ``cluster_by`` and cover narrow ranges of it, so a filter on it skips the others.
+    There is one writer at a time, and the folder of a write that stopped is just ignored.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
-        self._spark, self.path, self.key = spark, path, list(key)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> None:
+        self._spark, self.path, self.key, self._cluster_by = spark, path, list(key), list(cluster_by)
         self._schema = None
+        # A writer lists the folder once, and from then on knows the versions by itself.
+        self._known: list[_Version] | None = None
+        self._last_number = 0
+        self._own_folders: set[str] = set()
+
+    def loads(self) -> list[int]:
+        return sorted(version.load for version in self._versions() if version.load >= 0)
 
     def has_load(self, load: int) -> bool:
-        return any(version.load == load for version in self._versions())
+        return load in self.loads()
 
     def write(self, rows: DataFrame, load: int, delete: DataFrame | None = None) -> None:
         """Apply a load, unless it has been already. The keys in ``delete`` lose their earlier rows too."""
@@ -47,8 +64,34 @@ class StoredTable:
             marks = delete.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         self._add_version(changes, load)
-        if self.key and len(self._live_versions()) > SNAPSHOT_EVERY:
-            self._add_version(self.read().withColumn("_deleted", F.lit(False)), _SNAPSHOT)
+        while len(newest := self._live_versions()[-FAN_IN:]) == FAN_IN and len(set(map(self._load_count, newest))) == 1:
+            self._add_version(self._newest(self._scan(newest)).drop("version", "load"), -newest[0].first_number)
+
+    def write_and_erase(self, rows: DataFrame, load: int, erase: DataFrame) -> None:
+        """As ``write``, for keys whose rows must also leave the disk, such as subjects who have withdrawn.
+
+        The other rows of their files move into this load, and those files are removed if this object wrote them.
+        Files of an earlier run are never removed; they are no longer needed, and ``erasable_files`` names them.
+        """
+        if not self.has_load(load) and (live := self._live_versions()):
+            stored, replaced = self._scan(live, with_file=True), rows.select(*self.key).union(erase.select(*self.key))
+            files = stored.join(erase, self.key, "left_semi").select("_file").distinct()
+            neighbours = stored.join(files, "_file", "left_semi").join(replaced, self.key, "left_anti")
+            rows = rows.unionByName(self.read(only=neighbours))
+        self.write(rows, load, erase)
+        for file in self.erasable_files():
+            if file.rpartition("/")[0] in self._own_folders:
+                storage.remove_file(self._spark, file)
+            else:
+                _log.warning("%s, of an earlier run, still holds erased rows and can be deleted.", file)
+
+    def erasable_files(self) -> list[str]:
+        """The files that still hold rows which ``write_and_erase`` took out of the table."""
+        rows = self._scan(self._versions(), with_file=True)
+        marks = rows.where("_deleted").groupBy(*self.key).agg(F.max("version").alias("_erased_in"))
+        erased = rows.join(marks, self.key).where(~F.col("_deleted") & (F.col("version") < F.col("_erased_in")))
+        folders = {version.number: version.folder for version in self._versions()}
+        return [f"{folders[number]}/{name}" for number, name in erased.select("_file.*").distinct().toLocalIterator()]
 
     def read(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame | None:
         """The current rows, or None before the first load.
@@ -60,37 +103,59 @@ class StoredTable:
         if not versions:
             return None
         rows = self._scan(versions) if where is None else self._scan(versions).where(where)
-        if self.key:
-            if only is not None:
-                rows = rows.join(only.select(*self.key).distinct(), self.key, "left_semi").select(*rows.columns)
-            newest = F.max("version").over(Window.partitionBy(*self.key))
-            rows = rows.withColumn("_newest", newest).where(F.col("version") == F.col("_newest"))
-        return _without_bookkeeping(rows)
+        if self.key and only is not None:
+            rows = rows.join(only.select(*self.key).distinct(), self.key, "left_semi").select(*rows.columns)
+        return _without_bookkeeping(self._newest(rows))
 
     def read_load(self, load: int) -> DataFrame:
         """The rows that one load wrote."""
         return _without_bookkeeping(self._scan([version for version in self._versions() if version.load == load]))
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
+            return rows
+        newest = F.max("version").over(Window.partitionBy(*self.key))
+        return rows.withColumn("_newest", newest).where(F.col("version") == F.col("_newest")).drop("_newest")
+
     def _add_version(self, changes: DataFrame, load: int) -> None:
-        number = max((version.number for version in self._versions(marker="")), default=0) + 1
+        if self._known is None:
+            self._known = self._listed("/_SUCCESS")
+            self._last_number = max((version.number for version in self._listed("")), default=0)
+        self._last_number += 1
+        folder = storage.qualify(self._spark, f"{self.path}/version={self._last_number}/load={load}")
+        if self._cluster_by:
+            # The hash lets a heavy value, such as one busy date, be divided among tasks.
+            ranges = changes.repartitionByRange(*self._cluster_by, F.xxhash64(*(self.key or changes.columns)))
+            changes = ranges.sortWithinPartitions(*self._cluster_by)
         writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/version={number}/load={load}")
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
+        self._known.append(_Version(self._last_number, load, folder))
+        self._own_folders.add(folder)
         self._schema = changes.schema
 
-    def _versions(self, marker: str = "/_SUCCESS") -> list[_Version]:
+    def _versions(self) -> list[_Version]:
+        return self._listed("/_SUCCESS") if self._known is None else self._known
+
+    def _listed(self, marker: str) -> list[_Version]:
         found = storage.glob(self._spark, f"{self.path}/version=*/load=*{marker}")
         folders = [path.removesuffix(marker) for path in found]
         return sorted(_Version(*map(int, _FOLDER.search(folder).groups()), folder) for folder in folders)
 
     def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        start = max((version.number for version in versions if version.load == _SNAPSHOT), default=0)
-        return [version for version in versions if version.number >= start]
+        live: list[_Version] = []
+        for version in reversed(self._versions()):
+            if not live or version.number < live[-1].first_number:
+                live.append(version)
+        return live[::-1]
+
+    def _load_count(self, version: _Version) -> int:
+        return sum(each.load >= 0 and version.first_number <= each.number <= version.number for each in self._known)
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
+    def _scan(self, versions: list[_Version], with_file: bool = False) -> DataFrame:
         reader = self._spark.read.option("basePath", self.path)
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*(v.folder for v in versions))
+        rows = (reader.schema(self._schema) if self._schema else reader).parquet(*(v.folder for v in versions))
+        return rows.withColumn("_file", F.struct("version", "_metadata.file_name")) if with_file else rows
 
 
 def _without_bookkeeping(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_deleted")).drop("_deleted", "_newest", "version", "load")
+    return rows.where(~F.col("_deleted")).drop("_deleted", "version", "load")

@@ -29,6 +29,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Remove a file that this run wrote."""
+    filesystem, location = _hadoop(spark, path)
+    filesystem.delete(location, False)
+
+
 def connect(uri: str) -> tuple[fs.FileSystem, str]:
     """The PyArrow file system behind a qualified URI, and the path within it."""
     scheme, _, rest = uri.partition(":")

@@ -19,7 +19,7 @@ class DistinctMessages:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = StoredTable(spark, folder)
+        self._table = StoredTable(spark, folder, cluster_by=["date"])
 
     def apply(self, texts: DataFrame, load: int) -> None:
         """Append the new messages among a load of raw rows; fit for ``foreachBatch``."""

@@ -27,8 +27,8 @@ class _RadioTables:
     """A summary and its table of counted radios. ``date`` is the column of the key by which both are pruned."""
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], date: str) -> None:
-        self.summary = StoredTable(spark, f"{folder}/summary", key)
-        self._counted = StoredTable(spark, f"{folder}/counted_radios")
+        self.summary = StoredTable(spark, f"{folder}/summary", key, cluster_by=[date])
+        self._counted = StoredTable(spark, f"{folder}/counted_radios", cluster_by=[date])
         self._date = date
 
     def merge(self, per_radio: DataFrame, combine: Measures, load: int) -> None:

@@ -1,6 +1,6 @@
 """Alerts for subjects whose phones have stopped uploading."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studydays.functions.clock import HOUR, MICROS
@@ -17,8 +17,9 @@ _BEFORE_ALL_TIME = -(2**63)
 class SilenceAlerts:
     """Opens an alert after a long silence and closes it when uploads resume.
 
-    Loads must come in order of ``received_at``. The latest arrival from anybody serves as the clock, so a
-    backfill raises the same alerts as the live stream did. All that is remembered is each subject's last upload.
+    The latest arrival from anybody serves as the clock, so a backfill raises the same alerts as the live stream
+    did. All that is remembered besides the alerts is each subject's first and last upload. An upload that is
+    reported out of order shortens, splits or withdraws the alert that it falls into.
     """
 
     def __init__(self, spark: SparkSession, folder: str, silent_hours: int = SILENT_HOURS) -> None:
@@ -30,34 +31,55 @@ class SilenceAlerts:
         """Take in a load of rows with ``received_at``; fit for ``foreachBatch``."""
         if self._last_uploads.has_load(load):
             return
-        arrivals, remembered = rows.select(*SUBJECT, F.col("received_at").alias("ts")), self._last_uploads.read()
-        if remembered is not None:
-            arrivals = arrivals.unionByName(remembered)
-        with cached(silences(arrivals, SUBJECT, self._silent_seconds)) as gaps:
-            self._record(gaps, remembered, load)
-
-    def _record(self, gaps: DataFrame, remembered: DataFrame | None, load: int) -> None:
-        deadline, is_open = F.unix_micros("gap_start") + self._silent_seconds * MICROS, F.col("gap_end").isNull()
-        due = gaps.where(deadline < _clock(gaps, "gap_start"))
-        latest = gaps.where(is_open).select(*SUBJECT, F.col("gap_start").alias("ts"))
-        if remembered is not None:
+        arrivals = rows.select(*SUBJECT, F.col("received_at").alias("ts")).dropna(subset="ts").distinct()
+        remembered = self._last_uploads.read()
+        if remembered is None:
+            remembered = arrivals.select(*SUBJECT, "ts", "ts").toDF(*SUBJECT, "first", "last").limit(0)
+        known = arrivals.join(remembered, SUBJECT, "left")
+        in_order = known.where(F.col("last").isNull() | (F.col("ts") > F.col("last"))).select(*SUBJECT, "ts")
+        last_uploads = remembered.select(*SUBJECT, F.col("last").alias("gap_start"))
+        earlier_clock = _clock(last_uploads)
+
+        with cached(silences(in_order.union(last_uploads), SUBJECT, self._silent_seconds)) as gaps:
             # Only changes are written: an alert that was already due after the last load is stored as open.
-            due = due.where(~is_open | (deadline >= _clock(remembered, "ts")))
-            latest = latest.join(remembered, latest.columns, "left_anti")
-        alerts = due.select(
+            stored_open = last_uploads.where(self._deadline() < earlier_clock).withColumn("gap_end", F.lit(None))
+            due, outdated = gaps.where(self._deadline() < _clock(gaps)).subtract(stored_open), None
+            backdated = known.where(F.unix_micros("ts") < earlier_clock)
+            if not backdated.isEmpty():
+                corrected, split = self._corrections(backdated)
+                withdrawn = stored_open.join(gaps, [*SUBJECT, "gap_start"], "left_anti").drop("gap_end")
+                due, outdated = due.union(corrected), split.union(withdrawn)
+            self._alerts.write(self._as_alerts(due), load, outdated)
+
+        uploads = arrivals.union(remembered.select(*SUBJECT, F.explode(F.array("first", "last"))))
+        spans = uploads.groupBy(*SUBJECT).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        self._last_uploads.write(spans.subtract(remembered).hint("rebalance"), load)
+
+    def _corrections(self, backdated: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The silences left around backdated uploads, and the closed alerts that those uploads fall into."""
+        ts, alert = F.col("ts"), [*SUBJECT, "silent_since"]
+        hit = backdated.distinct().join(self._alerts.read(), SUBJECT).where("silent_since < ts AND ts < resumed_at")
+        inside = hit.select(*alert, F.explode(F.array("silent_since", ts, "resumed_at")).alias("ts"))
+        before_all = backdated.where(ts < F.col("first")).select(*SUBJECT, F.lit(None), F.explode(F.array(ts, "first")))
+        gaps = silences(inside.union(before_all), alert, self._silent_seconds)
+        return gaps.dropna(subset="gap_end").drop("silent_since"), hit.select(*alert).distinct()
+
+    def _deadline(self) -> Column:
+        return F.unix_micros("gap_start") + self._silent_seconds * MICROS
+
+    def _as_alerts(self, gaps: DataFrame) -> DataFrame:
+        return gaps.select(
             *SUBJECT,
             F.col("gap_start").alias("silent_since"),
-            F.timestamp_micros(deadline).alias("alert_at"),
+            F.timestamp_micros(self._deadline()).alias("alert_at"),
             F.col("gap_end").alias("resumed_at"),
-            F.when(is_open, "open").otherwise("closed").alias("status"),
-        )
-        self._alerts.write(alerts.hint("rebalance"), load)
-        self._last_uploads.write(latest.hint("rebalance"), load)
+            F.when(F.col("gap_end").isNull(), "open").otherwise("closed").alias("status"),
+        ).hint("rebalance")
 
     def read(self) -> DataFrame:
         return self._alerts.read().select(*SUBJECT, "silent_since", "alert_at", "resumed_at", "status")
 
 
-def _clock(rows: DataFrame, time: str) -> int:
-    """The latest of the times, in microseconds."""
-    return rows.select(F.coalesce(F.max(F.unix_micros(time)), F.lit(_BEFORE_ALL_TIME))).first()[0]
+def _clock(rows: DataFrame) -> int:
+    """The latest ``gap_start``, in microseconds."""
+    return rows.select(F.coalesce(F.max(F.unix_micros("gap_start")), F.lit(_BEFORE_ALL_TIME))).first()[0]

@@ -1,19 +1,23 @@
 """Incremental jobs give the same tables however their input is batched, and wherever they stop."""
 
+import shutil
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
-from studydays.consent.register import merge_sheets, read_consents
+from studydays import storage
+from studydays.consent.jobs import merge_consent_sheets, rebase_after_consent_change
+from studydays.consent.register import merge_sheets, read_consents, sheet_changes
 from studydays.consent.sheets import scan_sheets
 from studydays.keys import SUBJECT
 from studydays.sinks.stored_table import StoredTable
 from studydays.sources.tables import SCHEMAS, read_table
-from studydays.sql_specs import sql_spec
+from studydays.sql_specs import has_sql_spec, sql_spec
 from studydays.streaming import jobs
 from studydays.streaming.radios import DailyRadios, HourlyRadios
 from studydays.streaming.silence import SilenceAlerts
-from tests.support import assert_same_rows, at, run_sql
+from tests.support import archive_rows, assert_same_rows, at, run_sql, write_table
 
 
 def stop_at_a_write(monkeypatch, table: str, moment: str, run) -> None:
@@ -37,6 +41,7 @@ def stop_at_a_write(monkeypatch, table: str, moment: str, run) -> None:
     "job, table",
     [
         (jobs.stream_motion_daily, "daily"),
+        (jobs.stream_mri_series, "series"),
         (jobs.stream_dedup_texts, "messages"),
         (jobs.stream_radio_hourly, "summary"),
         (jobs.stream_silence_alerts, "last_uploads"),
@@ -50,6 +55,48 @@ def test_a_stream_that_stops_around_a_write_resumes_exactly(
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
 
 
+def test_uploads_whose_batch_was_written_but_not_committed_count_once(spark, awkward_dir, tmp_path, monkeypatch):
+    move = storage.move
+
+    def stopping_move(session, source, target):
+        if source.endswith("wave=2"):
+            raise RuntimeError("stopped")
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(storage, "move", stopping_move)
+        jobs.stream_phone_uploads(spark, awkward_dir, str(tmp_path))
+    last_commit = max(tmp_path.glob("checkpoint/commits/[0-9]"))
+    for file in list(last_commit.parent.glob(f"*{last_commit.name}*")):
+        file.unlink()
+    resumed = jobs.stream_phone_uploads(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(resumed, jobs.stream_phone_uploads(spark, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    "job, name",
+    [
+        (jobs.stream_motion_daily, "phone_motion"),
+        (jobs.stream_mri_series, "mri_headers"),
+        (jobs.stream_phone_uploads, "archive_files"),
+        (jobs.stream_dedup_texts, "phone_texts"),
+        (jobs.stream_radio_hourly, "phone_scans"),
+        (jobs.stream_silence_alerts, "phone_events"),
+    ],
+)
+def test_a_rerun_takes_in_the_rows_that_a_table_has_gained(spark, sample_dir, tmp_path, job, name):
+    whole, output_dir = pq.read_table(f"{sample_dir}/{name}.parquet"), tmp_path / "out"
+    shutil.copyfile(f"{sample_dir}/consent_rows.parquet", tmp_path / "consent_rows.parquet")
+    for rows in (whole.take(list(range(0, len(whole), 40))), whole):
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+        job(spark, str(tmp_path), str(output_dir))
+    stored = set(output_dir.rglob("*.parquet"))
+    spec = job.__name__
+    expected = run_sql(sample_dir, sql_spec(spec)) if has_sql_spec(spec) else job(spark, sample_dir)
+    assert_same_rows(job(spark, str(tmp_path), str(output_dir)), expected)
+    assert set(output_dir.rglob("*.parquet")) == stored
+
+
 def test_a_half_applied_load_can_be_finished_after_later_ones(spark, awkward_dir, tmp_path, monkeypatch):
     merge = partial(jobs.merge_late_uploads, spark, awkward_dir, str(tmp_path))
     stop_at_a_write(monkeypatch, "summary", "before", merge)
@@ -114,7 +161,54 @@ def test_merging_the_same_sheets_again_changes_nothing(spark, awkward_dir, tmp_p
     register, log = StoredTable(spark, f"{tmp_path}/register", SUBJECT), StoredTable(spark, f"{tmp_path}/log")
     register.write(read_consents(spark, awkward_dir), 0)
     sheets = scan_sheets(read_table(spark, awkward_dir, "archive_files"))
-    first, again = merge_sheets(register, log, sheets, 1), merge_sheets(register, log, sheets, 2)
+    first, again = merge_sheets(register, log, sheets), merge_sheets(register, log, sheets)
     assert {row.action for row in first.collect()} == {"inserted", "updated", "removed", "unchanged", "kept"}
-    assert {row.action for row in again.collect()} == {"unchanged", "kept"}
+    assert {row.action for row in sheet_changes(register.read(), sheets).collect()} == {"unchanged", "kept"}
+    assert (register.loads(), log.loads()) == ([0, 1], [1])
+    assert_same_rows(again, first)
     assert_same_rows(register.read(), first.dropna(subset="consent_date").select(*SUBJECT, "consent_date"))
+
+
+@pytest.fixture
+def with_sheet(tmp_path):
+    """Tables of three subjects with one sample each, of whom s1 and s2 consented, given their current sheet."""
+    subjects = [{"study": "A", "subject": name} for name in ("s1", "s2", "s3")]
+    write_table(tmp_path, "consent_rows", [row | {"line_no": 1, "consent": "2024-03-08"} for row in subjects[:2]])
+    sample = {"stream": "gyro", "utc_time": "2024-03-08T17:00:00"}
+    write_table(tmp_path, "phone_motion", [row | sample for row in subjects])
+
+    def write(lines: str) -> str:
+        sheet = {"GENERAL/A/A_metadata.csv": f"Subject ID,Consent\n{lines}".encode()}
+        return write_table(tmp_path, "archive_files", archive_rows(sheet))
+
+    return write
+
+
+def test_a_rerun_applies_the_sheets_as_they_are_then(spark, with_sheet, tmp_path):
+    def rebase(lines: str):
+        return rebase_after_consent_change(spark, with_sheet(lines), f"{tmp_path}/out").select("subject", "day")
+
+    assert_same_rows(rebase("s1,2024-03-08\ns2,2024-03-08"), [("s1", 1), ("s2", 1)])
+    files = []
+    for _ in range(2):
+        assert_same_rows(rebase("s1,2024-03-07\ns3,2024-03-08"), [("s1", 1), ("s1", 2), ("s3", 1)])
+        files.append(set((tmp_path / "out").rglob("*")))
+    assert files[0] == files[1]
+    changes = merge_consent_sheets(spark, str(tmp_path), f"{tmp_path}/out").select("subject", "action")
+    assert_same_rows(changes, [("s1", "updated"), ("s2", "removed"), ("s3", "inserted")])
+    (left_over,) = StoredTable(spark, f"{tmp_path}/out/motion_daily", SUBJECT).erasable_files()
+    assert "s2" in {row.subject for row in spark.read.parquet(left_over).collect()}
+
+
+def test_a_withdrawn_subject_leaves_the_disk(spark, with_sheet, tmp_path):
+    rebase_after_consent_change(spark, with_sheet("s1,2024-03-08"), f"{tmp_path}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out/motion_daily").dropna(subset="stream")
+    assert_same_rows(stored.select("subject", "day", "data_points"), [("s1", 1, 1)])
+
+
+@pytest.mark.parametrize("table", ["register", "motion_daily"])
+def test_a_consent_change_that_stops_halfway_is_finished(spark, with_sheet, tmp_path, monkeypatch, table):
+    rebase = partial(rebase_after_consent_change, spark, with_sheet("s1,2024-03-07"), f"{tmp_path}/out")
+    stop_at_a_write(monkeypatch, table, "before", rebase)
+    with_sheet("s1,2024-03-06")
+    assert_same_rows(rebase().select("subject", "day", "data_points"), [("s1", 1, None), ("s1", 2, None), ("s1", 3, 1)])
