@@ -6,8 +6,11 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
+from studydays.operators.binning import FREQUENCIES, Bins
 from studydays.phone.streams import SUPPORTED_STREAMS
+from studydays.plans.missingness import report_missingness
 from studydays.plans.reporting import DATA_TYPES, DEFAULT_START_DATE, Run, report_archive, report_one_subject
+from studydays.plans.sync import ArchiveSync
 from studydays.session import build_session
 from studydays.settings import Settings
 from studydays.sources.folders import list_archive, list_raw_folder
@@ -43,8 +46,13 @@ def _parser() -> argparse.ArgumentParser:
     add("--per-second", action="store_true", help="write a row per second instead of per day")
     add("--radio-headers", nargs="+", default=[], metavar="NAME", help="further scan columns to count values of")
     add("--identifier-headers", nargs="+", default=[], metavar="NAME", help="further identifier columns to list")
+    add("--all-fields", action="store_true", help="report every column found in scan and identifier files")
     add("--tag", default=Settings.tag, help="word in the names of the reports (%(default)s)")
-    add("--rejects-dir", help="new folder for the table of files and lines that were set aside")
+    add("--rejects-dir", help="folder for the files and lines set aside (default: .rejects among the reports)")
+
+    add = parser.add_mutually_exclusive_group().add_argument
+    add("--missingness", nargs="*", choices=FREQUENCIES, metavar="FREQUENCY", help="report the share of empty bins")
+    add("--only-changes", action="store_true", help="redo only what has changed since the last such run, per zone")
     return parser
 
 
@@ -57,6 +65,8 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
         options.start_date = options.start_date or DEFAULT_START_DATE
     if options.start_date and not len(options.studies) == len(options.subjects) == len(options.data_types) == 1:
         parser.error("--start-date and --raw-dir need exactly one --study, --subject and --data-type")
+    if options.start_date and (options.only_changes or options.missingness is not None):
+        parser.error("--missingness and --only-changes follow the consent sheets, and take no start date")
     options.per_zone = options.per_zone or not options.output_dir
     options.selection = _from_options(Selection, options)
     try:
@@ -70,7 +80,8 @@ def _from_options(kind: type, options: argparse.Namespace):
     return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> Run:
+def run(spark: SparkSession, options: argparse.Namespace) -> Run | None:
+    """The outcome of the run, or None if only changes were asked for and there are none."""
     scope = (*options.studies, *options.subjects, *options.data_types)
     if options.archive:
         archive = list_archive(spark, options.archive, options.selection)
@@ -81,6 +92,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> Run:
     output_dir, settings = options.output_dir or options.archive, options.settings
     if options.start_date:
         return report_one_subject(archive, output_dir, *scope, options.start_date, settings, options.rejects_dir)
+    if options.missingness is not None:
+        bins = Bins(options.missingness or FREQUENCIES, settings.output_tz)
+        return report_missingness(archive, output_dir, settings, bins, options.rejects_dir)
+    if options.only_changes:
+        return ArchiveSync(spark, output_dir, settings).run(archive, options.rejects_dir).redone
     return report_archive(archive, output_dir, settings, options.rejects_dir)
 
 
@@ -90,7 +106,10 @@ def main() -> None:
         outcome = run(build_session(), options)
     except (ValueError, FileNotFoundError) as error:
         raise SystemExit(f"studydays: {error}") from None
-    print(f"Wrote {outcome.files.count()} reports; set aside {outcome.rejects.count()} files and lines.")
+    if outcome is None:
+        print("Nothing has changed.")
+    else:
+        print(f"Wrote {outcome.files.count()} reports; set aside {outcome.rejects.count()} files and lines.")
 
 
 if __name__ == "__main__":

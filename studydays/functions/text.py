@@ -36,6 +36,17 @@ def camel_case(text: Column) -> Column:
     return F.when(text.contains("_"), lowered).otherwise(text)
 
 
+def distinct_names(names: Column) -> Column:
+    """Number the repeats in an array of names: a second ``day`` becomes ``day_2``, or ``day_3`` if that is taken."""
+
+    def renamed(name: Column, index: Column) -> Column:
+        earlier = F.size(F.filter(F.slice(names, 1, index), lambda other: other == name))
+        numbered = F.transform(names, lambda _, number: F.concat_ws("_", name, number + 2))
+        return F.when(earlier == 0, name).otherwise(F.get(F.array_except(numbered, names), earlier - 1))
+
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(F.transform(names, renamed))
+
+
 def split_csv(line: Column) -> Column:
     """The fields of one CSV line, without their leading spaces and quoting.
 

@@ -15,7 +15,8 @@ from studydays.functions.numbers import parse_as
 from studydays.functions.text import non_blank
 from studydays.keys import SUBJECT
 from studydays.sources.contents import read_each
-from studydays.sources.manifest import data_files
+from studydays.sources.manifest import data_files, segment
+from studydays.sources.rejects import from_sources
 
 # Group and element from the DICOM data dictionary (PS3.6), with the column and type of each tag.
 TAGS = {
@@ -43,6 +44,7 @@ TAGS = {
     (0x0028, 0x0030): ("pixel_spacing", "array<double>"),
 }
 HEADER_COLUMNS = ["path", *SUBJECT, "session_dir", *(name for name, _ in TAGS.values())]
+_TAG_TEXTS = ", ".join(f"{name} string" for name, _ in [*TAGS.values(), ("reason", "string")])
 
 # The encoding of data sets (PS3.5) and of files (PS3.10).
 _PREAMBLE_BYTES = 128
@@ -58,13 +60,25 @@ _IMPLICIT_LITTLE_ENDIAN = "1.2.840.10008.1.2"
 _BIG_ENDIAN_OR_DEFLATED = {"1.2.840.10008.1.2.2", "1.2.840.10008.1.2.1.99"}
 
 
+def is_image() -> Column:
+    return F.col("file_name").endswith(".dcm") & (F.size("folders") > 0)
+
+
 def scan_headers(archive: DataFrame) -> DataFrame:
     """The tags of every ``.dcm`` file in a session folder, or the ``reason`` why they cannot be read."""
-    images = data_files(archive, "mri").where(F.col("file_name").endswith(".dcm") & (F.size("folders") > 0))
-    files = images.withColumn("session_dir", F.get("folders", 0))
-    schema = ", ".join(f"{name} string" for name, _ in [*TAGS.values(), ("reason", "string")])
-    texts = read_each(files, ["path", "zone", *SUBJECT, "session_dir"], _read_header, schema)
-    return texts.withColumns({name: _typed(F.col(name), kind) for name, kind in TAGS.values() if kind != "string"})
+    return _as_headers(read_each(data_files(archive, "mri").where(is_image()), ["path"], read_header, _TAG_TEXTS))
+
+
+def stored_headers(contents: DataFrame) -> DataFrame:
+    """``scan_headers`` for the documents that the archive job has read."""
+    tags = F.from_json("document", _TAG_TEXTS)
+    return _as_headers(from_sources(contents, "mri").select(F.col("file").alias("path"), F.inline(F.array(tags))))
+
+
+def _as_headers(texts: DataFrame) -> DataFrame:
+    places = {name: segment(name) for name in ("zone", *SUBJECT, "session_dir")}
+    typed = {name: _typed(F.col(name), kind) for name, kind in TAGS.values() if kind != "string"}
+    return texts.withColumns(places | typed)
 
 
 def _typed(text: Column, data_type: str) -> Column:
@@ -77,7 +91,7 @@ class _Unreadable(Exception):
     """Carries the reason for setting a file aside."""
 
 
-def _read_header(path: str, stream: BinaryIO) -> Iterator[dict]:
+def read_header(path: str, stream: BinaryIO) -> Iterator[dict]:
     try:
         yield {
             TAGS[tag][0]: _unsigned_short(value) if tag == _ROWS else _text(value)

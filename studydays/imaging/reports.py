@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studydays.imaging.dicom import scan_headers
+from studydays.imaging.dicom import stored_headers
 from studydays.imaging.series import DEMOGRAPHICS, SETTINGS, reduce_series
 from studydays.operators.frames import union_sources
 from studydays.settings import Settings
@@ -16,9 +16,9 @@ SERIES_INFO = ["XNAT_sessionID", "seriesDesc", "seriesType", "seriesNum", *SETTI
 BOLD_PARAMS = ["XNAT_sessionID", "seriesNum", "seriesType", "seriesDesc", "frameNum", "seriesDurationSec"]
 
 
-def imaging_findings(archive: DataFrame, settings: Settings) -> Findings:
+def imaging_findings(contents: DataFrame, settings: Settings) -> Findings:
     """Every series, the BOLD series again, and the distinct scanner and demographic details."""
-    headers = materialize(scan_headers(archive), "image-headers")
+    headers = stored_headers(contents)
     attributes = ["seriesDesc", "seriesType", *SETTINGS, *DEMOGRAPHICS]
     reduced = reduce_series(accepted(headers), attributes, settings.owner, settings.input_tz, settings.output_tz)
     series = materialize(reduced, "image-series")

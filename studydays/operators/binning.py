@@ -15,7 +15,7 @@ from studydays.functions import clock
 from studydays.functions.clock import HOUR, MINUTE, NEW_YORK
 from studydays.functions.numbers import finite, rounded
 from studydays.operators.ordered import with_next
-from studydays.operators.summaries import summarize
+from studydays.operators.summaries import named, summarize
 
 FREQUENCIES = ("seconds", "minutes", "hours", "days", "weeks", "months", "quarters", "years")
 
@@ -136,16 +136,19 @@ def _bin(frequency: str, bins: Bins) -> Column:
     return F.when(~clock.in_repeated_hour(F.col("ts"), bins.zone), number) if frequency == "seconds" else number
 
 
-def missingness(events: DataFrame, series: Sequence[str], bins: Bins = Bins()) -> DataFrame:
+def missingness(events: DataFrame, series: Sequence[str], bins: Bins = Bins(), totals: Sequence[str] = ()) -> DataFrame:
     """The percentage of empty bins between a series' first and last occupied one, a column per frequency.
 
     The occupied seconds of each minute are the bits of one integer, so the result is exact although only one
     row per minute is shuffled. The sets of a series' hours and longer bins are bounded by the calendar.
+    The columns in ``totals`` are summed along the way.
     """
+    sums = {name: F.sum(name) for name in totals}
     minutes = events.groupBy(*series, clock.elapsed_bin(F.col("ts"), MINUTE)).agg(
         F.min("ts").alias("ts"),
         F.max(F.unix_seconds("ts")).alias("last_second"),
         F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(pmod(unix_seconds(ts), 60)))"))).alias("n_seconds"),
+        *named(sums),
     )
 
     def percent_empty(frequency: str) -> Column:
@@ -159,4 +162,4 @@ def missingness(events: DataFrame, series: Sequence[str], bins: Bins = Bins()) -
         return rounded(100 * (span - occupied) / span)
 
     numbered = _with_moment(minutes, bins).withColumns({name: _bin(name, bins) for name in bins.frequencies})
-    return summarize(numbered, series, {name: percent_empty(name) for name in bins.frequencies})
+    return summarize(numbered, series, sums | {name: percent_empty(name) for name in bins.frequencies})

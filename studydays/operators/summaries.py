@@ -31,16 +31,24 @@ def label_counts(label: Column, names: Mapping[str, str]) -> Measures:
     return {name: F.count_if(label == value) for value, name in names.items()}
 
 
-def distinct_per_second(names: Mapping[str, str]) -> Measures:
-    """The distinct values of each column within each second, summed. A blank is a value too.
+def distinct_per_second(
+    events: DataFrame, by: Sequence[str], many: Sequence[str], few: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, the distinct values of some columns within each second, summed. A blank is a value too.
 
-    Counting distinct pairs of second and value needs no table of seconds, and spreads a busy day over
-    many tasks.
+    Integer columns with ``few`` possible values are reduced to small sets per second. A column with ``many`` is
+    reduced to the set of seconds of each value instead, which a day bounds and which spreads a crowded second over
+    all tasks. Both happen before the shuffle. ``n_values`` counts the group's distinct values of the first of those.
     """
-    return {
-        name: F.count_distinct("second_of_day", F.coalesce(F.col(column).cast("string"), F.lit("")))
-        for column, name in names.items()
-    }
+    view, second = F.col("_view"), F.col("second_of_day")
+    values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in many] + [F.lit(None)] * bool(few)
+    views = events.select("*", F.posexplode(F.array(*values)).alias("_view", "_value"))
+    is_value = view < len(many)
+    members = {name: F.when(~is_value, F.coalesce(F.col(name).cast("long"), F.lit(-(2**63)))) for name in few}
+    sets = {name: F.size(F.collect_set(member)) for name, member in {"_n": F.when(is_value, second), **members}.items()}
+    reduced = summarize(views, [*by, view, "_value", F.when(~is_value, second)], sets)
+    sums = {name: F.sum(F.when(view == index, F.col("_n"))) for index, name in enumerate(many)}
+    return summarize(reduced, by, {**sums, **{name: F.sum(name) for name in few}, "n_values": F.count_if(view == 0)})
 
 
 def statistics(value: Column) -> Measures:

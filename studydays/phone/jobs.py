@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from studydays.consent.register import read_consents
 from studydays.functions.text import lookup
-from studydays.keys import PER_SECOND, SERIES, SUBJECT
-from studydays.operators.calendar import align_seconds, append_empty_days, localize, on_study_calendar
+from studydays.keys import DAILY, PER_SECOND, SERIES, SUBJECT
+from studydays.operators.calendar import align_seconds, append_empty_days, fill_days, localize, on_study_calendar
 from studydays.operators.pivot import pivot_labels
 from studydays.operators.summaries import (
     DAY_COLUMNS,
@@ -88,15 +88,16 @@ def phone_power_state_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_radio_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bluetooth and Wi-Fi sightings per day, beside the number of different radios that day."""
-    events = localize(read_events(spark, data_dir, "phone_scans"))
-    radios = {"day_unique_hashed_MAC": F.count_distinct(F.coalesce("hashed_mac", F.lit("")))}
-    return daily_series(events, read_consents(spark, data_dir), SERIES, {**measures.radio_counts(), **radios})
+    counts = summaries.radio_counts(localize(read_events(spark, data_dir, "phone_scans")), [*SERIES, *DAILY])
+    columns = [*DAY_COLUMNS, *measures.RADIO_COLUMNS.values(), F.col("n_values").alias("day_unique_hashed_MAC")]
+    return fill_days(on_study_calendar(counts, read_consents(spark, data_dir)).select(*SERIES, *columns), SERIES)
 
 
 def phone_radio_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct radios, signal strengths and frequencies of each second with a scan."""
-    events = localize(read_events(spark, data_dir, "phone_scans"))
-    return seconds_series(events, read_consents(spark, data_dir), SERIES, measures.radio_counts())
+    counts = summaries.radio_counts(localize(read_events(spark, data_dir, "phone_scans")), [*SERIES, *PER_SECOND])
+    placed = on_study_calendar(counts, read_consents(spark, data_dir))
+    return placed.select(*SERIES, *SECOND_COLUMNS, *measures.RADIO_COLUMNS.values())
 
 
 def phone_calls_daily(spark: SparkSession, data_dir: str) -> DataFrame:

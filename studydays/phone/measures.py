@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studydays.functions.numbers import finite, rounded, rounded_statistic, sample_variance
 from studydays.functions.text import lookup, non_blank
-from studydays.operators.summaries import Measures, distinct_per_second, label_counts
+from studydays.operators.summaries import Measures, label_counts
 from studydays.phone.streams import CALL_TYPES, POWER_LABELS, SURVEY_MARKERS
 
 # The columns of radio scans, with the names of their distinct counts. Only Wi-Fi has a frequency.
@@ -43,14 +43,6 @@ def _known_and_other(label: Column, names: dict[str, str]) -> Measures:
     return {**label_counts(label, names), "other_events": F.count_if(~label.isin(*names))}
 
 
-def radio_counts() -> Measures:
-    """Sightings of distinct radios, signal strengths and frequencies. Group by ``stream`` too."""
-    counts = dict(distinct_per_second(RADIO_COLUMNS))
-    frequencies = RADIO_COLUMNS["frequency"]
-    counts[frequencies] = F.when(F.col("stream") == "wifi", counts[frequencies])
-    return counts
-
-
 def call_counts() -> Measures:
     return label_counts(F.col("call_type"), {label: f"{kind}_call_counts" for kind, label in CALL_TYPES.items()})
 

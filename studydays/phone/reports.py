@@ -3,47 +3,73 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studydays.functions.text import lookup
+from studydays.functions.text import lookup, non_blank
 from studydays.keys import DAILY
 from studydays.operators.calendar import label_slots
 from studydays.operators.frames import union_sources
 from studydays.operators.summaries import Measures, attach_daily_stats, distinct_per_second, summarize
 from studydays.phone import measures
-from studydays.phone.streams import COUNTED_STREAMS, DEFAULT_STREAMS, LABELLED_STREAMS, NAME_STREAMS, SUPPORTED_STREAMS
-from studydays.phone.summaries import count_labels, label_map
-from studydays.phone.uploads import EVENT_FIELDS, IDENTIFIER_FIELDS, phone_files, scan_uploads, unopened
+from studydays.phone.streams import COUNTED_STREAMS, DEFAULT_STREAMS, LABELLED_STREAMS, NAME_STREAMS, RADIO_STREAMS
+from studydays.phone.summaries import label_map
+from studydays.phone.uploads import EVENT_FIELDS, IDENTIFIER_FIELDS, TIME_HEADER
 from studydays.settings import Settings
 from studydays.sinks.reports import labelled_report_rows, report_rows
-from studydays.sources.rejects import Findings, accepted, rejected, tally
-from studydays.workspace import materialize
+from studydays.sources.rejects import Findings, from_sources
 
 # No report looks at the axes of motion samples, so they are never parsed.
 _FIELDS = {name: field for name, field in (EVENT_FIELDS | IDENTIFIER_FIELDS).items() if name not in ("x", "y", "z")}
 _COUNT_NAMES = COUNTED_STREAMS | NAME_STREAMS
+_NO_FIELDS = ("", "timestamp", TIME_HEADER)
 
 
-def phone_findings(archive: DataFrame, settings: Settings) -> Findings:
-    """Read every upload once, and summarise each selected stream from what that pass leaves.
+def chosen_streams(settings: Settings) -> list[str]:
+    return list(settings.selection.streams or DEFAULT_STREAMS)
 
-    Motion samples, the bulk of the data, are reduced to counts in the tasks that read them.
-    """
-    streams = list(settings.selection.streams or DEFAULT_STREAMS)
-    stream = F.col("stream")
-    files = phone_files(archive, settings.input_tz).where(stream.isin(streams) | ~stream.isin(SUPPORTED_STREAMS))
+
+def report_fields(settings: Settings) -> dict[str, tuple[str, str]]:
+    """The column, header and type of each field to read by name."""
     further = _aliases("radio", settings.radio_headers) | _aliases("identifier", settings.identifier_headers)
-    fields = _FIELDS | {alias: (header, "string") for alias, header in further.items()}
-    lines = settings.localize(union_sources([scan_uploads(files, settings.input_tz, fields), unopened(files)]))
-    payload = ["device_id", *fields, *([] if settings.per_second else ["second_of_day"])]
-    events = materialize(tally(lines, _row_key(settings), ~stream.isin(*_COUNT_NAMES), payload), "phone-events")
+    return _FIELDS | {alias: (header, "string") for alias, header in further.items()}
+
+
+def line_details(settings: Settings) -> list[Column]:
+    """What the measures need of a line besides its time slot. Lines that agree in these are counted together."""
+    is_itemised = F.col("stream").isin(*RADIO_STREAMS, "identifiers")
+    details = [*map(F.col, report_fields(settings))]
+    details.append(F.when(F.col("stream") == "identifiers", F.col("device_id")).alias("device_id"))
+    if not settings.per_second:
+        details.append(F.when(is_itemised, F.col("second_of_day")).alias("second_of_day"))
+    if settings.all_fields:
+        details.append(F.when(is_itemised, _named_values()).alias("named_values"))
+    return details
+
+
+def phone_findings(contents: DataFrame, settings: Settings) -> Findings:
+    """Summarise each selected stream from its partition of the stored ``contents``."""
     rows = union_sources(
-        summarise(accepted(events).where(stream.isin(*family)), settings)
-        for family, summarise in _FAMILIES.items()
-        if set(family) & set(streams)
+        summarise(from_sources(contents, *family).withColumnRenamed("source", "stream"), settings)
+        for family, summarise in (_FAMILIES | (_OPEN_FAMILIES if settings.all_fields else {})).items()
+        if set(family) & set(chosen_streams(settings))
     )
-    return Findings(label_slots(rows), rejected(events))
+    return Findings(label_slots(rows))
+
+
+def _named_values() -> Column:
+    """A line's ``field`` and ``value`` under each header of its file. Of a repeated header, the first counts."""
+
+    def entry(title: Column, index: Column) -> Column:
+        counts = ~title.isin(*_NO_FIELDS) & (F.array_position("header", title) == index + 1)
+        return F.when(counts, F.struct(title.alias("field"), non_blank(F.get("fields", index)).alias("value")))
+
+    return F.array_compact(F.transform("header", entry))
+
+
+def _each_line(events: DataFrame) -> DataFrame:
+    """Lines that were counted together, one by one again."""
+    return events.withColumn("n", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
 
 
 def _counts(events: DataFrame, settings: Settings) -> DataFrame:
@@ -58,18 +84,31 @@ def _labels(events: DataFrame, settings: Settings) -> DataFrame:
 def _ios_log(events: DataFrame, settings: Settings) -> DataFrame:
     statistics = measures.device_statistics()
     day = [*settings.owner, *(["local_date"] if settings.per_second else DAILY)]
-    summary = _label_maps(events, settings).join(summarize(events, day, statistics), day)
+    summary = _label_maps(events, settings).join(summarize(_each_line(events), day, statistics), day)
     return labelled_report_rows(summary, "phone", always=F.array(), after=list(statistics))
 
 
-def _radios(columns: Sequence[str], events: DataFrame, settings: Settings) -> DataFrame:
-    names = {column: measures.RADIO_COLUMNS[column] for column in columns} | _aliases("radio", settings.radio_headers)
-    rows = _measured(events, settings, distinct_per_second({column: column for column in names}))
-    return rows.withColumn("columns", F.lit(list(names.values())))
+def _radios(few: Sequence[str], events: DataFrame, settings: Settings) -> DataFrame:
+    further = _aliases("radio", settings.radio_headers)
+    names = {column: measures.RADIO_COLUMNS[column] for column in ("hashed_mac", *few)} | further
+    counts = distinct_per_second(events, _row_key(settings), ["hashed_mac", *further], few)
+    return report_rows(counts, "phone", F.col("stream"), list(names)).withColumn("columns", F.lit(list(names.values())))
+
+
+def _all_radio_fields(known: Sequence[str], events: DataFrame, settings: Settings) -> DataFrame:
+    """A distinct count for each of the series' ``fields``, under its usual name if it is a ``known`` one."""
+    by = _row_key(settings)
+    values = events.select("*", F.inline_outer("named_values").alias("label", "value"))
+    counts = distinct_per_second(values, [*by, "label"], ["value"]).withColumnRenamed("value", "n")
+    summary = summarize(counts, by, {"counts": label_map()}).withColumnRenamed("stream", "category")
+    names = {EVENT_FIELDS[column][0]: measures.RADIO_COLUMNS[column] for column in known}
+    titles = F.transform("columns", lambda field: F.coalesce(lookup(field, names), field))
+    rows = labelled_report_rows(summary, "phone", F.array())
+    return rows.withColumns({"fields": F.col("columns"), "columns": titles})
 
 
 def _calls(events: DataFrame, settings: Settings) -> DataFrame:
-    counts, statistics = measures.call_counts(), measures.call_statistics()
+    events, counts, statistics = _each_line(events), measures.call_counts(), measures.call_statistics()
     if not settings.per_second:
         return _measured(events, settings, {**counts, **statistics})
     summary = attach_daily_stats(summarize(events, _row_key(settings), counts), events, settings.owner, statistics)
@@ -77,13 +116,20 @@ def _calls(events: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _texts(events: DataFrame, settings: Settings) -> DataFrame:
-    return _measured(events, settings, measures.text_measures())
+    return _measured(_each_line(events), settings, measures.text_measures())
 
 
 def _identifiers(events: DataFrame, settings: Settings) -> DataFrame:
     names = {name: name for name in ["device_id", *IDENTIFIER_FIELDS]}
     names |= _aliases("identifier", settings.identifier_headers)
-    return report_rows(events, "phone", F.col("stream"), list(names)).withColumn("columns", F.lit(list(names.values())))
+    rows = report_rows(_each_line(events), "phone", F.col("stream"), list(names))
+    return rows.withColumn("columns", F.lit(list(names.values())))
+
+
+def _all_identifier_fields(events: DataFrame, settings: Settings) -> DataFrame:
+    records = _each_line(events).withColumnRenamed("stream", "category")
+    records = records.withColumn("counts", F.map_from_entries("named_values"))
+    return labelled_report_rows(records, "phone", F.array(), absent=None)
 
 
 # Streams that are summarised alike, with the function that does it.
@@ -91,13 +137,20 @@ _FAMILIES = {
     tuple(_COUNT_NAMES): _counts,
     tuple(stream for stream in LABELLED_STREAMS if stream != "ios_log"): _labels,
     ("ios_log",): _ios_log,
-    ("bluetooth",): partial(_radios, ["hashed_mac", "rssi"]),
-    ("wifi",): partial(_radios, ["hashed_mac", "frequency", "rssi"]),
+    ("bluetooth",): partial(_radios, ["rssi"]),
+    ("wifi",): partial(_radios, ["frequency", "rssi"]),
     ("calls",): _calls,
     ("texts",): _texts,
     ("identifiers",): _identifiers,
 }
 
+# What takes their place when fields are found from the files' own headers.
+_OPEN_FAMILIES = {
+    ("bluetooth",): partial(_all_radio_fields, ["hashed_mac", "rssi"]),
+    ("wifi",): partial(_all_radio_fields, ["hashed_mac", "frequency", "rssi"]),
+    ("identifiers",): _all_identifier_fields,
+}
+
 
 def _aliases(kind: str, headers: Sequence[str]) -> dict[str, str]:
     """Safe column names for headers that the user asked for, which may hold any text."""
@@ -114,4 +167,5 @@ def _measured(events: DataFrame, settings: Settings, aggregates: Measures) -> Da
 
 def _label_maps(events: DataFrame, settings: Settings) -> DataFrame:
     by = _row_key(settings)
-    return summarize(count_labels(events, by), by, {"counts": label_map()}).withColumnRenamed("stream", "category")
+    counts = summarize(events, [*by, measures.report_label().alias("label")], {"n": F.sum("n")})
+    return summarize(counts, by, {"counts": label_map()}).withColumnRenamed("stream", "category")

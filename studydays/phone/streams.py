@@ -41,7 +41,9 @@ LABELLED_STREAMS = {
 
 CALL_TYPES = {"incoming": "Incoming Call", "outgoing": "Outgoing Call", "missed": "Missed Call"}
 
-ROW_STREAMS = [*COUNTED_STREAMS, *LABELLED_STREAMS, "bluetooth", "wifi", "calls", "texts", "identifiers"]
+RADIO_STREAMS = ["bluetooth", "wifi"]
+
+ROW_STREAMS = [*COUNTED_STREAMS, *LABELLED_STREAMS, *RADIO_STREAMS, "calls", "texts", "identifiers"]
 
 # The extensions that count, per stream. A .lock file is encrypted.
 EXTENSIONS = {

@@ -10,17 +10,26 @@ from studydays.functions.text import lookup
 from studydays.keys import DAILY, SERIES, SUBJECT
 from studydays.operators.calendar import append_empty_days, localize, on_study_calendar
 from studydays.operators.ordered import with_next
-from studydays.operators.summaries import DAY_COLUMNS, daily_series, row_count, summarize
-from studydays.phone.measures import report_label, survey_label
+from studydays.operators.summaries import DAY_COLUMNS, daily_series, distinct_per_second, row_count, summarize
+from studydays.phone.measures import RADIO_COLUMNS, report_label, survey_label
 from studydays.phone.streams import LABELLED_STREAMS, SURVEY_MARKERS
 from studydays.workspace import materialize
 
+_LANES = 256
+
 
 def motion_daily(hours: DataFrame, consents: DataFrame) -> DataFrame:
     """Samples per stream and study day, with empty days, from hourly counts."""
     return daily_series(localize(hours), consents, SERIES, {"data_points": F.sum("n")})
 
 
+def radio_counts(scans: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sightings of distinct radios, signal strengths and frequencies per group, and its radios as ``n_values``."""
+    counts = distinct_per_second(scans, by, many=["hashed_mac"], few=["rssi", "frequency"])
+    frequencies = F.when(F.col("stream") == "wifi", F.col("frequency"))
+    return counts.withColumn("frequency", frequencies).withColumnsRenamed(RADIO_COLUMNS)
+
+
 def count_labels(events: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows per group and ``label`` as ``n``. Rows without a label count under null."""
     return summarize(events, [*by, report_label().alias("label")], row_count("n"))
@@ -46,7 +55,10 @@ def with_absent_labels(counts: DataFrame) -> DataFrame:
     observed = counts.where(F.col("n").isNotNull())
     candidates = F.explode(F.array_append(lookup("stream", LABELLED_STREAMS), F.col("label")))
     labels = observed.select("stream", candidates.alias("label")).dropna().distinct()
-    zeros = observed.select(*by).distinct().join(labels, "stream").withColumn("n", F.lit(0))
+    # There are only a few streams, so their days are dealt into lanes, each with a copy of the labels.
+    days = observed.select(*by).distinct().withColumn("lane", F.pmod(F.hash(*by), F.lit(_LANES)))
+    copies = labels.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+    zeros = days.join(copies, ["stream", "lane"]).drop("lane").withColumn("n", F.lit(0))
     filled = summarize(observed.dropna(subset="label").unionByName(zeros), [*by, "label"], {"n": F.sum("n")})
     return filled.unionByName(counts.where(F.col("n").isNull()))
 

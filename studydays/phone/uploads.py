@@ -1,6 +1,6 @@
 """Reading and checking the files under ``phone/raw/<device_id>/<stream>/``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydays.functions import clock
@@ -45,17 +45,24 @@ _STAMP_LENGTH = len("2024-03-08 10_00_00")
 
 def phone_files(archive: DataFrame, input_tz: str = UTC) -> DataFrame:
     """Every phone file, with the time ``ts`` in its name and a ``reason`` if the name rules it out."""
+    files = data_files(archive, "phone").where(F.col("stream").isNotNull())
+    return compute_once(files, "reason", name_fault()).withColumn("ts", clock.to_instant(_stamp(), input_tz))
+
+
+def name_fault() -> Column:
+    """Why a phone file's stream or name rules it out, or null."""
     stream, name = F.col("stream"), F.col("file_name")
-    stamp = clock.to_instant(clock.parse_stamp(F.substring(name, 1, _STAMP_LENGTH), "_"), input_tz)
     file_types = [known + extension for known, extensions in EXTENSIONS.items() for extension in extensions]
-    reason = (
+    return (
         F.when(~stream.isin(SUPPORTED_STREAMS), "unknown_stream")
         .when(~name.rlike(_STAMPED), "bad_name")
         .when(~F.concat(stream, F.substr(name, F.lit(_STAMP_LENGTH + 1))).isin(file_types), "bad_extension")
-        .when(stream.isin(*NAME_STREAMS) & stamp.isNull(), "bad_date")
+        .when(stream.isin(*NAME_STREAMS) & _stamp().isNull(), "bad_date")
     )
-    files = data_files(archive, "phone").where(stream.isNotNull())
-    return compute_once(files, "reason", reason).withColumn("ts", stamp)
+
+
+def _stamp() -> Column:
+    return clock.parse_stamp(F.substring("file_name", 1, _STAMP_LENGTH), "_")
 
 
 def unopened(files: DataFrame) -> DataFrame:
@@ -76,10 +83,18 @@ def scan_uploads(files: DataFrame, input_tz: str = UTC, fields: dict[str, tuple[
 
 def _judged_lines(files: DataFrame, input_tz: str, fields: dict[str, tuple[str, str]]) -> DataFrame:
     """As ``scan_uploads``, plus rows with neither time nor reason, so that files without lines show up."""
-    headers = {"ts": TIME_HEADER, **{name: header for name, (header, _) in fields.items()}}
     uploads = accepted(files).where(F.col("stream").isin(ROW_STREAMS))
-    lines = csv_by_header(uploads, ["zone", *ORIGIN], headers, required=[TIME_HEADER])
-    timed = compute_once(lines, "ts", clock.to_instant(clock.parse_phone_time(F.col("ts")), input_tz))
+    lines = csv_by_header(uploads, ["zone", *ORIGIN], headers_of(fields), required=[TIME_HEADER])
+    return judge_lines(lines, clock.to_instant(clock.parse_phone_time(F.col("ts")), input_tz), fields)
+
+
+def headers_of(fields: dict[str, tuple[str, str]]) -> dict[str, str]:
+    return {"ts": TIME_HEADER, **{name: header for name, (header, _) in fields.items()}}
+
+
+def judge_lines(lines: DataFrame, instant: Column, fields: dict[str, tuple[str, str]]) -> DataFrame:
+    """Give lines that are bound to ``headers_of(fields)`` their ``instant`` as ``ts``, types, and any ``reason``."""
+    timed = compute_once(lines, "ts", instant)
     reason = (
         F.when(~F.col("readable"), "unreadable")
         .when(~F.col("usable"), "no_time_column")

@@ -1,22 +1,31 @@
 """Runs of the archive job over a folder of tables. Each writes CSV reports and returns what they hold."""
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studydays.consent.register import read_consents
+from studydays.consent.sheets import is_sheet
 from studydays.functions.text import camel_case
-from studydays.keys import SUBJECT
-from studydays.operators.summaries import DAY_COLUMNS
+from studydays.keys import SERIES, SUBJECT
+from studydays.operators.binning import FREQUENCIES, Bins
+from studydays.operators.summaries import DAY_COLUMNS, SECOND_COLUMNS
+from studydays.phone.streams import RADIO_STREAMS
+from studydays.plans.missingness import report_missingness
 from studydays.plans.reporting import Run, report_archive, report_one_subject, report_subjects
+from studydays.plans.sync import ArchiveSync
 from studydays.settings import Settings
 from studydays.sinks.reports import cell, series_columns
 from studydays.sources.manifest import Selection, data_files
 from studydays.sources.tables import read_table
-from studydays.workspace import new_folder
+from studydays.workspace import materialize, new_folder
 
 FIRST_MONTH_IN_UTC = Settings(
     Selection(data_types=["phone"], streams=["accelerometer", "survey_answers"]), day_from=5, day_to=32, output_tz="UTC"
 )
+FIRST_SYNC_AT = datetime.datetime(2024, 11, 1, tzinfo=datetime.timezone.utc)
 
 _REPORT_ROW = [*SUBJECT, "category", *DAY_COLUMNS]
 _IMAGING_CELLS = {
@@ -48,8 +57,29 @@ def summarize_archive(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def written_reports(run: Run) -> DataFrame:
     """The files of a per-zone run, with data type and category spelt as in their names."""
-    names = [camel_case(F.col(name)).alias(name) for name in ("datatype", "category")]
-    return run.files.select("zone", *SUBJECT, *names, "file_name", "day_from", "day_to", "n_rows", "empty_days")
+    return _listed(run.files, "day_from", "day_to", "n_rows", "empty_days")
+
+
+def sync_archive_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run_at: datetime.datetime = FIRST_SYNC_AT
+) -> DataFrame:
+    """Report on the files that had arrived by ``first_run_at``, then redo only the sources that have changed since."""
+    archive = read_table(spark, data_dir, "archive_files")
+    sync = ArchiveSync(spark, output_dir or new_folder(spark, "reports"))
+    sync.run(archive.where(is_sheet() | (F.col("modified_at") < first_run_at)))
+    return _listed(sync.run(archive).reports, "n_rows", "empty_days", "action", "old_file_name")
+
+
+def archive_missingness_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selection: Selection = Selection(),
+    frequencies: Sequence[str] = FREQUENCIES,
+) -> DataFrame:
+    """The percentage of empty bins at each frequency, for every series of every data type."""
+    archive, output_dir = read_table(spark, data_dir, "archive_files"), output_dir or new_folder(spark, "reports")
+    return report_missingness(archive, output_dir, Settings(selection), Bins(frequencies)).rows
 
 
 def summarize_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,8 +112,23 @@ def phone_reports(spark: SparkSession, data_dir: str, output_dir: str | None = N
     rows = _report(spark, data_dir, "phone", output_dir).rows.withColumnRenamed("category", "stream")
     cells = F.arrays_zip(F.col("columns").alias("measure"), F.col("cells").cast("array<double>").alias("value"))
     day = [*SUBJECT, "stream", *DAY_COLUMNS]
-    long = rows.select(*day, F.inline_outer(F.filter(cells, lambda entry: entry["value"] != 0)))
-    return long.groupBy(*day, "measure").agg(F.sum("value").alias("value"))
+    return rows.select(*day, F.inline_outer(F.filter(cells, lambda entry: entry["value"] != 0)))
+
+
+def phone_identifier_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every identification record with all the fields that its subject's files hold, returned as a row per field."""
+    rows = _report(spark, data_dir, "phone", output_dir, all_fields_of=["identifiers"]).rows
+    fields = F.inline_outer(F.arrays_zip(F.col("columns").alias("field"), F.col("cells").alias("value")))
+    return rows.select(*SUBJECT, F.col("file").alias("path"), *SECOND_COLUMNS, fields)
+
+
+def phone_radio_field_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Daily distinct counts of every column that Bluetooth and Wi-Fi files hold, returned as a row per field."""
+    run = _report(spark, data_dir, "phone", output_dir, all_fields_of=RADIO_STREAMS)
+    rows = run.rows.withColumnRenamed("category", "stream")
+    counts = F.arrays_zip("fields", "columns", F.col("cells").cast("array<bigint>"))
+    with_fields = rows.join(rows.where(F.size("fields") == 0).select(*SERIES).distinct(), SERIES, "left_anti")
+    return with_fields.select(*SERIES, *DAY_COLUMNS, F.inline_outer(counts).alias("field", "measure", "n"))
 
 
 def actigraphy_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -130,13 +175,21 @@ def watch_swap_reports(spark: SparkSession, data_dir: str, output_dir: str | Non
     return rows.select(*_REPORT_ROW, cell("frequency", "double"), cell("hand", "double"))
 
 
-def _report(spark: SparkSession, data_dir: str, data_type: str, output_dir: str | None) -> Run:
+def _report(
+    spark: SparkSession, data_dir: str, data_type: str, output_dir: str | None, all_fields_of: Sequence[str] = ()
+) -> Run:
     """Report on one data type for the subjects of the consent register, zones combined."""
-    archive, consents = read_table(spark, data_dir, "archive_files"), read_consents(spark, data_dir)
-    settings = Settings(Selection(data_types=[data_type]))
+    archive = read_table(spark, data_dir, "archive_files")
+    consents = materialize(read_consents(spark, data_dir), "consents")
+    settings = Settings(Selection(data_types=[data_type], streams=all_fields_of), all_fields=bool(all_fields_of))
     return report_subjects(archive, consents, output_dir or new_folder(spark, "reports"), settings)
 
 
+def _listed(files: DataFrame, *facts: str) -> DataFrame:
+    names = [camel_case(F.col(name)).alias(name) for name in ("datatype", "category")]
+    return files.select("zone", *SUBJECT, *names, "file_name", *facts)
+
+
 def _with_file_names(run: Run) -> DataFrame:
     series = series_columns(run.rows)
     return run.rows.join(run.files.select(*series, "file_name"), series)

@@ -15,6 +15,7 @@ from studydays.operators.summaries import row_count, seconds_series, summarize
 from studydays.sinks.reports import (
     LINE_ORDER,
     Naming,
+    ReportFolder,
     report_lines,
     report_rows,
     series_columns,
@@ -35,11 +36,9 @@ def export_daily_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     motion = _daily_rows(read_hours(spark, data_dir, "phone_motion"), consents, "data_points")
     app_log = _daily_rows(read_hours(spark, data_dir, "phone_events", "app_log"), consents, "events")
     rows = materialize(motion.unionByName(app_log), "report-rows")
-    write_reports(rows, output_dir or new_folder(spark, "reports"))
-    report = Window.partitionBy(*series_columns(rows)).orderBy(*LINE_ORDER)
-    lines = report_lines(rows).withColumns(
-        {"file_name": F.first("about.file_name").over(report), "line_no": F.row_number().over(report)}
-    )
+    files, series = write_reports(rows, output_dir or new_folder(spark, "reports")), series_columns(rows)
+    line_no = F.row_number().over(Window.partitionBy(*series).orderBy(*LINE_ORDER))
+    lines = report_lines(rows).withColumn("line_no", line_no).join(files.select(*series, "file_name"), series)
     return lines.select(*SUBJECT, camel_case(F.col("category")).alias("category"), "file_name", "line_no", "line")
 
 
@@ -71,15 +70,16 @@ def refresh_reports(
 ) -> DataFrame:
     """Report on the motion data received by ``first_run_at``, then bring one stream up to date.
 
-    The result is read back from the folder, to show which run each file now comes from and what it holds.
+    Reports of the first pass that the second makes outdated are removed. The result is read back from the folder,
+    to show which run each file now comes from and what it holds.
     """
     output_dir = output_dir or new_folder(spark, "reports")
     motion, consents = read_table(spark, data_dir, "phone_motion"), read_consents(spark, data_dir)
-    written = []
+    folder, written = ReportFolder(spark, output_dir), []
     for run, scope in enumerate([F.col("received_at") < first_run_at, F.col("stream") == stream], start=1):
         hours = count_by_clock(motion.where(scope), SERIES)
         rows = materialize(_daily_rows(hours, consents, "data_points"), "report-rows")
-        written.append(write_reports(rows, output_dir).withColumn("run", F.lit(run)))
+        written.append(folder.write(rows).withColumn("run", F.lit(run)))
     authors = union_sources(written).groupBy("path", *SUBJECT, F.col("category").alias("stream"), "file_name")
     present = _count_totals(spark, output_dir).join(authors.agg(F.max("run").alias("written_by")), "path", "left")
     return present.select(*SERIES, "file_name", "written_by", "n_rows", "data_points")

@@ -2,6 +2,7 @@
 
 import datetime
 import re
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -17,27 +18,33 @@ from studydays.operators.calendar import append_empty_days, in_day_range, number
 from studydays.operators.frames import single_row, union_sources
 from studydays.phone.reports import phone_findings
 from studydays.phone.streams import SUPPORTED_STREAMS
+from studydays.plans.reading import read_contents
 from studydays.sessions.reports import behav_findings, eye_findings, interview_findings, physio_findings
 from studydays.settings import Settings
-from studydays.sinks.reports import series_columns, write_reports
-from studydays.sources.manifest import data_files, segment
-from studydays.sources.rejects import Findings, rejected
+from studydays.sinks.reports import ReportFolder, renamed, series_columns
+from studydays.sources.manifest import data_files, segment, under_folders
+from studydays.sources.rejects import REJECTS, from_sources, rejected
 from studydays.workspace import materialize, new_folder, run_together, save_table, unique_name
 from studydays.wrist.exports import actigraphy_findings
 from studydays.wrist.forms import watch_swap_findings
 
-# The data types of an archive, by the name of their folder, with the function that reads each.
-DATA_TYPES = {
+# The data types of an archive, by the name of their folder, with the function that summarises each: some from
+# the contents of their files, the others from the names alone.
+OPENED_TYPES = {
     "phone": phone_findings,
     "actigraphy": actigraphy_findings,
     "mri": imaging_findings,
+    "surveys": watch_swap_findings,
+}
+NAMED_TYPES = {
     "mri_behav": behav_findings,
     "mri_eye": eye_findings,
     "physio": physio_findings,
     "onsite_interview": interview_findings,
-    "surveys": watch_swap_findings,
 }
+DATA_TYPES = OPENED_TYPES | NAMED_TYPES
 
+REJECTS_FOLDER = ".rejects"
 DEFAULT_START_DATE = "1970-01-01"
 
 
@@ -62,11 +69,18 @@ def report_archive(
 
     Running it again, also after a stop, leaves the same files.
     """
+    consents, sheet_rejects = eligible_subjects(archive, settings)
+    return report_subjects(archive, consents, output_dir, settings, rejects_dir, sheet_rejects)
+
+
+def eligible_subjects(archive: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The ``consent_date`` of each selected subject who may be processed, and what is wrong with the sheets."""
     _check(settings)
-    sheets = scan_sheets(archive.where(settings.selection.admits()), settings.consent_zone)
-    cohort = archive.where(replace(settings.selection, data_types=(), streams=()).admits())
-    eligible = eligibility(cohort, sheets, settings.consent_zone).where(F.col("status") == "eligible")
-    return report_subjects(archive, eligible, output_dir, settings, rejects_dir, earlier_rejects=rejected(sheets))
+    selection, zone = settings.selection, settings.consent_zone
+    sheets = scan_sheets(archive.where(selection.admits() & under_folders([zone], selection.studies)), zone)
+    cohort = archive.where(replace(selection, data_types=(), streams=()).admits())
+    eligible = eligibility(cohort, sheets, zone).where(F.col("status") == "eligible")
+    return materialize(eligible.select(*SUBJECT, "consent_date"), "consents"), rejected(sheets)
 
 
 def report_one_subject(
@@ -87,7 +101,7 @@ def report_one_subject(
         raise ValueError(f"The start date must be YYYY-MM-DD, not {start_date!r}")
     first_date = datetime.date.fromisoformat(start_date)
     selection = replace(settings.selection, studies=[study], subjects=[subject], data_types=[data_type])
-    if data_files(archive.where(selection.admits())).isEmpty():
+    if data_files(selection.data_in(archive)).isEmpty():
         raise FileNotFoundError(f"No {data_type} files for subject {subject} of study {study}")
     start = single_row(archive.sparkSession, study=study, subject=subject, consent_date=first_date)
     return report_subjects(archive, start, output_dir, replace(settings, selection=selection), rejects_dir)
@@ -96,40 +110,61 @@ def report_one_subject(
 def report_subjects(
     archive: DataFrame,
     consents: DataFrame,
-    output_dir: str,
+    output_dir: str | ReportFolder,
     settings: Settings = Settings(),
     rejects_dir: str | None = None,
     earlier_rejects: DataFrame | None = None,
 ) -> Run:
     """Report on the selected files of the subjects in ``consents``, counting days from ``consent_date``.
 
-    What cannot be used is saved in a table of this run's own, under ``rejects_dir`` or else in the shared folder.
+    The contents of the archive are scanned once, and ``consents`` several times. What cannot be used is saved as
+    ``save_rejects`` describes.
     """
     _check(settings)
-    spark = archive.sparkSession
-    consents = materialize(consents.select(*SUBJECT, "consent_date"), "consents")
-    selected = archive.where(settings.selection.admits()).withColumns({name: segment(name) for name in SUBJECT})
-    files = selected.transform(early_filter(consents))
-    rows_dir = new_folder(spark, "report-rows")
-
-    def read(data_type: str) -> Findings:
-        found = DATA_TYPES[data_type](files, settings)
+    spark, files = archive.sparkSession, selected_files(archive, consents, settings)
+    folder = ReportFolder(spark, output_dir) if isinstance(output_dir, str) else output_dir
+    data_types, rows_dir = chosen_types(settings), new_folder(spark, "report-rows")
+    layouts, rejects = [], [] if earlier_rejects is None else [earlier_rejects]
+
+    def summarise(data_type: str, source: DataFrame) -> None:
+        found = DATA_TYPES[data_type](source, settings)
         dated = number_days(found.rows, consents).drop("local_date", "consent_date")
-        return Findings(save_table(dated, f"{rows_dir}/{data_type}"), found.rejects)
-
-    data_types = dict.fromkeys(settings.selection.data_types or DATA_TYPES)
-    findings = run_together(spark, *(partial(read, name) for name in data_types))
-    layout = union_sources(found.rows for found in findings).schema
-    rows = spark.read.schema(layout).parquet(*(f"{rows_dir}/{name}" for name in data_types))
-    bad = union_sources(found.rejects for found in findings).join(consents, SUBJECT, "left_semi")
-    if earlier_rejects is not None:
-        bad = bad.unionByName(earlier_rejects)
-    rejects_path = f"{rejects_dir}/{unique_name('rejects')}" if rejects_dir else new_folder(spark, "rejects")
-    written, rejects = run_together(
-        spark, partial(write_reports, rows, output_dir, settings.naming), partial(save_table, bad, rejects_path)
-    )
+        layouts.append(save_table(dated, f"{rows_dir}/{data_type}"))
+        if found.rejects is not None:
+            rejects.append(found.rejects)
+
+    def open_files() -> None:
+        if opened := [name for name in data_types if name in OPENED_TYPES]:
+            contents = read_contents(files, opened, settings)
+            rejects.append(rejected(from_sources(contents, REJECTS)))
+            run_together(spark, *(partial(summarise, name, contents) for name in opened))
+
+    run_together(spark, open_files, *(partial(summarise, name, files) for name in data_types if name in NAMED_TYPES))
+    rows = spark.read.schema(union_sources(layouts).schema).parquet(*(f"{rows_dir}/{name}" for name in data_types))
+    written = folder.write(rows, settings.naming)
     held = append_empty_days(rows, series_columns(rows)).where(in_day_range(settings.day_from, settings.day_to))
-    return Run(written, held, rejects)
+    return Run(written, held, save_rejects([*rejects, rejected(renamed(written))], folder.path, rejects_dir))
+
+
+def chosen_types(settings: Settings) -> list[str]:
+    return list(dict.fromkeys(settings.selection.data_types or DATA_TYPES))
+
+
+def selected_files(archive: DataFrame, consents: DataFrame, settings: Settings) -> DataFrame:
+    """The part of the archive that is selected and belongs to the subjects in ``consents``."""
+    selected = settings.selection.data_in(archive).withColumns({name: segment(name) for name in SUBJECT})
+    return selected.transform(early_filter(consents))
+
+
+def save_rejects(rejects: Sequence[DataFrame], output_dir: str, rejects_dir: str | None) -> DataFrame:
+    """Save what a run set aside as ``rejects-<time>``, under ``rejects_dir`` or else ``<output_dir>/.rejects``.
+
+    A run without rejects leaves no table.
+    """
+    rows = union_sources(rejects)
+    if all(part.isEmpty() for part in rejects):
+        return rows
+    return save_table(rows, f"{rejects_dir or f'{output_dir}/{REJECTS_FOLDER}'}/{unique_name('rejects')}")
 
 
 def _check(settings: Settings) -> None:

@@ -29,6 +29,7 @@ class Settings:
         keep_repeated_hour: Keep the events of the hour that the output zone repeats in autumn.
         radio_headers: Further columns of Bluetooth and Wi-Fi files to count the distinct values of.
         identifier_headers: Further columns of identifier files to list.
+        all_fields: Report every column that radio and identifier files hold, as found in their headers.
         consent_zone: The archive zone that holds consent sheets and the folders of enrolled subjects.
         tag: A word for the names of this run's reports.
     """
@@ -44,6 +45,7 @@ class Settings:
     keep_repeated_hour: bool = False
     radio_headers: Sequence[str] = ()
     identifier_headers: Sequence[str] = ()
+    all_fields: bool = False
     consent_zone: str = "GENERAL"
     tag: str = Naming.tag
 

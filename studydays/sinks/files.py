@@ -6,11 +6,10 @@ file, and a task that is retried or run twice only publishes the same bytes agai
 
 import posixpath
 import uuid
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from functools import cache, partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,14 +24,15 @@ from studydays.workspace import materialize, unique_name
 DRAFT_FOLDER = ".drafts"
 SUPERSEDED_FOLDER = ".superseded"
 
-_LONGEST_STEM_BYTES = 200
+# What common file systems allow.
+_LONGEST_NAME_BYTES = 255
 
 
-def safe_stem(stem: Column) -> Column:
-    """Make text from the data fit for a file name: no way out of the folder, and not too long."""
+def safe_name(stem: Column, suffix: Column) -> Column:
+    """The file name ``stem + suffix``, changed only if no file can have it: for a slash, a NUL or its length."""
     escaped = F.replace(F.replace(stem, F.lit("/"), F.lit("%2F")), F.lit("\0"), F.lit("%00"))
-    shortened = F.concat(F.substring(escaped, 1, 40), F.lit("~"), F.sha1(stem))
-    return F.when(F.octet_length(escaped) > _LONGEST_STEM_BYTES, shortened).otherwise(escaped)
+    name, shortened = F.concat(escaped, suffix), F.concat(F.substring(escaped, 1, 40), F.lit("~"), F.sha1(stem), suffix)
+    return F.when(F.octet_length(name) > _LONGEST_NAME_BYTES, shortened).otherwise(name)
 
 
 def write_files(lines: DataFrame, root: str) -> DataFrame:
@@ -41,17 +41,19 @@ def write_files(lines: DataFrame, root: str) -> DataFrame:
     The rows of a file must follow each other in one partition, and each holds ``n_lines`` lines. On the first,
     ``path`` names the file below ``root`` and the struct ``about`` describes it, ``n_rows`` being its lines below
     the header; on the others both are null. Should two files claim one path, the later gets ``~2`` in its name.
+    The ``path`` and ``file_name`` returned are those really written.
     """
     schema = StructType([StructField("path", StringType()), *lines.schema["about"].dataType.toNullable()])
     task = partial(_write_partition, qualify(lines.sparkSession, root))
-    return materialize(lines.select("path", "about", "line", "n_lines").mapInArrow(task, schema), "written-files")
+    written = materialize(lines.select("path", "about", "line", "n_lines").mapInArrow(task, schema), "written-files")
+    return written.withColumn("file_name", F.substring_index("path", "/", -1))
 
 
 def _write_partition(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = connect(root)
     make_folder = cache(filesystem.create_dir)
     draft = f"{base}/{DRAFT_FOLDER}/{uuid.uuid4().hex}"
-    claims, lines_left = Counter(), 0
+    claims, lines_left = set(), 0
     with ExitStack() as open_file:
         for batch in batches:
             texts, counts = (batch[name].to_numpy(zero_copy_only=False) for name in ("line", "n_lines"))
@@ -77,10 +79,15 @@ def _write_partition(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             raise OSError("The lines of a file did not match its header's count")
 
 
-def _claim(path: str, claims: Counter) -> str:
-    claims[path] += 1
-    stem, extension = posixpath.splitext(path)
-    return path if claims[path] == 1 else f"{stem}~{claims[path]}{extension}"
+def _claim(path: str, claims: set[str]) -> str:
+    folder, name = posixpath.split(path)
+    stem, extension = posixpath.splitext(name)
+    for number in count(2):
+        if path not in claims:
+            claims.add(path)
+            return path
+        numbered = f"{stem}~{number}{extension}".encode()[-_LONGEST_NAME_BYTES:]
+        path = posixpath.join(folder, numbered.decode(errors="ignore"))
 
 
 @contextmanager
@@ -97,12 +104,30 @@ def _publish(filesystem: fs.FileSystem, draft: str, final: str) -> Iterator[pa.N
 
 def set_aside(files: DataFrame, root: str) -> None:
     """Move each ``path`` into a new folder under ``<root>/.superseded``, where it is kept as history."""
-    spark = files.sparkSession
-    task = partial(_move_partition, qualify(spark, root), f"{SUPERSEDED_FOLDER}/{unique_name('replaced')}")
-    spread = files.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
+    target = f"{SUPERSEDED_FOLDER}/{unique_name('replaced')}"
+    _for_each_path(files, partial(_move_partition, qualify(files.sparkSession, root), target))
+
+
+def remove_written(files: DataFrame, root: str) -> None:
+    """Remove files that ``write_files`` returned earlier in this run."""
+    _for_each_path(files, partial(_remove_partition, qualify(files.sparkSession, root)))
+
+
+def _for_each_path(files: DataFrame, task: Callable) -> None:
+    spread = files.select("path").repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
     spread.mapInArrow(task, "path string").write.format("noop").mode("append").save()
 
 
+def _remove_partition(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = connect(root)
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            # An earlier attempt of this task may have removed the file already.
+            with suppress(FileNotFoundError):
+                filesystem.delete_file(f"{base}/{path}")
+        yield batch
+
+
 def _move_partition(root: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = connect(root)
     for batch in batches:

@@ -7,15 +7,16 @@ Summaries of any shape first become *report rows*, which carry the names of thei
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studydays import storage
-from studydays.functions.text import camel_case, csv_line, title_case
-from studydays.keys import PER_SECOND, SERIES, SUBJECT
+from studydays.functions.numbers import rounded
+from studydays.functions.text import camel_case, csv_line, distinct_names, title_case
+from studydays.keys import PER_SECOND, SUBJECT
 from studydays.operators.calendar import in_day_range
-from studydays.operators.frames import join_lookup
-from studydays.sinks.files import safe_stem, set_aside, write_files
+from studydays.operators.frames import join_lookup, union_sources
+from studydays.sinks.files import remove_written, safe_name, set_aside, write_files
 from studydays.sources.folders import list_folders
 from studydays.workspace import task_count
 
@@ -29,7 +30,7 @@ _ROWS_PER_TASK = 200_000
 _FILES_PER_TASK = 2_000
 _LINES_PER_BUNDLE = 1_000
 _FACTS = ["day_from", "day_to", "first_day", "last_day", "n_rows", "empty_days"]
-_PLACEMENT = {"zone", *SUBJECT, *PER_SECOND, "day", "weekday", "timeofday", "UTC_offset"}
+_PLACEMENT = {"zone", "file", *SUBJECT, *PER_SECOND, "day", "weekday", "timeofday", "UTC_offset"}
 _DAY_RANGE_SUFFIX = r"-day-?\d+to-?\d+(~\d+)?\.csv\z"
 
 
@@ -49,18 +50,26 @@ def report_rows(summary: DataFrame, datatype: str, category: Column, measures: S
 
 
 def labelled_report_rows(
-    summary: DataFrame, datatype: str, always: Column, before: Sequence[str] = (), after: Sequence[str] = ()
+    summary: DataFrame,
+    datatype: str,
+    always: Column,
+    before: Sequence[str] = (),
+    after: Sequence[str] = (),
+    absent: int | None = 0,
 ) -> DataFrame:
     """Report rows for a summary with a ``category`` and a map of ``counts``, a column per label.
 
     The ``always`` labels come first, then the series' other labels sorted, so a subject's report does
-    not depend on who else was in the run. The measures ``before`` and ``after`` frame the counts.
+    not depend on who else was in the run. The measures ``before`` and ``after`` frame the counts; a label that
+    is named like one of the numbers ``after`` is added to it.
     """
     series = [name for name in series_columns(summary) if name != "datatype"]
     found = summary.select(*series, F.explode_outer(F.map_keys("counts")).alias("label"))
-    others = F.sort_array(F.array_except(F.collect_set("label"), always))
+    others = F.sort_array(F.array_except(F.collect_set("label"), F.concat(always, F.lit(list(after)))))
     labels = found.groupBy(*series).agg(F.concat(always, others).alias("labels"))
-    counts = F.transform("labels", lambda label: F.coalesce(F.col("counts")[label], F.lit(0)).cast("string"))
+    alike = {name: F.col("counts")[name] for name in after}
+    summary = summary.withColumns({name: F.coalesce(rounded(F.col(name) + n), name, n) for name, n in alike.items()})
+    counts = F.transform("labels", lambda label: F.coalesce(F.col("counts")[label], F.lit(absent)).cast("string"))
     columns = F.concat(F.lit(list(before)), "labels", F.lit(list(after)))
     cells = F.concat(F.array(*_cells(summary, before)), counts, F.array(*_cells(summary, after)))
     return _as_rows(join_lookup(summary, labels, series), datatype, F.col("category"), columns, cells)
@@ -119,19 +128,20 @@ def report_lines(rows: DataFrame, naming: Naming = Naming()) -> DataFrame:
 
     after_day = [shown[name] if name in series else F.lit("") for name in STANDARD_COLUMNS[2:]]
     blanks = F.concat(F.array(*after_day), F.array_repeat(F.lit(""), F.size("columns")))
-    outlines = _outlines(rows, naming).withColumns({"stem": stem, "blanks": csv_line(blanks)})
+    titles = distinct_names(F.concat(F.lit(STANDARD_COLUMNS), "columns"))
+    outlines = _outlines(rows, naming).withColumns({"stem": stem, "blanks": csv_line(blanks), "titles": titles})
     folder = ["zone", *SUBJECT, "datatype", F.lit("processed")] if "zone" in series else []
     suffix = F.concat(F.lit("-day"), "day_from", F.lit("to"), "day_to", F.lit(".csv"))
     is_header = F.col("day").isNull()
-    header = csv_line(F.concat(F.lit(STANDARD_COLUMNS), "columns"))
+    header = csv_line(F.col("titles"))
     empty_day = F.concat_ws(",", shown["reftime"], "day", "blanks")
     added = outlines.withColumn("day", F.explode(F.array_prepend("empty", F.lit(None).cast("int")))).select(
         *series,
         "stem",
         "day",
         F.when(is_header, header).otherwise(empty_day).alias("line"),
-        F.when(is_header, F.concat_ws("/", *folder, F.concat(safe_stem(F.col("stem")), suffix))).alias("path"),
-        F.when(is_header, F.struct(*series, F.concat("stem", suffix).alias("file_name"), *_FACTS)).alias("about"),
+        F.when(is_header, F.concat_ws("/", *folder, safe_name(F.col("stem"), suffix))).alias("path"),
+        F.when(is_header, F.struct(*series, F.concat("stem", suffix).alias("wanted_name"), *_FACTS)).alias("about"),
     )
     return added.unionByName(records, allowMissingColumns=True)
 
@@ -157,28 +167,61 @@ def _outlines(rows: DataFrame, naming: Naming) -> DataFrame:
     )
 
 
+class ReportFolder:
+    """The output folder of one run, which may report on a series more than once.
+
+    A report whose name shows other days than its successor's is outdated. It is removed if this run wrote it, and
+    otherwise kept under ``.superseded``. Either happens only once the successor is in place, so a run that stops
+    never leaves a series without a report.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self.path = spark, path
+        self._existed = storage.exists(spark, path)
+        self._written: list[DataFrame] = []
+
+    def write(self, rows: DataFrame, naming: Naming = Naming()) -> DataFrame:
+        """Write one report per series, replacing that series' earlier one, and return a row per file.
+
+        ``rows`` should be materialized. Those with a ``zone`` go to ``<zone>/<study>/<subject>/<datatype>/processed``,
+        others directly into the folder. ``file_name`` is the name written; see ``renamed`` for when that is not the
+        ``wanted_name``.
+
+        Lines are formatted by all tasks, and those of per-second reports also sorted. The task that owns a file
+        only puts its days in order and streams them out, so no report has to fit in memory.
+        """
+        series = series_columns(rows)
+        # Leading with a hash lets sorts tell most series apart without comparing their names.
+        lines = report_lines(rows, naming).withColumns({"hash": _name_hash(F.col("stem")), "n_lines": F.lit(1)})
+        order = LINE_ORDER
+        if naming.period == "seconds":
+            lines, order = _bundled(lines, ["hash", *series, "day"]), ["day", "bundle"]
+        spread = lines.repartition(task_count(self._spark, rows.count(), _ROWS_PER_TASK), "hash")
+        written = write_files(spread.sortWithinPartitions("hash", *series, *order), self.path)
+        if self._written:
+            remove_written(_outdated(union_sources(self._written).select("path"), written), self.path)
+        if self._existed:
+            folders = written.select(F.regexp_replace("path", r"[^/]*\z", "").alias("path")).distinct()
+            set_aside(_outdated(list_folders(folders, self.path), written), self.path)
+        self._written.append(written)
+        return written
+
+
 def write_reports(rows: DataFrame, output_dir: str, naming: Naming = Naming()) -> DataFrame:
-    """Write one report per series, replacing that series' earlier one, and return a row per file.
+    """``ReportFolder.write`` as a run of its own."""
+    return ReportFolder(rows.sparkSession, output_dir).write(rows, naming)
 
-    ``rows`` should be materialized. Those with a ``zone`` go to ``<zone>/<study>/<subject>/<datatype>/processed``
-    below ``output_dir``, others directly into it. An earlier report whose name shows other days is set aside only
-    after its successor is in place, so a run that stops never leaves a series without a report.
 
-    Lines are formatted by all tasks, and those of per-second reports also sorted. The task that owns a file
-    only puts its days in order and streams them out, so no report has to fit in memory.
-    """
-    spark, series = rows.sparkSession, series_columns(rows)
-    is_rerun = storage.exists(spark, output_dir)
-    # Leading with a hash lets sorts tell most series apart without comparing their names.
-    lines = report_lines(rows, naming).withColumns({"hash": F.xxhash64("stem"), "n_lines": F.lit(1)})
-    order = LINE_ORDER
-    if naming.period == "seconds":
-        lines, order = _bundled(lines, ["hash", *series, "day"]), ["day", "bundle"]
-    spread = lines.repartition(task_count(spark, rows.count(), _ROWS_PER_TASK), "hash")
-    written = write_files(spread.sortWithinPartitions("hash", *series, *order), output_dir)
-    if is_rerun:
-        set_aside(_outdated(written, output_dir), output_dir)
-    return written
+def renamed(written: DataFrame) -> DataFrame:
+    """The files that could not have their wanted name, which is given as ``line``, with the ``reason``."""
+    is_clash = F.col("file_name").rlike(r"~\d+\.csv\z") & (safe_name(F.col("line"), F.lit("")) == F.col("line"))
+    changed = written.where(F.col("file_name") != F.col("wanted_name")).withColumnRenamed("wanted_name", "line")
+    return changed.withColumn("reason", F.when(is_clash, "name_taken").otherwise("impossible_name"))
+
+
+def _name_hash(stem: Column) -> Column:
+    """Equal for series whose files may claim one name, so that one task writes them and notices."""
+    return F.xxhash64(F.replace(F.replace(stem, F.lit("%2F"), F.lit("/")), F.lit("%00"), F.lit("\0")))
 
 
 def _bundled(lines: DataFrame, day: Sequence[str]) -> DataFrame:
@@ -191,24 +234,28 @@ def _bundled(lines: DataFrame, day: Sequence[str]) -> DataFrame:
     )
 
 
-def _outdated(written: DataFrame, output_dir: str) -> DataFrame:
-    folders = written.select(F.regexp_replace("path", r"[^/]*\z", "").alias("path")).distinct()
+def _outdated(present: DataFrame, written: DataFrame) -> DataFrame:
+    """The ``present`` files that are reports of the ``written`` series under other day ranges."""
     prefix = F.regexp_replace("path", _DAY_RANGE_SUFFIX, "").alias("prefix")
-    present = list_folders(folders, output_dir).where(F.col("path").rlike(_DAY_RANGE_SUFFIX))
-    rewritten = present.select("path", prefix).join(written.select(prefix), "prefix", "left_semi")
-    return rewritten.join(written, "path", "left_anti")
+    reports = present.where(F.col("path").rlike(_DAY_RANGE_SUFFIX)).select("path", prefix)
+    return reports.join(written.select(prefix), "prefix", "left_semi").join(written, "path", "left_anti")
 
 
 def write_missingness(
-    table: DataFrame, frequencies: Sequence[str], output_dir: str, tag: str = Naming.tag
+    table: DataFrame,
+    frequencies: Sequence[str],
+    output_dir: str,
+    tag: str = Naming.tag,
+    kind: Sequence[str] = ("stream",),
 ) -> DataFrame:
-    """Write each stream's row of ``binning.missingness`` to ``<study>-<subject>-<Stream>_<tag>.csv``."""
-    stem = F.concat_ws("-", *SUBJECT, F.concat(title_case(F.col("stream")), F.lit(f"_{tag}")))
+    """Write each row of ``binning.missingness`` to ``<study>-<subject>-<Kind>_<tag>.csv``."""
+    series, extension = [*SUBJECT, *kind], F.lit(".csv")
+    stem = F.concat_ws("-", *SUBJECT, F.concat(title_case(F.concat_ws("_", *kind)), F.lit(f"_{tag}")))
     values = F.array(*(F.col(name).cast("decimal(6,3)").cast("string") for name in frequencies))
     header_and_row = F.posexplode(F.array(F.lit(",".join(frequencies)), csv_line(values))).alias("row", "line")
-    spread = table.repartition(task_count(table.sparkSession, table.count(), _FILES_PER_TASK), stem)
-    lines = spread.select(*SERIES, header_and_row, F.lit(1).alias("n_lines")).sortWithinPartitions(*SERIES, "row")
-    path, about = F.concat(safe_stem(stem), F.lit(".csv")), F.struct(*SERIES, F.lit(1).alias("n_rows"))
-    is_header = F.col("row") == 0
-    described = lines.withColumns({"path": F.when(is_header, path), "about": F.when(is_header, about)})
+    spread = table.repartition(task_count(table.sparkSession, table.count(), _FILES_PER_TASK), _name_hash(stem))
+    lines = spread.select(*series, header_and_row, F.lit(1).alias("n_lines")).sortWithinPartitions(*series, "row")
+    about = F.struct(*series, F.concat(stem, extension).alias("wanted_name"), F.lit(1).alias("n_rows"))
+    header = {"path": safe_name(stem, extension), "about": about}
+    described = lines.withColumns({name: F.when(F.col("row") == 0, value) for name, value in header.items()})
     return write_files(described, output_dir)

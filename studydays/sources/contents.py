@@ -44,9 +44,15 @@ def read_each(files: DataFrame, keep: Sequence[str], reader: Reader, schema: str
 
 
 def reading_work() -> Column:
-    """Roughly the bytes that a file holds once unpacked, plus an allowance for opening it."""
+    """Roughly the bytes that a file holds once unpacked, plus an allowance for opening it. Never null."""
     expansion = F.when(F.col("path").endswith(".gz"), _GZIP_RATIO).otherwise(1)
-    return F.col("size_bytes").cast("double") * expansion + _OPENING_COST_BYTES
+    return F.coalesce(F.col("size_bytes").cast("double"), F.lit(0.0)) * expansion + _OPENING_COST_BYTES
+
+
+def exceeds_work(limit: float) -> Column:
+    """Whether ``reading_work`` is over a limit, with a bound on the size that a scan can use. Null without a size."""
+    least_size = int((limit - _OPENING_COST_BYTES) // _GZIP_RATIO)
+    return (F.col("size_bytes") >= least_size) & (reading_work() > limit)
 
 
 def _read_batches(

@@ -4,8 +4,10 @@ An archive is any DataFrame with a relative ``path``, ``size_bytes`` and ``modif
 either the file's bytes as ``content`` or its address as ``uri``.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 VISIBLE_NAME = r"[^/.][^/]*+"
 _DATA_FILE = rf"\A(?:{VISIBLE_NAME}/){{4}}raw(?:/{VISIBLE_NAME})++\z"
 
-# Positions in a path, from 1. Phone data lies under raw/<device_id>/<stream>/.
-_POSITIONS = {"zone": 1, "study": 2, "subject": 3, "data_type": 4, "stage": 5, "device_id": 6, "stream": 7}
+# Positions in a path, from 1. Phone data lies under raw/<device_id>/<stream>/, images under raw/<session_dir>/.
+_POSITIONS = dict(zone=1, study=2, subject=3, data_type=4, stage=5, device_id=6, session_dir=6, stream=7)
+
+_MAX_PREFIXES = 64
 
 
 def segment(name: str) -> Column:
@@ -24,6 +28,11 @@ def segment(name: str) -> Column:
     return F.when(head != F.col("path"), F.substring_index(head, "/", -1))
 
 
+def folder_on(path: str, name: str) -> str:
+    """``segment`` for one path inside a task."""
+    return path.split("/")[_POSITIONS[name] - 1]
+
+
 def data_files(archive: DataFrame, data_type: str | None = None) -> DataFrame:
     """The raw data files, of one type or all, with the parts of their paths added as columns.
 
@@ -61,10 +70,42 @@ class Selection:
 
     def admits(self) -> Column:
         """Whether no folder on ``path`` is left out, so consent sheets of chosen studies pass too."""
-        chosen = {"study": self.studies, "subject": self.subjects, "data_type": self.data_types, "stream": self.streams}
         keep = F.lit(True)
-        for name, values in chosen.items():
+        for name, values in self._chosen().items():
             if values:
                 folder = F.when(segment("data_type") == "phone", segment(name)) if name == "stream" else segment(name)
                 keep &= F.coalesce(folder.isin(list(values)), F.lit(True))
         return keep
+
+    def data_in(self, archive: DataFrame) -> DataFrame:
+        """The selected raw files, with filters by which a table scan can skip the partitions and row groups of others.
+
+        The longest runs of leading folders that are few enough to list become prefixes of ``path``.
+        """
+        files, types = archive.where(self.admits()), dict(archive.dtypes)
+        for name, values in self._chosen().items():
+            if values and types.get(name) == "string":
+                files = files.where(F.col(name).isNull() | F.col(name).isin(list(values)))
+        if self.data_types:
+            files = files.where(_any(F.col("path").contains(f"/{name}/raw/") for name in self.data_types))
+        if self.studies and "content" in types:
+            zones = [zone for (zone,) in archive.select(segment("zone")).dropna().distinct().take(_MAX_PREFIXES + 1)]
+            files = files.where(under_folders(zones, self.studies, self.subjects, self.data_types))
+        return files
+
+    def _chosen(self) -> dict[str, Sequence[str]]:
+        return {"study": self.studies, "subject": self.subjects, "data_type": self.data_types, "stream": self.streams}
+
+
+def under_folders(*levels: Sequence[str]) -> Column:
+    """Whether ``path`` starts with one of the folders of each level, up to the first with none or too many."""
+    prefixes = [""]
+    for names in levels:
+        if not 0 < len(prefixes) * len(names) <= _MAX_PREFIXES:
+            break
+        prefixes = [f"{prefix}{name}/" for prefix in prefixes for name in names]
+    return _any(map(F.col("path").startswith, prefixes))
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)

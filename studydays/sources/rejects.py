@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from studydays.keys import SUBJECT
 
+REJECTS = "rejects"
+
 _EVIDENCE = {"path": "string", "line_no": "bigint", "reason": "string", "line": "string"}
 
 
 class Findings(NamedTuple):
-    """What reading one data type yields: report rows by local date, and the input set aside."""
+    """What summarising one data type yields: report rows by local date, and any further input set aside."""
 
     rows: DataFrame
-    rejects: DataFrame
+    rejects: DataFrame | None = None
 
 
 def accepted(scan: DataFrame) -> DataFrame:
@@ -32,14 +34,19 @@ def rejected(scan: DataFrame) -> DataFrame:
     return scan.where(F.col("reason").isNotNull()).withColumns(absent).select(*SUBJECT, *_EVIDENCE)
 
 
-def tally(scan: DataFrame, by: Sequence[str], itemise: Column | None = None, payload: Sequence[str] = ()) -> DataFrame:
+def tally(scan: DataFrame, by: Sequence[str], detail: Column | None = None) -> DataFrame:
     """Shrink a scan of lines to what later steps need, before anything is shuffled or stored.
 
-    Good lines are merged into a count ``n`` per group. Bad lines, and those for which ``itemise``
-    holds, stay single and keep their origin and ``payload``.
+    Good lines are merged into a count ``n`` per group and value of the struct ``detail``, whose fields become
+    columns. Only bad lines keep their origin and text.
     """
-    single = F.col("reason").isNotNull()
-    if itemise is not None:
-        single |= itemise
-    item = F.when(single, F.struct(*_EVIDENCE, *payload)).alias("item")
-    return scan.groupBy(*by, item).agg(F.count("*").alias("n")).select(*by, "item.*", "n")
+    structs = {"evidence": F.when(F.col("reason").isNotNull(), F.struct(*_EVIDENCE))}
+    if detail is not None:
+        structs["detail"] = detail
+    counts = scan.withColumns(structs).groupBy(*by, *structs).agg(F.count("*").alias("n"))
+    return counts.select(*by, *(f"{name}.*" for name in structs), "n")
+
+
+def from_sources(contents: DataFrame, *sources: str) -> DataFrame:
+    """Some partitions of the table that ``plans.reading`` stores."""
+    return contents.where(F.col("source").isin(*sources))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from studydays.functions.text import non_blank, split_csv
 from studydays.operators.frames import compute_once
-from studydays.sources.contents import BYTES_PER_TASK, read_each, reading_work
+from studydays.sources.contents import BYTES_PER_TASK, Reader, exceeds_work, read_each, reading_work
 from studydays.workspace import task_count
 
 BLOCK_BYTES = 1 << 20
@@ -31,19 +31,30 @@ def text_blocks(files: DataFrame, keep: Sequence[str], header: bool = False, ski
 
     A file is not ``readable`` if it is empty, or named ``.gz`` and fails to decompress to its end. With
     ``header``, its first non-blank line goes into that column of all its blocks.
+    """
+    return read_blocks(files, keep, block_reader(header, skip_lines))
+
+
+def block_reader(header: bool = False, skip_lines: int = 0) -> Reader:
+    return partial(_cut_into_blocks, header, skip_lines, BLOCK_BYTES)
+
+
+def read_blocks(files: DataFrame, keep: Sequence[str], reader: Reader, *more_fields: str) -> DataFrame:
+    """The blocks that a ``block_reader``, or a reader that gives ``more_fields`` besides, makes of each file.
 
     Blocks are parsed where they were read, unless a file is more than one core's share of the work. Its blocks
-    are then shuffled so that all cores parse them, which takes a second scan.
+    are then shuffled so that all cores parse them, which takes a second scan that skips to the large files.
     """
-    spark, reader = files.sparkSession, partial(_cut_into_blocks, header, skip_lines, BLOCK_BYTES)
+    spark, schema = files.sparkSession, ", ".join([_BLOCK, *more_fields])
     if not files.isStreaming:
         total, largest = (work or 0 for work in files.select(F.sum(reading_work()), F.max(reading_work())).first())
         share = max(LARGE_FILE_BYTES, total / spark.sparkContext.defaultParallelism)
         if largest > share:
-            large = read_each(files.where(reading_work() > share), keep, reader, _BLOCK)
+            is_large = exceeds_work(share)
+            large = read_each(files.where(is_large), keep, reader, schema)
             spread = large.repartition(task_count(spark, largest, BYTES_PER_TASK), *keep, "first_line")
-            return read_each(files.where(reading_work() <= share), keep, reader, _BLOCK).unionByName(spread)
-    return read_each(files, keep, reader, _BLOCK)
+            return read_each(files.where(~is_large.eqNullSafe(True)), keep, reader, schema).unionByName(spread)
+    return read_each(files, keep, reader, schema)
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:
@@ -61,7 +72,12 @@ def csv_by_header(
     ``columns`` maps output columns to header names; they are text, null if absent or blank. A file is
     ``usable`` if it has all the ``required`` headers. Any other gives one row, without a line.
     """
-    blocks = compute_once(text_blocks(files, keep, header=True), "header", split_csv(F.col("header")))
+    return bind_headers(text_blocks(files, keep, header=True), columns, required).drop("fields")
+
+
+def bind_headers(blocks: DataFrame, columns: Mapping[str, str], required: Sequence[str]) -> DataFrame:
+    """``csv_by_header`` for blocks. Each line also has its file's ``header`` and all its ``fields`` as arrays."""
+    blocks = compute_once(blocks, "header", split_csv(F.col("header")))
     usable = F.size(F.array_except(F.lit(list(required)), "header")) == 0
     bound = blocks.where(usable | F.col("is_first")).withColumns(
         {
@@ -72,7 +88,7 @@ def csv_by_header(
         }
     )
     lines = compute_once(block_lines(bound), "fields", split_csv(F.col("line")))
-    return lines.withColumns({name: non_blank(F.get("fields", F.col(name))) for name in columns}).drop("fields")
+    return lines.withColumns({name: non_blank(F.get("fields", F.col(name))) for name in columns})
 
 
 def csv_by_position(files: DataFrame, keep: Sequence[str], columns: Sequence[str], skip_lines: int = 0) -> DataFrame:

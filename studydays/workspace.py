@@ -4,7 +4,7 @@ import math
 import tempfile
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -38,19 +38,19 @@ def unique_name(label: str) -> str:
     return f"{label}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return a scan of it. The path must not exist."""
-    rows.write.parquet(path)
+def save_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write a new Parquet table, partitioned ``by`` some columns, and return a scan of it. The path must not exist."""
+    rows.write.parquet(path, partitionBy=list(by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once for several consumers.
 
     A written table survives the loss of executors, and unlike a checkpointed RDD it lets later
     plans prune its columns and know its size.
     """
-    return save_table(rows, new_folder(rows.sparkSession, label))
+    return save_table(rows, new_folder(rows.sparkSession, label), by)
 
 
 def task_count(spark: SparkSession, work: float, per_task: int) -> int:

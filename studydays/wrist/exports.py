@@ -1,6 +1,6 @@
 """The CSV files downloaded from the watches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydays.functions import clock
@@ -13,9 +13,8 @@ from studydays.operators.frames import compute_once
 from studydays.settings import Settings
 from studydays.sinks.reports import report_rows
 from studydays.sources.manifest import data_files
-from studydays.sources.rejects import Findings, accepted, rejected, tally
+from studydays.sources.rejects import Findings, accepted, from_sources
 from studydays.sources.text_files import csv_by_position
-from studydays.workspace import materialize
 
 # The export format: its category in reports, the lines before the data, and the fields after the time.
 CATEGORY = "GENEActiv"
@@ -26,6 +25,10 @@ SENSOR_FIELDS = {"x": "double", "y": "double", "z": "double", "lux": "double", "
 _NAME = r"\A\w+_(?:(\w+) (\w+))?_(\w+)_(\d{4}-\d\d-\d\d \d\d-\d\d-\d\d)\.csv(?:\.gz)?\z"
 
 
+def is_export() -> Column:
+    return F.col("file_name").rlike(_NAME)
+
+
 def export_files(archive: DataFrame, site_tz: str = NEW_YORK) -> DataFrame:
     """Every actigraphy file with what its name tells, or the ``reason`` ``bad_name``."""
     name = F.col("file_name")
@@ -37,7 +40,7 @@ def export_files(archive: DataFrame, site_tz: str = NEW_YORK) -> DataFrame:
             "serial_no": serial_no,
             "downloaded_at": clock.to_instant(clock.parse_stamp(stamp, "-"), site_tz),
             "compressed": name.endswith(".gz"),
-            "reason": F.when(~name.rlike(_NAME), "bad_name"),
+            "reason": F.when(~is_export(), "bad_name"),
         }
     )
 
@@ -52,11 +55,8 @@ def scan_exports(files: DataFrame, site_tz: str = NEW_YORK) -> DataFrame:
     return timed.withColumns({**typed, "reason": reason})
 
 
-def actigraphy_findings(archive: DataFrame, settings: Settings) -> Findings:
+def actigraphy_findings(contents: DataFrame, settings: Settings) -> Findings:
     """Samples per time slot, over all of a subject's files and watches."""
-    files = export_files(archive, settings.site_tz)
-    lines = settings.localize(scan_exports(files, settings.site_tz))
-    counts = materialize(tally(lines, [*settings.owner, *settings.slot]), "wrist-counts")
-    samples = accepted(counts).withColumnRenamed("n", "data_points")
-    rows = report_rows(label_slots(samples), "actigraphy", F.lit(CATEGORY), ["data_points"])
-    return Findings(rows, rejected(counts).unionByName(rejected(files)))
+    samples = from_sources(contents, "actigraphy")
+    samples = samples.select(*settings.owner, *settings.slot, F.col("n").alias("data_points"))
+    return Findings(report_rows(label_slots(samples), "actigraphy", F.lit(CATEGORY), ["data_points"]))

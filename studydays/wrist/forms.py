@@ -1,6 +1,6 @@
 """Watch-swap forms, found among the JSON exports of all questionnaires."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydays.functions import clock
@@ -8,11 +8,12 @@ from studydays.functions.clock import NEW_YORK
 from studydays.functions.text import non_blank
 from studydays.keys import SUBJECT
 from studydays.operators.calendar import label_slots
+from studydays.operators.frames import join_lookup
 from studydays.operators.summaries import summarize
 from studydays.settings import Settings
 from studydays.sinks.reports import report_rows
-from studydays.sources.manifest import data_files
-from studydays.sources.rejects import Findings, accepted, rejected
+from studydays.sources.manifest import data_files, segment
+from studydays.sources.rejects import Findings, accepted, from_sources, rejected
 from studydays.sources.text_files import whole_text
 from studydays.workspace import materialize
 
@@ -24,21 +25,32 @@ _FILE = ["path", "zone", *SUBJECT]
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def is_json() -> Column:
+    return F.col("file_name").endswith(".json")
+
+
 def scan_forms(archive: DataFrame, site_tz: str = NEW_YORK) -> DataFrame:
     """A row per record, with its time ``ts`` and the ``frequency`` and ``hand`` that were set.
 
     A blank time is midnight and a blank setting is 0. A record with a bad value has a ``reason``; so has
     the single row of a file that is no JSON, or another questionnaire.
     """
-    files = data_files(archive, "surveys").where(F.col("file_name").endswith(".json"))
-    records = _records(_cells(whole_text(files, _FILE)))
-    in_order = Window.partitionBy("path").orderBy("record")
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    judged = records.withColumns(
+    return _judge_forms(whole_text(data_files(archive, "surveys").where(is_json()), _FILE), site_tz)
+
+
+def stored_forms(contents: DataFrame, site_tz: str) -> DataFrame:
+    """``scan_forms`` for the documents that the archive job has read."""
+    documents = from_sources(contents, "surveys").select(*SUBJECT, "file", "document").toDF(*SUBJECT, "path", "text")
+    return _judge_forms(documents.withColumn("zone", segment("zone")), site_tz)
+
+
+def _judge_forms(documents: DataFrame, site_tz: str) -> DataFrame:
+    records = materialize(_records(_cells(documents)), "form-records")
+    per_file = {"is_form": F.least(*(F.max(f"has_{key}") for key in REQUIRED_KEYS)), "first": F.min(F.struct("record"))}
+    judged = join_lookup(records, summarize(records, ["path"], per_file), ["path"]).withColumns(
         {
             "ts": clock.to_instant(clock.parse_form_time(F.col("date"), F.col("time")), site_tz),
-            "is_form": F.least(*(F.max(f"has_{key}").over(whole_file) for key in REQUIRED_KEYS)),
-            "is_first": F.row_number().over(in_order) == 1,
+            "is_first": F.col("record").eqNullSafe(F.col("first.record")),
         }
     )
     reason = (
@@ -100,9 +112,9 @@ def _cells(documents: DataFrame) -> DataFrame:
     return cells.select(*file, record.alias("record"), key.alias("key"), "value")
 
 
-def watch_swap_findings(archive: DataFrame, settings: Settings) -> Findings:
+def watch_swap_findings(contents: DataFrame, settings: Settings) -> Findings:
     """The mean ``frequency`` and ``hand`` of the records in each time slot."""
-    records = materialize(scan_forms(archive, settings.site_tz), "watch-forms")
+    records = stored_forms(contents, settings.site_tz)
     means = {name: F.avg(name) for name in ("frequency", "hand")}
     summary = summarize(settings.localize(accepted(records)), [*settings.owner, *settings.slot], means)
     return Findings(report_rows(label_slots(summary), "surveys", F.lit(CATEGORY), list(means)), rejected(records))

@@ -73,6 +73,14 @@ def reports(archive: dict, consents: dict, per_zone=False, per_second=False, zon
     return dict(result)
 
 
+def event_times(archive: dict):
+    """The file, data type, category and time of everything that the reports count, imaging series included."""
+    yield from (event[:4] for event in _events(archive))
+    for file, time, category, _ in _imaging_rows(archive, per_zone=False):
+        if category == "seriesInfo":
+            yield file, "mri", category, time
+
+
 def _events(archive: dict):
     for file in plain_readers.phone_files(archive):
         for time, fields in file.events if file.stream not in ("identifiers", "reachability") else []:

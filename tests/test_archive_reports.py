@@ -68,6 +68,7 @@ def assert_folder_holds(folder: Path, expected: dict, period: str = "daily") ->
         names = [series.study, series.subject, camel(series.datatype), camel(series.category)]
         starts = [["" if cell is None else str(cell) for cell in (None, *row[:3], *names, row.offset)] for row in rows]
         assert header[:9] == STANDARD_HEADER and {len(line) for line in lines} == {len(header)}
+        assert len(set(header)) == len(header)
         assert [line[:9] for line in lines] == starts
         actual = [(line[:9], telling(zip(header[9:], line[9:]))) for line in lines]
         assert_same_rows(actual, [(start, telling(row.measures.items())) for start, row in zip(starts, rows)])

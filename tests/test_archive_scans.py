@@ -218,7 +218,7 @@ def test_bad_input_is_saved_with_its_reason(spark, awkward_dir, tmp_path, job, r
     assert {(row["path"].split("/")[-1].split(".")[0], row["reason"]) for row in rejects} >= set(reasons.items())
 
 
-def test_a_large_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(spark, monkeypatch):
+def test_a_large_file_is_parsed_by_many_tasks_with_its_line_numbers_beside_one_of_unknown_size(spark, monkeypatch):
     monkeypatch.setattr(text_files, "BLOCK_BYTES", 50)
     monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 100)
     text = ("\r\nid,name\r\n" + "".join(f"{line},é{line}\r\n" for line in range(3, 500))).encode()
@@ -231,6 +231,7 @@ def test_a_large_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(spark,
             "other.csv": b"a\n" * 99,
         },
     )
+    files = files.withColumn("size_bytes", F.when(F.col("path") != "small.csv", F.col("size_bytes")))
     lines = text_files.csv_by_header(files, ["path"], {"id": "id", "name": "name"}, required=["id"])
     expected = [
         (path, line, str(line), f"é{line}") for path in ("plain.csv", "packed.csv.gz") for line in range(3, 500)

@@ -118,3 +118,19 @@ def test_counting_files_does_not_read_them(plan_of):
 
 def test_the_lowest_subjects_are_picked_before_the_shuffle_by_study(plan_of):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan_of(coverage.lowest_coverage_subjects))
+
+
+@pytest.mark.parametrize("job", [phone.phone_radio_daily, phone.phone_radio_seconds], ids=lambda job: job.__name__)
+def test_scans_are_reduced_to_sets_before_they_are_shuffled(plan_of, job):
+    plan = plan_of(job)
+    assert "Expand" not in plan
+    assert "partial_collect_set" in plan[: plan.index("phone_scans.parquet")].rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("job", [coverage.approx_upload_delay, phone.phone_label_pivot_daily])
+def test_a_key_with_few_values_is_split_into_lanes(plan_of, job):
+    assert re.search(r"Exchange hashpartitioning\((study#\d+, )?stream#\d+, lane#", plan_of(job))
+
+
+def test_the_records_of_a_form_are_not_sorted_in_one_task(plan_of):
+    assert "Window" not in plan_of(wrist.watch_form_scan)

@@ -2,15 +2,16 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from studydays.functions.clock import format_time_of_day
 from studydays.phone.jobs import phone_label_pivot_daily
-from studydays.plans.export_jobs import export_daily_csv, export_missingness, export_seconds_csv
+from studydays.plans.export_jobs import export_daily_csv, export_missingness, export_seconds_csv, refresh_reports
 from studydays.sinks import reports, stored_table
 from studydays.sinks.files import write_files
-from studydays.sinks.reports import Naming, report_rows, write_reports
+from studydays.sinks.reports import Naming, labelled_report_rows, renamed, report_rows, write_reports
 from studydays.sinks.stored_table import StoredTable
 from studydays.workspace import materialize, shared_root
 from tests.support import assert_same_rows, read_report, report_files, tuples
@@ -67,9 +68,34 @@ def test_names_from_the_data_stay_inside_the_folder_and_apart(spark, tmp_path):
     summary = spark.createDataFrame(subjects, "study string, subject string").withColumns(
         {"day": F.lit(1), "n": F.lit(1)}
     )
-    write_reports(report_rows(summary, "phone", F.lit("gps"), ["n"]), str(tmp_path / "out"))
+    written = write_reports(report_rows(summary, "phone", F.lit("gps"), ["n"]), str(tmp_path / "out"))
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
-    assert sorted(tuple(read_report(path)[1][4:6]) for path in (tmp_path / "out").glob("*.csv")) == sorted(subjects)
+    owners = {path.name: tuple(read_report(path)[1][4:6]) for path in (tmp_path / "out").glob("*.csv")}
+    assert sorted(owners.values()) == sorted(subjects)
+    assert {row.file_name: (row.study, row.subject) for row in written.collect()} == owners
+    expected = [(*subject, "impossible_name") for subject in subjects[:3]] + [("A-b", "c", "name_taken")]
+    assert_same_rows(renamed(written).select("study", "subject", "reason"), expected)
+
+
+@pytest.mark.parametrize("name_bytes", [218, 255])
+def test_the_longest_possible_names_are_written_exactly(rows, tmp_path, name_bytes):
+    subject = "s" * (name_bytes - len(name("", "1to1")))
+    assert renamed(write_reports(rows((subject, 1, 1.0)), str(tmp_path))).isEmpty()
+    assert list(report_files(tmp_path)) == [name(subject, "1to1")]
+
+
+def test_a_label_adds_to_the_measure_of_its_name_and_stays_apart_from_the_standard_columns(spark, tmp_path):
+    row = "A", "s", "ios_log", 1, {"battery_min": 1, "day": 2, "day_2": 3}, 0.5
+    schema = "study string, subject string, category string, day int, counts map<string, long>, battery_min double"
+    summary = spark.createDataFrame([row], schema)
+    write_reports(labelled_report_rows(summary, "phone", F.array(), after=["battery_min"]), str(tmp_path))
+    header, line = read_report(next(tmp_path.glob("*.csv")))
+    assert list(zip(header, line))[9:] == [("day_3", "2"), ("day_2", "3"), ("battery_min", "1.5")]
+
+
+def test_a_refresh_leaves_one_file_per_series_anywhere_in_the_folder(spark, sample_dir, tmp_path):
+    series = refresh_reports(spark, sample_dir, str(tmp_path)).dropDuplicates(["study", "subject", "stream"])
+    assert_same_rows(series.select("file_name"), [(path.name,) for path in tmp_path.rglob("*") if path.is_file()])
 
 
 def test_a_busy_day_of_seconds_is_written_in_order(spark, tmp_path):
@@ -140,8 +166,8 @@ def test_wide_label_tables(spark, awkward_dir, tmp_path):
     assert_same_rows(wide.select(*wide.columns[:5], "`a.b`"), dotted.select(*wide.columns[:5], "n"))
 
 
-def test_stored_table_upserts_deletes_and_ignores_repeats_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "SNAPSHOT_EVERY", 2)
+def test_stored_table_upserts_deletes_and_ignores_repeats_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FAN_IN", 3)
 
     def table() -> StoredTable:
         return StoredTable(spark, str(tmp_path), ["key"])
@@ -162,6 +188,17 @@ def test_stored_table_upserts_deletes_and_ignores_repeats_across_snapshots(spark
     assert len({path.rpartition("/")[0] for path in table().read().inputFiles()}) == 2
 
 
+def test_after_many_loads_with_late_rows_a_day_lies_in_a_few_files_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FAN_IN", 3)
+    monkeypatch.setattr(stored_table, "ROWS_PER_FILE", 45)
+    table = StoredTable(spark, str(tmp_path), cluster_by=["day"])
+    for load in range(9):
+        table.write(spark.range(100 * load, 100 * (load + 1), numPartitions=1).selectExpr("id", "id % 10 AS day"), load)
+    statistics = [pq.read_metadata(file).row_group(0).column(1).statistics for file in table.read().inputFiles()]
+    assert [(each.min, each.max) for each in statistics if each.min <= 4 <= each.max] == [(4, 4), (4, 4)]
+    assert table.read().count() == 900 and table.loads() == list(range(9))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (path,) = materialize(spark.range(1, numPartitions=1), "one").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
