@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from studydays.consent.register import read_consents
 from studydays.keys import SUBJECT
-from studydays.models import dropout, empty_days, habits, jobs, wear
+from studydays.models import dropout, empty_days, habits, jobs
 from studydays.models.classifier import Classifier
 from studydays.operators.calendar import localize, number_days
 from studydays.sources.tables import read_hours
@@ -143,9 +143,8 @@ def test_wear_is_recognised_also_in_states_that_do_not_label_themselves(spark, t
     verdicts = dict(tuples(judged.select("minute_start", "worn")))
     assert np.mean([verdicts[minute] == worn for minute, worn in truth.items()]) >= 0.98
     worn = sum(verdicts.values())
-    assert_same_rows(
-        wear.wear_time(judged), [("A", "s", 1, 0, 0, 0, True), ("A", "s", 2, 400, worn, 400 - worn, False)]
-    )
+    days = jobs.wrist_wear_daily(spark, str(tmp_path))
+    assert_same_rows(days, [("A", "s", 1, 0, 0, 0, True), ("A", "s", 2, 400, worn, 400 - worn, False)])
 
 
 @pytest.mark.parametrize(
