@@ -64,7 +64,7 @@ def set_components(
     threshold: float,
     class_limits: Sequence[int] = CLASS_LIMITS,
 ) -> DataFrame:
-    """``similarity_components`` for any ``shingler``, which gives the distinct token hashes of texts and their counts."""
+    """``similarity_components`` for any ``shingler``, which gives texts' distinct token hashes and their counts."""
     ratio = as_ratio(threshold)
     with Scratch(texts.sparkSession) as scratch:
         sets = scratch.save(_shared_tokens(texts, ratio, shingler, bytes_per_token), "sets")

@@ -26,7 +26,9 @@ BLOCK_BYTES = 8 << 20
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Characters outside long-settled Unicode blocks, on whose classes two regex engines may disagree.
-_UNSETTLED = re.compile(r"[^\u0000-\u052f\u1e00-\u20bf\u2100-\u27ff\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3\uff00-\uffef]")
+_UNSETTLED = re.compile(
+    r"[^\u0000-\u052f\u1e00-\u20bf\u2100-\u27ff\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3\uff00-\uffef]"
+)
 _LONG_RUN = 1000
 # The first UTF-8 bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)

@@ -56,7 +56,7 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 
 
 def as_table(texts: dict[int, str | None], **columns: Callable[[int], object]) -> pa.Table:
-    rows = [{"doc_id": key, "text": text, **{name: of(key) for name, of in columns.items()}} for key, text in texts.items()]
+    rows = [{"doc_id": key, "text": texts[key], **{name: of(key) for name, of in columns.items()}} for key in texts]
     return pa.Table.from_pylist(rows, SCHEMA)
 
 

@@ -30,7 +30,8 @@ def brute_force(texts: dict, width: int) -> dict:
 def test_exact_and_near_repeats_chains_and_odd_texts(spark):
     chance, words = random.Random(0), corpus.prose(9, 120, "de").split()
     lines = [corpus.edited(corpus.prose(seed % 12, 4 + 3 * (seed % 12)), seed, seed % 5) for seed in range(300)]
-    lines += [" ".join(words[start : start + 40]) for start in range(0, 80, 2)] + ["", " ", "\r", "ab", "ab", "ab\0"] * 3
+    lines += [" ".join(words[start : start + 40]) for start in range(0, 80, 2)]
+    lines += ["", " ", "\r", "ab", "ab", "ab\0"] * 3
     chance.shuffle(lines)
     texts = corpus.numbered([*("\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5)), *corpus.ODD_TEXTS * 2])
     result = dedup_lines(corpus.documents(spark, texts))

@@ -98,7 +98,8 @@ def test_the_sample_corpus_fills_the_fewest_sequences(spark, sample_dir, plain_i
     in_document, in_sequence = defaultdict(list), defaultdict(list)
     for row in jobs.packed_pieces(spark, sample_dir).collect():
         own = ids[row.doc_id]
-        assert (row.ids_crc32, row.doc_tokens) == (zlib.crc32(np.array(own[row.start :][: row.length], "<u4")), len(own))
+        piece = np.array(own[row.start : row.start + row.length], "<u4")
+        assert (row.ids_crc32, row.doc_tokens) == (zlib.crc32(piece), len(own))
         in_document[row.doc_id].append((row.start, row.length))
         in_sequence[row.sequence_id].append((row.offset, row.length))
     assert all(assert_gapless(in_document[key]) == len(own) for key, own in ids.items())
@@ -116,5 +117,6 @@ def test_odd_texts_and_copies_come_back_from_padded_sequences(spark, vocabulary,
         assert padding == ([] if row.n_tokens.bit_count() == 1 else [7] * (48 - row.n_tokens))
     restored = defaultdict(list)
     for row in placed.orderBy("start").collect():
-        restored[row.doc_id, row["copy"]] += list(np.frombuffer(sequences[row.sequence_id].ids, "<u4", row.length, 4 * row.offset))
+        ids = np.frombuffer(sequences[row.sequence_id].ids, "<u4")
+        restored[row.doc_id, row["copy"]] += ids[row.offset : row.offset + row.length].tolist()
     assert restored == {(key, copy): [*plain_ids(text), 0] for key, text in texts.items() for copy in (0, 1)}

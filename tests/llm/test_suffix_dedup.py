@@ -12,7 +12,8 @@ from tests.llm import corpus
 
 def assert_as_brute_force(spark, texts: dict, length: int, **options) -> None:
     result = remove_repeats(corpus.documents(spark, texts), length, **options)
-    found = {key: (bytes(kept), list(map(tuple, spans))) for key, (kept, spans) in corpus.by_id(result, "kept", "spans").items()}
+    rows = corpus.by_id(result, "kept", "spans")
+    found = {key: (bytes(kept), list(map(tuple, spans))) for key, (kept, spans) in rows.items()}
     assert found == corpus.without_repeats(texts, length)
 
 

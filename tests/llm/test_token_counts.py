@@ -58,15 +58,19 @@ def test_repeated_and_interrupted_batches_count_once(spark, tmp_path, monkeypatc
     first, second = [(1, "a draft", "web", "en", False)], [(1, "the final text", "books", "en", False)]
     ledger, save_table = TokenLedger(spark, str(tmp_path), vocabularies), token_counts.save_table
     ledger.commit(spark.createDataFrame(first, CHANGES), 3)
+
+    def failing_on_totals(rows, path: str):
+        return save_table(rows.where("raise_error('stopped') IS NULL") if path.endswith("totals") else rows, path)
+
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        stop = {"totals": "raise_error('stopped') IS NULL"}
-        patch.setattr(token_counts, "save_table", lambda rows, to: save_table(rows.where(stop.get(to[-6:], "true")), to))
+        patch.setattr(token_counts, "save_table", failing_on_totals)
         ledger.commit(spark.createDataFrame(second, CHANGES), 5)
     assert totals_of(ledger) == recount(first)
 
     reopened = TokenLedger(spark, str(tmp_path), vocabularies)
     deliveries = [(second, 5), (second, 5), (first, 3)]
-    assert [reopened.commit(spark.createDataFrame(rows, CHANGES), at) for rows, at in deliveries] == [True, False, False]
+    were_new = [reopened.commit(spark.createDataFrame(rows, CHANGES), batch_id) for rows, batch_id in deliveries]
+    assert were_new == [True, False, False]
     assert totals_of(reopened) == recount(second)
     with pytest.raises(ValueError, match="older"):
         reopened.commit(spark.createDataFrame(first, CHANGES), 4)
