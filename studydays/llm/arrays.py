@@ -39,6 +39,13 @@ def runs(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(heads))
 
 
+def unsorted(values: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """Undo ``values = original[indexes]``."""
+    original = np.empty_like(values)
+    original[indexes] = values
+    return original
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finaliser of SplitMix64."""
     values = values.astype(np.uint64) + np.uint64(_ODD)

@@ -4,6 +4,9 @@ Shingles, bands and suffixes outnumber documents a thousand to one. A block of d
 records to distinct *questions* and sends them in one compressed parcel per *part* of the key space. Each part
 answers the questions of all blocks together, and the answers return to the block that asked. A key that every
 document holds costs its part one question per block.
+
+With very many parts, parcels would shrink to single records. Blocks then address a *span* of parts at once, and
+relays pool the questions of many blocks and ask again as a block of their own.
 """
 
 import pickle
@@ -23,7 +26,10 @@ Arrays = dict[str, np.ndarray]
 
 KEY_COUNT = np.dtype([("key", "<u8"), ("count", "<u4")])
 
-_PARCELS = "part int, block long, data binary"
+# The most parcels that a block or relay sends.
+FAN_OUT = 4096
+
+_PARCELS = "span int, part int, block long, data binary, routes binary"
 _QUESTIONS_PER_PART = 1 << 20
 
 
@@ -55,31 +61,17 @@ def consult(
 
     A task that is run again must form the same blocks, so ``rows`` need a fixed order within their partitions.
     """
+    span, tasks = -(-parts // FAN_OUT), task_count(rows.sparkSession, parts, 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, inquiry in enumerate(ask(batches), TaskContext.get().partitionId() << 32):
-            starts, sizes = arrays.runs(arrays.run_heads(inquiry.parts))
-            data = [_pack(inquiry.questions[start : start + size]) for start, size in zip(starts, sizes)]
-            # The memo travels under a negative part, which hands it on unopened.
-            detour = -1 - int(arrays.mix(np.array([block]))[0]) % parts
-            yield _parcels([detour, *inquiry.parts[starts]], block, [freeze(inquiry.memo), *data])
-
-    def reply(parcels: pa.Table) -> pa.Table:
-        part = parcels["part"][0].as_py()
-        if part < 0:
-            return parcels
-        questions, sizes = _unpack(parcels["data"].to_pylist(), service.question)
-        answers = np.split(service.respond(part, questions).astype(service.answer, copy=False), np.cumsum(sizes)[:-1])
-        return pa.table(_parcels(part, parcels["block"].to_numpy(), [_pack(each) for each in answers]))
+            yield from _send(inquiry, block, span, parts).to_batches()
 
     def receive(parcels: pa.Table) -> pa.Table:
-        memo, *data = parcels.sort_by("part")["data"].to_pylist()
-        return conclude(thaw(memo), _unpack(data, service.answer)[0])
+        return conclude(*_open(parcels, service))
 
-    tasks = task_count(rows.sparkSession, parts, 1)
-    asked = rows.mapInArrow(send, _PARCELS).repartitionById(tasks, F.col("part"))
-    answered = asked.groupBy("part").applyInArrow(reply, _PARCELS).repartition(tasks, "block")
-    return answered.groupBy("block").applyInArrow(receive, schema)
+    answered = _serve(rows.mapInArrow(send, _PARCELS), service, span, parts)
+    return answered.repartition(tasks, "block").groupBy("block").applyInArrow(receive, schema)
 
 
 def part_count(spark: SparkSession, questions: float) -> int:
@@ -128,9 +120,64 @@ def thaw(data: bytes) -> Arrays:
     return {name: _unpack([packed], dtype)[0] for name, (dtype, packed) in pickle.loads(data).items()}
 
 
-def _parcels(part: int | list[int], block: int | np.ndarray, data: list[bytes]) -> pa.RecordBatch:
-    addresses = {"part": np.full(len(data), part, np.int32), "block": np.full(len(data), block, np.int64)}
-    return pa.record_batch(addresses | {"data": data})
+def _serve(asked: DataFrame, service: Service, span: int, parts: int) -> DataFrame:
+    """Turn parcels of questions into parcels of answers. Memos travel under negative parts, and pass unopened."""
+    tasks, narrower = task_count(asked.sparkSession, parts, 1), -(-span // FAN_OUT)
+
+    def reply(parcels: pa.Table) -> pa.Table:
+        part = parcels["part"][0].as_py()
+        if part < 0:
+            return parcels
+        questions, sizes = _unpack(parcels["data"].to_pylist(), service.question)
+        answers = service.respond(part, questions).astype(service.answer, copy=False)
+        return _send_back(answers, sizes, parcels["block"].to_numpy(), span, part)
+
+    def relay(parcels: pa.Table) -> pa.Table:
+        part, lane, parcels = parcels["part"][0].as_py(), parcels["lane"][0].as_py(), parcels.sort_by("block")
+        if part < 0:
+            return parcels.drop_columns("lane")
+        questions, sizes = _unpack(parcels["data"].to_pylist(), service.question)
+        routes = _unpack(parcels["routes"].to_pylist(), np.dtype(np.int32))[0]
+        order = np.argsort(routes, kind="stable")
+        memo = {"part": np.array([part]), "blocks": parcels["block"].to_numpy(), "sizes": sizes, "order": order}
+        return _send(Inquiry(questions[order], routes[order], memo), part * span + lane, narrower, parts)
+
+    def relay_back(parcels: pa.Table) -> pa.Table:
+        if parcels["span"][0].as_py() != narrower:
+            return parcels
+        memo, answers = _open(parcels, service)
+        return _send_back(arrays.unsorted(answers, memo["order"]), memo["sizes"], memo["blocks"], span, memo["part"][0])
+
+    if span == 1:
+        return asked.repartitionById(tasks, F.col("part")).groupBy("part").applyInArrow(reply, _PARCELS)
+    laned = asked.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(span))).repartition(tasks, "part", "lane")
+    answered = _serve(laned.groupBy("part", "lane").applyInArrow(relay, _PARCELS), service, narrower, parts)
+    return answered.repartition(tasks, "span", "block").groupBy("span", "block").applyInArrow(relay_back, _PARCELS)
+
+
+def _send(inquiry: Inquiry, block: int, span: int, parts: int) -> pa.Table:
+    routes = inquiry.parts.astype(np.int32)
+    starts, sizes = arrays.runs(arrays.run_heads(routes // span))
+    cuts = [slice(start, start + size) for start, size in zip(starts, sizes)]
+    addresses = [-1 - int(arrays.mix(np.array([block]))[0]) % parts, *routes[starts] // span]
+    data = [freeze(inquiry.memo), *(_pack(inquiry.questions[cut]) for cut in cuts)]
+    return _parcels(span, addresses, block, data, [None, *(_pack(routes[cut]) if span > 1 else None for cut in cuts)])
+
+
+def _send_back(answers: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, span: int, part: int) -> pa.Table:
+    data = [_pack(each) for each in np.split(answers, np.cumsum(sizes)[:-1])]
+    return _parcels(span, part, blocks, data, [None] * len(data))
+
+
+def _open(parcels: pa.Table, service: Service) -> tuple[Arrays, np.ndarray]:
+    memo, *data = parcels.sort_by("part")["data"].to_pylist()
+    return thaw(memo), _unpack(data, service.answer)[0]
+
+
+def _parcels(span: int, part: int | list[int], block: int | np.ndarray, data: list[bytes], routes: list) -> pa.Table:
+    kinds = {"span": (span, np.int32), "part": (part, np.int32), "block": (block, np.int64)}
+    addresses = {name: np.full(len(data), *kind) for name, kind in kinds.items()}
+    return pa.table(addresses | {"data": data, "routes": pa.array(routes, pa.binary())})
 
 
 def _pack(array: np.ndarray) -> bytes:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from studydays.llm import arrays, exchange
+from studydays.llm.arrays import unsorted
 from studydays.llm.exchange import Arrays
 from studydays.llm.scratch import Scratch, freeing_shuffles
 from studydays.workspace import task_count
@@ -71,7 +72,7 @@ def repeated_windows(text: Level, depth: int, scratch: Scratch) -> DataFrame:
         for name in _ORIGIN.names:
             values = np.where(earliest, origins[name], np.iinfo(_ORIGIN[name]).max)
             earliest &= values == np.repeat(np.minimum.reduceat(values, starts), sizes)
-        return _unsorted(~earliest, merged)
+        return unsorted(~earliest, merged)
 
     def conclude(memo: Arrays, answers: np.ndarray) -> pa.Table:
         is_repeat = _spread(memo, answers) | (memo["distance"] > 0)
@@ -171,12 +172,12 @@ class _CoveredWindows(_Windows):
         for pair, steps in _COVER.items():
             merged, heads = super().arrange(np.concatenate([keys[residue, steps] for residue in pair]))
             cut = [len(members[pair[0]])]
-            found = np.split(_unsorted(np.arange(len(merged)), merged), cut), np.split(_unsorted(heads, merged), cut)
+            found = np.split(unsorted(np.arange(len(merged)), merged), cut), np.split(unsorted(heads, merged), cut)
             for residue, place, differs in zip(pair, *found):
                 places[residue] += place
                 is_new[residue] &= differs
         place = np.concatenate(places)
-        return _unsorted(np.concatenate(members), place), _unsorted(np.concatenate(is_new), place)
+        return unsorted(np.concatenate(members), place), unsorted(np.concatenate(is_new), place)
 
     def _key(self, fields: np.ndarray, residue: int, steps: int) -> np.ndarray:
         """The whole window as ``steps`` symbols, the rank of the sampled window there, and the symbols after that."""
@@ -226,7 +227,7 @@ def _name(rows: DataFrame, order: _Windows, size: int, scratch: Scratch) -> Leve
 
     def rank(part: int, records: np.ndarray) -> np.ndarray:
         merged, heads = order.arrange(records)
-        names = _unsorted(np.cumsum(heads) + (part << 8 * _RANK_BYTES), merged).astype(">i8")
+        names = unsorted(np.cumsum(heads) + (part << 8 * _RANK_BYTES), merged).astype(">i8")
         return _joined(_bytes(names)[:, -name_bytes:])
 
     def conclude(memo: Arrays, names: np.ndarray) -> pa.Table:
@@ -262,7 +263,7 @@ def _ask_distinct(order: _Windows, state: Arrays, splitters: np.ndarray) -> exch
     starts, sizes = arrays.runs(heads)
     firsts = np.minimum.reduceat(merged, starts)
     parts = arrays.starts_of(merged >= count)[starts]
-    distance = _unsorted(merged - np.repeat(firsts, sizes), merged)[:count]
+    distance = unsorted(merged - np.repeat(firsts, sizes), merged)[:count]
     asked = firsts[firsts < count]
     memo = {"asked": asked.astype(np.int32), "distance": distance.astype(np.int32)}
     memo |= {"block": state["block"], "lengths": state["lengths"]}
@@ -284,13 +285,6 @@ def _states(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
             yield state | {"ranks": exchange.thaw(row["ranked"])["symbols"]} if "ranked" in row else state
 
 
-def _unsorted(values: np.ndarray, indexes: np.ndarray) -> np.ndarray:
-    """Undo ``values = original[indexes]``."""
-    original = np.empty_like(values)
-    original[indexes] = values
-    return original
-
-
 def _slices(symbols: np.ndarray, positions: np.ndarray, length: int) -> np.ndarray:
     """``length`` symbols from each position, as one byte string each."""
     count = max(len(symbols) - length + 1, 0)

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from studydays.llm import jobs
+from studydays.llm import exchange, jobs
 from studydays.llm.suffix_dedup import remove_repeats
 from tests.llm import corpus
 
@@ -45,3 +45,9 @@ def test_texts_of_two_letters_at_each_depth_of_recursion(spark, length):
     phrases = ["".join(chance.choices("\0a", k=chance.randint(1, length + 3))) for _ in range(6)]
     texts = ["".join(chance.choices(phrases, k=chance.randrange(12))) for _ in range(60)]
     assert_as_brute_force(spark, corpus.numbered(texts), length, block_bytes=8 * length + 100)
+
+
+def test_sorting_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN_OUT", 3)
+    texts = corpus.numbered(corpus.edited(corpus.prose(seed % 5, 80), seed, 3) for seed in range(40))
+    assert_as_brute_force(spark, texts, 40, block_bytes=1000)
