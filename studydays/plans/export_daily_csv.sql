@@ -7,8 +7,8 @@ WITH report_rows AS (
     SELECT study, subject, 'app_log', day, weekday, UTC_offset, events, 'events' FROM phone_app_log_daily
 ), numbered AS (
     SELECT study, subject, category, measure,
-        format('{}-{}-phone_{}_summary_daily-day{}to{}.csv', study, subject, category,
-            min(day) OVER series, max(day) OVER series) AS file_name,
+        replace(format('{}-{}-phone_{}_summary_daily-day{}to{}.csv', study, subject, category,
+            min(day) OVER series, max(day) OVER series), '/', '%2F') AS file_name,
         (1 + row_number() OVER (series ORDER BY day, UTC_offset))::INTEGER AS line_no,
         ['', day::VARCHAR, '', weekday::VARCHAR, study, subject, 'phone', category, UTC_offset, n::VARCHAR] AS cells
     FROM report_rows

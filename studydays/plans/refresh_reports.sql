@@ -1,8 +1,8 @@
 -- uses: calendar_motion, stream_categories
 -- The reports left by an early run of all streams and a later one of the accelerometer.
 SELECT study, subject, stream,
-    format('{}-{}-phone_{}_summary_daily-day{}to{}.csv', study, subject, category, least(min(day), 1), max(day))
-        AS file_name,
+    replace(format('{}-{}-phone_{}_summary_daily-day{}to{}.csv', study, subject, category,
+        least(min(day), 1), max(day)), '/', '%2F') AS file_name,
     if(stream = 'accelerometer', 2, 1) AS written_by,
     count(DISTINCT (day, UTC_offset)) + greatest(max(day), 0) - count(DISTINCT day) FILTER (day >= 1) AS n_rows,
     count(*) AS data_points
