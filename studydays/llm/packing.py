@@ -50,9 +50,10 @@ def cut_documents(
 
     A piece has the key, ``start``, ``length``, ``doc_tokens`` and ``ids`` as little-endian 32-bit integers. A null
     or empty text is the one id ``end_id``. To pack several copies of a document, add their number to ``key``.
-    Repeated and null keys, further columns and empty tables follow the rules of the package.
+    Bytes that are not UTF-8 are read as U+FFFD. Repeated and null keys, further columns and empty tables follow the
+    rules of the package.
     """
-    texts = texts_by_id(docs, key=key)
+    texts = texts_by_id(docs, key=key).withColumn("text", F.make_valid_utf8("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = None, end_id.to_bytes(_ID_BYTES, "little")

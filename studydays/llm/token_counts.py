@@ -95,7 +95,7 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFra
         F.col("source").cast("string"),
         F.col("lang").cast("string"),
         F.octet_length(text).cast("long").alias("n_bytes"),
-        text.alias("text"),
+        F.make_valid_utf8(text).alias("text"),
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,10 @@ OPERATORS = {
 @pytest.fixture(scope="module")
 def tidy(spark):
     texts = dict(enumerate([*corpus.ODD_TEXTS, *(corpus.prose(seed % 3, 70) for seed in range(6))]))
-    return save(corpus.documents(spark, texts, lang=lambda key: ("en", "de", None)[key % 3]), "tidy")
+    docs = corpus.documents(spark, texts, lang=lambda key: ("en", "de", None)[key % 3])
+    # One text is corrupted on purpose, with bytes that are not UTF-8.
+    corrupted = F.when(F.col("doc_id") == 6, F.lit(b"cut \xc3 off \xff").cast("string")).otherwise(F.col("text"))
+    return save(docs.withColumn("text", corrupted), "tidy")
 
 
 @pytest.mark.parametrize("operator", OPERATORS)
