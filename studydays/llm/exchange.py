@@ -182,7 +182,7 @@ def _parcels(span: int, part: int | list[int], block: int | np.ndarray, data: li
 
 def _pack(array: np.ndarray) -> bytes:
     """Compress all first bytes, then all second bytes and so on: sorted or small values make long runs that way."""
-    planes = np.ascontiguousarray(array).view(np.uint8).reshape(len(array), array.itemsize).T.tobytes()
+    planes = np.ascontiguousarray(array).view(np.uint8).reshape(len(array), array.itemsize).T.flatten()
     return len(array).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
