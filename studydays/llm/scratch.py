@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studydays.workspace import new_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_THRIFTY_SETTINGS = {
+    # Shuffle files go when their query ends, rather than at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold copies of a batch, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # Small row groups and early size checks keep rows of a megabyte from filling a writer's memory.
 _PARQUET = {
@@ -51,17 +56,19 @@ class Scratch:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each query when it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def thrifty(spark: SparkSession) -> Iterator[None]:
+    """Run queries with settings that spare disk and memory, and then restore the session's own."""
+    before = {name: spark.conf.get(name) for name in _THRIFTY_SETTINGS}
     try:
+        for name, value in _THRIFTY_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _write(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
-    with freeing_shuffles(rows.sparkSession):
+    with thrifty(rows.sparkSession):
         rows.write.options(**_PARQUET).parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from studydays.llm import arrays, exchange
 from studydays.llm.arrays import unsorted
 from studydays.llm.exchange import Arrays
-from studydays.llm.scratch import Scratch, freeing_shuffles
+from studydays.llm.scratch import Scratch, thrifty
 from studydays.workspace import task_count
 
 BLOCKS = "block long, state binary"
@@ -249,7 +249,7 @@ def _choose_splitters(rows: DataFrame, order: _Windows, size: int) -> tuple[np.n
             if len(picked):
                 yield pa.record_batch({"records": [order.records(state, string[picked], offset[picked]).tobytes()]})
 
-    with freeing_shuffles(rows.sparkSession):
+    with thrifty(rows.sparkSession):
         drawn = rows.mapInArrow(draw, "records binary").collect()
     sample = np.frombuffer(b"".join(row.records for row in drawn), f"S{order.width}")
     return sample[order.arrange(sample)[0]][_SAMPLES_PER_PART::_SAMPLES_PER_PART][: parts - 1], parts

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from studydays import storage
 from studydays.llm import arrays
 from studydays.llm.documents import one_row_per_id
-from studydays.llm.scratch import freeing_shuffles
+from studydays.llm.scratch import thrifty
 from studydays.llm.tokenizing import BLOCK_BYTES, Vocabulary
 from studydays.workspace import save_table, unique_name
 
@@ -59,7 +59,7 @@ class TokenLedger:
         entered = count_tokens(changes.where(~F.col("deleted")), self._vocabularies)
         replaced = history.join(changes, "doc_id", "left_semi").withColumns({name: -F.col(name) for name in MEASURES})
         folder = f"{self._folder}/{unique_name(f'batch-{batch_id:012d}')}"
-        with freeing_shuffles(self._spark):
+        with thrifty(self._spark):
             deltas = save_table(_net(entered.unionByName(replaced), "doc_id", *GROUP), f"{folder}/deltas")
             if (len(batches) + 1) % self._snapshot_every == 0:
                 save_table(_net(history.unionByName(deltas), "doc_id", *GROUP), f"{folder}/snapshot")
