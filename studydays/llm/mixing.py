@@ -96,7 +96,7 @@ def fit_rates(
     default total is that of the corpus, or less if a domain could not supply its share. Fitting ends once every
     domain is within ``tolerance`` of its target; for targets out of reach the closest fit so far is returned.
 
-    Each step is one aggregation over all documents, of which only the domain totals reach the driver. Equal texts
+    Each step is one aggregation over all documents, of which only the domain totals are collected. Equal texts
     get equal rates, but their copies are drawn independently.
     """
     if max_rate <= 0 or any(weight < 0 for weight in weights.values()):
