@@ -69,3 +69,12 @@ def test_repeated_rows_null_ids_and_further_columns_change_nothing(tidy, operato
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_an_empty_table_gives_an_empty_result(tidy, operator):
     assert OPERATORS[operator](save(tidy.limit(0), "empty")).collect() == []
+
+
+@pytest.mark.parametrize("operator", OPERATORS)
+@pytest.mark.parametrize("n_words", [None, 300_000], ids=["all null", "very long"])
+def test_a_single_document_is_not_lost(spark, operator, n_words):
+    # The digits stand in for a made-up secret.
+    text = n_words and f"{corpus.prose(0, n_words)} {'1' * 16}"
+    result = OPERATORS[operator](save(corpus.documents(spark, {1: text}), "single"))
+    assert bool(result.collect()) == (operator != "secrets" or text is not None)
