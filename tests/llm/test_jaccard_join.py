@@ -9,7 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from studydays.llm import jaccard_join, jobs
+from studydays.sql_specs import sql_spec
 from tests.llm import corpus
+from tests.support import run_sql, tuples
 
 
 def expected_groups(texts: dict, percent: int = 75, width: int = 5) -> dict:
@@ -20,6 +22,7 @@ def expected_groups(texts: dict, percent: int = 75, width: int = 5) -> dict:
 def test_the_sample_corpus(spark, sample_dir):
     found = corpus.by_id(jobs.near_duplicate_groups(spark, sample_dir), "n_shingles", "component_id")
     assert found == expected_groups(corpus.stored_texts(sample_dir))
+    assert found == {row[0]: row[1:] for row in tuples(run_sql(sample_dir, sql_spec("near_duplicate_groups")))}
 
 
 @pytest.mark.parametrize("percent, width, class_limits", [(75, 5, (4, 16)), (50, 2, (2, 8, 32))])
