@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studydays.functions import clock
-from studydays.imaging import dicom
+from studydays.imaging.dicom import is_image, read_header
 from studydays.operators.frames import union_sources
 from studydays.phone import uploads
 from studydays.phone.reports import chosen_streams, line_details, report_fields
 from studydays.phone.streams import COUNTED_STREAMS, ROW_STREAMS, SUPPORTED_STREAMS
+from studydays.phone.uploads import TIME_HEADER
 from studydays.settings import Settings
 from studydays.sources.contents import Reader
 from studydays.sources.manifest import data_files, folder_on
@@ -32,7 +33,7 @@ def read_contents(archive: DataFrame, data_types: Sequence[str], settings: Setti
     """
     data_type, stream, streams = F.col("data_type"), F.col("stream"), chosen_streams(settings)
     is_upload = stream.isin([name for name in streams if name in ROW_STREAMS]) & uploads.name_fault().isNull()
-    rules = {"phone": is_upload, "actigraphy": exports.is_export(), "mri": dicom.is_image(), "surveys": forms.is_json()}
+    rules = {"phone": is_upload, "actigraphy": exports.is_export(), "mri": is_image(), "surveys": forms.is_json()}
     is_wanted = F.lit(False)
     for name in data_types:
         is_wanted |= (data_type == name) & rules[name]
@@ -48,7 +49,7 @@ def read_contents(archive: DataFrame, data_types: Sequence[str], settings: Setti
     on_watch = clock.to_instant(clock.parse_wrist_time(F.col("ts")), settings.site_tz)
     on_phone = clock.to_instant(clock.parse_phone_time(F.col("ts")), settings.input_tz)
     instant = F.when(data_type == "phone", on_phone).otherwise(on_watch)
-    bound = bind_headers(blocks, uploads.headers_of(fields), [uploads.TIME_HEADER])
+    bound = bind_headers(blocks, uploads.headers_of(fields), [TIME_HEADER])
     lines = uploads.judge_lines(bound, instant, fields)
 
     has_document = F.col("document").isNotNull()
@@ -72,11 +73,11 @@ def _read_any(readers: Mapping[str, Reader], path: str, stream: BinaryIO) -> Ite
 
 def _read_samples(read_lines: Reader, path: str, stream: BinaryIO) -> Iterator[dict]:
     """A watch export has no header. Its time comes first, so it reads like a file with that one column."""
-    return (block | {"header": uploads.TIME_HEADER} for block in read_lines(path, stream))
+    return (block | {"header": TIME_HEADER} for block in read_lines(path, stream))
 
 
 def _read_image(path: str, stream: BinaryIO) -> Iterator[dict]:
-    return (_as_document(json.dumps(tags)) for tags in dicom.read_header(path, stream))
+    return (_as_document(json.dumps(tags)) for tags in read_header(path, stream))
 
 
 def _read_form(path: str, stream: BinaryIO) -> Iterator[dict]:
@@ -84,4 +85,4 @@ def _read_form(path: str, stream: BinaryIO) -> Iterator[dict]:
 
 
 def _as_document(text: str) -> dict:
-    return {"readable": True, "is_first": True, "header": uploads.TIME_HEADER, "text": "", "document": text}
+    return {"readable": True, "is_first": True, "header": TIME_HEADER, "text": "", "document": text}

@@ -154,3 +154,12 @@ def test_wear_is_recognised_also_in_states_that_do_not_label_themselves(spark, t
 def test_awkward_rows_still_give_probabilities(spark, awkward_dir, job, column):
     lowest, highest = job(spark, awkward_dir).select(F.min(column), F.max(column)).first()
     assert 0 <= lowest <= highest <= 1
+
+
+def test_wear_detection_agrees_with_spot_checks_that_it_never_sees(spark, cohort_dir):
+    checks = spark.read.parquet(f"{cohort_dir}/wrist_wear_checks.parquet").where(F.col("state").isin("worn", "off"))
+    minute = F.timestamp_seconds(60 * F.floor(F.unix_seconds("checked_at") / 60))
+    judged = jobs.wrist_wear_detection(spark, cohort_dir).dropna(subset="worn")
+    both = judged.join(checks.withColumn("minute_start", minute), ["study", "subject", "minute_start"])
+    called_worn = dict(tuples(both.groupBy("state").agg(F.avg(F.col("worn").cast("int")))))
+    assert called_worn["worn"] > 0.85 and called_worn["off"] < 0.3, called_worn
