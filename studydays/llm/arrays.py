@@ -55,15 +55,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+def window_hashes(values: np.ndarray, width: int, unsigned: type = np.uint64) -> np.ndarray:
     """A polynomial hash of every ``width`` consecutive values, built by doubling. Its high bits are the best."""
-    single = values.astype(np.uint64) * np.uint64(_ODD)
+
+    def power(exponent: int) -> np.unsignedinteger:
+        return unsigned(pow(_ODD, exponent, np.iinfo(unsigned).max + 1))
+
+    single = values.astype(unsigned) * power(1)
     hashes, covered = single, 1
     for bit in bin(width)[3:]:
-        hashes = hashes[:-covered] * np.uint64(pow(_ODD, covered, 1 << 64)) + hashes[covered:]
+        hashes = hashes[:-covered] * power(covered) + hashes[covered:]
         covered *= 2
         if bit == "1":
-            hashes = hashes[:-1] * np.uint64(_ODD) + single[covered:]
+            hashes = hashes[:-1] * power(1) + single[covered:]
             covered += 1
     return hashes
 
@@ -109,7 +113,7 @@ def code_points(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"), np.fromiter(map(len, strings), np.int64)
 
 
-def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 

@@ -1,5 +1,6 @@
 """Removing lines that repeat across a corpus, exactly or nearly, by MinHash on character shingles."""
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -7,21 +8,25 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydays.llm import arrays, exchange
-from studydays.llm.documents import NOT_SPACE, let, texts_by_id
+from studydays.llm.documents import let, texts_by_id
 from studydays.llm.jaccard_join import as_ratio, set_components
 from studydays.llm.linking import Linker, connect_buckets
 from studydays.llm.scratch import Scratch, save
 from studydays.llm.union_find import union_find
+from studydays.operators.frames import join_lookup
 
 _BLOCK_BYTES = 16 << 20
 _CACHE_BYTES = 1 << 17
 _BITMAP_WORDS = [f"bits_{word}" for word in range(16)]
-# ``holders`` adds up the hashes of the ``count`` lines with that band in one block.
-_BAND = np.dtype([("key", "<u8"), ("holders", "<u8"), ("count", "<u4")])
+# A question is about a band, whose ``count`` lines in the block have hashes that add up to ``check``. With a count
+# of 0 it is about a whole line, hashed into ``key`` and ``check``, which the block first has in ``doc_id``.
+_QUESTION = np.dtype([("key", "<u8"), ("check", "<i8"), ("doc_id", "<i8"), ("count", "<u4")])
+_CANDIDATE = "line_no: int, node: long, eccentricity: long, buckets: array<long>"
 # The low bits of a bucket hold the logarithm of its size.
 _SIZE_BITS = 0x7F
 
@@ -41,10 +46,11 @@ class Banding:
     def keys(self, lines: pa.ChunkedArray) -> np.ndarray:
         """For each non-empty line, a hash of every band of its MinHash signature."""
         points, lengths = _characters(lines, self.shingle_chars)
-        hashes = arrays.window_hashes(points, self.shingle_chars) >> np.uint64(32)
-        shingles = hashes.astype(np.uint32)[arrays.window_starts(lengths, self.shingle_chars)]
+        shingles = arrays.window_hashes(np.pad(points, (0, self.shingle_chars - 1)), self.shingle_chars, np.uint32)
         shingles ^= shingles >> np.uint32(15)
-        starts = arrays.starts_of(arrays.window_counts(lengths, self.shingle_chars))
+        # Windows that reach into the next line become repeats of their own line's first.
+        starts = arrays.starts_of(lengths)
+        shingles[(starts + lengths)[:, None] - np.arange(1, self.shingle_chars)] = shingles[starts, None]
         factors = arrays.mix(np.arange(self.bands * self.rows)) | np.uint64(1)
         signature, permuted = np.empty((len(factors), len(lengths)), np.uint32), np.empty_like(shingles)
         for minima, factor in zip(signature, factors.astype(np.uint32)):
@@ -71,12 +77,8 @@ def dedup_lines(
     """
     texts, ratio = texts_by_id(docs, *keep), as_ratio(threshold)
     with Scratch(docs.sparkSession) as scratch:
-        identity = F.xxhash64("line").alias("node"), F.xxhash64(F.lit(1), "line").alias("check")
-        firsts = _lines(texts).groupBy(*identity).agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
-        firsts = scratch.save(firsts.drop("check"), "first-lines")
-        postings = scratch.save(_shared_bands(texts, banding, firsts.count()), "postings")
-        candidates = _with_text(firsts.join(postings, "node", "left_semi"), texts)
-        candidates = scratch.save(_with_sketch(candidates, banding), "candidate-lines")
+        indexed = scratch.save(_index_lines(texts, banding), "indexed-lines")
+        candidates = scratch.save(_with_sketch(_candidate_texts(indexed, texts), banding), "candidate-lines")
 
         def join_crowds(nodes: DataFrame) -> DataFrame:
             lines = candidates.join(nodes, "node", "left_semi").select("node", "line").toDF("doc_id", "text")
@@ -91,15 +93,16 @@ def dedup_lines(
             join_crowds=join_crowds,
             max_crowd=max_crowd,
         )
-        roots = connect_buckets(postings, linker, scratch)
-        labelled = firsts.join(roots.union(roots.select("root", "root").distinct()), "node", "left")
-        linked = labelled.dropna(subset=["root"]).groupBy("root").agg(F.min("place").alias("place"))
-        winners = labelled.where("root IS NULL").select("place.*").union(linked.select("place.*"))
-        kept = save(winners.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")), "kept-lines")
+        lines = indexed.select("doc_id", F.inline("candidates"))
+        postings = lines.select(F.explode("buckets").alias("bucket"), "node", "eccentricity")
+        near = _all_but_first(lines, connect_buckets(postings, linker, scratch))
+        removed = F.concat("repeats", F.coalesce("near_repeats", F.array())).alias("removed")
+        removals = save(indexed.join(near, "doc_id", "left").select("doc_id", "n_lines", removed), "removed-lines")
 
-    rows = texts.join(kept, "doc_id", "left").withColumn("kept", F.coalesce("kept", F.array()))
-    rebuilt = rows.select("doc_id", *keep, F.inline(F.transform(F.array(F.split("text", "\n")), _rebuild)))
-    return rebuilt.select("doc_id", "text", *keep, "n_lines", "n_removed")
+    n_removed = F.size("removed").cast("long")
+    text = F.when(n_removed > 0, let(F.split("text", "\n"), _without_removed)).otherwise(F.col("text"))
+    rows = texts.join(removals, "doc_id")
+    return rows.select("doc_id", text.alias("text"), *keep, "n_lines", n_removed.alias("n_removed"))
 
 
 def shingle_overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,70 +130,117 @@ def _characters(lines: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndar
     return arrays.pad_short(points + np.uint32(1), lengths, width)
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(_has_content(F.col("line")))
+def _index_lines(texts: DataFrame, banding: Banding) -> DataFrame:
+    """Per document: ``n_lines``, the numbers of those that are exact ``repeats``, and its ``candidates``.
 
-
-def _has_content(line: Column) -> Column:
-    return line.rlike(NOT_SPACE)
-
-
-def _shared_bands(texts: DataFrame, banding: Banding, distinct_lines: int) -> DataFrame:
-    """The ``bucket`` and ``node`` of each band that different lines share. Bands with the same lines are one bucket.
-
-    ``eccentricity`` is lowest for the line whose bands are the most popular, which tends to be a crowd's original.
+    A candidate is the first occurrence of a line that shares bands with other lines. Bands with the same lines are
+    one of its ``buckets``. ``eccentricity`` is lowest for the line with the most popular bands, which tends to be
+    the original of a crowd.
     """
-    parts = exchange.part_count(texts.sparkSession, distinct_lines * banding.bands)
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    line_count = texts.agg(F.sum(breaks + 1)).first()[0] or 0
+    parts = exchange.part_count(texts.sparkSession, line_count * (banding.bands + 1))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[exchange.Inquiry]:
-        for block in arrays.in_blocks(batches, "line", _BLOCK_BYTES, per_row=16 * banding.bands):
-            nodes, rows = np.unique(block["node"].to_numpy(), return_index=True)
-            pieces = arrays.in_blocks(block.take(rows).to_batches(), "line", _CACHE_BYTES)
-            keys = np.concatenate([banding.keys(piece["line"]) for piece in pieces]).ravel()
-            order = np.argsort(keys)
-            keys, holders = keys[order], (order // banding.bands).astype(np.int32)
-            starts, counts = arrays.runs(arrays.run_heads(keys))
-            questions = np.empty(len(starts), _BAND)
-            questions["key"], questions["count"] = keys[starts], counts
-            questions["holders"] = np.add.reduceat(nodes[holders], starts)
-            sizes = pc.binary_length(block["line"]).to_numpy()[rows]
-            memo = {"nodes": nodes, "sizes": sizes, "holders": holders, "counts": counts.astype(np.uint32)}
-            yield exchange.Inquiry(questions, exchange.part_of(keys[starts], parts), memo)
-
-    def name_buckets(part: int, questions: np.ndarray) -> np.ndarray:
-        order = np.argsort(questions["key"], kind="stable")
-        heads = arrays.run_heads(questions["key"][order])
-        crowded = order[~(heads & np.append(heads[1:], True)) | (questions["count"][order] > 1)]
-        crowded = crowded[np.lexsort((questions["holders"][crowded], questions["key"][crowded]))]
-        key, holders, counts = (questions[name][crowded] for name in _BAND.names)
-        (starts, sizes), distinct = arrays.runs(arrays.run_heads(key)), arrays.run_heads(key, holders)
-        lines, names = (np.add.reduceat(each.astype(np.int64) * distinct, starts) for each in (counts, holders))
-        names = names & ~_SIZE_BITS | np.ceil(2 * np.log2(lines)).astype(np.int64)
-        buckets = np.zeros(len(questions), np.int64)
-        buckets[crowded] = np.repeat(names * (lines > 1), sizes)
-        return buckets
-
-    def conclude(memo: exchange.Arrays, answers: np.ndarray) -> pa.Table:
-        holders, buckets = exchange.answers_by_holder(memo, answers)
-        order = np.lexsort((buckets, holders))
-        distinct = order[arrays.run_heads(buckets[order], holders[order])]
-        popularity = np.bincount(holders, buckets & _SIZE_BITS, len(memo["nodes"])).astype(np.int64)
-        line, eccentricity = holders[distinct], memo["sizes"] - (popularity << 32)
-        return pa.table({"bucket": buckets[distinct], "node": memo["nodes"][line], "eccentricity": eccentricity[line]})
-
-    lines = _lines(texts.sortWithinPartitions("doc_id")).select(F.xxhash64("line").alias("node"), "line")
-    service = exchange.Service(_BAND, np.dtype("<i8"), name_buckets)
-    return exchange.consult(lines, ask, service, conclude, "bucket long, node long, eccentricity long", parts)
-
-
-def _with_text(firsts: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``line`` of each ``node``, fetched from the document in which it first occurs."""
-    wanted = firsts.groupBy("place.doc_id").agg(F.collect_list(F.struct("node", "place.line_no")).alias("wanted"))
-
+        first_node = TaskContext.get().partitionId() << 36
+        for block in arrays.in_blocks(batches, "text", _BLOCK_BYTES):
+            inquiry = _ask_about_lines(block, banding, parts, first_node)
+            first_node += len(inquiry.memo["nodes"])
+            yield inquiry
+
+    service = exchange.Service(_QUESTION, np.dtype("<i8"), _answer)
+    schema = f"doc_id long, n_lines long, repeats array<int>, candidates array<struct<{_CANDIDATE}>>"
+    in_order = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
+    return exchange.consult(in_order, ask, service, _describe_documents, schema, parts)
+
+
+def _ask_about_lines(block: pa.Table, banding: Banding, parts: int, first_node: int) -> exchange.Inquiry:
+    split = pc.split_pattern(block["text"], "\n")
+    lines, per_doc = pa.table({"line": pc.list_flatten(split)}), pc.list_value_length(split).to_numpy()
+    sizes = pc.binary_length(lines["line"]).to_numpy() * ~pc.ascii_is_space(lines["line"]).to_numpy()
+    raw = lines["line"].cast(pa.large_binary()).to_pylist()
+    digests = np.frombuffer(b"".join(hashlib.blake2b(line, digest_size=16).digest() for line in raw), "S16")
+    is_first = np.zeros(len(sizes), bool)
+    is_first[np.unique(digests, return_index=True)[1]] = True
+    is_first &= sizes > 0
+    rows, doc = np.flatnonzero(is_first), arrays.owners(per_doc)
+
+    whole = np.zeros(len(rows), _QUESTION)
+    whole["key"], whole["check"] = digests[rows].view("<i8").reshape(-1, 2).T
+    whole["doc_id"] = block["doc_id"].to_numpy()[doc[rows]]
+    pieces = arrays.in_blocks(lines.filter(is_first).to_batches(), "line", _CACHE_BYTES)
+    keys = np.concatenate([np.empty(0, np.uint64), *(banding.keys(piece["line"]).ravel() for piece in pieces)])
+    by_key, by_digest = np.argsort(keys), np.argsort(whole["key"])
+    keys, holders = keys[by_key], (by_key // banding.bands).astype(np.int32)
+    starts, counts = arrays.runs(arrays.run_heads(keys))
+    bands = np.zeros(len(starts), _QUESTION)
+    bands["key"], bands["count"] = keys[starts], counts
+    bands["check"] = np.add.reduceat(whole["check"][holders], starts)
+
+    places = np.searchsorted(bands["key"], whole["key"][by_digest])
+    questions = np.insert(bands, places, whole[by_digest])
+    memo = {
+        "ids": block["doc_id"].to_numpy(),
+        "per_doc": per_doc,
+        "sizes": sizes,
+        "rows": rows,
+        "nodes": first_node + np.arange(len(rows)),
+        "holders": holders,
+        "counts": bands["count"],
+        "asked_at": (places + np.arange(len(rows)))[np.argsort(by_digest)],
+    }
+    return exchange.Inquiry(questions, exchange.part_of(questions["key"], parts), memo)
+
+
+def _answer(part: int, questions: np.ndarray) -> np.ndarray:
+    """For a band that different lines have, its bucket. For a line, 1 if an earlier document has it. Else 0."""
+    order = np.argsort(questions["key"], kind="stable")
+    heads = arrays.run_heads(questions["key"][order])
+    crowded = order[~(heads & np.append(heads[1:], True)) | (questions["count"] > 1)[order]]
+    crowded = crowded[np.lexsort([questions[name][crowded] for name in ("doc_id", "check", "key")])]
+    key, check, count = (questions[name][crowded] for name in ("key", "check", "count"))
+    (starts, sizes), distinct = arrays.runs(arrays.run_heads(key)), arrays.run_heads(key, check)
+    lines, names = (np.add.reduceat(each.astype(np.int64) * distinct, starts) for each in (count, check))
+    buckets = (names & ~_SIZE_BITS | np.ceil(2 * np.log2(lines + 1)).astype(np.int64)) * (lines > 1)
+    answers = np.zeros(len(questions), np.int64)
+    answers[crowded] = np.where(count > 0, np.repeat(buckets, sizes), ~distinct)
+    return answers
+
+
+def _describe_documents(memo: exchange.Arrays, answers: np.ndarray) -> pa.Table:
+    rows, is_original = memo["rows"], answers[memo["asked_at"]] == 0
+    doc, line_no = arrays.owners(memo["per_doc"]), arrays.ranges(0, memo["per_doc"]).astype(np.int32)
+    is_repeat = memo["sizes"] > 0
+    is_repeat[rows[is_original]] = False
+
+    def per_document(lines: np.ndarray) -> np.ndarray:
+        return np.bincount(doc[lines], minlength=len(memo["ids"]))
+
+    holders, buckets = exchange.answers_by_holder(memo, np.delete(answers, memo["asked_at"]))
+    popularity = np.bincount(holders, buckets & _SIZE_BITS, len(rows)).astype(np.int64)
+    order = np.lexsort((buckets, holders))
+    listed = order[arrays.run_heads(buckets[order], holders[order]) & is_original[holders[order]]]
+    chosen, n_buckets = np.unique(holders[listed], return_counts=True)
+    candidates = {
+        "line_no": line_no[rows[chosen]],
+        "node": memo["nodes"][chosen],
+        "eccentricity": memo["sizes"][rows[chosen]] - (popularity[chosen] << 32),
+        "buckets": arrays.list_array(buckets[listed], n_buckets),
+    }
+    columns = {
+        "doc_id": memo["ids"],
+        "n_lines": per_document(memo["sizes"] > 0),
+        "repeats": arrays.list_array(line_no[is_repeat], per_document(is_repeat)),
+        "candidates": arrays.list_array(pa.record_batch(candidates).to_struct_array(), per_document(rows[chosen])),
+    }
+    return pa.table(columns)
+
+
+def _candidate_texts(indexed: DataFrame, texts: DataFrame) -> DataFrame:
     def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda each: F.struct(each["node"], lines[each["line_no"]]))
+        return F.zip_with("node", "line_no", lambda node, line_no: F.struct(node, lines[line_no]))
 
+    wanted = indexed.select("doc_id", "candidates.node", "candidates.line_no").where(F.size("node") > 0)
     return texts.join(wanted, "doc_id").select(F.inline(let(F.split("text", "\n"), pick)).alias("node", "line"))
 
 
@@ -230,12 +280,15 @@ def _verify(pairs: DataFrame, candidates: DataFrame, ratio: Fraction, width: int
     return likely.select("a", "b", "line_a", "line_b").mapInArrow(confirm, "a long, b long")
 
 
-def _rebuild(lines: Column) -> Column:
-    def without_others(blank: Column) -> Column:
-        staying = F.transform(F.sort_array(F.concat("kept", blank)), lambda line_no: lines[line_no])
-        n_lines = (F.size(lines) - F.size(blank)).cast("long")
-        counts = n_lines.alias("n_lines"), (n_lines - F.size("kept")).alias("n_removed")
-        return F.struct(F.array_join(staying, "\n").alias("text"), *counts)
+def _all_but_first(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per document, as ``near_repeats``, the numbers of the lines that come after the first of their group."""
+    place = F.struct("doc_id", "line_no")
+    grouped = lines.join(roots, "node", "left").select(F.coalesce("root", "node").alias("root"), place.alias("place"))
+    firsts = grouped.groupBy("root").agg(F.min("place").alias("first"))
+    later = join_lookup(grouped, firsts, ["root"]).where(F.col("place") != F.col("first")).select("place.*")
+    return later.groupBy("doc_id").agg(F.collect_list("line_no").alias("near_repeats"))
+
 
-    line_numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    return let(F.filter(line_numbers, lambda line_no: ~_has_content(lines[line_no])), without_others)
+def _without_removed(lines: Column) -> Column:
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
