@@ -141,9 +141,10 @@ def report_subjects(
 
     run_together(spark, open_files, *(partial(summarise, name, files) for name in data_types if name in NAMED_TYPES))
     rows = spark.read.schema(union_sources(layouts).schema).parquet(*(f"{rows_dir}/{name}" for name in data_types))
-    written = folder.write(rows, settings.naming)
+    save = partial(save_rejects, output_dir=folder.path, rejects_dir=rejects_dir)
+    written, unusable = run_together(spark, partial(folder.write, rows, settings.naming), partial(save, rejects))
     held = append_empty_days(rows, series_columns(rows)).where(in_day_range(settings.day_from, settings.day_to))
-    return Run(written, held, save_rejects([*rejects, rejected(renamed(written))], folder.path, rejects_dir))
+    return Run(written, held, unusable.unionByName(save([rejected(renamed(written))])))
 
 
 def chosen_types(settings: Settings) -> list[str]:
@@ -159,7 +160,7 @@ def selected_files(archive: DataFrame, consents: DataFrame, settings: Settings)
 def save_rejects(rejects: Sequence[DataFrame], output_dir: str, rejects_dir: str | None) -> DataFrame:
     """Save what a run set aside as ``rejects-<time>``, under ``rejects_dir`` or else ``<output_dir>/.rejects``.
 
-    A run without rejects leaves no table.
+    Without rejects no table is written.
     """
     rows = union_sources(rejects)
     if all(part.isEmpty() for part in rejects):
