@@ -1,8 +1,12 @@
 """SimHash fingerprints (Charikar, 2002), and finding those within a Hamming radius of each other.
 
 The search is that of Manku et al., "Detecting Near-Duplicates for Web Crawling" (2007). The bits are cut into
-``radius + key_blocks`` blocks, so two fingerprints within the radius agree on at least ``key_blocks`` of them.
-There is one table for each choice of blocks, in which those are permuted to the front and serve as the key.
+blocks, and in each table some of them are permuted to the front and serve as the key.
+
+A table for every choice of blocks would be too many at a wide radius, so the choices follow Pagh, "Locality-sensitive
+Hashing without False Negatives" (2016). A section of depth d has blocks and tables numbered from 1 to 2^d - 1, and a
+table takes the blocks whose number shares an odd count of ones with its own. Any d - 1 blocks are then left out by
+some table. The depths of all sections add up to ``radius + 1``, so fingerprints within the radius always share a key.
 """
 
 from collections.abc import Sequence
@@ -18,11 +22,19 @@ from studydays.operators.components import component_roots
 from studydays.operators.frames import join_lookup
 
 BITS = 128
+# Scattered edits to one word in 35 leave five-word shingles a Jaccard similarity of 0.75. They turn the vector of
+# weights by 14 degrees, which flips 10 bits with a standard deviation of 3. The radius allows for two deviations.
+RADIUS = 16
 
 _HALVES = ("high", "low")
 _MAX_TERM_WEIGHT = 16
 # One 64-bit sum counts the votes for two bits, 32 apart. A text's weights add up to at most its length.
 _TWO_LANES = (1 << 32) + 1
+# Only so many tables are on disk at a time while classes are formed.
+_TABLES_PER_PASS = 20
+# By default, sections are deepened until a bucket has about this many members by chance, or fewer.
+_CHANCE_MEMBERS = 256
+_DEPTHS = (3, 4, 5, 6)
 
 
 def simhash(docs: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -67,35 +79,45 @@ def as_hex(fingerprint: Column) -> Column:
     return F.format_string("%016x%016x", *(fingerprint[half] for half in _HALVES))
 
 
-def near_classes(fingerprints: DataFrame, radius: int = 6, key_blocks: int = 2) -> DataFrame:
+def near_classes(fingerprints: DataFrame, radius: int = RADIUS, depth: int | None = None) -> DataFrame:
     """Per row of ``simhash``, ``class_id``: the lowest ``doc_id`` reached by steps of at most ``radius`` bits.
 
-    ``fingerprints`` is read more than once, so store it first. More ``key_blocks`` mean more tables and fewer chance
-    meetings, and never change the result.
+    ``fingerprints`` is read more than once, so store it first. A greater ``depth`` means more tables and fewer chance
+    meetings, and never changes the result. By default it follows from the number of fingerprints.
     """
+    linker = Linker(
+        find_roots=component_roots,
+        may_link=lambda left, right: distance(left["fingerprint"], right["fingerprint"]) <= radius,
+    )
     with Scratch(fingerprints.sparkSession) as scratch:
         distinct = scratch.save(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
-        postings = _tables(distinct, radius, key_blocks)
-        shared = postings.groupBy("bucket").count().where("count > 1")
-        linker = Linker(
-            find_roots=component_roots,
-            may_link=lambda left, right: distance(left["fingerprint"], right["fingerprint"]) <= radius,
-        )
-        crowded = scratch.save(join_lookup(postings, shared, ["bucket"], "left_semi"), "postings")
-        classes = distinct.join(connect_buckets(crowded, linker, scratch), "node", "left")
+        masks = _key_masks(radius, _depth_for(radius, distinct.count()) if depth is None else depth)
+        roots = None
+        for start in range(0, len(masks), _TABLES_PER_PASS):
+            with Scratch(fingerprints.sparkSession) as passing:
+                postings = _tables(distinct, masks[start : start + _TABLES_PER_PASS])
+                shared = postings.groupBy("bucket").count().where("count > 1")
+                crowded = passing.save(join_lookup(postings, shared, ["bucket"], "left_semi"), "postings")
+                found = connect_buckets(crowded, linker, passing)
+                if roots is not None:
+                    found = component_roots(found.union(roots).toDF("a", "b"))
+                previous, roots = roots, scratch.save(found, "roots")
+                scratch.release(previous)
+        classes = distinct.join(roots, "node", "left")
         labelled = fingerprints.select("doc_id", "fingerprint").join(classes, "fingerprint")
         return save(labelled.select("doc_id", F.coalesce("root", "node").alias("class_id")), "near-classes")
 
 
-def search(queries: DataFrame, index: DataFrame, radius: int = 6, key_blocks: int = 2) -> DataFrame:
+def search(queries: DataFrame, index: DataFrame, radius: int = RADIUS, depth: int | None = None) -> DataFrame:
     """For each ``query_id``, every distinct ``fingerprint`` of ``index`` within ``radius`` bits, with its ``distance``.
 
     Both inputs are results of ``simhash``. Documents with equal fingerprints are reported once, as their lowest
-    ``doc_id`` and their number ``n_docs``.
+    ``doc_id`` and their number ``n_docs``. The inputs are read more than once; ``depth`` is as for ``near_classes``.
     """
+    masks = _key_masks(radius, _depth_for(radius, index.count()) if depth is None else depth)
     holders = F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs")
-    members = _tables(index.groupBy("fingerprint").agg(*holders), radius, key_blocks)
-    probes = _tables(queries.select("fingerprint").distinct(), radius, key_blocks).toDF("sought", "bucket")
+    members = _tables(index.groupBy("fingerprint").agg(*holders), masks)
+    probes = _tables(queries.select("fingerprint").distinct(), masks).toDF("sought", "bucket")
     crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
     met = meet_in_tiles(join_lookup(probes, crowds, ["bucket"]), join_lookup(members, crowds, ["bucket"]), "doc_id")
     near = met.withColumn("distance", distance(F.col("sought"), F.col("fingerprint"))).where(f"distance <= {radius}")
@@ -103,18 +125,37 @@ def search(queries: DataFrame, index: DataFrame, radius: int = 6, key_blocks: in
     return asked.join(near.drop("bucket", "tile").distinct(), "sought").drop("sought")
 
 
-def _tables(rows: DataFrame, radius: int, key_blocks: int) -> DataFrame:
+def _depth_for(radius: int, size: int) -> int:
+    """The least depth whose keys are long enough for ``size`` fingerprints, or else the greatest."""
+    for depth in _DEPTHS:
+        masks = _key_masks(radius, depth)
+        if sum(size / 2 ** mask.bit_count() for mask in masks) <= _CHANCE_MEMBERS * len(masks):
+            break
+    return depth
+
+
+def _key_masks(radius: int, depth: int) -> list[int]:
+    """For each table, the bits that serve as its key. No section is deeper than ``depth``."""
+    if not 0 <= radius < BITS or depth < 1:
+        raise ValueError(f"A radius of {radius} and a depth of {depth} do not fit {BITS} bits.")
+    sections, masks = radius // depth + 1, []
+    for section in range(sections):
+        count = (1 << (radius + 1 + section) // sections) - 1
+        bits = range(BITS * section // sections, BITS * (section + 1) // sections)
+        blocks = {bit: count - place % count for place, bit in enumerate(bits)}
+        for table in range(1, count + 1):
+            masks.append(sum(1 << bit for bit, block in blocks.items() if (block & table).bit_count() % 2))
+    return masks
+
+
+def _tables(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
     """Each row once for every table, with the table and its key there as ``bucket``."""
-    count = radius + key_blocks
-    if radius < 0 or key_blocks < 1 or count > BITS:
-        raise ValueError(f"A radius of {radius} and {key_blocks} key blocks do not fit {BITS} bits.")
-    blocks = [(1 << BITS * (block + 1) // count) - (1 << BITS * block // count) for block in range(count)]
 
-    def masks(chosen: tuple[int, ...]) -> Column:
-        signed = ((half ^ 1 << 63) - (1 << 63) for half in divmod(sum(chosen), 1 << 64))
-        return F.struct(*(F.lit(mask).cast("long").alias(half) for half, mask in zip(_HALVES, signed)))
+    def halves(mask: int) -> Column:
+        signed = ((half ^ 1 << 63) - (1 << 63) for half in divmod(mask, 1 << 64))
+        return F.struct(*(F.lit(bits).cast("long").alias(half) for half, bits in zip(_HALVES, signed)))
 
-    listed = rows.withColumn("table", F.explode(F.array(*map(masks, combinations(blocks, key_blocks)))))
+    listed = rows.withColumn("table", F.explode(F.array(*map(halves, masks))))
     bits = (F.col("fingerprint")[half].bitwiseAND(F.col("table")[half]) for half in _HALVES)
     return listed.select(*rows.columns, F.xxhash64("table", *bits).alias("bucket"))
 

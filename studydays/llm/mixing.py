@@ -8,6 +8,7 @@ its target.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _STEPS_PER_TABLE = 8
 _SMOOTHING = 0.1
 # A default total asks no domain for more than this share of what it could give.
 _HEADROOM = 0.95
+# The scarcest unnamed domains, up to this share of all unnamed tokens together, do not limit a default total.
+_SCARCE = 0.1
 
 
 @dataclass(frozen=True)
@@ -92,9 +95,11 @@ def fit_rates(
     """Fit a ``rate`` in [0, ``max_rate``] per document by least squares, and draw its number of ``copies``.
 
     ``weights`` are shares of the total. Domains that they do not name divide what is left of 1 in proportion to
-    their tokens to the power of 1 / ``temperature``; weights of domains without tokens go to the others. The
-    default total is that of the corpus, or less if a domain could not supply its share. Fitting ends once every
-    domain is within ``tolerance`` of its target; for targets out of reach the closest fit so far is returned.
+    their tokens to the power of 1 / ``temperature``; weights of domains without tokens go to the others. An
+    unnamed domain is asked for no more than it can supply, and the other unnamed ones make up for it. The default
+    total is that of the corpus, or less if a named or a common domain could not supply its share; rare unnamed ones
+    do not limit it. Fitting ends once every domain is within ``tolerance`` of its target; for targets out of reach
+    the closest fit so far is returned.
 
     Each step is one aggregation over all documents, of which only the domain totals are collected. Equal texts
     get equal rates, but their copies are drawn independently.
@@ -110,10 +115,13 @@ def fit_rates(
 
     supply = domain_tokens(table, F.lit(1.0))
     shares = _target_shares(dict(zip(domains, supply)), weights, temperature)
+    unnamed = [index for index, name in enumerate(domains) if name not in weights and shares[index]]
+    unnamed.sort(key=lambda index: supply[index] / shares[index])
+    caps = [max_rate * tokens for tokens in supply]
     if total_tokens is None:
-        limits = [_HEADROOM * max_rate * tokens / share for tokens, share in zip(supply, shares) if 0 < share < 1]
-        total_tokens = min([sum(supply), *limits])
-    targets = [share * total_tokens for share in shares]
+        caps = [_HEADROOM * cap if share < 1 else math.inf for cap, share in zip(caps, shares)]
+        total_tokens = min([sum(supply), *_total_limits(shares, caps, unnamed)])
+    targets = _clipped_targets(total_tokens, shares, caps, unnamed)
 
     rate = F.lit(min(float(max_rate), total_tokens / sum(supply) if any(supply) else 1.0))
     with Scratch(table.sparkSession) as scratch:
@@ -173,3 +181,27 @@ def _target_shares(supply: Mapping[str, float], weights: Mapping[str, float], te
     wanted = {**weights, **{name: unit * size for name, size in tempered.items()}}
     shares = [wanted[name] if tokens else 0.0 for name, tokens in supply.items()]
     return [share / (sum(shares) or 1) for share in shares]
+
+
+def _total_limits(shares: Sequence[float], caps: Sequence[float], unnamed: Sequence[int]) -> list[float]:
+    """The largest total that each named domain allows, and that the ``unnamed`` ones, scarcest first, do together."""
+    limits = [caps[index] / share for index, share in enumerate(shares) if share and index not in unnamed]
+    if unnamed:
+        held = list(accumulate(caps[index] for index in unnamed))
+        common = next(index for index, tokens in zip(unnamed, held) if tokens >= _SCARCE * held[-1])
+        limits += [caps[common] / shares[common], held[-1] / sum(shares[index] for index in unnamed)]
+    return limits
+
+
+def _clipped_targets(
+    total: float, shares: Sequence[float], caps: Sequence[float], unnamed: Sequence[int]
+) -> list[float]:
+    """Shares of the total. Each of the ``unnamed`` domains, scarcest first, passes on what exceeds its cap."""
+    targets = [share * total for share in shares]
+    for place, index in enumerate(unnamed[:-1]):
+        excess, others = max(0.0, targets[index] - caps[index]), unnamed[place + 1 :]
+        targets[index] -= excess
+        unit = excess / sum(shares[other] for other in others)
+        for other in others:
+            targets[other] += unit * shares[other]
+    return targets

@@ -46,10 +46,12 @@ class CharacterClass:
         return _run_of(self.alphabet, self.window)
 
 
+# Each threshold is reached by at least 98 in 100 random keys of its alphabet that are just one window long.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
-    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 20, 3.6),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.9),
+    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 20, 3.4),
+    CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, 20, 3.4),
+    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.7),
 )
 
 

@@ -43,6 +43,24 @@ def test_unnamed_domains_divide_the_rest_and_absent_ones_get_nothing(overlapping
     assert targets["b"] / targets["c"] == pytest.approx((supply[1] / supply[2]) ** 0.5)
 
 
+@pytest.mark.parametrize("n_rare", [1, 4])
+def test_languages_at_a_thousandth_of_the_corpus_do_not_shrink_the_mix(spark, n_rare):
+    def mixed(sizes: dict[str, int]) -> np.ndarray:
+        owners = [name for name, size in sizes.items() for _ in range(size)]
+        rows = [(key, 100, [float(name == owner) for name in sizes]) for key, owner in enumerate(owners)]
+        table = spark.createDataFrame(rows, "doc_id long, n_tokens long, posteriors array<double>")
+        mixture = mixing.fit_rates(mixing.Memberships(table, list(sizes)), {"poor": 0.05}, max_rate=1.0)
+        tokens = domain_tokens(mixture.rates, "rate")
+        assert tokens == pytest.approx(list(mixture.target_tokens.values()), rel=1e-3)
+        return tokens
+
+    common = {"poor": 100, "en": 550, "de": 200, "fr": 150}
+    without, with_rare = mixed(common), mixed(common | {f"rare{index}": 1 for index in range(n_rare)})
+    assert with_rare.sum() >= without.sum() > 50_000
+    assert with_rare[0] == pytest.approx(0.05 * with_rare.sum(), rel=1e-3)
+    assert with_rare[4:] == pytest.approx(95, rel=1e-3)
+
+
 def test_a_text_in_two_languages_belongs_to_both(spark):
     texts = {key: corpus.prose(key, 300, ("de", "en")[key % 2]) for key in range(40)}
     texts |= {-1: f"{corpus.prose(50, 400, 'de')} {corpus.prose(51, 400, 'en')}", -2: None}

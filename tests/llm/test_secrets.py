@@ -61,12 +61,28 @@ def test_sliding_entropy_equals_recounting_each_window(spark):
 
 @pytest.mark.parametrize("each", secrets.CHARACTER_CLASSES, ids=lambda each: each.kind)
 def test_random_keys_are_found_even_inside_dull_strings(spark, each):
-    texts = {seed: f"é {'A' * 200}{made_up(seed, each.alphabet, 40)} z" for seed in range(200)}
+    dull = "A" if "A" in each.alphabet else "a"
+    texts = {seed: f"é {dull * 200}{made_up(seed, each.alphabet, 40)} z" for seed in range(200)}
     found = secrets.find_secrets(corpus.documents(spark, texts)).where(F.col("kind") == each.kind)
     spans = corpus.by_id(found, "start", "end")
     assert len(spans) >= 196 and set(spans.values()) == {(2, 242)}
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [string.ascii_lowercase + string.digits, string.ascii_uppercase + "234567", BASE64],
+    ids=["base36", "base32", "base64"],
+)
+def test_short_random_keys_are_found(spark, alphabet):
+    lengths = (20, 24, 32, 40)
+    # Made-up keys, 300 of each length.
+    texts = {seed: f"é {made_up(seed, alphabet, lengths[seed % 4])} z" for seed in range(1200)}
+    found = secrets.find_secrets(corpus.documents(spark, texts)).dropna().collect()
+    whole = {row.doc_id for row in found if (row.start, row.end) == (2, 2 + lengths[row.doc_id % 4])}
+    recall = {length: sum(lengths[seed % 4] == length for seed in whole) / 300 for length in lengths}
+    assert min(recall.values()) >= 0.95, recall
+
+
 def test_the_allow_list_suppresses_harmless_strings(spark):
     harmless = [
         "QuickBrownFoxJumpsOverLazyDog",
