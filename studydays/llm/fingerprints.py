@@ -10,7 +10,6 @@ some table. The depths of all sections add up to ``radius + 1``, so fingerprints
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
