@@ -1,10 +1,13 @@
-"""The corpus operators applied to a folder with the tables ``documents`` and ``labels``."""
+"""The corpus operators applied to a folder with the tables ``documents``, ``labels`` and ``embeddings``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studydays.llm import jaccard_join, language_id, line_dedup, mixing, packing, quality, secrets, suffix_dedup
+from studydays.llm.clustering import cluster_vectors
 from studydays.llm.documents import one_row_per_id, read_documents, read_labels
+from studydays.llm.embeddings import read_embeddings
+from studydays.llm.quality_classifier import score_quality, train_quality_model
 from studydays.llm.tokenizing import Vocabulary
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -65,6 +68,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(read_documents(spark, data_dir), trusted)
 
 
+def predicted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, from a model that has not seen the ratings of the third marked ``held_out``."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = score_quality(docs, train_quality_model(docs, read_labels(spark, data_dir).where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's place among eight clusters after ten iterations, with its cluster's inertia and the total."""
+    found = cluster_vectors(read_embeddings(spark, data_dir), k=8, dimensions=64, iterations=10, scale=1024, seed=3)
+    inertia = F.lit(found.inertia).cast("long").alias("inertia")
+    described = found.assignments.join(F.broadcast(found.clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", inertia, "centroid_sha256")
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its findings as ``kind:start:end``, and counts and a digest of those by fixed patterns."""
     docs = read_documents(spark, data_dir)

@@ -1,6 +1,6 @@
 """Intermediate tables in the shared folder, which outlive any executor and are removed once they have served."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,15 @@ def save(rows: DataFrame, label: str, compression: str | None = None) -> DataFra
     return _write(rows, new_folder(rows.sparkSession, label), compression)
 
 
+def save_parts(spark: SparkSession, parts: Iterable[DataFrame], schema: str, label: str) -> DataFrame:
+    """``save`` for a table that is computed one part after another. There may be none."""
+    root, folders = new_folder(spark, label), []
+    for part in parts:
+        folders.append(f"{root}/{len(folders)}")
+        _write(part, folders[-1])
+    return spark.read.schema(schema).parquet(*folders)
+
+
 class Scratch:
     """The tables that one operator needs while it runs. Leaving the ``with`` block removes them."""
 

@@ -8,6 +8,7 @@ from studydays.llm.jaccard_join import similarity_components
 from studydays.llm.line_dedup import dedup_lines
 from studydays.llm.packing import pack_documents
 from studydays.llm.quality import judge_quality
+from studydays.llm.quality_classifier import score_quality, train_quality_model
 from studydays.llm.scratch import save
 from studydays.llm.secrets import find_secrets
 from studydays.llm.suffix_dedup import remove_repeats
@@ -19,7 +20,8 @@ from tests.llm import corpus
 # Names that the operators use for columns of their own.
 CLASHING = (
     "bucket node root count rows row start end length line line_no kept score lang_pred words word hash tokens digest "
-    "rate copies domain pick trusted kind match pos col term weight fingerprint spans n_tokens tokenizer rank ids"
+    "rate copies domain pick trusted kind match pos col term weight fingerprint spans n_tokens tokenizer rank ids "
+    "quality shard"
 ).split()
 
 
@@ -35,6 +37,11 @@ def mixed(docs):
     return mixing.draw_documents(docs, mixing.fit_rates(memberships, {}, max_steps=4))
 
 
+def quality_scores(docs):
+    labels = docs.select("doc_id", (F.col("lang") == "en").cast("int").alias("quality"))
+    return score_quality(docs, train_quality_model(docs, labels))
+
+
 OPERATORS = {
     "jaccard join": similarity_components,
     "language id": lambda docs: language_id.identify_languages(docs, language_id.train_language_model(docs)),
@@ -46,6 +53,7 @@ OPERATORS = {
     "token counts": token_totals,
     "line dedup": dedup_lines,
     "secrets": find_secrets,
+    "quality classifier": quality_scores,
 }
 
 
