@@ -4,17 +4,23 @@ import argparse
 from collections.abc import Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from studydays.operators.binning import FREQUENCIES, Bins
 from studydays.phone.streams import SUPPORTED_STREAMS
+from studydays.plans.accounting import account_for_sources
 from studydays.plans.missingness import report_missingness
 from studydays.plans.reporting import DATA_TYPES, DEFAULT_START_DATE, Run, report_archive, report_one_subject
 from studydays.plans.sync import ArchiveSync
 from studydays.session import build_session
 from studydays.settings import Settings
+from studydays.sources.archive import Archive
 from studydays.sources.folders import list_archive, list_raw_folder
 from studydays.sources.manifest import Selection
+from studydays.sources.tables import SCHEMAS
+from studydays.workspace import save_table, unique_name
+
+ACCOUNTS_FOLDER = ".accounts"
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -24,6 +30,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--archive-table", help="Parquet table with the path, size_bytes and content of each file")
     add("--raw-dir", help="one folder of raw files, for one --study, --subject and --data-type")
 
+    add = parser.add_argument_group("the rest of an --archive-table").add_argument
+    add("--piece-table", help="Parquet table with the path, piece_no and content of the pieces of large files")
+    add("--folder-table", help="Parquet table with the path of each folder that holds no file")
+
     add = parser.add_argument_group("selection (default: everything with consent)").add_argument
     add("--study", dest="studies", nargs="+", default=[], metavar="STUDY")
     add("--subject", dest="subjects", nargs="+", default=[], metavar="SUBJECT")
@@ -53,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     add = parser.add_mutually_exclusive_group().add_argument
     add("--missingness", nargs="*", choices=FREQUENCIES, metavar="FREQUENCY", help="report the share of empty bins")
     add("--only-changes", action="store_true", help="redo only what has changed since the last such run, per zone")
+    add("--explain", action="store_true", help="save how many reports each data folder would yield, or why none")
     return parser
 
 
@@ -61,12 +72,14 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     options = parser.parse_args(arguments)
     if not options.archive and not options.output_dir:
         parser.error("--archive-table and --raw-dir need --output-dir")
+    if (options.piece_table or options.folder_table) and not options.archive_table:
+        parser.error("--piece-table and --folder-table need --archive-table")
     if options.raw_dir:
         options.start_date = options.start_date or DEFAULT_START_DATE
     if options.start_date and not len(options.studies) == len(options.subjects) == len(options.data_types) == 1:
         parser.error("--start-date and --raw-dir need exactly one --study, --subject and --data-type")
-    if options.start_date and (options.only_changes or options.missingness is not None):
-        parser.error("--missingness and --only-changes follow the consent sheets, and take no start date")
+    if options.start_date and (options.only_changes or options.explain or options.missingness is not None):
+        parser.error("--missingness, --only-changes and --explain follow the consent sheets, and take no start date")
     options.per_zone = options.per_zone or not options.output_dir
     options.selection = _from_options(Selection, options)
     try:
@@ -80,15 +93,30 @@ def _from_options(kind: type, options: argparse.Namespace):
     return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
 
 
+def open_archive(spark: SparkSession, options: argparse.Namespace) -> Archive | DataFrame:
+    def table(path: str | None, name: str) -> DataFrame:
+        return spark.read.parquet(path) if path else spark.createDataFrame([], SCHEMAS[name])
+
+    if options.archive:
+        return list_archive(spark, options.archive, options.selection)
+    if options.raw_dir:
+        return list_raw_folder(spark, options.raw_dir, *options.studies, *options.subjects, *options.data_types)
+    files = spark.read.parquet(options.archive_table)
+    if not (options.piece_table or options.folder_table):
+        return files
+    pieces, folders = table(options.piece_table, "archive_file_pieces"), table(options.folder_table, "archive_folders")
+    return Archive.tree(files, pieces, folders)
+
+
+def explain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Save and return the account of all selected sources."""
+    path = f"{options.output_dir or options.archive}/{ACCOUNTS_FOLDER}/{unique_name('sources')}"
+    return save_table(account_for_sources(open_archive(spark, options), options.settings), path)
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> Run | None:
     """The outcome of the run, or None if only changes were asked for and there are none."""
-    scope = (*options.studies, *options.subjects, *options.data_types)
-    if options.archive:
-        archive = list_archive(spark, options.archive, options.selection)
-    elif options.raw_dir:
-        archive = list_raw_folder(spark, options.raw_dir, *scope)
-    else:
-        archive = spark.read.parquet(options.archive_table)
+    archive, scope = open_archive(spark, options), (*options.studies, *options.subjects, *options.data_types)
     output_dir, settings = options.output_dir or options.archive, options.settings
     if options.start_date:
         return report_one_subject(archive, output_dir, *scope, options.start_date, settings, options.rejects_dir)
@@ -103,6 +131,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> Run | None:
 def main() -> None:
     options = parse_options()
     try:
+        if options.explain:
+            explain(build_session(), options).groupBy("outcome").count().orderBy("outcome").show()
+            return
         outcome = run(build_session(), options)
     except (ValueError, FileNotFoundError) as error:
         raise SystemExit(f"studydays: {error}") from None

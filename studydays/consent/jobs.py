@@ -10,6 +10,7 @@ from studydays.consent.sheets import scan_sheets, sheet_dates
 from studydays.keys import SERIES, SUBJECT
 from studydays.phone.summaries import motion_daily
 from studydays.sinks.stored_table import StoredTable
+from studydays.sources.archive import Archive
 from studydays.sources.rejects import rejected
 from studydays.sources.tables import DEVICE_TABLES, count_by_clock, pool_hours, read_table
 from studydays.workspace import new_folder, save_table
@@ -25,8 +26,8 @@ def consent_sheet_scan(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def consent_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each subject of the archive may be processed, and if not, why."""
-    archive = read_table(spark, data_dir, "archive_files")
-    return eligibility(archive, scan_sheets(archive))
+    archive = Archive.of(read_table(spark, data_dir, "archive_files"))
+    return eligibility(archive.listing, scan_sheets(archive))
 
 
 def merge_consent_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

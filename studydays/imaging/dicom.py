@@ -4,7 +4,6 @@ Tasks walk each file's elements up to the pixel data, which is never read, and h
 to Spark as text.
 """
 
-import io
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -52,6 +51,7 @@ _META_GROUP = 0x0002
 _ITEM_GROUP = 0xFFFE
 _TRANSFER_SYNTAX = (0x0002, 0x0010)
 _ROWS = (0x0028, 0x0010)
+_CHUNK_BYTES = 1 << 20
 _PIXEL_DATA = (0x7FE0, 0x0010)
 _DELIMITERS = {(0xFFFE, 0xE00D), (0xFFFE, 0xE0DD)}
 _UNDEFINED_LENGTH = 0xFFFFFFFF
@@ -102,22 +102,30 @@ def read_header(path: str, stream: BinaryIO) -> Iterator[dict]:
 
 
 def _wanted_elements(stream: BinaryIO) -> Iterator[tuple[tuple[int, int], bytes]]:
-    """The top-level elements listed in ``TAGS``. Everything inside sequences is stepped over."""
+    """The top-level elements listed in ``TAGS``. Everything inside sequences is stepped over.
+
+    The stream is only read forwards, as a file in pieces requires.
+    """
+
+    def chunks(length: int) -> Iterator[bytes]:
+        while length:
+            if not (chunk := stream.read(min(length, _CHUNK_BYTES))):
+                raise _Unreadable("cut_off")
+            length -= len(chunk)
+            yield chunk
 
     def number(width: int) -> int:
         if len(data := stream.read(width)) < width:
             raise _Unreadable("cut_off")
         return int.from_bytes(data, "little")
 
-    size = stream.seek(0, io.SEEK_END)
-    stream.seek(min(size, _PREAMBLE_BYTES))
-    if stream.read(4) != b"DICM":
-        raise _Unreadable("not_dicom" if size else "unreadable")
+    if (start := stream.read(_PREAMBLE_BYTES + 4))[_PREAMBLE_BYTES:] != b"DICM":
+        raise _Unreadable("not_dicom" if start else "unreadable")
 
     # Whether elements name their value representation, for the data set and each open sequence or item.
     explicit = [True]
-    while stream.tell() < size or len(explicit) > 1:
-        tag = number(2), number(2)
+    while (group := stream.read(2)) or len(explicit) > 1:
+        tag = int.from_bytes(group, "little"), number(2)
         if tag == _PIXEL_DATA and len(explicit) == 1:
             return
         names_vr = tag[0] == _META_GROUP or (explicit[-1] and tag[0] != _ITEM_GROUP)
@@ -128,18 +136,17 @@ def _wanted_elements(stream: BinaryIO) -> Iterator[tuple[tuple[int, int], bytes]
 
         if length == _UNDEFINED_LENGTH:
             explicit.append(explicit[-1] and vr != b"UN")
-        elif stream.tell() + length > size:
-            raise _Unreadable("cut_off")
         elif tag in _DELIMITERS and len(explicit) > 1:
             explicit.pop()
         elif tag in TAGS and len(explicit) == 1:
-            yield tag, stream.read(length)
+            yield tag, b"".join(chunks(length))
         elif tag == _TRANSFER_SYNTAX:
-            if (syntax := _text(stream.read(length))) in _BIG_ENDIAN_OR_DEFLATED:
+            if (syntax := _text(b"".join(chunks(length)))) in _BIG_ENDIAN_OR_DEFLATED:
                 raise _Unreadable("unsupported_encoding")
             explicit[0] = syntax != _IMPLICIT_LITTLE_ENDIAN
         else:
-            stream.seek(length, io.SEEK_CUR)
+            for _ in chunks(length):
+                pass
 
 
 def _text(value: bytes) -> str:

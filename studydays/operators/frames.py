@@ -26,6 +26,13 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return rows.join(table.hint("rebalance"), list(on), how)
 
 
+def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A left or semi join in which a null key matches a null key."""
+    others = {name: f"_other_{name}" for name in on}
+    alike = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in others.items()))
+    return rows.join(table.withColumnsRenamed(others), alike, how).drop(*others.values())
+
+
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters will use.
 

@@ -20,7 +20,7 @@ from studydays.operators.summaries import (
 from studydays.phone import measures, summaries, uploads
 from studydays.phone.streams import LABELLED_STREAMS, NAME_STREAMS
 from studydays.sources.rejects import accepted
-from studydays.sources.tables import read_events, read_hours, read_table
+from studydays.sources.tables import read_events, read_files, read_hours, read_table
 from studydays.workspace import materialize, new_folder, save_table
 
 
@@ -43,7 +43,7 @@ def phone_file_validation(spark: SparkSession, data_dir: str, output_dir: str |
 
 def phone_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in which a phone described itself, on the study calendar."""
-    files = uploads.phone_files(read_table(spark, data_dir, "archive_files")).where(F.col("stream") == "identifiers")
+    files = uploads.phone_files(read_files(spark, data_dir, "phone", "identifiers"))
     records = localize(accepted(uploads.scan_uploads(files, fields=uploads.IDENTIFIER_FIELDS)))
     placed = on_study_calendar(records, read_consents(spark, data_dir))
     columns = [*SUBJECT, *SECOND_COLUMNS, "device_id", *uploads.IDENTIFIER_FIELDS]

@@ -48,7 +48,7 @@ def line_details(settings: Settings) -> list[Column]:
 
 
 def phone_findings(contents: DataFrame, settings: Settings) -> Findings:
-    """Summarise each selected stream from its partition of the stored ``contents``."""
+    """Summarise each selected stream from its rows of the stored ``contents``."""
     rows = union_sources(
         summarise(from_sources(contents, *family).withColumnRenamed("source", "stream"), settings)
         for family, summarise in (_FAMILIES | (_OPEN_FAMILIES if settings.all_fields else {})).items()
@@ -102,9 +102,7 @@ def _all_radio_fields(known: Sequence[str], events: DataFrame, settings: Setting
     counts = distinct_per_second(values, [*by, "label"], ["value"]).withColumnRenamed("value", "n")
     summary = summarize(counts, by, {"counts": label_map()}).withColumnRenamed("stream", "category")
     names = {EVENT_FIELDS[column][0]: measures.RADIO_COLUMNS[column] for column in known}
-    titles = F.transform("columns", lambda field: F.coalesce(lookup(field, names), field))
-    rows = labelled_report_rows(summary, "phone", F.array())
-    return rows.withColumns({"fields": F.col("columns"), "columns": titles})
+    return labelled_report_rows(summary, "phone", F.array(), titles=names)
 
 
 def _calls(events: DataFrame, settings: Settings) -> DataFrame:

@@ -13,13 +13,15 @@ from studydays.keys import SERIES, SUBJECT
 from studydays.operators.binning import FREQUENCIES, Bins
 from studydays.operators.summaries import DAY_COLUMNS, SECOND_COLUMNS
 from studydays.phone.streams import RADIO_STREAMS
+from studydays.plans.accounting import account_for_sources
 from studydays.plans.missingness import report_missingness
 from studydays.plans.reporting import Run, report_archive, report_one_subject, report_subjects
 from studydays.plans.sync import ArchiveSync
 from studydays.settings import Settings
-from studydays.sinks.reports import cell, series_columns
+from studydays.sinks.reports import cell, dense_rows, series_columns, stored_cells
+from studydays.sources.archive import Archive
 from studydays.sources.manifest import Selection, data_files
-from studydays.sources.tables import read_table
+from studydays.sources.tables import read_table, read_tree
 from studydays.workspace import materialize, new_folder
 
 FIRST_MONTH_IN_UTC = Settings(
@@ -55,6 +57,17 @@ def summarize_archive(spark: SparkSession, data_dir: str, output_dir: str | None
     return written_reports(report_archive(archive, output_dir or new_folder(spark, "reports"), Settings(per_zone=True)))
 
 
+def summarize_archive_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``summarize_archive`` with the very large files that are kept in pieces, and with empty folders counting."""
+    tree = read_tree(spark, data_dir)
+    return written_reports(report_archive(tree, output_dir or new_folder(spark, "reports"), Settings(per_zone=True)))
+
+
+def explain_missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reports each data folder and phone stream of the whole tree yields, or why it yields none."""
+    return account_for_sources(read_tree(spark, data_dir))
+
+
 def written_reports(run: Run) -> DataFrame:
     """The files of a per-zone run, with data type and category spelt as in their names."""
     return _listed(run.files, "day_from", "day_to", "n_rows", "empty_days")
@@ -92,8 +105,8 @@ def summarize_selection(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def summarize_subject(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report on the phone data of the subject with the most phone files, without consulting consent."""
-    archive = read_table(spark, data_dir, "archive_files")
-    uploads = data_files(archive, "phone").dropna(subset="stream").groupBy(*SUBJECT).count()
+    archive = Archive.of(read_table(spark, data_dir, "archive_files"))
+    uploads = data_files(archive.listing, "phone").dropna(subset="stream").groupBy(*SUBJECT).count()
     output_dir = output_dir or new_folder(spark, "reports")
     if heaviest := uploads.orderBy(F.desc("count"), *SUBJECT).first():
         run = report_one_subject(archive, output_dir, heaviest.study, heaviest.subject, "phone")
@@ -110,14 +123,14 @@ def phone_reports(spark: SparkSession, data_dir: str, output_dir: str | None = N
     A day without any such measure keeps one row, with a null measure.
     """
     rows = _report(spark, data_dir, "phone", output_dir).rows.withColumnRenamed("category", "stream")
-    cells = F.arrays_zip(F.col("columns").alias("measure"), F.col("cells").cast("array<double>").alias("value"))
+    cells = stored_cells().cast("array<struct<measure: string, value: double>>")
     day = [*SUBJECT, "stream", *DAY_COLUMNS]
     return rows.select(*day, F.inline_outer(F.filter(cells, lambda entry: entry["value"] != 0)))
 
 
 def phone_identifier_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every identification record with all the fields that its subject's files hold, returned as a row per field."""
-    rows = _report(spark, data_dir, "phone", output_dir, all_fields_of=["identifiers"]).rows
+    rows = dense_rows(_report(spark, data_dir, "phone", output_dir, all_fields_of=["identifiers"]).rows)
     fields = F.inline_outer(F.arrays_zip(F.col("columns").alias("field"), F.col("cells").alias("value")))
     return rows.select(*SUBJECT, F.col("file").alias("path"), *SECOND_COLUMNS, fields)
 
@@ -125,9 +138,10 @@ def phone_identifier_reports(spark: SparkSession, data_dir: str, output_dir: str
 def phone_radio_field_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily distinct counts of every column that Bluetooth and Wi-Fi files hold, returned as a row per field."""
     run = _report(spark, data_dir, "phone", output_dir, all_fields_of=RADIO_STREAMS)
-    rows = run.rows.withColumnRenamed("category", "stream")
-    counts = F.arrays_zip("fields", "columns", F.col("cells").cast("array<bigint>"))
-    with_fields = rows.join(rows.where(F.size("fields") == 0).select(*SERIES).distinct(), SERIES, "left_anti")
+    rows = dense_rows(run.rows).withColumnRenamed("category", "stream")
+    counts = F.arrays_zip("labels.label", "columns", F.col("cells").cast("array<bigint>"))
+    labelled = run.rows.where(F.size("label_cells") > 0).select(*SUBJECT, F.col("category").alias("stream")).distinct()
+    with_fields = rows.join(labelled, SERIES, "left_semi")
     return with_fields.select(*SERIES, *DAY_COLUMNS, F.inline_outer(counts).alias("field", "measure", "n"))
 
 
@@ -153,7 +167,7 @@ def behav_reports(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def eye_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Eye-tracking videos and recordings per day, returned as a row per task with files."""
     rows = _report(spark, data_dir, "mri_eye", output_dir).rows
-    cells = F.arrays_zip(F.col("columns").alias("task"), F.col("cells").try_cast("array<bigint>").alias("n_files"))
+    cells = stored_cells().try_cast("array<struct<task: string, n_files: bigint>>")
     tasks = F.filter(cells, lambda entry: (entry["task"] != "session_id") & (entry["n_files"] > 0))
     return rows.select(*_REPORT_ROW, _session_id(), F.inline_outer(tasks))
 

@@ -12,11 +12,12 @@ from studydays.keys import SUBJECT
 from studydays.operators.binning import Bins, missingness
 from studydays.operators.frames import union_sources
 from studydays.phone.streams import SUPPORTED_STREAMS
-from studydays.plans.reading import read_contents
-from studydays.plans.reporting import OPENED_TYPES, Run, chosen_types, eligible_subjects, save_rejects, selected_files
+from studydays.plans.reading import contents_table, read_contents
+from studydays.plans.reporting import OPENED_TYPES, Run, check_consents, chosen_types, save_rejects, selected_files
 from studydays.sessions import names
 from studydays.settings import Settings
 from studydays.sinks.reports import renamed, write_missingness
+from studydays.sources.archive import Archive
 from studydays.sources.rejects import REJECTS, accepted, from_sources, rejected
 from studydays.workspace import materialize
 from studydays.wrist import exports, forms
@@ -32,7 +33,7 @@ _SESSION_FILES = {
 
 
 def report_missingness(
-    archive: DataFrame,
+    archive: Archive | DataFrame,
     output_dir: str,
     settings: Settings = Settings(),
     bins: Bins = Bins(),
@@ -44,12 +45,13 @@ def report_missingness(
     hour too. The ``rows`` of the result are the percentages, with each series' ``n_events``.
     """
     settings = replace(settings, per_second=True, keep_repeated_hour=True, per_zone=False, all_fields=False)
-    consents, sheet_rejects = eligible_subjects(archive, settings)
-    files, data_types = selected_files(archive, consents, settings), chosen_types(settings)
-    events, rejects = [], [sheet_rejects]
+    archive = Archive.of(archive, settings.selection)
+    cohort = check_consents(archive, settings)
+    files, data_types = selected_files(archive, cohort.consents, settings), chosen_types(settings)
+    events, rejects = [], [cohort.rejects]
 
     if opened := [name for name in data_types if name in OPENED_TYPES]:
-        contents = read_contents(files, opened, settings)
+        contents = read_contents(files, opened, settings, contents_table(cohort.statuses.sparkSession, settings))
         second = F.unix_date("local_date").cast("long") * DAY + F.col("second_of_day") - F.col("offset_sec")
         counted = contents.withColumn("ts", F.timestamp_seconds(second))
         headers, records = stored_headers(contents), forms.stored_forms(contents, settings.site_tz)
@@ -62,7 +64,7 @@ def report_missingness(
         ]
         rejects += map(rejected, (from_sources(contents, REJECTS), headers, records))
     for name in (name for name in data_types if name in _SESSION_FILES):
-        sessions = _SESSION_FILES[name](files, settings.site_tz)
+        sessions = _SESSION_FILES[name](files.where(F.col("data_type") == name).listing, settings.site_tz)
         events.append(_events(accepted(sessions), name, F.col("category")))
         rejects.append(rejected(sessions))
 

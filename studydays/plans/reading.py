@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studydays.functions import clock
@@ -16,73 +16,117 @@ from studydays.phone.reports import chosen_streams, line_details, report_fields
 from studydays.phone.streams import COUNTED_STREAMS, ROW_STREAMS, SUPPORTED_STREAMS
 from studydays.phone.uploads import TIME_HEADER
 from studydays.settings import Settings
-from studydays.sources.contents import Reader
-from studydays.sources.manifest import data_files, folder_on
+from studydays.sources.archive import Archive
+from studydays.sources.contents import Batch, Reader
+from studydays.sources.json_blocks import DOCUMENT, json_reader
+from studydays.sources.manifest import folder_on, is_data_file, with_names, with_places
+from studydays.sources.pieces import piece_blocks
 from studydays.sources.rejects import REJECTS, rejected, tally
 from studydays.sources.text_files import bind_headers, block_reader, read_blocks
-from studydays.workspace import materialize
+from studydays.workspace import PlannedTable, run_together
 from studydays.wrist import exports, forms
 
+_BATCHES_AT_ONCE = 4
 
-def read_contents(archive: DataFrame, data_types: Sequence[str], settings: Settings) -> DataFrame:
-    """Open each file that the ``data_types`` need once, and store what their summaries need of it.
 
-    Good lines are counted as ``n`` per owner, time slot and the fields that their measures use, in the tasks that
-    read them. An image or form is one row with its ``file`` and a JSON ``document``. The table is partitioned by
-    ``source``: a phone stream, another data type, or ``rejects`` for the only rows that keep their raw text.
+def contents_table(spark: SparkSession, settings: Settings) -> PlannedTable:
+    """What the summaries need of the files, by ``source``: a phone stream, another data type, or ``rejects``.
+
+    Good lines are counted as ``n`` per batch of files, owner, time slot and the fields that their measures use. An
+    image is one row with its ``file`` and a JSON ``document``, and a form one or more. Only rejects keep their text.
     """
-    data_type, stream, streams = F.col("data_type"), F.col("stream"), chosen_streams(settings)
-    is_upload = stream.isin([name for name in streams if name in ROW_STREAMS]) & uploads.name_fault().isNull()
+    columns = [
+        *(f"{name} string" for name in settings.owner),
+        "source string, local_date date, offset_sec int, second_of_day int, n bigint",
+        "path string, line_no bigint, reason string, line string",
+        "file string, document string, first_record bigint, device_id string",
+        "named_values array<struct<field: string, value: string>>",
+        *(f"{name} {kind}" for name, (_, kind) in report_fields(settings).items()),
+    ]
+    return PlannedTable(spark, "contents", ", ".join(columns))
+
+
+def read_contents(archive: Archive, data_types: Sequence[str], settings: Settings, into: PlannedTable) -> DataFrame:
+    """Open each file that the ``data_types`` need once, count its lines in that task, and fill a ``contents_table``."""
+    data_type, streams = F.col("data_type"), [name for name in chosen_streams(settings) if name in ROW_STREAMS]
+    is_upload = F.col("stream").isin(streams) & uploads.name_fault().isNull()
     rules = {"phone": is_upload, "actigraphy": exports.is_export(), "mri": is_image(), "surveys": forms.is_json()}
     is_wanted = F.lit(False)
     for name in data_types:
         is_wanted |= (data_type == name) & rules[name]
+    wanted, is_export = archive.where(is_data_file() & is_wanted), data_type == "actigraphy"
 
-    readers = {
-        "phone": block_reader(header=True),
-        "actigraphy": partial(_read_samples, block_reader(skip_lines=exports.PREAMBLE_LINES)),
-        "mri": _read_image,
-        "surveys": _read_form,
-    }
-    kept, fields = ["zone", "data_type", *uploads.ORIGIN], report_fields(settings)
-    blocks = read_blocks(data_files(archive).where(is_wanted), kept, partial(_read_any, readers), "document string")
+    def stream(batch: Batch) -> None:
+        blocks = read_blocks(batch.files, ["path"], _any_reader(), DOCUMENT, workload=batch.workload)
+        into.add(_counted(blocks, settings))
+
+    def stitch(batch: Batch) -> None:
+        as_upload = {"header": F.lit(TIME_HEADER), "document": F.lit(None).cast("string")}
+        into.add(_counted(piece_blocks(batch.files, exports.PREAMBLE_LINES).withColumns(as_upload), settings))
+
+    def opened() -> None:
+        steps = [partial(stream, batch) for batch in wanted.fetch() + wanted.where(~is_export).fetch_pieces()]
+        steps += [partial(stitch, batch) for batch in wanted.where(is_export).fetch_pieces()]
+        run_together(into.rows.sparkSession, *steps, at_once=_BATCHES_AT_ONCE)
+
+    def unopened() -> None:
+        if {"phone", "actigraphy"} & set(data_types):
+            into.add(_unopened(archive.where(data_type.isin(list(data_types))), settings))
+
+    run_together(into.rows.sparkSession, opened, unopened)
+    into.finish()
+    return into.rows
+
+
+def _counted(blocks: DataFrame, settings: Settings) -> DataFrame:
+    stream, fields, has_document = F.col("stream"), report_fields(settings), F.col("document").isNotNull()
+    placed = with_names(with_places(blocks)).withColumn("first_record", F.when(has_document, F.col("first_line")))
     on_watch = clock.to_instant(clock.parse_wrist_time(F.col("ts")), settings.site_tz)
     on_phone = clock.to_instant(clock.parse_phone_time(F.col("ts")), settings.input_tz)
-    instant = F.when(data_type == "phone", on_phone).otherwise(on_watch)
-    bound = bind_headers(blocks, uploads.headers_of(fields), [TIME_HEADER])
-    lines = uploads.judge_lines(bound, instant, fields)
+    instant = F.when(F.col("data_type") == "phone", on_phone).otherwise(on_watch)
+    lines = uploads.judge_lines(bind_headers(placed, uploads.headers_of(fields), [TIME_HEADER]), instant, fields)
 
-    has_document = F.col("document").isNotNull()
     file = F.when(has_document | (stream == "identifiers"), F.col("path")).alias("file")
-    detail = F.when(has_document | ~stream.isin(*COUNTED_STREAMS), F.struct(file, "document", *line_details(settings)))
-    parts = [lines.where(has_document | F.col("ts").isNotNull() | F.col("reason").isNotNull())]
-    if "phone" in data_types:
-        files = uploads.phone_files(archive, settings.input_tz)
-        parts.append(uploads.unopened(files.where(stream.isin(streams) | ~stream.isin(SUPPORTED_STREAMS))))
-    if "actigraphy" in data_types:
-        parts.append(rejected(exports.export_files(archive, settings.site_tz)))
+    details = F.struct(file, "document", "first_record", *line_details(settings))
+    telling = lines.where(has_document | F.col("ts").isNotNull() | F.col("reason").isNotNull())
+    return _tallied(telling, settings, F.when(has_document | ~stream.isin(*COUNTED_STREAMS), details))
 
-    source = F.when(F.col("reason").isNotNull(), REJECTS).otherwise(F.coalesce(stream, data_type))
-    placed = settings.localize(union_sources(parts)).withColumn("source", source)
-    return materialize(tally(placed, [*settings.owner, "source", *settings.slot], detail), "contents", by=["source"])
 
+def _unopened(archive: Archive, settings: Settings) -> DataFrame:
+    """Files that are events by their names alone, and those that their names rule out."""
+    listing, stream = archive.listing, F.col("stream")
+    files = uploads.phone_files(listing, settings.input_tz)
+    on_phones = uploads.unopened(files.where(stream.isin(chosen_streams(settings)) | ~stream.isin(SUPPORTED_STREAMS)))
+    misnamed = rejected(exports.export_files(listing, settings.site_tz)).withColumn("data_type", F.lit("actigraphy"))
+    return _tallied(union_sources([on_phones, misnamed]), settings)
 
-def _read_any(readers: Mapping[str, Reader], path: str, stream: BinaryIO) -> Iterator[dict]:
-    return readers[folder_on(path, "data_type")](path, stream)
 
+def _tallied(events: DataFrame, settings: Settings, detail: Column | None = None) -> DataFrame:
+    """Sorted by source, so that each summary's scan skips the rows of the others."""
+    source = F.when(F.col("reason").isNotNull(), REJECTS).otherwise(F.coalesce("stream", "data_type"))
+    placed = settings.localize(events).withColumn("source", source)
+    return tally(placed, [*settings.owner, "source", *settings.slot], detail).sortWithinPartitions("source")
 
-def _read_samples(read_lines: Reader, path: str, stream: BinaryIO) -> Iterator[dict]:
-    """A watch export has no header. Its time comes first, so it reads like a file with that one column."""
-    return (block | {"header": TIME_HEADER} for block in read_lines(path, stream))
 
+def _any_reader() -> Reader:
+    readers = {
+        "phone": block_reader(header=True),
+        "actigraphy": partial(_read_headless, block_reader(skip_lines=exports.PREAMBLE_LINES)),
+        "mri": _read_image,
+        "surveys": partial(_read_headless, json_reader()),
+    }
+    return partial(_read_any, readers)
 
-def _read_image(path: str, stream: BinaryIO) -> Iterator[dict]:
-    return (_as_document(json.dumps(tags)) for tags in read_header(path, stream))
 
+def _read_any(readers: Mapping[str, Reader], path: str, stream: BinaryIO) -> Iterator[dict]:
+    return readers[folder_on(path, "data_type")](path, stream)
 
-def _read_form(path: str, stream: BinaryIO) -> Iterator[dict]:
-    yield _as_document(stream.read().decode("utf-8-sig", errors="replace"))
 
+def _read_headless(read: Reader, path: str, stream: BinaryIO) -> Iterator[dict]:
+    """Exports and forms have no header. An export's time comes first, so it reads like a file with that one column."""
+    return (block | {"header": TIME_HEADER} for block in read(path, stream))
 
-def _as_document(text: str) -> dict:
-    return {"readable": True, "is_first": True, "header": TIME_HEADER, "text": "", "document": text}
+
+def _read_image(path: str, stream: BinaryIO) -> Iterator[dict]:
+    for tags in read_header(path, stream):
+        yield {"readable": True, "is_first": True, "header": TIME_HEADER, "text": "", "document": json.dumps(tags)}

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studydays.consent.gate import early_filter, eligibility
+from studydays.consent.gate import eligibility
 from studydays.consent.sheets import scan_sheets
 from studydays.imaging.reports import imaging_findings
 from studydays.keys import SUBJECT
@@ -18,13 +18,14 @@ from studydays.operators.calendar import append_empty_days, in_day_range, number
 from studydays.operators.frames import single_row, union_sources
 from studydays.phone.reports import phone_findings
 from studydays.phone.streams import SUPPORTED_STREAMS
-from studydays.plans.reading import read_contents
+from studydays.plans.reading import contents_table, read_contents
 from studydays.sessions.reports import behav_findings, eye_findings, interview_findings, physio_findings
 from studydays.settings import Settings
-from studydays.sinks.reports import ReportFolder, renamed, series_columns
-from studydays.sources.manifest import data_files, segment, under_folders
+from studydays.sinks.reports import ROW_SCHEMA, ReportFolder, renamed, report_lines, series_columns
+from studydays.sources.archive import Archive
+from studydays.sources.manifest import is_data_file
 from studydays.sources.rejects import REJECTS, from_sources, rejected
-from studydays.workspace import materialize, new_folder, run_together, save_table, unique_name
+from studydays.workspace import PlannedTable, materialize, run_together, save_table, unique_name
 from studydays.wrist.exports import actigraphy_findings
 from studydays.wrist.forms import watch_swap_findings
 
@@ -62,29 +63,49 @@ class Run(NamedTuple):
     rejects: DataFrame
 
 
+class Cohort(NamedTuple):
+    """The ``status`` of each selected subject, and the ``rejects`` of the consent sheets."""
+
+    statuses: DataFrame
+    rejects: DataFrame
+
+    @property
+    def consents(self) -> DataFrame:
+        """The ``consent_date`` of each subject who may be processed."""
+        return self.statuses.where(F.col("status") == "eligible").select(*SUBJECT, "consent_date")
+
+
+class Summaries(NamedTuple):
+    """Stored report ``rows`` without empty days, their number, their reports' ``lines``, and what was set aside."""
+
+    rows: DataFrame
+    n_rows: int
+    lines: DataFrame
+    rejects: list[DataFrame]
+
+
 def report_archive(
-    archive: DataFrame, output_dir: str, settings: Settings = Settings(), rejects_dir: str | None = None
+    archive: Archive | DataFrame, output_dir: str, settings: Settings = Settings(), rejects_dir: str | None = None
 ) -> Run:
     """Report on every selected subject whom the archive's consent sheets make eligible.
 
     Running it again, also after a stop, leaves the same files.
     """
-    consents, sheet_rejects = eligible_subjects(archive, settings)
-    return report_subjects(archive, consents, output_dir, settings, rejects_dir, sheet_rejects)
+    archive = Archive.of(archive, settings.selection)
+    cohort = check_consents(archive, settings)
+    return report_subjects(archive, cohort.consents, output_dir, settings, rejects_dir, cohort.rejects)
 
 
-def eligible_subjects(archive: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """The ``consent_date`` of each selected subject who may be processed, and what is wrong with the sheets."""
+def check_consents(archive: Archive, settings: Settings) -> Cohort:
+    """Read the selected studies' sheets, and no other file, to decide whose data may be processed."""
     _check(settings)
-    selection, zone = settings.selection, settings.consent_zone
-    sheets = scan_sheets(archive.where(selection.admits() & under_folders([zone], selection.studies)), zone)
-    cohort = archive.where(replace(selection, data_types=(), streams=()).admits())
-    eligible = eligibility(cohort, sheets, zone).where(F.col("status") == "eligible")
-    return materialize(eligible.select(*SUBJECT, "consent_date"), "consents"), rejected(sheets)
+    people = archive.where(replace(settings.selection, data_types=(), streams=()).admits())
+    sheets = scan_sheets(people, settings.consent_zone)
+    return Cohort(materialize(eligibility(people.listing, sheets, settings.consent_zone), "consents"), rejected(sheets))
 
 
 def report_one_subject(
-    archive: DataFrame,
+    archive: Archive | DataFrame,
     output_dir: str,
     study: str,
     subject: str,
@@ -101,14 +122,15 @@ def report_one_subject(
         raise ValueError(f"The start date must be YYYY-MM-DD, not {start_date!r}")
     first_date = datetime.date.fromisoformat(start_date)
     selection = replace(settings.selection, studies=[study], subjects=[subject], data_types=[data_type])
-    if data_files(selection.data_in(archive)).isEmpty():
+    archive = Archive.of(archive, selection)
+    if archive.where(selection.admits() & is_data_file()).listing.isEmpty():
         raise FileNotFoundError(f"No {data_type} files for subject {subject} of study {study}")
-    start = single_row(archive.sparkSession, study=study, subject=subject, consent_date=first_date)
+    start = single_row(archive.entries.sparkSession, study=study, subject=subject, consent_date=first_date)
     return report_subjects(archive, start, output_dir, replace(settings, selection=selection), rejects_dir)
 
 
 def report_subjects(
-    archive: DataFrame,
+    archive: Archive | DataFrame,
     consents: DataFrame,
     output_dir: str | ReportFolder,
     settings: Settings = Settings(),
@@ -117,44 +139,66 @@ def report_subjects(
 ) -> Run:
     """Report on the selected files of the subjects in ``consents``, counting days from ``consent_date``.
 
-    The contents of the archive are scanned once, and ``consents`` several times. What cannot be used is saved as
-    ``save_rejects`` describes.
+    What cannot be used is saved as ``save_rejects`` describes.
     """
-    _check(settings)
-    spark, files = archive.sparkSession, selected_files(archive, consents, settings)
+    spark = consents.sparkSession
     folder = ReportFolder(spark, output_dir) if isinstance(output_dir, str) else output_dir
-    data_types, rows_dir = chosen_types(settings), new_folder(spark, "report-rows")
-    layouts, rejects = [], [] if earlier_rejects is None else [earlier_rejects]
+    rows, n_rows, lines, rejects = summarize_subjects(Archive.of(archive, settings.selection), consents, settings)
+    save = partial(save_rejects, output_dir=folder.path, rejects_dir=rejects_dir)
 
-    def summarise(data_type: str, source: DataFrame) -> None:
+    def the_rest() -> tuple[DataFrame, DataFrame]:
+        unusable = save(rejects if earlier_rejects is None else [earlier_rejects, *rejects])
+        filled = append_empty_days(rows, series_columns(rows))
+        return filled.where(in_day_range(settings.day_from, settings.day_to)), unusable
+
+    write = partial(folder.write_lines, lines, settings.naming, n_rows)
+    written, (held, unusable) = run_together(spark, write, the_rest)
+    if folder.n_renamed:
+        unusable = unusable.unionByName(save([rejected(renamed(written))]))
+    return Run(written, held, unusable)
+
+
+def summarize_subjects(archive: Archive, consents: DataFrame, settings: Settings) -> Summaries:
+    """Summarise each selected data type, side by side. Only the needed files are read, and ``consents`` often."""
+    _check(settings)
+    spark, files, rejects = consents.sparkSession, selected_files(archive, consents, settings), []
+    opened, named = ([name for name in chosen_types(settings) if name in kind] for kind in (OPENED_TYPES, NAMED_TYPES))
+    table = PlannedTable(spark, "report-rows", ", ".join([*(f"{name} string" for name in settings.owner), ROW_SCHEMA]))
+
+    def plan(data_type: str, source: DataFrame) -> DataFrame:
         found = DATA_TYPES[data_type](source, settings)
-        dated = number_days(found.rows, consents).drop("local_date", "consent_date")
-        layouts.append(save_table(dated, f"{rows_dir}/{data_type}"))
         if found.rejects is not None:
             rejects.append(found.rejects)
+        return number_days(found.rows, consents).drop("local_date", "consent_date")
 
-    def open_files() -> None:
-        if opened := [name for name in data_types if name in OPENED_TYPES]:
-            contents = read_contents(files, opened, settings)
-            rejects.append(rejected(from_sources(contents, REJECTS)))
-            run_together(spark, *(partial(summarise, name, contents) for name in opened))
+    def summarise(data_type: str, source: DataFrame) -> None:
+        table.add(plan(data_type, source))
 
-    run_together(spark, open_files, *(partial(summarise, name, files) for name in data_types if name in NAMED_TYPES))
-    rows = spark.read.schema(union_sources(layouts).schema).parquet(*(f"{rows_dir}/{name}" for name in data_types))
-    save = partial(save_rejects, output_dir=folder.path, rejects_dir=rejects_dir)
-    written, unusable = run_together(spark, partial(folder.write, rows, settings.naming), partial(save, rejects))
-    held = append_empty_days(rows, series_columns(rows)).where(in_day_range(settings.day_from, settings.day_to))
-    return Run(written, held, unusable.unionByName(save([rejected(renamed(written))])))
+    def by_contents() -> None:
+        # The widest plan is built while the files are being read. The others store tables on their way, and must wait.
+        contents = contents_table(spark, settings)
+        early = [partial(plan, name, contents.rows) for name in opened if name == "phone"]
+        _, *planned = run_together(spark, partial(read_contents, files, opened, settings, contents), *early)
+        rejects.append(rejected(from_sources(contents.rows, REJECTS)))
+        later = [partial(summarise, name, contents.rows) for name in opened if name != "phone"]
+        run_together(spark, *(partial(table.add, rows) for rows in planned), *later)
+
+    def by_names_then_lines() -> DataFrame:
+        for name in named:
+            summarise(name, files.where(F.col("data_type") == name).listing)
+        return report_lines(table.rows, settings.naming)
+
+    lines, *_ = run_together(spark, by_names_then_lines, *([by_contents] if opened else []))
+    return Summaries(table.rows, table.finish(), lines, rejects)
 
 
 def chosen_types(settings: Settings) -> list[str]:
     return list(dict.fromkeys(settings.selection.data_types or DATA_TYPES))
 
 
-def selected_files(archive: DataFrame, consents: DataFrame, settings: Settings) -> DataFrame:
+def selected_files(archive: Archive, consents: DataFrame, settings: Settings) -> Archive:
     """The part of the archive that is selected and belongs to the subjects in ``consents``."""
-    selected = settings.selection.data_in(archive).withColumns({name: segment(name) for name in SUBJECT})
-    return selected.transform(early_filter(consents))
+    return archive.where(settings.selection.admits()).among(consents.select(*SUBJECT))
 
 
 def save_rejects(rejects: Sequence[DataFrame], output_dir: str, rejects_dir: str | None) -> DataFrame:

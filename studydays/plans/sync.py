@@ -6,15 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studydays.consent.gate import early_filter
+from studydays.functions.text import non_blank
 from studydays.keys import SUBJECT
-from studydays.plans.reporting import Run, eligible_subjects, report_subjects
+from studydays.plans.reporting import Run, check_consents, report_subjects
 from studydays.settings import Settings
 from studydays.sinks.files import set_aside
 from studydays.sinks.reports import ReportFolder
 from studydays.sinks.stored_table import StoredTable
-from studydays.sources.manifest import data_files
-from studydays.workspace import materialize
+from studydays.sources.archive import Archive
+from studydays.sources.manifest import PLACES, is_data_file
+from studydays.workspace import Totals, materialize
 
 STATE_FOLDER = ".sync"
 
@@ -45,18 +46,23 @@ class ArchiveSync:
         self._seen = StoredTable(spark, f"{output_dir}/{STATE_FOLDER}/files", SOURCE)
         self._reports = StoredTable(spark, f"{output_dir}/{STATE_FOLDER}/reports", SOURCE)
 
-    def run(self, archive: DataFrame, rejects_dir: str | None = None) -> Synced:
-        """Redo the reports of changed sources. Those whose data or consent is gone are moved to ``.superseded``."""
-        consents, sheet_rejects = eligible_subjects(archive, self._settings)
+    def run(self, archive: Archive | DataFrame, rejects_dir: str | None = None) -> Synced:
+        """Redo the reports of changed sources. Those whose data or consent is gone are moved to ``.superseded``.
+
+        Changes are found on paths, sizes and times. The only bytes read are the consent sheets and changed sources.
+        """
+        archive = Archive.of(archive, self._settings.selection)
+        cohort = check_consents(archive, self._settings)
         sources = {"datatype": F.col("data_type"), "stream": F.coalesce("stream", F.lit(""))}
-        files = data_files(self._settings.selection.data_in(archive)).withColumns(sources)
-        current = materialize(files.join(consents, SUBJECT).select(*_FILE), "current-files")
-        changed = materialize(_differing_sources(current, self._seen.read()), "changed-sources")
+        files = archive.where(self._settings.selection.admits() & is_data_file()).listing.withColumns(sources)
+        current = materialize(files.join(cohort.consents, SUBJECT).select(*_FILE), "current-files")
+        totals = Totals(n_sources=F.count("*"))
+        changed = materialize(_differing_sources(current, self._seen.read()), "changed-sources", totals=totals)
         before, run = self._reports.read(), None
 
-        if before is None or not changed.isEmpty():
-            unread = files.transform(early_filter(changed, SOURCE)).select(*archive.columns)
-            run = report_subjects(unread, consents, self._folder, self._settings, rejects_dir, sheet_rejects)
+        if before is None or totals["n_sources"]:
+            unread = archive.among(changed.withColumn("stream", non_blank("stream")).toDF(*PLACES))
+            run = report_subjects(unread, cohort.consents, self._folder, self._settings, rejects_dir, cohort.rejects)
             stream = F.when(F.col("datatype") == "phone", F.col("category")).otherwise("")
             written = run.files.withColumn("stream", stream)
             if before is not None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from py4j.java_gateway import java_import
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -18,12 +19,20 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The archive job alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan anew after each of its stages, for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# PySpark asks for these by their short names for most expressions, which without an import searches a dozen packages.
+_OFTEN_USED_CLASSES = ("org.apache.spark.sql.functions", "org.apache.spark.api.python.PythonUtils")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("studydays").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in _OFTEN_USED_CLASSES:
+        java_import(spark._jvm, name)
+    return spark

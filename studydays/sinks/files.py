@@ -18,24 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from studydays.storage import connect, qualify
-from studydays.workspace import materialize, unique_name
+from studydays.storage import LONGEST_NAME_BYTES, connect, qualify
+from studydays.workspace import Totals, materialize, unique_name
 
 DRAFT_FOLDER = ".drafts"
 SUPERSEDED_FOLDER = ".superseded"
 
-# What common file systems allow.
-_LONGEST_NAME_BYTES = 255
-
 
 def safe_name(stem: Column, suffix: Column) -> Column:
     """The file name ``stem + suffix``, changed only if no file can have it: for a slash, a NUL or its length."""
     escaped = F.replace(F.replace(stem, F.lit("/"), F.lit("%2F")), F.lit("\0"), F.lit("%00"))
     name, shortened = F.concat(escaped, suffix), F.concat(F.substring(escaped, 1, 40), F.lit("~"), F.sha1(stem), suffix)
-    return F.when(F.octet_length(name) > _LONGEST_NAME_BYTES, shortened).otherwise(name)
+    return F.when(F.octet_length(name) > LONGEST_NAME_BYTES, shortened).otherwise(name)
 
 
-def write_files(lines: DataFrame, root: str) -> DataFrame:
+def write_files(lines: DataFrame, root: str, totals: Totals | None = None) -> DataFrame:
     """Write each ``line`` now, and return a row for each file written.
 
     The rows of a file must follow each other in one partition, and each holds ``n_lines`` lines. On the first,
@@ -45,7 +42,8 @@ def write_files(lines: DataFrame, root: str) -> DataFrame:
     """
     schema = StructType([StructField("path", StringType()), *lines.schema["about"].dataType.toNullable()])
     task = partial(_write_partition, qualify(lines.sparkSession, root))
-    written = materialize(lines.select("path", "about", "line", "n_lines").mapInArrow(task, schema), "written-files")
+    files = lines.select("path", "about", "line", "n_lines").mapInArrow(task, schema)
+    written = materialize(files, "written-files", totals=totals)
     return written.withColumn("file_name", F.substring_index("path", "/", -1))
 
 
@@ -86,7 +84,7 @@ def _claim(path: str, claims: set[str]) -> str:
         if path not in claims:
             claims.add(path)
             return path
-        numbered = f"{stem}~{number}{extension}".encode()[-_LONGEST_NAME_BYTES:]
+        numbered = f"{stem}~{number}{extension}".encode()[-LONGEST_NAME_BYTES:]
         path = posixpath.join(folder, numbered.decode(errors="ignore"))
 
 

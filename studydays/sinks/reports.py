@@ -2,9 +2,12 @@
 
 Summaries of any shape first become *report rows*, which carry the names of their ``columns`` and their
 ``cells`` as arrays of text. Reports of all data types can so be stacked and written in a single shuffle.
+
+Labels found in the data may be thousands, of which a row has few. It holds only those, as ``label_cells``. The labels
+of a whole series are gathered once, and its rows are made dense only as their lines are formatted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,17 +15,24 @@ from pyspark.sql import functions as F
 
 from studydays import storage
 from studydays.functions.numbers import rounded
-from studydays.functions.text import camel_case, csv_line, distinct_names, title_case
+from studydays.functions.text import camel_case, csv_line, distinct_names, lookup, title_case
 from studydays.keys import PER_SECOND, SUBJECT
 from studydays.operators.calendar import in_day_range
 from studydays.operators.frames import join_lookup, union_sources
 from studydays.sinks.files import remove_written, safe_name, set_aside, write_files
 from studydays.sources.folders import list_folders
-from studydays.workspace import task_count
+from studydays.workspace import Totals, task_count
 
 # The columns that every report starts with. reftime is always empty.
 STANDARD_COLUMNS = ["reftime", "day", "timeofday", "weekday", "study", "subject", "datatype", "category", "UTC_offset"]
 
+# The columns of report rows, besides those that say whose they are.
+ROW_SCHEMA = (
+    "datatype string, category string, day int, weekday int, timeofday string, UTC_offset string, file string, "
+    "columns array<string>, cells array<string>, "
+    "label_cells array<struct<label: string, title: string, cell: string>>, labels_at int, absent string"
+)
+
 # The header has no day, so it comes first.
 LINE_ORDER = ["day", "timeofday", "UTC_offset", "line"]
 
@@ -56,35 +66,83 @@ def labelled_report_rows(
     before: Sequence[str] = (),
     after: Sequence[str] = (),
     absent: int | None = 0,
+    titles: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Report rows for a summary with a ``category`` and a map of ``counts``, a column per label.
 
     The ``always`` labels come first, then the series' other labels sorted, so a subject's report does
     not depend on who else was in the run. The measures ``before`` and ``after`` frame the counts; a label that
-    is named like one of the numbers ``after`` is added to it.
+    is named like one of the numbers ``after`` is added to it. ``titles`` renames some of the other labels.
     """
-    series = [name for name in series_columns(summary) if name != "datatype"]
-    found = summary.select(*series, F.explode_outer(F.map_keys("counts")).alias("label"))
-    others = F.sort_array(F.array_except(F.collect_set("label"), F.concat(always, F.lit(list(after)))))
-    labels = found.groupBy(*series).agg(F.concat(always, others).alias("labels"))
-    alike = {name: F.col("counts")[name] for name in after}
+    counts = F.col("counts")
+    alike = {name: counts[name] for name in after}
     summary = summary.withColumns({name: F.coalesce(rounded(F.col(name) + n), name, n) for name, n in alike.items()})
-    counts = F.transform("labels", lambda label: F.coalesce(F.col("counts")[label], F.lit(absent)).cast("string"))
-    columns = F.concat(F.lit(list(before)), "labels", F.lit(list(after)))
-    cells = F.concat(F.array(*_cells(summary, before)), counts, F.array(*_cells(summary, after)))
-    return _as_rows(join_lookup(summary, labels, series), datatype, F.col("category"), columns, cells)
+    standard = F.transform(always, lambda label: F.coalesce(counts[label], F.lit(absent)).cast("string"))
+    columns = F.concat(F.lit(list(before)), always, F.lit(list(after)))
+    cells = F.concat(F.array(*_cells(summary, before)), standard, F.array(*_cells(summary, after)))
+
+    def label_cell(entry: Column) -> Column:
+        label = entry["key"]
+        title = F.coalesce(lookup(label, titles), label) if titles else label
+        return F.struct(label.alias("label"), title.alias("title"), entry["value"].cast("string").alias("cell"))
+
+    fixed = F.concat(always, F.lit(list(after))).cast("array<string>")
+    others = F.map_filter(counts, lambda label, _: ~F.array_contains(fixed, label))
+    sparse = (
+        F.transform(F.map_entries(others), label_cell).alias("label_cells"),
+        (len(before) + F.size(always)).alias("labels_at"),
+        F.lit(absent).cast("string").alias("absent"),
+    )
+    return _as_rows(summary, datatype, F.col("category"), columns.cast("array<string>"), cells, *sparse)
 
 
-def _as_rows(summary: DataFrame, datatype: str, category: Column, columns: Column, cells: Column) -> DataFrame:
+def _as_rows(
+    summary: DataFrame, datatype: str, category: Column, columns: Column, cells: Column, *more: Column
+) -> DataFrame:
     return summary.select(
         *(name for name in summary.columns if name in _PLACEMENT),
         F.lit(datatype).alias("datatype"),
         category.alias("category"),
         columns.alias("columns"),
         cells.alias("cells"),
+        *more,
     )
 
 
+def stored_cells() -> Column:
+    """The ``title`` and ``cell`` of each measure that a report row with labels holds, in no order."""
+    titles = "concat(columns, coalesce(label_cells.title, array()))"
+    cells = "concat(cells, coalesce(label_cells.cell, array()))"
+    return F.arrays_zip(F.expr(titles).alias("title"), F.expr(cells).alias("cell"))
+
+
+def dense_rows(rows: DataFrame) -> DataFrame:
+    """Report rows with all the ``labels`` of their series among their ``columns`` and ``cells``."""
+    return _with_labels(rows, _label_dictionary(rows)) if "label_cells" in rows.columns else rows
+
+
+def _label_dictionary(rows: DataFrame) -> DataFrame:
+    """The ``labels`` of each series that has any, sorted, each with its title."""
+    series = series_columns(rows)
+    found = rows.select(*series, F.inline("label_cells"))
+    return found.groupBy(*series).agg(F.expr("sort_array(collect_set(struct(label, title))) AS labels"))
+
+
+def _with_labels(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Rows of reports that cannot have labels, such as the many of motion streams, go past the join."""
+    joined = join_lookup(rows.where("labels_at IS NOT NULL"), dictionary, series_columns(rows), "left")
+    every = "map_from_arrays(labels.label, labels.title)"
+    own = "map_from_arrays(label_cells.label, label_cells.cell)"
+    cells = f"map_values(map_zip_with({every}, {own}, (label, title, cell) -> coalesce(cell, absent)))"
+    dense = joined.withColumns({"columns": _spliced("columns", "labels.title"), "cells": _spliced("cells", cells)})
+    return union_sources([rows.where("labels_at IS NULL"), dense])
+
+
+def _spliced(fixed: str, for_labels: str) -> Column:
+    parts = f"slice({fixed}, 1, labels_at), {for_labels}, slice({fixed}, labels_at + 1, size({fixed}))"
+    return F.expr(f"if(labels IS NULL, {fixed}, concat({parts}))")
+
+
 def _cells(summary: DataFrame, measures: Sequence[str]) -> list[Column]:
     types = dict(summary.dtypes)
     return [_plain_number(F.col(name)) if types[name] == "double" else F.col(name).cast("string") for name in measures]
@@ -111,9 +169,13 @@ def report_lines(rows: DataFrame, naming: Naming = Naming()) -> DataFrame:
     """Every ``line`` of every report, in no order; ``LINE_ORDER`` sorts those of a series.
 
     Empty days are added before the day bounds apply, and a series with nothing in range keeps its header.
-    ``rows`` is read twice, so it should be materialized.
+    ``rows`` is read several times, so it should be materialized.
     """
-    series = series_columns(rows)
+    series, outlines = series_columns(rows), _outlines(rows, naming)
+    if "label_cells" in rows.columns:
+        dictionary = _label_dictionary(rows)
+        rows = _with_labels(rows, dictionary)
+        outlines = outlines.join(dictionary, series, "left").withColumn("columns", _spliced("columns", "labels.title"))
     shown = {name: F.col(name).cast("string") if name in rows.columns else F.lit("") for name in STANDARD_COLUMNS}
     shown.update(datatype=camel_case(F.col("datatype")), category=camel_case(F.col("category")))
     kind = F.concat_ws("_", shown["datatype"], shown["category"], F.lit(naming.tag), F.lit(naming.period))
@@ -129,7 +191,7 @@ def report_lines(rows: DataFrame, naming: Naming = Naming()) -> DataFrame:
     after_day = [shown[name] if name in series else F.lit("") for name in STANDARD_COLUMNS[2:]]
     blanks = F.concat(F.array(*after_day), F.array_repeat(F.lit(""), F.size("columns")))
     titles = distinct_names(F.concat(F.lit(STANDARD_COLUMNS), "columns"))
-    outlines = _outlines(rows, naming).withColumns({"stem": stem, "blanks": csv_line(blanks), "titles": titles})
+    outlines = outlines.withColumns({"stem": stem, "blanks": csv_line(blanks), "titles": titles})
     folder = ["zone", *SUBJECT, "datatype", F.lit("processed")] if "zone" in series else []
     suffix = F.concat(F.lit("-day"), "day_from", F.lit("to"), "day_to", F.lit(".csv"))
     is_header = F.col("day").isNull()
@@ -149,7 +211,7 @@ def report_lines(rows: DataFrame, naming: Naming = Naming()) -> DataFrame:
 def _outlines(rows: DataFrame, naming: Naming) -> DataFrame:
     """Per series: its ``columns``, the ``empty`` days within the bounds, and the facts about its report."""
     days = rows.groupBy(*series_columns(rows)).agg(
-        F.first("columns").alias("columns"),
+        *(F.first(name).alias(name) for name in ("columns", "labels_at") if name in rows.columns),
         F.collect_set("day").alias("days"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
@@ -172,11 +234,11 @@ class ReportFolder:
 
     A report whose name shows other days than its successor's is outdated. It is removed if this run wrote it, and
     otherwise kept under ``.superseded``. Either happens only once the successor is in place, so a run that stops
-    never leaves a series without a report.
+    never leaves a series without a report. ``n_renamed`` counts the last write's files that are ``renamed``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self.path = spark, path
+        self._spark, self.path, self.n_renamed = spark, path, 0
         self._existed = storage.exists(spark, path)
         self._written: list[DataFrame] = []
 
@@ -186,18 +248,25 @@ class ReportFolder:
         ``rows`` should be materialized. Those with a ``zone`` go to ``<zone>/<study>/<subject>/<datatype>/processed``,
         others directly into the folder. ``file_name`` is the name written; see ``renamed`` for when that is not the
         ``wanted_name``.
+        """
+        return self.write_lines(report_lines(rows, naming), naming, rows.count())
+
+    def write_lines(self, lines: DataFrame, naming: Naming, n_rows: int) -> DataFrame:
+        """``write`` for the ``report_lines`` of rows whose number is known.
 
         Lines are formatted by all tasks, and those of per-second reports also sorted. The task that owns a file
         only puts its days in order and streams them out, so no report has to fit in memory.
         """
-        series = series_columns(rows)
+        series = series_columns(lines)
         # Leading with a hash lets sorts tell most series apart without comparing their names.
-        lines = report_lines(rows, naming).withColumns({"hash": _name_hash(F.col("stem")), "n_lines": F.lit(1)})
+        lines = lines.withColumns({"hash": _name_hash(F.col("stem")), "n_lines": F.lit(1)})
         order = LINE_ORDER
         if naming.period == "seconds":
             lines, order = _bundled(lines, ["hash", *series, "day"]), ["day", "bundle"]
-        spread = lines.repartition(task_count(self._spark, rows.count(), _ROWS_PER_TASK), "hash")
-        written = write_files(spread.sortWithinPartitions("hash", *series, *order), self.path)
+        n_tasks = task_count(self._spark, rows.count() if n_rows is None else n_rows, _ROWS_PER_TASK)
+        in_order = lines.repartition(n_tasks, "hash").sortWithinPartitions("hash", *series, *order)
+        totals = Totals(n_renamed=F.expr("sum(int(substring_index(path, '/', -1) != wanted_name))"))
+        written, self.n_renamed = write_files(in_order, self.path, totals), totals["n_renamed"]
         if self._written:
             remove_written(_outdated(union_sources(self._written).select("path"), written), self.path)
         if self._existed:

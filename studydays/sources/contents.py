@@ -1,10 +1,12 @@
-"""Opening the files of an archive inside tasks, whether it holds their bytes or their addresses."""
+"""Opening the files of an archive inside tasks, whether it holds their bytes, their pieces or their addresses."""
 
 import io
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
-from typing import BinaryIO
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,20 +29,58 @@ _BATCH_BYTES = 8 << 20
 _READ_AHEAD_BYTES = 64 << 10
 
 
-def read_each(files: DataFrame, keep: Sequence[str], reader: Reader, schema: str) -> DataFrame:
+class Workload(NamedTuple):
+    """The ``reading_work`` of some files together, and that of the largest."""
+
+    total: float
+    largest: float
+
+    @staticmethod
+    def aggregates() -> dict[str, Column]:
+        work = reading_work()
+        return {"total": F.sum(work), "largest": F.max(work)}
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "Workload":
+        """Measure it with a job, where it is not known already."""
+        return cls(*(work or 0 for work in files.select(*cls.aggregates().values()).first()))
+
+    @classmethod
+    def of_gzip(cls, size_bytes: float) -> "Workload":
+        return cls(size_bytes * _GZIP_RATIO, size_bytes * _GZIP_RATIO)
+
+
+class Batch(NamedTuple):
+    """Files that are ready to be opened."""
+
+    files: DataFrame
+    workload: Workload
+
+
+def is_in_pieces(files: DataFrame) -> bool:
+    return "piece_no" in files.columns
+
+
+def read_each(
+    files: DataFrame, keep: Sequence[str], reader: Reader, schema: str, workload: Workload | None = None
+) -> DataFrame:
     """Run ``reader(path, stream)`` on every file and return its records beside the ``keep`` columns.
 
+    The pieces of a file are sorted to one task and streamed through it, so a reader cannot go back in them.
     A file without content, or one that has vanished since it was listed, reads as empty. Any other
     storage error fails the task, so that Spark tries again rather than calling the file bad.
     """
-    source = "content" if "content" in files.columns else "uri"
-    wanted = files.select(*dict.fromkeys([*keep, "path", source]))
-    if source == "uri":
-        work = files.select(F.sum(reading_work())).first()[0] or 0
+    source, order = "content" if "content" in files.columns else "uri", ["piece_no"] if is_in_pieces(files) else []
+    wanted = files.select(*dict.fromkeys([*keep, "path", *order, source]))
+    if order or source == "uri":
+        work = (workload or Workload.of(files)).total
         wanted = wanted.repartition(task_count(files.sparkSession, work, BYTES_PER_TASK), "path")
     found = StructType.fromDDL(schema)
-    task = partial(_read_batches, list(keep), source, reader, to_arrow_schema(found))
-    return wanted.mapInArrow(task, StructType([*(wanted.schema[name] for name in keep), *found]))
+    result = StructType([*(wanted.schema[name] for name in keep), *found])
+    if order:
+        task = partial(_read_pieces, list(keep), reader, to_arrow_schema(result))
+        return wanted.sortWithinPartitions("path", *order).mapInArrow(task, result)
+    return wanted.mapInArrow(partial(_read_batches, list(keep), source, reader, to_arrow_schema(found)), result)
 
 
 def reading_work() -> Column:
@@ -66,11 +106,11 @@ def _read_batches(
     for batch in batches:
         owners, records, size = [], [], 0
         for index, (path, value) in enumerate(zip(batch["path"].to_pylist(), batch[source].to_pylist())):
-            with io.BytesIO(value) if source == "content" else _open(value, connect_once) as stream:
+            with io.BufferedReader(io.BytesIO(value)) if source == "content" else _open(value, connect_once) as stream:
                 for record in reader(path, stream):
                     owners.append(index)
                     records.append(record)
-                    size += sum(len(item) for item in record.values() if isinstance(item, str))
+                    size += _text_length(record)
                     if size >= _BATCH_BYTES:
                         yield assemble(batch, owners, records)
                         owners, records, size = [], [], 0
@@ -78,6 +118,44 @@ def _read_batches(
             yield assemble(batch, owners, records)
 
 
+def _read_pieces(
+    keep: list[str], reader: Reader, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    records, size = [], 0
+    for path, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("path")):
+        pieces = (next(copies) for _, copies in groupby(rows, itemgetter("piece_no")))
+        first = next(pieces)
+        joined = _Joined(piece["content"] for piece in chain([first], pieces) if piece["content"])
+        for record in reader(path, io.BufferedReader(joined, _READ_AHEAD_BYTES)):
+            records.append({name: first[name] for name in keep} | record)
+            size += _text_length(records[-1])
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(records, schema)
+                records, size = [], 0
+    if records:
+        yield pa.RecordBatch.from_pylist(records, schema)
+
+
+class _Joined(io.RawIOBase):
+    """Non-empty pieces as one stream, which holds a single piece at a time."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces, self._unread = pieces, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        unread = self._unread or memoryview(next(self._pieces, b""))
+        count = min(len(buffer), len(unread))
+        buffer[:count], self._unread = unread[:count], unread[count:]
+        return count
+
+
+def _text_length(record: dict) -> int:
+    return sum(len(item) for item in record.values() if isinstance(item, str))
+
+
 def _open(uri: str, connect_once: Callable[[str], tuple[fs.FileSystem, str]]) -> BinaryIO:
     host, path = _HOST_AND_PATH.fullmatch(uri).groups()
     filesystem, base = connect_once(f"{host}/")

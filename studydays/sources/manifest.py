@@ -1,13 +1,11 @@
 """The layout of an archive, ``<zone>/<study>/<subject>/<data_type>/raw/...``, as table columns.
 
 An archive is any DataFrame with a relative ``path``, ``size_bytes`` and ``modified_at`` per file, and
-either the file's bytes as ``content`` or its address as ``uri``.
+either the file's bytes as ``content`` or its address as ``uri``. Folders may be listed too, ending in ``/``.
 """
 
-import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +17,14 @@ _DATA_FILE = rf"\A(?:{VISIBLE_NAME}/){{4}}raw(?:/{VISIBLE_NAME})++\z"
 # Positions in a path, from 1. Phone data lies under raw/<device_id>/<stream>/, images under raw/<session_dir>/.
 _POSITIONS = dict(zone=1, study=2, subject=3, data_type=4, stage=5, device_id=6, session_dir=6, stream=7)
 
-_MAX_PREFIXES = 64
+# The folders that say whose data a file is, and of what kind. The stream is null except for phone files.
+PLACES = ["zone", "study", "subject", "data_type", "stream"]
 
 
 def segment(name: str) -> Column:
     """The named folder on ``path``, or null if the path does not go through one."""
-    head = F.substring_index("path", "/", _POSITIONS[name])
-    return F.when(head != F.col("path"), F.substring_index(head, "/", -1))
+    head = f"substring_index(path, '/', {_POSITIONS[name]})"
+    return F.expr(f"CASE WHEN {head} != path THEN substring_index({head}, '/', -1) END")
 
 
 def folder_on(path: str, name: str) -> str:
@@ -33,24 +32,48 @@ def folder_on(path: str, name: str) -> str:
     return path.split("/")[_POSITIONS[name] - 1]
 
 
+def with_places(archive: DataFrame) -> DataFrame:
+    """Add the ``PLACES`` of any path, null where it is too short."""
+    places = {name: segment(name) for name in PLACES}
+    return archive.withColumns(places | {"stream": F.when(places["data_type"] == "phone", places["stream"])})
+
+
+def with_names(placed: DataFrame) -> DataFrame:
+    """Add the rest of a path to its places: a phone's ``device_id``, the ``folders`` below raw, and ``file_name``."""
+    return placed.withColumns(
+        {
+            "device_id": F.when(F.col("stream").isNotNull(), segment("device_id")),
+            "folders": F.expr("slice(split(path, '/'), 6, greatest(size(split(path, '/')) - 6, 0))"),
+            "file_name": F.expr("substring_index(path, '/', -1)"),
+        }
+    )
+
+
+def source_folder() -> Column:
+    """The folder of a placed file's stream, or else of its data type. A shorter path stands for itself."""
+    return F.expr(f"substring_index(path, '/', if(stream IS NULL, {_POSITIONS['data_type']}, {_POSITIONS['stream']}))")
+
+
+def is_folder() -> Column:
+    return F.col("path").endswith("/")
+
+
+def is_visible_folder(level: str) -> Column:
+    """Whether ``path`` is a folder of exactly that level, such as a subject's, with nothing hidden on the way."""
+    return F.col("path").rlike(rf"\A(?:{VISIBLE_NAME}/){{{_POSITIONS[level]}}}\z")
+
+
+def is_data_file() -> Column:
+    return F.col("path").rlike(_DATA_FILE)
+
+
 def data_files(archive: DataFrame, data_type: str | None = None) -> DataFrame:
     """The raw data files, of one type or all, with the parts of their paths added as columns.
 
     ``folders`` are those below ``raw``. ``device_id`` and ``stream`` are null except for phone files.
     """
-    if data_type:
-        archive = archive.where(segment("data_type") == data_type)
-    stream = F.when(segment("data_type") == "phone", segment("stream"))
-    parts = F.split("path", "/")
-    return archive.where(F.col("path").rlike(_DATA_FILE)).withColumns(
-        {
-            **{name: segment(name) for name in ("zone", "study", "subject", "data_type")},
-            "device_id": F.when(stream.isNotNull(), segment("device_id")),
-            "stream": stream,
-            "folders": F.slice(parts, 6, F.greatest(F.size(parts) - 6, F.lit(0))),
-            "file_name": F.substring_index("path", "/", -1),
-        }
-    )
+    is_wanted = (segment("data_type") == data_type) & is_data_file() if data_type else is_data_file()
+    return with_names(with_places(archive.where(is_wanted)))
 
 
 def subject_folders(archive: DataFrame) -> DataFrame:
@@ -77,35 +100,13 @@ class Selection:
                 keep &= F.coalesce(folder.isin(list(values)), F.lit(True))
         return keep
 
-    def data_in(self, archive: DataFrame) -> DataFrame:
-        """The selected raw files, with filters by which a table scan can skip the partitions and row groups of others.
-
-        The longest runs of leading folders that are few enough to list become prefixes of ``path``.
-        """
-        files, types = archive.where(self.admits()), dict(archive.dtypes)
+    def partitions_of(self, table: DataFrame) -> DataFrame:
+        """Filter on those of the table's own columns that are named like a choice, so that its scan can skip."""
+        types = dict(table.dtypes)
         for name, values in self._chosen().items():
             if values and types.get(name) == "string":
-                files = files.where(F.col(name).isNull() | F.col(name).isin(list(values)))
-        if self.data_types:
-            files = files.where(_any(F.col("path").contains(f"/{name}/raw/") for name in self.data_types))
-        if self.studies and "content" in types:
-            zones = [zone for (zone,) in archive.select(segment("zone")).dropna().distinct().take(_MAX_PREFIXES + 1)]
-            files = files.where(under_folders(zones, self.studies, self.subjects, self.data_types))
-        return files
+                table = table.where(F.col(name).isNull() | F.col(name).isin(list(values)))
+        return table
 
     def _chosen(self) -> dict[str, Sequence[str]]:
         return {"study": self.studies, "subject": self.subjects, "data_type": self.data_types, "stream": self.streams}
-
-
-def under_folders(*levels: Sequence[str]) -> Column:
-    """Whether ``path`` starts with one of the folders of each level, up to the first with none or too many."""
-    prefixes = [""]
-    for names in levels:
-        if not 0 < len(prefixes) * len(names) <= _MAX_PREFIXES:
-            break
-        prefixes = [f"{prefix}{name}/" for prefix in prefixes for name in names]
-    return _any(map(F.col("path").startswith, prefixes))
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)

@@ -48,5 +48,5 @@ def tally(scan: DataFrame, by: Sequence[str], detail: Column | None = None) -> D
 
 
 def from_sources(contents: DataFrame, *sources: str) -> DataFrame:
-    """Some partitions of the table that ``plans.reading`` stores."""
+    """Some sources' rows of the table that ``plans.reading`` stores."""
     return contents.where(F.col("source").isin(*sources))

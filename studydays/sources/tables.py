@@ -9,6 +9,7 @@ from studydays.functions import clock
 from studydays.functions.clock import NEW_YORK, UTC
 from studydays.keys import SERIES, SUBJECT
 from studydays.operators.frames import compute_once, union_sources
+from studydays.sources.archive import Archive, files_where
 
 _UPLOAD = "upload_id bigint, study string, subject string, received_at timestamp"
 _PHONE = f"{_UPLOAD}, device_id string, stream string, utc_time string"
@@ -16,6 +17,8 @@ _PHONE = f"{_UPLOAD}, device_id string, stream string, utc_time string"
 SCHEMAS = {
     "consent_rows": "study string, line_no bigint, subject string, consent string",
     "archive_files": "path string, size_bytes bigint, modified_at timestamp, content binary",
+    "archive_file_pieces": "path string, piece_no bigint, content binary",
+    "archive_folders": "path string, created_at timestamp",
     "phone_motion": f"{_PHONE}, accuracy string, x double, y double, z double",
     "phone_events": f"{_PHONE}, event string, battery double, memory double, survey_id string, question_id string",
     "phone_scans": f"{_PHONE}, hashed_mac string, rssi int, frequency int",
@@ -47,6 +50,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tree(spark: SparkSession, data_dir: str) -> Archive:
+    """The whole archive: its files, its files in pieces, and its folders, empty ones included."""
+    names = ("archive_files", "archive_file_pieces", "archive_folders")
+    return Archive.tree(*(read_table(spark, data_dir, name) for name in names))
+
+
+def read_files(spark: SparkSession, data_dir: str, data_type: str, stream: str | None = None) -> DataFrame:
+    """The part of ``archive_files`` that lies in the folders of one data type or stream. The rest stays unread."""
+    is_chosen = F.col("stream") == stream if stream else F.col("data_type") == data_type
+    return files_where(read_table(spark, data_dir, "archive_files"), is_chosen)
+
+
 def with_event_time(rows: DataFrame, input_tz: str = UTC, site_tz: str = NEW_YORK) -> DataFrame:
     """Keep the rows of a device table whose time is valid, and add it as the instant ``ts``.
 

@@ -7,7 +7,6 @@ parsing, happens in the JVM.
 import codecs
 import gzip
 import itertools
-import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import BinaryIO
@@ -17,12 +16,17 @@ from pyspark.sql import functions as F
 
 from studydays.functions.text import non_blank, split_csv
 from studydays.operators.frames import compute_once
-from studydays.sources.contents import BYTES_PER_TASK, Reader, exceeds_work, read_each, reading_work
+from studydays.sources import verdicts
+from studydays.sources.contents import BYTES_PER_TASK, Reader, Workload, exceeds_work, is_in_pieces, read_each
 from studydays.workspace import task_count
 
 BLOCK_BYTES = 1 << 20
 LARGE_FILE_BYTES = 16 << 20
 
+# A task holds back the text of a gzip file that it expects to be up to this long, most of it compressed.
+HELD_BYTES = 1 << 30
+HELD_PLAIN_BYTES = 64 << 20
+
 _BLOCK = "readable boolean, is_first boolean, header string, first_line bigint, text string"
 
 
@@ -39,22 +43,34 @@ def block_reader(header: bool = False, skip_lines: int = 0) -> Reader:
     return partial(_cut_into_blocks, header, skip_lines, BLOCK_BYTES)
 
 
-def read_blocks(files: DataFrame, keep: Sequence[str], reader: Reader, *more_fields: str) -> DataFrame:
+def read_blocks(
+    files: DataFrame, keep: Sequence[str], reader: Reader, *more_fields: str, workload: Workload | None = None
+) -> DataFrame:
     """The blocks that a ``block_reader``, or a reader that gives ``more_fields`` besides, makes of each file.
 
-    Blocks are parsed where they were read, unless a file is more than one core's share of the work. Its blocks
+    ``keep`` must include ``path``. Blocks are parsed where they were read, unless a file is in pieces, is more than
+    one core's share of the work, or is too large to hold back until its gzip is known to be whole. Its blocks
     are then shuffled so that all cores parse them, which takes a second scan that skips to the large files.
     """
     spark, schema = files.sparkSession, ", ".join([_BLOCK, *more_fields])
-    if not files.isStreaming:
-        total, largest = (work or 0 for work in files.select(F.sum(reading_work()), F.max(reading_work())).first())
-        share = max(LARGE_FILE_BYTES, total / spark.sparkContext.defaultParallelism)
-        if largest > share:
-            is_large = exceeds_work(share)
-            large = read_each(files.where(is_large), keep, reader, schema)
-            spread = large.repartition(task_count(spark, largest, BYTES_PER_TASK), *keep, "first_line")
-            return read_each(files.where(~is_large.eqNullSafe(True)), keep, reader, schema).unionByName(spread)
-    return read_each(files, keep, reader, schema)
+
+    def in_place(rows: DataFrame) -> DataFrame:
+        return read_each(rows, keep, partial(verdicts.held_back, reader, HELD_PLAIN_BYTES), schema, workload)
+
+    def spread(rows: DataFrame) -> DataFrame:
+        blocks = read_each(rows, keep, partial(verdicts.provisional, reader), f"{schema}, block_no bigint", workload)
+        return verdicts.settled(blocks, task_count(spark, workload.total, BYTES_PER_TASK))
+
+    if files.isStreaming:
+        return in_place(files)
+    workload = workload or Workload.of(files)
+    if is_in_pieces(files):
+        return spread(files)
+    share = max(LARGE_FILE_BYTES, workload.total / spark.sparkContext.defaultParallelism)
+    if workload.largest <= min(share, HELD_BYTES):
+        return in_place(files)
+    is_large = exceeds_work(share) | (F.col("path").endswith(".gz") & exceeds_work(HELD_BYTES))
+    return in_place(files.where(~is_large.eqNullSafe(True))).unionByName(spread(files.where(is_large)))
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:
@@ -65,14 +81,19 @@ def block_lines(blocks: DataFrame) -> DataFrame:
 
 
 def csv_by_header(
-    files: DataFrame, keep: Sequence[str], columns: Mapping[str, str], required: Sequence[str]
+    files: DataFrame,
+    keep: Sequence[str],
+    columns: Mapping[str, str],
+    required: Sequence[str],
+    workload: Workload | None = None,
 ) -> DataFrame:
     """The lines of CSV files, each file's fields bound by its own header.
 
     ``columns`` maps output columns to header names; they are text, null if absent or blank. A file is
     ``usable`` if it has all the ``required`` headers. Any other gives one row, without a line.
     """
-    return bind_headers(text_blocks(files, keep, header=True), columns, required).drop("fields")
+    blocks = read_blocks(files, keep, block_reader(header=True), workload=workload)
+    return bind_headers(blocks, columns, required).drop("fields")
 
 
 def bind_headers(blocks: DataFrame, columns: Mapping[str, str], required: Sequence[str]) -> DataFrame:
@@ -91,40 +112,25 @@ def bind_headers(blocks: DataFrame, columns: Mapping[str, str], required: Sequen
     return lines.withColumns({name: non_blank(F.get("fields", F.col(name))) for name in columns})
 
 
-def csv_by_position(files: DataFrame, keep: Sequence[str], columns: Sequence[str], skip_lines: int = 0) -> DataFrame:
-    """The lines of CSV files without a header, their first fields as the text ``columns``."""
-    lines = block_lines(text_blocks(files, keep, skip_lines=skip_lines))
+def bind_positions(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The lines in the blocks of CSV files without a header, their first fields as the text ``columns``."""
     values = {name: non_blank(F.get("fields", index)) for index, name in enumerate(columns)}
-    return compute_once(lines, "fields", split_csv(F.col("line"))).withColumns(values).drop("fields")
-
-
-def whole_text(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``text`` of small documents that cannot be read line by line, without a byte-order mark."""
-    if "content" in files.columns:
-        documents = files.select(*keep, F.col("content").cast("string").alias("text"))
-    else:
-        documents = read_each(files, keep, _read_whole, "text string")
-    return documents.withColumn("text", F.regexp_replace("text", r"\A\ufeff", ""))
-
-
-def _read_whole(path: str, stream: BinaryIO) -> Iterator[dict]:
-    yield {"text": stream.read().decode(errors="replace")}
+    return compute_once(block_lines(blocks), "fields", split_csv(F.col("line"))).withColumns(values).drop("fields")
 
 
 def _cut_into_blocks(
     has_header: bool, skip_lines: int, block_bytes: int, path: str, stream: BinaryIO
 ) -> Iterator[dict]:
-    stream = _checked_stream(path, stream, block_bytes)
-    if stream is None:
-        yield {"readable": False, "is_first": True, "header": "", "text": ""}
+    if not stream.peek(1):
+        yield verdicts.UNREADABLE
         return
-    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-        stream.seek(0)
+    if path.endswith(".gz"):
+        stream = gzip.GzipFile(fileobj=stream, mode="rb")
     for _ in range(skip_lines):
         stream.readline()
     line_no, header = skip_lines + 1, ""
     while has_header and not header and (line := stream.readline()):
-        line_no, header = line_no + 1, _decode(line)
+        line_no, header = line_no + 1, _decode(line, line_no)
     for index in itertools.count():
         block = stream.read(block_bytes) + stream.readline()
         yield {
@@ -132,29 +138,14 @@ def _cut_into_blocks(
             "is_first": index == 0,
             "header": header,
             "first_line": line_no,
-            "text": _decode(block),
+            "text": _decode(block, line_no),
         }
         if len(block) < block_bytes:
             return
         line_no += block.count(b"\n")
 
 
-def _checked_stream(path: str, stream: BinaryIO, block_bytes: int) -> BinaryIO | None:
-    """The file's plain bytes, or None if it is unreadable. No line of a broken gzip file may get out."""
-    if not stream.read(1):
-        return None
-    stream.seek(0)
-    if not path.endswith(".gz"):
-        return stream
-    plain = gzip.GzipFile(fileobj=stream, mode="rb")
-    try:
-        while plain.read(block_bytes):
-            pass
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        return None
-    plain.seek(0)
-    return plain
-
-
-def _decode(lines: bytes) -> str:
+def _decode(lines: bytes, first_line: int) -> str:
+    if first_line == 1:
+        lines = lines.removeprefix(codecs.BOM_UTF8)
     return lines.removesuffix(b"\n").removesuffix(b"\r").replace(b"\r\n", b"\n").decode(errors="replace")

@@ -6,6 +6,9 @@ from urllib.parse import quote
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# What common file systems allow.
+LONGEST_NAME_BYTES = 255
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The full URI of a path, so that tasks look for it on the file system that Spark means."""
@@ -18,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = _hadoop(spark, path)
+    filesystem.mkdirs(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     filesystem, location = _hadoop(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]

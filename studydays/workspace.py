@@ -9,13 +9,30 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from studydays import storage
 
 T = TypeVar("T")
 
 _MAX_TASKS = 100_000
 
 
+class Totals:
+    """Aggregates that are taken from rows on their way into a table, so that no job has to ask for them afterwards."""
+
+    def __init__(self, **aggregates: Column) -> None:
+        self._aggregates, self._observation = aggregates, Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._observation, *(value.alias(name) for name, value in self._aggregates.items()))
+
+    def __getitem__(self, name: str) -> float:
+        """An aggregate once the table is written, or 0 if it saw no value."""
+        return self._observation.get[name] or 0
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -38,19 +55,45 @@ def unique_name(label: str) -> str:
     return f"{label}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
-def save_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+def save_table(rows: DataFrame, path: str, by: Sequence[str] = (), totals: Totals | None = None) -> DataFrame:
     """Write a new Parquet table, partitioned ``by`` some columns, and return a scan of it. The path must not exist."""
-    rows.write.parquet(path, partitionBy=list(by) or None)
+    (rows if totals is None else totals.watch(rows)).write.parquet(path, partitionBy=list(by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, label: str, by: Sequence[str] = (), totals: Totals | None = None) -> DataFrame:
     """Compute ``rows`` once for several consumers.
 
     A written table survives the loss of executors, and unlike a checkpointed RDD it lets later
     plans prune its columns and know its size.
     """
-    return save_table(rows, new_folder(rows.sparkSession, label), by)
+    return save_table(rows, new_folder(rows.sparkSession, label), by, totals)
+
+
+class PlannedTable:
+    """An intermediate table that is written in parts, and whose scan ``rows`` exists before they do.
+
+    Wide plans take seconds to build, which can so pass while the cluster is busy writing their input. Run nothing on
+    ``rows`` before ``finish``. Columns that a part lacks are null.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, schema: str) -> None:
+        self._spark, self._folder, self._sizes = spark, new_folder(spark, label), []
+        storage.make_folder(spark, self._folder)
+        self.rows = spark.read.schema(schema).parquet(self._folder, recursiveFileLookup=True)
+
+    def add(self, part: DataFrame) -> None:
+        totals = Totals(n_rows=F.count("*"))
+        totals.watch(part).write.parquet(f"{self._folder}/{uuid.uuid4().hex}")
+        self._sizes.append(totals)
+
+    def finish(self) -> int:
+        """Show the parts to every plan on ``rows``, and return the number of rows."""
+        view = f"planned_{uuid.uuid4().hex}"
+        self.rows.createTempView(view)
+        self._spark.catalog.refreshTable(view)
+        self._spark.catalog.dropTempView(view)
+        return sum(totals["n_rows"] for totals in self._sizes)
 
 
 def task_count(spark: SparkSession, work: float, per_task: int) -> int:
@@ -61,8 +104,8 @@ def task_count(spark: SparkSession, work: float, per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, min(math.ceil(work / per_task), _MAX_TASKS))
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *steps: Callable[[], T], at_once: int | None = None) -> list[T]:
     """Submit independent Spark jobs side by side, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

@@ -9,12 +9,15 @@ from studydays.functions.numbers import parse_as
 from studydays.functions.text import non_blank
 from studydays.keys import SUBJECT
 from studydays.operators.calendar import label_slots
-from studydays.operators.frames import compute_once
+from studydays.operators.frames import compute_once, union_sources
+from studydays.operators.summaries import summarize
 from studydays.settings import Settings
 from studydays.sinks.reports import report_rows
-from studydays.sources.manifest import data_files
-from studydays.sources.rejects import Findings, accepted, from_sources
-from studydays.sources.text_files import csv_by_position
+from studydays.sources.manifest import data_files, with_places
+from studydays.sources.pieces import piece_blocks
+from studydays.sources.rejects import Findings, accepted, from_sources, rejected
+from studydays.sources.text_files import bind_positions, text_blocks
+from studydays.workspace import save_table
 
 # The export format: its category in reports, the lines before the data, and the fields after the time.
 CATEGORY = "GENEActiv"
@@ -47,7 +50,31 @@ def export_files(archive: DataFrame, site_tz: str = NEW_YORK) -> DataFrame:
 
 def scan_exports(files: DataFrame, site_tz: str = NEW_YORK) -> DataFrame:
     """The samples in the properly named ``export_files``; bad files and lines come with a ``reason``."""
-    lines = csv_by_position(accepted(files), ["path", "zone", *SUBJECT], ["ts", *SENSOR_FIELDS], PREAMBLE_LINES)
+    return _samples(text_blocks(accepted(files), ["path", "zone", *SUBJECT], skip_lines=PREAMBLE_LINES), site_tz)
+
+
+def load_pieces(pieces: DataFrame, path: str, site_tz: str = NEW_YORK) -> DataFrame:
+    """Read the exports in a table of pieces, whatever their size, into a new table, and return a scan of it.
+
+    One write commits three partitions: ``table=samples``, typed and with their ``line_no``; ``table=bad_lines``, with
+    the ``line_no`` and text of each ``line`` that has no valid time; and ``table=bad_files``, with the ``reason``
+    ``bad_name`` or ``unreadable``.
+    """
+    files = export_files(pieces, site_tz)
+    lines = _samples(with_places(piece_blocks(accepted(files), PREAMBLE_LINES)), site_tz)
+    is_good, line = F.col("reason").isNull(), F.col("line")
+    rows = union_sources([lines, rejected(files).distinct()]).select(
+        *("path", "line_no", *SUBJECT, "ts"),
+        *(F.when(is_good, F.col(name)).alias(name) for name in SENSOR_FIELDS),
+        "reason",
+        F.when(~is_good, line).alias("line"),
+        F.when(is_good, "samples").when(line.isNull(), "bad_files").otherwise("bad_lines").alias("table"),
+    )
+    return save_table(rows, path, by=["table"])
+
+
+def _samples(blocks: DataFrame, site_tz: str) -> DataFrame:
+    lines = bind_positions(blocks, ["ts", *SENSOR_FIELDS])
     present = lines.where(F.col("line").isNotNull() | ~F.col("readable"))
     timed = compute_once(present, "ts", clock.to_instant(clock.parse_wrist_time(F.col("ts")), site_tz))
     reason = F.when(~F.col("readable"), "unreadable").when(F.col("ts").isNull(), "bad_time")
@@ -57,6 +84,6 @@ def scan_exports(files: DataFrame, site_tz: str = NEW_YORK) -> DataFrame:
 
 def actigraphy_findings(contents: DataFrame, settings: Settings) -> Findings:
     """Samples per time slot, over all of a subject's files and watches."""
-    samples = from_sources(contents, "actigraphy")
-    samples = samples.select(*settings.owner, *settings.slot, F.col("n").alias("data_points"))
+    by = [*settings.owner, *settings.slot]
+    samples = summarize(from_sources(contents, "actigraphy"), by, {"data_points": F.sum("n")})
     return Findings(report_rows(label_slots(samples), "actigraphy", F.lit(CATEGORY), ["data_points"]))

@@ -12,9 +12,10 @@ from studydays.operators.frames import join_lookup
 from studydays.operators.summaries import summarize
 from studydays.settings import Settings
 from studydays.sinks.reports import report_rows
+from studydays.sources.json_blocks import DOCUMENT, json_reader
 from studydays.sources.manifest import data_files, segment
 from studydays.sources.rejects import Findings, accepted, from_sources, rejected
-from studydays.sources.text_files import whole_text
+from studydays.sources.text_files import read_blocks
 from studydays.workspace import materialize
 
 # The keys that make a questionnaire a watch-swap form, and its category in reports.
@@ -33,20 +34,27 @@ def scan_forms(archive: DataFrame, site_tz: str = NEW_YORK) -> DataFrame:
     """A row per record, with its time ``ts`` and the ``frequency`` and ``hand`` that were set.
 
     A blank time is midnight and a blank setting is 0. A record with a bad value has a ``reason``; so has
-    the single row of a file that is no JSON, or another questionnaire.
+    the single row of a file that is no JSON, or another questionnaire. A file is parsed as many small
+    documents, so it may be larger than any task's memory, and is still accepted or refused as a whole.
     """
-    return _judge_forms(whole_text(data_files(archive, "surveys").where(is_json()), _FILE), site_tz)
+    blocks = read_blocks(data_files(archive, "surveys").where(is_json()), _FILE, json_reader(), DOCUMENT)
+    return _judge_forms(blocks.selectExpr(*_FILE, "document AS text", "first_line AS first_record"), site_tz)
 
 
 def stored_forms(contents: DataFrame, site_tz: str) -> DataFrame:
     """``scan_forms`` for the documents that the archive job has read."""
-    documents = from_sources(contents, "surveys").select(*SUBJECT, "file", "document").toDF(*SUBJECT, "path", "text")
-    return _judge_forms(documents.withColumn("zone", segment("zone")), site_tz)
+    documents = from_sources(contents, "surveys").select(*SUBJECT, "first_record", "file", "document")
+    named = documents.withColumnsRenamed({"file": "path", "document": "text"})
+    return _judge_forms(named.withColumn("zone", segment("zone")), site_tz)
 
 
 def _judge_forms(documents: DataFrame, site_tz: str) -> DataFrame:
     records = materialize(_records(_cells(documents)), "form-records")
-    per_file = {"is_form": F.least(*(F.max(f"has_{key}") for key in REQUIRED_KEYS)), "first": F.min(F.struct("record"))}
+    per_file = {
+        "is_json": F.min("parses"),
+        "is_form": F.least(F.min("parses"), *(F.max(f"has_{key}") for key in REQUIRED_KEYS)),
+        "first": F.min(F.struct("record")),
+    }
     judged = join_lookup(records, summarize(records, ["path"], per_file), ["path"]).withColumns(
         {
             "ts": clock.to_instant(clock.parse_form_time(F.col("date"), F.col("time")), site_tz),
@@ -82,8 +90,9 @@ def _records(cells: DataFrame) -> DataFrame:
         "frequency": setting("watch_sampling_new"),
         "hand": setting("hand_watch_new"),
         **{f"has_{key}": F.count_if(F.col("key") == key) > 0 for key in REQUIRED_KEYS},
+        "parses": F.min("is_json"),
     }
-    return summarize(typed, [*_FILE, "is_json", "record"], fields)
+    return summarize(typed, [*_FILE, "record"], fields)
 
 
 def _cells(documents: DataFrame) -> DataFrame:
@@ -96,10 +105,10 @@ def _cells(documents: DataFrame) -> DataFrame:
     checked = documents.withColumns(
         {"is_json": F.size(pair).eqNullSafe(2), "by_column": F.col("text").rlike(r"\A\s*\{")}
     )
-    columns = F.map_entries(F.from_json("text", "map<string,string>"))
+    columns, first = F.map_entries(F.from_json("text", "map<string,string>")), F.col("first_record")
     records = F.transform(
         F.from_json("text", "array<string>"),
-        lambda record, index: F.struct(index.cast("string").alias("key"), record.alias("value")),
+        lambda record, index: F.struct((first + index).cast("string").alias("key"), record.alias("value")),
     )
     by_column, file = F.col("by_column"), [*_FILE, "is_json", "by_column"]
     outer = F.when(F.col("is_json"), F.when(by_column, columns).otherwise(records))

@@ -6,7 +6,7 @@ import json
 import random
 
 from tests.dicom_files import IMPLICIT, dicom, element, open_sequence
-from tests.support import archive_rows, at, write_table
+from tests.support import archive_rows, at, piece_rows, write_table
 
 NAN, INF = float("nan"), float("inf")
 
@@ -197,6 +197,8 @@ def write_tables(folder, seed: int = 7) -> str:
             )
         ],
         "archive_files": archive_rows(archive()),
+        "archive_file_pieces": piece_rows(files_in_pieces(), 37)[::-1],
+        "archive_folders": [{"path": path} for path in folders()],
     }
     # In 1850, New York's midnight fell at 04:56:02 UTC.
     tables["phone_motion"] += rows(6, stream=["gyro"], utc_time=["1850-06-01T04:55:00", "1850-06-01T04:58:00"])
@@ -236,6 +238,40 @@ def archive() -> dict[str, bytes | None]:
     return files
 
 
+def files_in_pieces() -> dict[str, bytes]:
+    """Files of every kind for one more subject, and some that take the place of whole files or cannot exist."""
+    kinds = _phone_files() | _wrist_files() | _image_files()
+    export = next(path for path in kinds if path.startswith("actigraphy"))
+    return {
+        **{f"PROTECTED/A/s1/{path}": content for path, content in kinds.items() if content is not None},
+        **dict.fromkeys([f"GENERAL/C/unlisted/{export}", f"GENERAL/A/007/{export}"], kinds[export][:-120]),
+        "GENERAL/A/007/phone/raw/phone1/gyro/2024-03-09 15_00_00.csv": b"UTC time\n2024-03-20T12:00:00",
+        "GENERAL/D/D_metadata.csv": b"Subject ID,Consent\nd,2024-03-01",
+        "GENERAL/A/../never": b"x",
+        "PROTECTED/A/s1": b"a file where a folder is",
+    }
+
+
+def folders() -> list[str]:
+    return [
+        "GENERAL/A/elsewhere",
+        "PROTECTED/A/s1 /physio",
+        "GENERAL/A/007",
+        "GENERAL/A/007/phone/raw/phone1/accelerometer/2024-03-09 15_00_00.csv",
+        "GENERAL/A/007/physio/raw/x_240310_V1.acq/deeper",
+        "PROTECTED/A/s1/phone/raw/phone1/accelerometer/2024-03-09 15_00_00.csv",
+        "GENERAL/A/blank/phone/raw/p/gyro",
+        "GENERAL/A/blank/phone/raw/.p/wifi",
+        "GENERAL/A/blank/phone/processed/p/texts",
+        "GENERAL/A/blank/mri/processed",
+        "GENERAL/A/blank/.snapshots/raw",
+        "GENERAL/D/d/phone/raw/p/.gyro",
+        "GENERAL/A/blank//raw",
+        f"GENERAL/A/blank/physio/{'é' * 128}",
+        f"GENERAL/A/blank/surveys/{'e' * 255}",
+    ]
+
+
 def _phone_files() -> dict[str, bytes | None]:
     def upload(header: str, *fields: str) -> bytes:
         times = ["2024-03-09T04:59:59.1", "2024-03-09T04:59:59.9", "2024-03-10T06:59:59", "2024-03-10T07:00:00"]

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from studydays.session import build_session
 from tests import awkward
@@ -40,6 +41,21 @@ def configure(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def stored(spark, monkeypatch):
+    """The physical plan behind each table that gets written, by the table's path."""
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def recording(self, path, **options):
+        plans[path] = self._df._jdf.queryExecution().executedPlan()
+        parquet(self, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    yield plans
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A small, realistic set of tables."""

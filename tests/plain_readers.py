@@ -149,14 +149,22 @@ def _read_phone_file(file) -> str:
     return "ok"
 
 
+def is_export(name: str) -> bool:
+    return bool(re.fullmatch(r"(\w+_\w+ \w+|\w+_)_\w+_\d{4}-\d\d-\d\d \d\d-\d\d-\d\d\.csv(\.gz)?", name, re.ASCII))
+
+
+def wrist_sample(line: str) -> tuple[datetime.datetime, list] | None:
+    text, *rest = fields_of([line])[0]
+    time = moment(text, r" \d\d:\d\d:\d\d:\d{1,6}", NEW_YORK)
+    readers = [real, real, real, real, integer, real]
+    return time and (time, [read(value) for read, value in zip(readers, rest + [None] * 6)])
+
+
 def wrist_samples(archive: dict):
-    shape = r"(\w+_\w+ \w+|\w+_)_\w+_\d{4}-\d\d-\d\d \d\d-\d\d-\d\d\.csv(\.gz)?"
     for file in data_files(archive, "actigraphy"):
-        if re.fullmatch(shape, file.name, re.ASCII):
-            for text, *rest in fields_of((lines_of(file.name, file.content) or [])[100:]):
-                if time := moment(text, r" \d\d:\d\d:\d\d:\d{1,6}", NEW_YORK):
-                    readers = [real, real, real, real, integer, real]
-                    yield file, time, [read(value) for read, value in zip(readers, rest + [None] * 6)]
+        for line in (lines_of(file.name, file.content) or [])[100:] if is_export(file.name) else []:
+            if line and (sample := wrist_sample(line)):
+                yield file, *sample
 
 
 def watch_records(archive: dict):

@@ -48,6 +48,15 @@ def archive_rows(files: dict[str, bytes | None]) -> list[dict]:
     ]
 
 
+def piece_rows(files: dict[str, bytes], size: int) -> list[dict]:
+    """The files in pieces of that size, which are numbered with gaps from below 0. The last piece may be empty."""
+    return [
+        {"path": path, "piece_no": 3 * (start // size) - 40, "content": content[start : start + size]}
+        for path, content in files.items()
+        for start in range(0, len(content) + 1, size)
+    ]
+
+
 def archive_of(spark, files: dict[str, bytes | None]) -> DataFrame:
     return spark.createDataFrame(archive_rows(files), SCHEMAS["archive_files"]).coalesce(1)
 

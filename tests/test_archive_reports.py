@@ -8,10 +8,10 @@ import pytest
 
 from studydays import __main__ as command_line
 from studydays.archive.inventory import catalogue, duplicates, totals
-from studydays.consent import gate
 from studydays.plans import archive_jobs
 from studydays.plans.reporting import report_archive, report_one_subject
 from studydays.settings import Settings
+from studydays.sources import pruning
 from studydays.sources.folders import list_archive
 from studydays.sources.manifest import Selection
 from studydays.sources.tables import read_table
@@ -204,7 +204,7 @@ def test_listing_does_not_enter_unselected_folders(spark, archive_folder):
 
 
 def test_streams_outside_the_default_run_are_reported_when_named(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(gate, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(pruning, "BROADCAST_BYTES", 300)
     selection = Selection(
         subjects=["007", "unlisted"], data_types=["phone"], streams=["reachability", "identifiers", "bluetooth"]
     )

@@ -93,6 +93,20 @@ def test_a_label_adds_to_the_measure_of_its_name_and_stays_apart_from_the_standa
     assert list(zip(header, line))[9:] == [("day_3", "2"), ("day_2", "3"), ("battery_min", "1.5")]
 
 
+def test_rows_store_only_their_own_labels_and_are_dense_in_the_file(spark, tmp_path, configure):
+    names = "'A' AS study", "if(id < 300, 's', 't') AS subject", "'ios_log' AS category", "int(id % 300 + 1) AS day"
+    counts = "map(format_string('label%03d', 299 - id % 300), id, 'usual', 7) AS counts"
+    summary = spark.range(301).selectExpr(*names, counts, "'x' AS first", "0.5D AS last")
+    rows = labelled_report_rows(summary, "phone", F.lit(["never", "usual"]), ["first"], ["last"])
+    stored = materialize(rows, "rows")
+    assert tuples(stored.selectExpr("size(columns)", "size(cells)", "size(label_cells)").distinct()) == [(4, 4, 1)]
+    write_reports(stored, str(tmp_path))
+    wide, narrow = ([line[9:] for line in read_report(path)] for path in sorted(tmp_path.glob("*.csv")))
+    assert wide[0] == ["first", "never", "usual", *(f"label{number:03d}" for number in range(300)), "last"]
+    assert wide[1:] == [["x", "0", "7", *"0" * (299 - day), str(day), *"0" * day, "0.5"] for day in range(300)]
+    assert narrow == [["first", "never", "usual", "label299", "last"], ["x", "0", "7", "300", "0.5"]]
+
+
 def test_a_refresh_leaves_one_file_per_series_anywhere_in_the_folder(spark, sample_dir, tmp_path):
     series = refresh_reports(spark, sample_dir, str(tmp_path)).dropDuplicates(["study", "subject", "stream"])
     assert_same_rows(series.select("file_name"), [(path.name,) for path in tmp_path.rglob("*") if path.is_file()])
