@@ -13,8 +13,8 @@ from studydays.llm.tokenizing import Vocabulary
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 LOW_QUALITY = "low_quality"
-# Poor text gets a fixed share of the mix, and the languages divide the rest.
-DOMAIN_WEIGHTS = {LOW_QUALITY: 0.05}
+# Poor text gets at most this share of the mix, and the languages divide the rest.
+DOMAIN_CEILINGS = {LOW_QUALITY: 0.05}
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's source, domain posteriors, sampling rate and drawn copies, for a mix as large as the corpus."""
     docs = read_documents(spark, data_dir)
     memberships = mixing.predict_domains(docs, rated_domains(docs, read_labels(spark, data_dir)))
-    rates = mixing.fit_rates(memberships, DOMAIN_WEIGHTS).rates
+    rates = mixing.fit_rates(memberships, {}, ceilings=DOMAIN_CEILINGS).rates
     return one_row_per_id(docs).select("doc_id", "source").join(rates, "doc_id")
 
 

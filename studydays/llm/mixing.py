@@ -5,10 +5,10 @@ Projected gradient descent then finds a sampling rate per document at which each
 its target.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,10 @@ UNKNOWN_DOMAIN = "unknown"
 
 _STEPS_PER_TABLE = 8
 _SMOOTHING = 0.1
-# A default total asks no domain for more than this share of what it could give.
-_HEADROOM = 0.95
-# The scarcest unnamed domains, up to this share of all unnamed tokens together, do not limit a default total.
-_SCARCE = 0.1
+# A fit has come as close as it can once a step moves no domain by more than this share of the tolerance.
+_STANDSTILL = 0.1
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -36,12 +36,22 @@ class Memberships:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted ``rates`` per document, with the tokens that each domain should get and is expected to get."""
+    """The outcome of ``fit_rates``.
+
+    Attributes:
+        rates: Per document, its posteriors, its ``rate`` and its drawn ``copies``.
+        target_tokens: What each domain was asked for, after those that fall short have passed on the rest.
+        expected_tokens: What the rates give it.
+        shortfall_tokens: What it lacks of its weight because it cannot supply that much.
+        converged: False if the fit was still improving after the last of its ``steps``.
+    """
 
     rates: DataFrame
     target_tokens: dict[str, float]
     expected_tokens: dict[str, float]
+    shortfall_tokens: dict[str, float]
     steps: int
+    converged: bool
 
 
 def predict_domains(
@@ -86,6 +96,8 @@ def fit_rates(
     memberships: Memberships,
     weights: Mapping[str, float],
     total_tokens: float | None = None,
+    corpus_share: float = 1.0,
+    ceilings: Mapping[str, float] | None = None,
     max_rate: float = 4.0,
     temperature: float = 2.0,
     tolerance: float = 1e-3,
@@ -94,18 +106,20 @@ def fit_rates(
 ) -> Mixture:
     """Fit a ``rate`` in [0, ``max_rate``] per document by least squares, and draw its number of ``copies``.
 
-    ``weights`` are shares of the total. Domains that they do not name divide what is left of 1 in proportion to
-    their tokens to the power of 1 / ``temperature``; weights of domains without tokens go to the others. An
-    unnamed domain is asked for no more than it can supply, and the other unnamed ones make up for it. The default
-    total is that of the corpus, or less if a named or a common domain could not supply its share; rare unnamed ones
-    do not limit it. Fitting ends once every domain is within ``tolerance`` of its target; for targets out of reach
-    the closest fit so far is returned.
+    The mix has ``total_tokens``, or else ``corpus_share`` of the corpus's, whatever the domains' sizes. ``weights``
+    are shares of that total. A domain in ``ceilings`` gets that share or its share of the corpus, whichever is less.
+    The others divide what is left of 1 in proportion to their tokens to the power of 1 / ``temperature``. A domain
+    is asked for no more than it can supply, and those without a ceiling make up for it.
+
+    Fitting ends once every domain is within ``tolerance`` of its target, or has stopped moving because overlapping
+    domains put that out of reach. If ``max_steps`` come first, a warning is logged and the result says so.
 
     Each step is one aggregation over all documents, of which only the domain totals are collected. Equal texts
     get equal rates, but their copies are drawn independently.
     """
-    if max_rate <= 0 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("Weights must not be negative, and max_rate must be positive.")
+    ceilings = ceilings or {}
+    if max_rate <= 0 or min([corpus_share, *weights.values(), *ceilings.values()]) < 0:
+        raise ValueError("Shares must not be negative, and max_rate must be positive.")
     table, domains = memberships.table, memberships.domains
     posteriors = [F.col("posteriors")[index] for index in range(len(domains))]
 
@@ -114,22 +128,26 @@ def fit_rates(
         return [total or 0.0 for total in sampled.agg(*(F.sum(F.col("tokens") * p) for p in posteriors)).first()]
 
     supply = domain_tokens(table, F.lit(1.0))
-    shares = _target_shares(dict(zip(domains, supply)), weights, temperature)
-    unnamed = [index for index, name in enumerate(domains) if name not in weights and shares[index]]
-    unnamed.sort(key=lambda index: supply[index] / shares[index])
-    caps = [max_rate * tokens for tokens in supply]
-    if total_tokens is None:
-        caps = [_HEADROOM * cap if share < 1 else math.inf for cap, share in zip(caps, shares)]
-        total_tokens = min([sum(supply), *_total_limits(shares, caps, unnamed)])
-    targets = _clipped_targets(total_tokens, shares, caps, unnamed)
-
+    total_tokens = corpus_share * sum(supply) if total_tokens is None else total_tokens
+    supplies = dict(zip(domains, supply))
+    held = {name: min(ceilings[name], supplies[name] / (sum(supply) or 1)) for name in domains if name in ceilings}
+    shares = _target_shares(supplies, {**weights, **held}, temperature)
+    limits = [total_tokens * (share if name in held else 1) for name, share in zip(domains, shares)]
+    targets = _clipped_targets(total_tokens, shares, [min(max_rate * n, limit) for n, limit in zip(supply, limits)])
+    shortfalls = [max(0.0, share * total_tokens - max_rate * tokens) for share, tokens in zip(shares, supply)]
+
+    def are_near(tokens: Sequence[float], others: Sequence[float], share: float) -> bool:
+        return all(abs(a - b) <= share * (target or total_tokens) for a, b, target in zip(tokens, others, targets))
+
+    expected = [math.inf] * len(domains)
     rate = F.lit(min(float(max_rate), total_tokens / sum(supply) if any(supply) else 1.0))
     with Scratch(table.sparkSession) as scratch:
         for step in range(max_steps + 1):
-            expected = domain_tokens(table, rate)
-            errors = [got - wanted for got, wanted in zip(expected, targets)]
-            if step == max_steps or all(abs(e) <= tolerance * (t or total_tokens) for e, t in zip(errors, targets)):
+            before, expected = expected, domain_tokens(table, rate)
+            converged = are_near(expected, targets, tolerance) or are_near(expected, before, _STANDSTILL * tolerance)
+            if converged or step == max_steps:
                 break
+            errors = [got - wanted for got, wanted in zip(expected, targets)]
             # With each squared error divided by the domain's supply and rates measured per token, the curvature
             # is at most 1, so a full step never overshoots.
             gradient = sum(p * (error / tokens) for p, error, tokens in zip(posteriors, errors, supply) if tokens)
@@ -139,16 +157,22 @@ def fit_rates(
                 rate = F.col("rate")
                 scratch.release(previous)
         fitted = save(table.withColumn("rate", rate), "rates")
+    if not converged:
+        _log.warning("The rates of the mix were still moving after %d steps.", max_steps)
 
     names = F.array(*map(F.lit, domains))
     likeliest = F.element_at(names, F.array_position("posteriors", F.array_max("posteriors")).cast("int"))
     copies = F.floor(F.col("rate") + uniform(seed))
     rates = fitted.select("doc_id", "n_tokens", likeliest.alias("domain"), "posteriors", "rate", copies.alias("copies"))
-    return Mixture(rates, dict(zip(domains, targets)), dict(zip(domains, expected)), step)
+    return Mixture(rates, *(dict(zip(domains, each)) for each in (targets, expected, shortfalls)), step, converged)
 
 
 def draw_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each document as often as it was drawn, its copies numbered from 0 as ``copy``."""
+    """Each document as often as it was drawn, its copies numbered from 0 as ``copy``.
+
+    Texts come back as they are, null and empty ones too. A document without a rate is not drawn. Repeated and null
+    ids, further columns and empty tables follow the package's rules.
+    """
     drawn = mixture.rates.where(F.col("copies") > 0)
     numbered = drawn.select("doc_id", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
     return one_row_per_id(docs).join(numbered, "doc_id")
@@ -183,25 +207,11 @@ def _target_shares(supply: Mapping[str, float], weights: Mapping[str, float], te
     return [share / (sum(shares) or 1) for share in shares]
 
 
-def _total_limits(shares: Sequence[float], caps: Sequence[float], unnamed: Sequence[int]) -> list[float]:
-    """The largest total that each named domain allows, and that the ``unnamed`` ones, scarcest first, do together."""
-    limits = [caps[index] / share for index, share in enumerate(shares) if share and index not in unnamed]
-    if unnamed:
-        held = list(accumulate(caps[index] for index in unnamed))
-        common = next(index for index, tokens in zip(unnamed, held) if tokens >= _SCARCE * held[-1])
-        limits += [caps[common] / shares[common], held[-1] / sum(shares[index] for index in unnamed)]
-    return limits
-
-
-def _clipped_targets(
-    total: float, shares: Sequence[float], caps: Sequence[float], unnamed: Sequence[int]
-) -> list[float]:
-    """Shares of the total. Each of the ``unnamed`` domains, scarcest first, passes on what exceeds its cap."""
-    targets = [share * total for share in shares]
-    for place, index in enumerate(unnamed[:-1]):
-        excess, others = max(0.0, targets[index] - caps[index]), unnamed[place + 1 :]
-        targets[index] -= excess
-        unit = excess / sum(shares[other] for other in others)
-        for other in others:
-            targets[other] += unit * shares[other]
+def _clipped_targets(total: float, shares: Sequence[float], caps: Sequence[float]) -> list[float]:
+    """Shares of the total. Each domain, the scarcest first, passes on to the others what exceeds its cap."""
+    targets = [0.0] * len(shares)
+    waiting = sorted((index for index, share in enumerate(shares) if share), key=lambda at: caps[at] / shares[at])
+    for place, index in enumerate(waiting):
+        left = (total - sum(targets)) / sum(shares[other] for other in waiting[place:])
+        targets[index] = min(caps[index], left * shares[index])
     return targets

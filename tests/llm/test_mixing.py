@@ -33,7 +33,36 @@ def test_expected_tokens_meet_the_targets_and_drawn_ones_come_close(overlapping)
 
 def test_targets_out_of_reach_give_the_closest_rates(overlapping):
     mixture = mixing.fit_rates(overlapping, {"a": 1, "b": 1, "c": 1}, total_tokens=1e9, max_rate=2, max_steps=3)
-    assert mixture.rates.where("rate != 2").isEmpty() and mixture.expected_tokens["c"] < mixture.target_tokens["c"]
+    assert mixture.rates.where("rate != 2").isEmpty() and mixture.converged
+    assert mixture.expected_tokens["c"] + mixture.shortfall_tokens["c"] == pytest.approx(1e9 / 3)
+
+
+def test_steps_equal_plain_projected_gradient_and_a_fit_that_is_cut_short_says_so(overlapping, caplog):
+    mixture = mixing.fit_rates(overlapping, {"a": 0.3, "b": 0.4, "c": 0.3}, total_tokens=800_000, max_steps=3)
+    rows = overlapping.table.collect()
+    tokens, posteriors = np.array([row.n_tokens for row in rows]), np.array([row.posteriors for row in rows])
+    rates = np.full(len(rows), 800_000 / tokens.sum())
+    for _ in range(3):
+        errors = (rates * tokens) @ posteriors - [240_000, 320_000, 240_000]
+        rates = np.clip(rates - posteriors @ (errors / (tokens @ posteriors)), 0, 4)
+    assert corpus.by_id(mixture.rates, "rate") == pytest.approx({row.doc_id: rate for row, rate in zip(rows, rates)})
+    assert not mixture.converged and "still moving after 3 steps" in caplog.text
+
+
+def separate_domains(spark, sizes: dict[str, int]) -> mixing.Memberships:
+    owners = [name for name, size in sizes.items() for _ in range(size)]
+    rows = [(key, 100, [float(name == owner) for name in sizes]) for key, owner in enumerate(owners)]
+    table = spark.createDataFrame(rows, "doc_id long, n_tokens long, posteriors array<double>")
+    return mixing.Memberships(table, list(sizes))
+
+
+@pytest.mark.parametrize("n_poor", [0, 1, 10, 300])
+@pytest.mark.parametrize("share, max_rate", [(1.0, 4.0), (2 / 3, 1.0)])
+def test_the_size_of_the_mix_does_not_depend_on_how_much_text_is_poor(spark, n_poor, share, max_rate):
+    memberships = separate_domains(spark, {"poor": n_poor, "en": 700 - n_poor, "de": 200, "fr": 100})
+    mixture = mixing.fit_rates(memberships, {}, corpus_share=share, ceilings={"poor": 0.05}, max_rate=max_rate)
+    tokens = domain_tokens(mixture.rates, "rate") / (share * 100_000)
+    assert (tokens.sum(), tokens[0]) == pytest.approx((1, min(0.05, n_poor / 1000)), rel=1e-3)
 
 
 def test_unnamed_domains_divide_the_rest_and_absent_ones_get_nothing(overlapping):
@@ -46,10 +75,8 @@ def test_unnamed_domains_divide_the_rest_and_absent_ones_get_nothing(overlapping
 @pytest.mark.parametrize("n_rare", [1, 4])
 def test_languages_at_a_thousandth_of_the_corpus_do_not_shrink_the_mix(spark, n_rare):
     def mixed(sizes: dict[str, int]) -> np.ndarray:
-        owners = [name for name, size in sizes.items() for _ in range(size)]
-        rows = [(key, 100, [float(name == owner) for name in sizes]) for key, owner in enumerate(owners)]
-        table = spark.createDataFrame(rows, "doc_id long, n_tokens long, posteriors array<double>")
-        mixture = mixing.fit_rates(mixing.Memberships(table, list(sizes)), {"poor": 0.05}, max_rate=1.0)
+        memberships = separate_domains(spark, sizes)
+        mixture = mixing.fit_rates(memberships, {}, corpus_share=2 / 3, ceilings={"poor": 0.05}, max_rate=1.0)
         tokens = domain_tokens(mixture.rates, "rate")
         assert tokens == pytest.approx(list(mixture.target_tokens.values()), rel=1e-3)
         return tokens
@@ -58,7 +85,7 @@ def test_languages_at_a_thousandth_of_the_corpus_do_not_shrink_the_mix(spark, n_
     without, with_rare = mixed(common), mixed(common | {f"rare{index}": 1 for index in range(n_rare)})
     assert with_rare.sum() >= without.sum() > 50_000
     assert with_rare[0] == pytest.approx(0.05 * with_rare.sum(), rel=1e-3)
-    assert with_rare[4:] == pytest.approx(95, rel=1e-3)
+    assert with_rare[4:] == pytest.approx(100, rel=1e-3)
 
 
 def test_a_text_in_two_languages_belongs_to_both(spark):
