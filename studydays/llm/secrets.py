@@ -17,15 +17,18 @@ PATTERNS = {
 }
 MIN_ASSIGNED_CHARS = 12
 
-# Strings that may have high entropy and are no secrets: numbers, words and identifiers made of words, UUIDs,
-# placeholders, and spelled-out alphabets.
+# What may have high entropy and is no secret. Whole runs: numbers, words, identifiers and paths made of words, and
+# keys that end as samples in documentation do. Parts of a run: UUIDs, placeholders, and spelled-out alphabets.
 ALLOW_LIST = (
     r"^[0-9_/+-]+$",
     r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[_/-][0-9]*+)++$",
     r"^[A-Z]*+[a-z]*+$",
-    r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
+    r"^[a-z]*+[0-9]*+(?:[A-Z][a-z]++[0-9]*+){2,}+$",
+    r"^[A-Z]?[a-z]*+[0-9]*+(?:[_/-][A-Z]?[a-z]*+[0-9]*+)++$",
+    r"^.*[A-Za-z0-9]EXAMPLE(?:KEY)?$",
+    r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     r"(?i)example|placeholder|changeme|redacted",
-    r"(?i)0123456789|abcdefghij",
+    r"0123456789|abcdefghij[k-z]*+|ABCDEFGHIJ[K-Z]*+",
 )
 
 # Sums of c * log2(c) are kept as integers, so that they do not drift along a long string.
@@ -63,22 +66,27 @@ def find_secrets(
     """A row per finding: ``doc_id``, ``kind``, ``start`` and exclusive ``end`` in code points, and ``entropy``.
 
     Matches of one kind are leftmost and do not overlap; different kinds may. The span of a fixed pattern is its
-    whole match, and it has no entropy. ``allow_list`` suppresses entropy findings only. The secrets themselves
-    are not returned. Null and empty texts have no findings, and the work is linear in the length of a text.
+    whole match, and it has no entropy. The parts of a run that ``allow_list`` matches are masked, and
+    windows slide over the rest; a finding still spans the whole run. The secrets themselves are not returned. Null
+    and empty texts have no findings, and the work is linear in the length of a text.
     Repeated and null ids, further columns and empty tables follow the rules of the package.
     """
     kind, match = F.col("kind"), F.col("match")
+    allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
+    unmasked = F.split(match, allowed) if allow_list else F.array(match)
+
+    def peak_of_parts(each: CharacterClass) -> Column:
+        parts = F.filter(unmasked, lambda part: F.length(part) >= each.window)
+        return F.array_max(F.transform(parts, lambda part: peak_entropy(part, each.alphabet, each.window)))
+
     entropy, is_random = F.lit(None).cast("double"), F.lit(False)
     for each in classes:
-        entropy = F.when(kind == each.kind, peak_entropy(match, each.alphabet, each.window)).otherwise(entropy)
+        entropy = F.when(kind == each.kind, peak_of_parts(each)).otherwise(entropy)
         is_random |= (kind == each.kind) & (F.col("entropy") >= each.min_bits)
-    is_allowed = F.lit(False)
-    for pattern in allow_list:
-        is_allowed |= match.rlike(pattern)
     is_fixed = kind.isin(*PATTERNS)
     is_short = (kind == "assign") & (F.length(F.regexp_extract(match, PATTERNS["assign"], 2)) < MIN_ASSIGNED_CHARS)
 
-    matches = _locate(texts_by_id(docs), classes).where(~is_short & (is_fixed | ~is_allowed))
+    matches = _locate(texts_by_id(docs), classes).where(~is_short)
     measured = matches.select("doc_id", "kind", "start", "end", F.explode(F.array(entropy)).alias("entropy"))
     return measured.where(is_fixed | is_random)
 

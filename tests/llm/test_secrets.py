@@ -89,8 +89,18 @@ def test_the_allow_list_suppresses_harmless_strings(spark):
         "src/main/java/QuickZebraFactory_2024",
         "9f3c1d7e-5b2a-4c68-8e01-a4d6f7b39c25",
         "73920184650918273645081927",
+        "convertUtf8ToBase64String",
+        "x86_64-linux-gnu/libssl3",
+        BASE64,
         f"{made_up(1, BASE64, 30)}EXAMPLE",
     ]
     docs = corpus.documents(spark, dict(enumerate(harmless)))
     assert secrets.find_secrets(docs).dropna().isEmpty()
     assert secrets.find_secrets(docs, allow_list=()).dropna().select("doc_id").distinct().count() >= 4
+
+
+def test_an_allowed_part_does_not_hide_a_key_beside_it(spark):
+    places = ["/example/{}", "EXAMPLE_CORP_{}", "hooks/{}/9f3c1d7e-5b2a-4c68-8e01-a4d6f7b39c25", "0123456789{}"]
+    texts = {seed: places[seed % 4].format(made_up(seed, BASE64, 40)) for seed in range(200)}
+    found = secrets.find_secrets(corpus.documents(spark, texts)).where("kind = 'entropy_base64'")
+    assert corpus.by_id(found, "start", "end") == {key: (0, len(text)) for key, text in texts.items()}
