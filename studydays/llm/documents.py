@@ -39,6 +39,12 @@ def texts_by_id(docs: DataFrame, *more: str, key: Sequence[str] = ("doc_id",)) -
     return rows.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": text})
 
 
+def check_kept(keep: Sequence[str], *own: str) -> None:
+    """Refuse to carry a column under a name that the result already has."""
+    if clashing := [name for name in keep if name.lower() in own]:
+        raise ValueError(f"The result has its own columns {clashing}. Rename them to keep them.")
+
+
 def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

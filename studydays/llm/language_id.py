@@ -4,6 +4,7 @@ Both steps are votes among one-versus-one linear support vector machines on hash
 for two related languages sees only those two, so it spends its weights on what tells them apart.
 """
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studydays.llm import arrays
-from studydays.llm.documents import class_sizes, sample_per_class, texts_by_id
+from studydays.llm.documents import check_kept, class_sizes, sample_per_class, texts_by_id
 
 UNDETERMINED = "und"
 
@@ -38,6 +39,8 @@ _MAX_EPOCHS = 30
 # A text on the edge of a machine's margin gets a confidence of 0.98.
 _SHARPNESS = 4.0
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -57,7 +60,7 @@ def train_language_model(
     """Learn from ``text`` and ``lang``; rows with a null or ``und`` label and texts without a letter teach nothing.
 
     Each side of a machine has at most ``max_examples`` whole documents, or one per language if that is more.
-    Machines are fitted side by side on the executors.
+    Machines are fitted side by side on the executors. A warning names any that its last epoch still changed.
     """
     labelled = texts_by_id(docs, "lang").where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
     sizes = class_sizes(labelled, "lang")
@@ -86,13 +89,16 @@ def train_language_model(
     def fit(examples: pa.Table) -> pa.Table:
         vectors = [np.frombuffer(vector.as_buffer(), np.float32) for vector in examples["x"]]
         order = np.argsort(examples["doc_id"].to_numpy())
-        fitted = fit_svm([vectors[index] for index in order], examples["sign"].to_numpy()[order].tolist())
-        return pa.table({"machine": examples["machine"][:1], "weights": [fitted.tobytes()]})
+        fitted, converged = fit_svm([vectors[index] for index in order], examples["sign"].to_numpy()[order].tolist())
+        return pa.table({"machine": examples["machine"][:1], "weights": [fitted.tobytes()], "converged": [converged]})
 
     sample = sample_per_class(labelled, "lang", sizes, max_examples).repartition("doc_id")
     examples = sample.mapInArrow(enrol, "machine long, sign long, doc_id long, x binary")
-    for machine, fitted in examples.groupBy("machine").applyInArrow(fit, "machine long, weights binary").collect():
+    machines = examples.groupBy("machine").applyInArrow(fit, "machine long, weights binary, converged boolean")
+    for machine, fitted, converged in machines.collect():
         weights[machine] = np.frombuffer(fitted, np.float32)
+        if not converged:
+            _log.warning("Telling %s from %s had not converged after %d epochs.", *pairings[machine], _MAX_EPOCHS)
     return LanguageModel(groups, weights, feature_bits)
 
 
@@ -102,8 +108,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     The score is the confidence of the narrowest win among families times that within the family. Tied votes go to
     the wider margins, and then to the first language in alphabetical order. A null text, a text without a letter,
     and any text if the model learned no language, is ``und`` with score 0. Repeated and null ids, further columns
-    and empty tables follow the rules of the package.
+    and empty tables follow the rules of the package. A name in ``keep`` that the result has anyway is refused.
     """
+    check_kept(keep, "doc_id", "lang_pred", "score")
     texts = texts_by_id(docs, *(name for name in keep if name != "text"))
     carried = ["doc_id", *keep]
     shared = docs.sparkSession.sparkContext.broadcast((model.families, model.weights))
@@ -129,8 +136,8 @@ def contests(families: Sequence[tuple[str, ...]]) -> list[tuple[tuple[str, ...],
     return [*combinations(families, 2), *within]
 
 
-def fit_svm(vectors: Sequence[np.ndarray], signs: Sequence[int]) -> np.ndarray:
-    """Minimise the regularised hinge loss by dual coordinate descent (Hsieh et al., 2008)."""
+def fit_svm(vectors: Sequence[np.ndarray], signs: Sequence[int]) -> tuple[np.ndarray, bool]:
+    """Minimise the regularised hinge loss by dual coordinate descent (Hsieh et al., 2008); tell if it converged."""
     weights, duals = np.zeros_like(vectors[0]), [0.0] * len(signs)
     norms = [float(vector @ vector) for vector in vectors]
     shuffler = np.random.default_rng(0)
@@ -144,8 +151,8 @@ def fit_svm(vectors: Sequence[np.ndarray], signs: Sequence[int]) -> np.ndarray:
                 weights += change * signs[index] * vectors[index]
                 largest = max(largest, abs(change))
         if largest < 0.01:
-            break
-    return weights
+            return weights, True
+    return weights, False
 
 
 def _decide(margins: np.ndarray, families: Sequence[tuple[str, ...]]) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studydays.llm import arrays, exchange
-from studydays.llm.documents import let, texts_by_id
+from studydays.llm.documents import check_kept, let, texts_by_id
 from studydays.llm.jaccard_join import as_ratio, set_components
 from studydays.llm.linking import Linker, connect_buckets
 from studydays.llm.scratch import Scratch, save
@@ -29,6 +29,7 @@ _QUESTION = np.dtype([("key", "<u8"), ("check", "<i8"), ("doc_id", "<i8"), ("cou
 _CANDIDATE = "line_no: int, node: long, eccentricity: long, buckets: array<long>"
 # The low bits of a bucket hold the logarithm of its size.
 _SIZE_BITS = 0x7F
+_TAG_CHARS = 16
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,12 @@ class Banding:
         """The distinct shingle hashes of each line, and how many each has."""
         return arrays.distinct_windows(*_characters(lines, self.shingle_chars), self.shingle_chars)
 
+    def tagged_shingles(self, tagged: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """``shingles`` of lines that each follow a hex tag. Lines with different tags share none."""
+        tags = [int(tag, 16) for tag in pc.utf8_slice_codeunits(tagged, 0, _TAG_CHARS).to_pylist()]
+        hashes, counts = self.shingles(pc.binary_replace_slice(tagged, 0, _TAG_CHARS, ""))
+        return arrays.mix(hashes) ^ np.repeat(arrays.mix(np.array(tags, np.uint64)), counts), counts
+
     def keys(self, lines: pa.ChunkedArray) -> np.ndarray:
         """For each non-empty line, a hash of every band of its MinHash signature."""
         points, lengths = _characters(lines, self.shingle_chars)
@@ -73,16 +80,22 @@ def dedup_lines(
     comes back empty. Repeated and null ids, further columns and empty tables follow the rules of the package.
 
     Lines that merely contain the same passage can fill a band without being linked. Beyond ``max_crowd`` of them,
-    their links are found by the exact prefix join instead of pair by pair.
+    the same links are found by a prefix join within the band instead of pair by pair. A name in ``keep`` that the
+    result has anyway is refused.
     """
+    check_kept(keep, "doc_id", "text", "n_lines", "n_removed")
     texts, ratio = texts_by_id(docs, *keep), as_ratio(threshold)
     with Scratch(docs.sparkSession) as scratch:
         indexed = scratch.save(_index_lines(texts, banding), "indexed-lines")
         candidates = scratch.save(_with_sketch(_candidate_texts(indexed, texts), banding), "candidate-lines")
 
-        def join_crowds(nodes: DataFrame) -> DataFrame:
-            lines = candidates.join(nodes, "node", "left_semi").select("node", "line").toDF("doc_id", "text")
-            return set_components(lines, banding.shingles, 1, threshold).select("doc_id", "component_id")
+        def join_crowds(members: DataFrame) -> DataFrame:
+            places = scratch.save(members.withColumn("doc_id", F.xxhash64("bucket", "node")), "crowd-places")
+            tagged = F.concat(F.lpad(F.hex("bucket"), _TAG_CHARS, "0"), "line").alias("text")
+            lines = places.join(candidates, "node").select("doc_id", tagged)
+            groups = set_components(lines, banding.tagged_shingles, 1, threshold)
+            firsts = places.selectExpr("doc_id AS component_id", "node AS first")
+            return groups.join(places, "doc_id").join(firsts, "component_id").select("node", "first")
 
         linker = Linker(
             find_roots=lambda edges: union_find(edges, scratch),

@@ -33,8 +33,8 @@ class Linker:
         sketches: Columns for each ``node`` that are too large for postings, and are only attached for the tiles.
             A node must then be in few buckets, as it carries their list so that each pair meets just once.
         may_match: A test like ``may_link``, on two members with their sketches.
-        join_crowds: An exact way to find the links among some ``node`` ids. It takes the place of tiles for buckets
-            that are still divided and have more than ``max_crowd`` members.
+        join_crowds: An exact way to find the links within each ``bucket`` of some ``node`` ids. It replaces tiles for
+            buckets that are still divided and have more than ``max_crowd`` members.
     """
 
     find_roots: Callable[[DataFrame], DataFrame]
@@ -96,7 +96,7 @@ def _remaining_links(members: DataFrame, linker: Linker) -> DataFrame:
     """Every link between the groups of a divided bucket. Each has an end outside the bucket's largest group."""
     is_crowd = F.col("crowd") > linker.max_crowd
     if linker.join_crowds and not members.where(is_crowd).isEmpty():
-        in_crowds = linker.join_crowds(members.where(is_crowd).select("node").distinct())
+        in_crowds = linker.join_crowds(members.where(is_crowd).select("bucket", "node"))
         return _remaining_links(members.where(~is_crowd), linker).union(in_crowds)
     # Two outsiders meet both ways round.
     is_wanted = ~F.col("is_outside") | (F.col("left.node") < F.col("right.node"))

@@ -64,3 +64,12 @@ def test_with_fewer_than_two_languages_to_learn(spark, label, expected):
     docs = corpus.documents(spark, {1: "some words"}, lang=lambda key: label)
     predicted = language_id.identify_languages(docs, language_id.train_language_model(docs))
     assert corpus.by_id(predicted, "lang_pred") == {1: expected}
+
+
+def test_held_out_labels_change_no_prediction(spark, sample_dir, tmp_path):
+    predicted = jobs.predicted_languages(spark, sample_dir)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").join(predicted.select("doc_id", "held_out"), "doc_id")
+    docs.selectExpr("doc_id", "text", "if(held_out, 'xx', lang) AS lang").write.parquet(f"{tmp_path}/documents.parquet")
+    again = jobs.predicted_languages(spark, str(tmp_path))
+    assert corpus.by_id(again, "lang_pred") == corpus.by_id(predicted, "lang_pred")
+    assert corpus.by_id(again, "score") == pytest.approx(corpus.by_id(predicted, "score"))

@@ -46,6 +46,18 @@ def test_a_crowd_of_lines_that_share_a_passage_and_mostly_do_not_link(spark, max
     assert corpus.by_id(result, "text", "n_lines", "n_removed") == brute_force(texts, Banding.shingle_chars)
 
 
+def test_lines_link_only_within_a_band_however_crowded_it_is(spark):
+    banding = Banding(bands=2, rows=6)
+    lines = [f"{corpus.prose(0, 30)} {corpus.prose(1 + seed % 20, 4)} {seed}" for seed in range(200)]
+    keys, sets = banding.keys(column(lines)), [corpus.shingles(line, banding.shingle_chars) for line in lines]
+    similar = [(a, b) for a in range(200) for b in range(a) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    firsts = corpus.lowest_reachable(range(200), [(a, b) for a, b in similar if (keys[a] == keys[b]).any()])
+    assert firsts != corpus.lowest_reachable(range(200), similar)
+    for max_crowd in (2, 10_000):
+        result = dedup_lines(corpus.documents(spark, dict(enumerate(lines))), banding=banding, max_crowd=max_crowd)
+        assert corpus.by_id(result, "n_removed") == {key: int(key != first) for key, first in firsts.items()}
+
+
 def test_no_line_of_the_sample_corpus_is_left_twice_and_few_distinct_ones_go(spark, sample_dir):
     def lines_of(texts: dict) -> list[str]:
         return [line for text in texts.values() for line in text.split("\n") if line.strip()]

@@ -86,3 +86,10 @@ def test_a_single_document_is_not_lost(spark, operator, n_words):
     text = n_words and f"{corpus.prose(0, n_words)} {'1' * 16}"
     result = OPERATORS[operator](save(corpus.documents(spark, {1: text}), "single"))
     assert bool(result.collect()) == (operator != "secrets" or text is not None)
+
+
+def test_columns_cannot_be_kept_under_the_names_of_the_result(tidy):
+    with pytest.raises(ValueError, match="n_lines"):
+        dedup_lines(tidy.withColumn("n_lines", F.lit(1)), keep=["n_lines"])
+    with pytest.raises(ValueError, match="Score"):
+        language_id.identify_languages(tidy, language_id.train_language_model(tidy.limit(0)), keep=["Score"])
