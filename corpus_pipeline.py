@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in five stages that each hand a Parquet table to the next."""
+"""From raw documents to packed training sequences, in five stages that each hand a Parquet table to the next.
+
+Every stage ignores rows without a ``doc_id`` and columns beyond those of ``documents``, takes the greatest text of rows
+that share an id, works on whole texts of any length, and turns an empty table into an empty one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,35 +16,54 @@ from studydays.llm.scratch import Scratch, save
 from studydays.llm.tokenizing import Vocabulary
 
 MIN_LANGUAGE_SCORE = 0.5
+# Without repeats, weights can only be approached by leaving tokens out. This share of them stays.
+MIX_SHARE = 2 / 3
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language. Documents without a letter or a confident prediction go."""
-    predicted = language_id.identify_languages(docs, language_id.train_language_model(docs), keep=FIELDS)
-    confident = predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    """Set ``lang`` to the predicted language, the first in the alphabet on a full tie.
+
+    Null texts and those without a letter or a confident prediction go. If no document has a language to learn from,
+    all with a letter stay, as ``und``.
+    """
+    model = language_id.train_language_model(docs)
+    predicted = language_id.identify_languages(docs, model, keep=FIELDS)
+    is_kept = F.col("score") >= MIN_LANGUAGE_SCORE if model.families else F.col("text").rlike(r"\p{L}")
+    confident = predicted.where(is_kept)
     return confident.withColumn("lang", F.col("lang_pred")).select("doc_id", *FIELDS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar lines. Documents with no line left go."""
+    """Keep the first of each group of similar lines, by id and then by position.
+
+    Documents with no line left go, and so do null and blank ones.
+    """
     rebuilt = dedup_lines(docs, keep=("lang", "source")).where(F.col("n_removed") < F.col("n_lines"))
     return rebuilt.withColumn("n_chars", F.length("text").cast("long")).select("doc_id", *FIELDS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents linked by a Jaccard similarity of 0.75 on five-word shingles, keep the first."""
+    """Of each group of documents linked by a Jaccard similarity of 0.75 on five-word shingles, keep the lowest id.
+
+    Null and blank texts link with nothing, and stay.
+    """
     firsts = similarity_components(docs).where(F.col("doc_id") == F.col("component_id"))
     return one_row_per_id(docs).join(firsts, "doc_id", "left_semi")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents to the target weights. No rate exceeds 1, so no duplicates come back."""
+    """Sample ``MIX_SHARE`` of the tokens towards the target weights. No rate exceeds 1, so no duplicates come back.
+
+    A domain that is too scarce for its weight stays whole. Equal texts have equal chances and separate draws; a null
+    or empty text has those of an average document. Null ratings teach nothing.
+    """
     memberships = mixing.predict_domains(docs, jobs.rated_domains(docs, read_labels(spark, sf_dir)))
-    return mixing.draw_documents(docs, mixing.fit_rates(memberships, jobs.DOMAIN_WEIGHTS, max_rate=1.0)).drop("copy")
+    mixture = mixing.fit_rates(memberships, {}, corpus_share=MIX_SHARE, ceilings=jobs.DOMAIN_CEILINGS, max_rate=1.0)
+    return mixing.draw_documents(docs, mixture).drop("copy")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, in pieces placed in sequences of 1024."""
+    """The token ids of every document, in pieces placed in sequences of 1024. A null text is its closing id."""
     return pack_documents(docs, Vocabulary(spark, jobs.VOCABULARY_FILE))
 
 
