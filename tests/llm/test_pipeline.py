@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from studydays.llm.documents import read_documents, read_labels
+from studydays.llm.documents import read_documents, read_labels, uniform
 from studydays.llm.scratch import save
 from tests.llm import corpus
 
@@ -46,3 +46,27 @@ def test_a_whole_run_on_odd_and_empty_tables(spark, tmp_path, n_rows):
     ratings.limit(n_rows).write.parquet(f"{tmp_path}/labels.parquet")
     packed = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert (len(packed) > 20) == bool(n_rows) and all(any(map(str.isalpha, texts[key])) for key in packed)
+
+
+def test_a_corpus_without_language_labels_keeps_its_texts(spark, sample_dir):
+    texts = {1: corpus.prose(1, 50), 2: "123", 3: None}
+    kept = corpus_pipeline.keep_identified_languages(spark, corpus.documents(spark, texts), sample_dir)
+    assert corpus.by_id(kept, "text", "lang") == {1: (texts[1], "und")}
+
+
+@pytest.mark.parametrize(
+    "name, gone",
+    [("language_id", {0, 1}), ("line_dedup", {0, 1, 4}), ("near_duplicates", {4}), ("mixing", None), ("packing", ())],
+)
+def test_each_stage_on_null_empty_very_long_and_repeated_texts(spark, tmp_path, name, gone):
+    texts = dict(enumerate([None, "", corpus.prose(0, 200_000), *[corpus.prose(1, 80)] * 2, corpus.prose(2, 80, "fr")]))
+    docs = corpus.documents(spark, texts, lang=lambda key: "fr" if key == 5 else "en")
+    messy = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None))).withColumn("score", F.lit("noise"))
+    docs.selectExpr("doc_id", "int(NULL) AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    if gone is None:
+        gone = {row.doc_id for row in docs.where(uniform(0) + corpus_pipeline.MIX_SHARE < 1).collect()}
+    rows = dict(corpus_pipeline.STAGES)[name](spark, save(messy, "messy"), str(tmp_path)).collect()
+    assert {row.doc_id for row in rows} == texts.keys() - set(gone)
+    assert name == "packing" or sorted((row.doc_id, row.text) for row in rows) == [
+        (key, text) for key, text in texts.items() if key not in gone
+    ]
