@@ -10,7 +10,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -60,6 +59,9 @@ def _from_ranks(content: bytes) -> Encoder:
 
 
 def _from_sentencepiece(content: bytes) -> Encoder:
+    """Only this kind of vocabulary needs the package, so nothing else fails without it."""
+    import sentencepiece
+
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     return lambda texts: [np.array(model.encode(text), np.uint32) for text in texts.to_pylist()]
 
