@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studydays.llm import arrays
+from studydays.llm.memory import freeing_group, freeing_map
 from studydays.workspace import task_count
 
 Arrays = dict[str, np.ndarray]
@@ -70,8 +71,8 @@ def consult(
     def receive(parcels: pa.Table) -> pa.Table:
         return conclude(*_open(parcels, service))
 
-    answered = _serve(rows.mapInArrow(send, _PARCELS), service, span, parts)
-    return answered.repartition(tasks, "block").groupBy("block").applyInArrow(receive, schema)
+    answered = _serve(rows.mapInArrow(freeing_map(send), _PARCELS), service, span, parts)
+    return answered.repartition(tasks, "block").groupBy("block").applyInArrow(freeing_group(receive), schema)
 
 
 def part_count(spark: SparkSession, questions: float) -> int:
@@ -149,7 +150,7 @@ def _serve(asked: DataFrame, service: Service, span: int, parts: int) -> DataFra
         return _send_back(arrays.unsorted(answers, memo["order"]), memo["sizes"], memo["blocks"], span, memo["part"][0])
 
     if span == 1:
-        return asked.repartitionById(tasks, F.col("part")).groupBy("part").applyInArrow(reply, _PARCELS)
+        return asked.repartitionById(tasks, F.col("part")).groupBy("part").applyInArrow(freeing_group(reply), _PARCELS)
     laned = asked.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(span))).repartition(tasks, "part", "lane")
     answered = _serve(laned.groupBy("part", "lane").applyInArrow(relay, _PARCELS), service, narrower, parts)
     return answered.repartition(tasks, "span", "block").groupBy("span", "block").applyInArrow(relay_back, _PARCELS)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from studydays.llm import arrays, exchange
 from studydays.llm.documents import text_bytes, texts_by_id
 from studydays.llm.linking import Linker, connect_buckets
+from studydays.llm.memory import freeing_map
 from studydays.llm.scratch import Scratch, save
 from studydays.llm.union_find import union_find
 from studydays.operators.frames import join_lookup
@@ -217,7 +218,7 @@ def _index_prefixes(sets: DataFrame, ratio: Fraction, class_limits: Sequence[int
                 columns = {"bucket": bucket, "node": piece["doc_id"].take(row), "size": sizes[row], "reach": reach}
                 yield pa.record_batch(columns)
 
-    return sets.mapInArrow(index, "bucket long, node long, size long, reach long")
+    return sets.mapInArrow(freeing_map(index), "bucket long, node long, size long, reach long")
 
 
 def _with_possible_partner(postings: DataFrame) -> DataFrame:

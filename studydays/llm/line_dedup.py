@@ -16,6 +16,7 @@ from studydays.llm import arrays, exchange
 from studydays.llm.documents import check_kept, let, texts_by_id
 from studydays.llm.jaccard_join import as_ratio, set_components
 from studydays.llm.linking import Linker, connect_buckets
+from studydays.llm.memory import freeing_map
 from studydays.llm.scratch import Scratch, save
 from studydays.llm.union_find import union_find
 from studydays.operators.frames import join_lookup
@@ -270,7 +271,7 @@ def _with_sketch(lines: DataFrame, banding: Banding) -> DataFrame:
             yield from block.append_column("sketch", fields).to_batches()
 
     fields = ", ".join(f"{name}: long" for name in ["size", *_BITMAP_WORDS])
-    return lines.mapInArrow(sketch, f"node long, line string, sketch struct<{fields}>")
+    return lines.mapInArrow(freeing_map(sketch), f"node long, line string, sketch struct<{fields}>")
 
 
 def _may_match(left: Column, right: Column, ratio: Fraction) -> Column:
@@ -290,7 +291,7 @@ def _verify(pairs: DataFrame, candidates: DataFrame, ratio: Fraction, width: int
     for end in "ab":
         pairs = pairs.join(candidates.toDF(end, f"line_{end}", f"sketch_{end}"), end)
     likely = pairs.where(_may_match(F.col("sketch_a"), F.col("sketch_b"), ratio))
-    return likely.select("a", "b", "line_a", "line_b").mapInArrow(confirm, "a long, b long")
+    return likely.select("a", "b", "line_a", "line_b").mapInArrow(freeing_map(confirm), "a long, b long")
 
 
 def _all_but_first(lines: DataFrame, roots: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from studydays.llm import arrays
 from studydays.llm.documents import texts_by_id
+from studydays.llm.memory import freeing_map
 from studydays.llm.scratch import save
 from studydays.llm.tokenizing import BLOCK_BYTES, Vocabulary
 
@@ -73,7 +74,7 @@ def cut_documents(
             yield from pa.table({name: block[name].take(doc) for name in key} | columns).to_batches()
 
     added = StructType.fromDDL("start long, length long, doc_tokens long, ids binary")
-    return texts.mapInArrow(cut, StructType([*texts.select(*key).schema, *added]))
+    return texts.mapInArrow(freeing_map(cut), StructType([*texts.select(*key).schema, *added]))
 
 
 def pack_documents(
