@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from studydays.functions import clock
 from studydays.functions.clock import HOUR, MINUTE, NEW_YORK
 from studydays.functions.numbers import finite, rounded
+from studydays.operators.frames import union_sources
 from studydays.operators.ordered import with_next
 from studydays.operators.summaries import named, summarize
 
@@ -114,17 +115,24 @@ def resample(events: DataFrame, series: Sequence[str], bins: Bins = Bins()) -> D
 
 
 def _occupied_bins(events: DataFrame, series: Sequence[str], counts: dict[str, Column], bins: Bins) -> DataFrame:
-    """Count once in the shortest elapsed-time bins needed, then add those up at each frequency."""
+    """Count once in the shortest elapsed-time bins needed, then add those up at each frequency.
+
+    Second bins are most of the result, and are complete after that first shuffle, so they take no part in the last.
+    """
     finest = next((name for name in _SECONDS_PER_BIN if name in bins.frequencies), "hours")
     base = bins.number(finest, F.unix_seconds("ts"), F.lit(None))
     counted = _with_moment(summarize(events, [*series, base], {"ts": F.min("ts"), **counts}), bins)
-    # Side by side, the rows of one date collapse into their longer bins before the last shuffle.
-    counted = counted.repartition(*series, "date")
-    numbers = F.array(
-        *(F.struct(F.lit(name).alias("frequency"), _bin(name, bins).alias("bin")) for name in bins.frequencies)
-    )
-    placed = counted.select(*series, *counts, F.inline(numbers)).where(F.col("bin").isNotNull())
-    return summarize(placed, [*series, "frequency", "bin"], {name: F.sum(name) for name in counts})
+
+    def placed(rows: DataFrame, frequencies: Sequence[str]) -> DataFrame:
+        numbers = (F.struct(F.lit(name).alias("frequency"), _bin(name, bins).alias("bin")) for name in frequencies)
+        return rows.select(*series, F.inline(F.array(*numbers)), *counts).where(F.col("bin").isNotNull())
+
+    parts = [placed(counted, ["seconds"])] if finest == "seconds" else []
+    if longer := [name for name in bins.frequencies if name != "seconds"]:
+        # Side by side, the rows of one date collapse into their longer bins before the last shuffle.
+        by_date = placed(counted.repartition(*series, "date"), longer)
+        parts.append(summarize(by_date, [*series, "frequency", "bin"], {name: F.sum(name) for name in counts}))
+    return union_sources(parts)
 
 
 def _with_moment(rows: DataFrame, bins: Bins) -> DataFrame:

@@ -26,7 +26,6 @@ SINGLE_PASS_JOBS = [
     imaging.mri_series,
     imaging.mri_series_completeness,
     consent.unconsented_data_audit,
-    coverage.time_bins,
     coverage.resample_bins,
     coverage.subject_day_coverage,
     coverage.data_gaps,
@@ -64,6 +63,17 @@ def test_raw_rows_are_read_once_and_aggregated_in_the_jvm_before_any_shuffle(pla
     assert "Aggregate" in first_stage and "Join" not in first_stage
 
 
+def test_second_bins_leave_after_the_one_shuffle_that_all_frequencies_share(spark, sample_dir, configure, capsys):
+    bins = coverage.time_bins(spark, sample_dir)
+    bins.collect()
+    bins.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert not re.search("Python|Arrow|SinglePartition|Cartesian|Broadcast|Join", plan)
+    assert plan.count("phone_motion.parquet") == plan.count("ReusedExchange") == 1
+    seconds = plan[: plan.index("phone_motion.parquet")]
+    assert seconds.count("Exchange") == 1 and "Aggregate" in seconds.partition("Exchange")[2]
+
+
 def test_a_time_is_parsed_once_and_only_needed_columns_are_read(plan_of):
     plan = plan_of(phone.phone_power_state_daily)
     assert plan.count("RLIKE(utc_time") == 1
