@@ -17,12 +17,12 @@ from studydays.phone.streams import COUNTED_STREAMS, ROW_STREAMS, SUPPORTED_STRE
 from studydays.phone.uploads import TIME_HEADER
 from studydays.settings import Settings
 from studydays.sources.archive import Archive
-from studydays.sources.contents import Batch, Reader
+from studydays.sources.contents import Batch, Reader, as_pieces, exceeds_work
 from studydays.sources.json_blocks import DOCUMENT, json_reader
 from studydays.sources.manifest import folder_on, is_data_file, with_names, with_places
 from studydays.sources.pieces import piece_blocks
 from studydays.sources.rejects import REJECTS, rejected, tally
-from studydays.sources.text_files import bind_headers, block_reader, read_blocks
+from studydays.sources.text_files import bind_headers, block_reader, core_share, read_blocks
 from studydays.workspace import PlannedTable, run_together
 from studydays.wrist import exports, forms
 
@@ -57,8 +57,12 @@ def read_contents(archive: Archive, data_types: Sequence[str], settings: Setting
     wanted, is_export = archive.where(is_data_file() & is_wanted), data_type == "actigraphy"
 
     def stream(batch: Batch) -> None:
-        blocks = read_blocks(batch.files, ["path"], _any_reader(), DOCUMENT, workload=batch.workload)
-        into.add(_counted(blocks, settings))
+        (files, workload), share = batch, core_share(into.rows.sparkSession, batch.workload)
+        if "uri" in files.columns and workload.largest > share:
+            is_divided = is_export & ~F.col("path").endswith(".gz") & exceeds_work(share).eqNullSafe(True)
+            stitch(Batch(as_pieces(files.where(is_divided), workload), workload))
+            files = files.where(~is_divided)
+        into.add(_counted(read_blocks(files, ["path"], _any_reader(), DOCUMENT, workload=workload), settings))
 
     def stitch(batch: Batch) -> None:
         as_upload = {"header": F.lit(TIME_HEADER), "document": F.lit(None).cast("string")}

@@ -1,6 +1,5 @@
 """An archive whose files are chosen by their paths before any of their bytes is read."""
 
-import math
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +27,7 @@ class Archive:
     entries: DataFrame
     table: DataFrame | None = None
     pieces: DataFrame | None = None
-    n_bytes: float = 0
+    n_lanes: int = 1
     condition: Column = field(default_factory=lambda: F.lit(True))
     keys: tuple[DataFrame, ...] = ()
 
@@ -48,17 +47,22 @@ class Archive:
 
     @classmethod
     def tree(cls, files: DataFrame, pieces: DataFrame, folders: DataFrame) -> "Archive":
-        """Open tables of whole files, of files in pieces and of folders as one tree; see ``tree.tree_entries``."""
-        sizes = pieces.select("path", "piece_no", F.octet_length("content").alias("size_bytes"), holder_of(pieces))
-        distinct = sizes.groupBy("path", "piece_no").agg(*(F.max(name).alias(name) for name in sizes.columns[2:]))
-        joined = distinct.groupBy("path").agg(F.sum("size_bytes"), F.collect_set("holder"))
-        cut = materialize(joined.toDF("path", "size_bytes", "holders"), "piece-sizes")
+        """Open tables of whole files, of files in pieces and of folders as one tree; see ``tree.tree_entries``.
+
+        All pieces are read to learn their lengths, unless their table has ``size_bytes``. It may have ``modified_at``.
+        """
+        measured = {"size_bytes": F.octet_length("content"), "modified_at": F.lit(None).cast("timestamp")}
+        facts = [F.col(name) if name in pieces.columns else value.alias(name) for name, value in measured.items()]
+        copies = pieces.select("path", "piece_no", *facts, holder_of(pieces)).groupBy("path", "piece_no")
+        distinct = copies.agg(*(F.max(name).alias(name) for name in [*measured, "holder"]))
+        joined = distinct.groupBy("path").agg(F.sum("size_bytes"), F.max("modified_at"), F.collect_set("holder"))
+        cut = materialize(joined.toDF(*_LISTED, "holders"), "piece-sizes")
         return cls._stored(tree_entries(_paths(files), cut, folders), files, pieces)
 
     @classmethod
     def _stored(cls, entries: DataFrame, table: DataFrame, pieces: DataFrame | None = None) -> "Archive":
-        totals = Totals(n_bytes=F.sum(F.col("size_bytes").cast("double")))
-        return cls(materialize(with_places(entries), "manifest", totals=totals), table, pieces, totals["n_bytes"])
+        totals = Totals(n_lanes=pruning.lanes_needed())
+        return cls(materialize(with_places(entries), "manifest", totals=totals), table, pieces, totals["n_lanes"])
 
     def where(self, condition: Column) -> "Archive":
         """The entries that meet a condition on ``path`` and its parts, as ``manifest.data_files`` names them."""
@@ -86,7 +90,7 @@ class Archive:
             totals = Totals(**Workload.aggregates())
             files = materialize(self.listing.where(~is_folder()), "chosen-files", totals=totals)
             return [Batch(files, Workload(totals["total"], totals["largest"]))]
-        batches = self._fetch(self.table, ~F.col("in_pieces"), math.ceil(self.n_bytes / pruning.BYTES_PER_SCAN))
+        batches = self._fetch(self.table, ~F.col("in_pieces"), self.n_lanes)
         return batches or [Batch(with_names(with_places(self.table.limit(0))), Workload(0, 0))]
 
     def fetch_pieces(self) -> list[Batch]:

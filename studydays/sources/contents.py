@@ -21,6 +21,7 @@ from studydays.workspace import task_count
 Reader = Callable[[str, BinaryIO], Iterator[dict]]
 
 BYTES_PER_TASK = 256 << 20
+PIECE_BYTES = 1 << 20
 
 _GZIP_RATIO = 8
 _OPENING_COST_BYTES = 16 << 10
@@ -83,6 +84,14 @@ def read_each(
     return wanted.mapInArrow(partial(_read_batches, list(keep), source, reader, to_arrow_schema(found)), result)
 
 
+def as_pieces(files: DataFrame, workload: Workload) -> DataFrame:
+    """Files with a ``uri`` as a table of pieces, which all tasks read by their offsets."""
+    offsets = F.expr(f"explode(sequence(0L, size_bytes, {PIECE_BYTES})) AS piece_no")
+    places = files.select("path", "uri", "size_bytes", offsets)
+    spread = places.repartition(task_count(files.sparkSession, workload.total, BYTES_PER_TASK), "path", "piece_no")
+    return spread.mapInArrow(partial(_read_ranges, PIECE_BYTES), "path string, piece_no bigint, content binary")
+
+
 def reading_work() -> Column:
     """Roughly the bytes that a file holds once unpacked, plus an allowance for opening it. Never null."""
     expansion = F.when(F.col("path").endswith(".gz"), _GZIP_RATIO).otherwise(1)
@@ -136,6 +145,16 @@ def _read_pieces(
         yield pa.RecordBatch.from_pylist(records, schema)
 
 
+def _read_ranges(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Nothing beyond a file's listed size is read, so one that is still growing gives the same pieces again."""
+    connect_once = cache(connect)
+    for place in (row for batch in batches for row in batch.to_pylist()):
+        with _open(place["uri"], connect_once) as stream:
+            stream.seek(place["piece_no"])
+            content = stream.read(min(piece_bytes, place["size_bytes"] - place["piece_no"]))
+        yield pa.record_batch({"path": [place["path"]], "piece_no": [place["piece_no"]], "content": [content]})
+
+
 class _Joined(io.RawIOBase):
     """Non-empty pieces as one stream, which holds a single piece at a time."""
 
@@ -162,4 +181,4 @@ def _open(uri: str, connect_once: Callable[[str], tuple[fs.FileSystem, str]]) ->
     try:
         return io.BufferedReader(filesystem.open_input_file(base.rstrip("/") + path), _READ_AHEAD_BYTES)
     except FileNotFoundError:
-        return io.BytesIO()
+        return io.BufferedReader(io.BytesIO())

@@ -83,6 +83,6 @@ def _stitched_lines(outlines: DataFrame, skip_lines: int) -> DataFrame:
         (F.max("size_bytes") > 0).alias("readable"), F.array_join(in_order.cast("array<string>"), "").alias("text")
     )
     is_first, is_kept = F.col("first_line") == 1, F.col("first_line") > skip_lines
-    text = F.regexp_replace("text", F.when(is_first, r"\A﻿|\r\z").otherwise(r"\r\z"), "")
+    text = F.regexp_replace("text", F.when(is_first, r"\A\ufeff|\r\z").otherwise(r"\r\z"), "")
     columns = {"is_first": is_first, "text": F.when(is_kept, text).otherwise("")}
     return lines.where(is_first | is_kept).withColumns(columns)

@@ -39,6 +39,13 @@ def holder_of(table: DataFrame) -> Column:
     return holder.alias("holder")
 
 
+def lanes_needed() -> Column:
+    """Aggregate over entries: about how many lanes keep both the bytes and the folders of each within one scan's."""
+    n_bytes = F.expr("approx_count_distinct(get(holders, 0).name) * avg(get(holders, 0).n_bytes)")
+    key_bytes = F.approx_count_distinct(F.xxhash64("holders", source_folder())) * 2 * _ROW_OVERHEAD_BYTES
+    return F.ceil(F.greatest(n_bytes / BYTES_PER_SCAN, key_bytes / BROADCAST_BYTES, F.lit(1)))
+
+
 def folder_index(entries: DataFrame, condition: Column, keys: Sequence[DataFrame], n_lanes: int) -> DataFrame:
     """A row for each ``folder`` with chosen files and each ``scan`` that will read some of them.
 
@@ -46,7 +53,6 @@ def folder_index(entries: DataFrame, condition: Column, keys: Sequence[DataFrame
     the ``first`` and ``last`` chosen path, their ``holders`` and workload, the paths that are ``left_out`` of the
     folder, and the ``gap`` of other files that comes before it in its lane.
     """
-    n_lanes = max(1, min(n_lanes, 1 << 30))
     rows = with_names(entries).select(
         *("path", "left_out", *PLACES),
         source_folder().alias("folder"),
@@ -91,11 +97,13 @@ def pruned_batches(table: DataFrame, index: DataFrame, condition: Column, is_che
     read = [name for name in ("path", "size_bytes", "modified_at", "piece_no", "content") if name in table.columns]
 
     def rows_of(scan: Row) -> DataFrame:
-        is_near = holder.isin(sorted(each.name for each in scan.holders)) & _in_ranges(_ranges(scan))
+        is_near = holder.isin(sorted(each.name for each in scan.holders)) & _in_ranges(scan)
         return table.where(is_near).select(*read, F.lit(scan.scan).alias("scan"))
 
-    batches = []
-    for scans in _in_batches(_scans(index)):
+    batches, planned = [], _scans(index)
+    # Scans of one lane share their holders, and only the check keeps them from reading a row twice.
+    is_checked |= len({scan.lane for scan in planned}) < len(planned)
+    for scans in _in_batches(planned):
         files = with_names(with_places(union_sources(map(rows_of, scans)))).where(condition)
         if is_checked:
             own = index.where(F.col("scan").isin([scan.scan for scan in scans]))
@@ -132,16 +140,19 @@ def _in_batches(scans: Sequence[Row]) -> Iterator[list[Row]]:
         yield batch
 
 
-def _ranges(scan: Row) -> list[tuple[str, str]]:
-    """The stretch from a scan's first to its last path, without its widest gaps."""
-    worthwhile = sum(holder.n_bytes for holder in scan.holders) // _BYTES_PER_RANGE
-    gaps = [gap for gap in scan.gaps if gap.after >= scan.first][:worthwhile]
-    ends = [scan.first, *sorted(path for gap in gaps for path in (gap.after, gap.before)), scan.last]
-    return list(zip(ends[::2], ends[1::2]))
+def _in_ranges(scan: Row) -> Column:
+    """Whether ``path`` lies from a scan's first to its last, and in none of its widest gaps.
+
+    The condition is a search tree, so a row meets only a few of its comparisons.
+    """
+    path, worthwhile = F.col("path"), sum(holder.n_bytes for holder in scan.holders) // _BYTES_PER_RANGE
 
+    def outside(gaps: Sequence[Row], is_within: Column) -> Column:
+        if not gaps:
+            return is_within
+        middle = len(gaps) // 2
+        below = outside(gaps[:middle], path <= gaps[middle].after)
+        return is_within & (below | outside(gaps[middle + 1 :], path >= gaps[middle].before))
 
-def _in_ranges(ranges: Sequence[tuple[str, str]]) -> Column:
-    """As a balanced tree, because Spark and Parquet walk a condition by recursion."""
-    if len(ranges) == 1:
-        return F.col("path").between(*ranges[0])
-    return _in_ranges(ranges[: len(ranges) // 2]) | _in_ranges(ranges[len(ranges) // 2 :])
+    widest = [gap for gap in scan.gaps if gap.after >= scan.first][:worthwhile]
+    return outside(sorted(widest, key=lambda gap: gap.after), path.between(scan.first, scan.last))

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studydays.functions.text import non_blank, split_csv
@@ -66,13 +66,18 @@ def read_blocks(
     workload = workload or Workload.of(files)
     if is_in_pieces(files):
         return spread(files)
-    share = max(LARGE_FILE_BYTES, workload.total / spark.sparkContext.defaultParallelism)
+    share = core_share(spark, workload)
     if workload.largest <= min(share, HELD_BYTES):
         return in_place(files)
     is_large = exceeds_work(share) | (F.col("path").endswith(".gz") & exceeds_work(HELD_BYTES))
     return in_place(files.where(~is_large.eqNullSafe(True))).unionByName(spread(files.where(is_large)))
 
 
+def core_share(spark: SparkSession, workload: Workload) -> float:
+    """The work beyond which a single file would hold up all the others."""
+    return max(LARGE_FILE_BYTES, workload.total / spark.sparkContext.defaultParallelism)
+
+
 def block_lines(blocks: DataFrame) -> DataFrame:
     """One row per ``line`` with its ``line_no``. Blank lines, and files without lines, give a null line."""
     lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("position", "line"))

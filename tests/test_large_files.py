@@ -18,7 +18,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from studydays.plans.archive_jobs import watch_swap_reports
+from studydays.plans.reporting import report_one_subject
 from studydays.sources import contents, json_blocks, pieces, text_files, verdicts
+from studydays.sources.folders import list_raw_folder, with_uri
 from studydays.sources.json_blocks import cut_json
 from studydays.sources.rejects import accepted, rejected
 from studydays.sources.tables import SCHEMAS, read_table
@@ -96,6 +98,24 @@ def test_no_task_gets_much_of_one_file_in_pieces(spark, monkeypatch):
     assert sum(row[2] for row in shares) == 8000 and max(row[2] for row in shares) < 2400
 
 
+def test_a_large_export_in_a_folder_is_read_by_many_tasks_at_its_offsets(spark, tmp_path, monkeypatch, stored):
+    monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", 20_000)
+    monkeypatch.setattr(contents, "PIECE_BYTES", 999)
+    raw, sample = tmp_path / "raw", b"2024-03-08 10:00:00:5,1\r\n"
+    raw.mkdir()
+    (raw / "a__1_2024-03-12 09-00-00.csv").write_bytes(sample * 1500 + b"page lost\r\n" + sample * 600)
+    (raw / "a__2_2024-03-12 09-00-00.csv").write_bytes(sample * 103)
+    run = report_one_subject(list_raw_folder(spark, str(raw), *"As", "actigraphy"), str(tmp_path), *"As", "actigraphy")
+    assert tuples(run.rows.select("cells").dropna()) == [(["2003"],)]
+    assert tuples(run.rejects.select("line_no", "line")) == [(1501, "page lost")]
+    assert [spark.read.parquet(path).count() for path in stored if "/piece-lines-" in path] == [53]
+
+
+def test_a_file_that_has_vanished_since_it_was_listed_is_unreadable(spark, tmp_path):
+    files = with_uri(spark.createDataFrame([("gone.csv", 5)], "path string, size_bytes long"), str(tmp_path))
+    assert tuples(text_blocks(files, ["path"]).select("readable")) == [(False,)]
+
+
 @pytest.mark.parametrize("limit", ["HELD_BYTES", "HELD_PLAIN_BYTES"], ids=["retracted", "held back"])
 def test_no_line_of_a_broken_gzip_file_gets_out(spark, monkeypatch, limit):
     monkeypatch.setattr(text_files, "BLOCK_BYTES", 50)

@@ -4,10 +4,12 @@ import random
 import re
 from collections.abc import Callable
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from studydays.consent.sheets import scan_sheets
 from studydays.plans.reporting import report_archive, report_one_subject
 from studydays.plans.sync import ArchiveSync
 from studydays.settings import Settings
@@ -17,7 +19,7 @@ from studydays.sources.manifest import Selection, segment
 from studydays.sources.tables import read_table
 from studydays.wrist.jobs import actigraphy_csv_scan
 from tests import plain_readers, plain_reports
-from tests.support import archive_of, archive_rows, assert_same_rows, at, report_files, tuples, write_table
+from tests.support import archive_of, archive_rows, assert_same_rows, at, piece_rows, report_files, tuples, write_table
 from tests.test_archive_reports import assert_folder_holds, eligible
 
 UPLOAD = "GENERAL/{}/phone/raw/p/{}/2024-03-{:02d} 17_00_00.csv"
@@ -100,6 +102,15 @@ def test_a_scan_of_one_data_type_and_a_run_for_one_subject_read_only_their_files
     assert len(report_files(tmp_path / "out")) == 1
 
 
+def test_pieces_that_state_their_sizes_are_not_read_unless_chosen(spark, tmp_path, share_read):
+    files = bulky_files()
+    rows = [row | {"size_bytes": len(row["content"])} for row in piece_rows(dict(sorted(files.items())), 20_000)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "pieces", row_group_size=8, write_statistics=["path"])
+    pieces, nothing, found = spark.read.parquet(f"{tmp_path}/pieces"), archive_of(spark, {}), []
+    assert share_read(lambda: found.extend(scan_sheets(Archive.tree(nothing, pieces, nothing)).collect())) < 0.1
+    assert len(found) == 18
+
+
 def test_paths_are_scanned_once_and_no_exchange_carries_content(spark, awkward_dir, tmp_path, configure, stored):
     report_archive(read_table(spark, awkward_dir, "archive_files"), str(tmp_path), Settings(per_zone=True))
     scans = [scan for plan in stored.values() for scan in re.findall("FileScan .*archive_files.*", plan.toString())]
