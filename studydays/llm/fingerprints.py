@@ -112,6 +112,7 @@ def search(queries: DataFrame, index: DataFrame, radius: int = RADIUS, depth: in
 
     Both inputs are results of ``simhash``. Documents with equal fingerprints are reported once, as their lowest
     ``doc_id`` and their number ``n_docs``. The inputs are read more than once; ``depth`` is as for ``near_classes``.
+    Fingerprints at equal distances are all reported, further columns are ignored, and an empty side gives no rows.
     """
     masks = _key_masks(radius, _depth_for(radius, index.count()) if depth is None else depth)
     holders = F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs")

@@ -149,7 +149,8 @@ def plan_packs(histogram: Mapping[int, int], max_length: int, cut_to_fit: bool =
 def build_sequences(placed: DataFrame, max_length: int = 1024, pad_id: int = 0) -> DataFrame:
     """Join placed pieces into ``ids`` per sequence, with ``n_tokens`` and the ``piece_offsets`` for attention masks.
 
-    Sequences are padded to ``max_length`` unless their length is already a power of two.
+    Sequences are padded to ``max_length`` unless their length is already a power of two. ``placed`` is a result of
+    ``pack_documents``, which has no null or repeated pieces; further columns are ignored, and no pieces give no rows.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"), F.sum("length").alias("n_tokens"))
