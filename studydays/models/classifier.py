@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +45,11 @@ class Classifier:
         return cls(share, learner.fit(training))
 
     def score(self, examples: DataFrame, name: str) -> DataFrame:
+        """Only the coefficients go to the tasks. A fresh model holds its session, which cannot always be sent."""
         if self.model is None:
             return examples.withColumn(name, F.lit(self.share))
-        scored = self.model.transform(examples.withColumn("vector", array_to_vector("features")))
-        return scored.select(*examples.columns, vector_to_array("probability")[1].alias(name))
+        terms = (weight * F.col("features")[at] for at, weight in enumerate(self.model.coefficients.toArray().tolist()))
+        return examples.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(self.model.intercept)))))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         single_row(spark, share=self.share).write.parquet(f"{folder}/share")

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from studydays.consent.register import read_consents
@@ -15,6 +16,7 @@ from studydays.models.classifier import Classifier
 from studydays.operators.calendar import localize, number_days
 from studydays.sources.tables import read_hours
 from studydays.sql_specs import sql_spec
+from studydays.workspace import Totals, materialize
 from tests.support import assert_same_rows, at, run_sql, tuples, write_table
 
 
@@ -163,3 +165,11 @@ def test_wear_detection_agrees_with_spot_checks_that_it_never_sees(spark, cohort
     both = judged.join(checks.withColumn("minute_start", minute), ["study", "subject", "minute_start"])
     called_worn = dict(tuples(both.groupBy("state").agg(F.avg(F.col("worn").cast("int")))))
     assert called_worn["worn"] > 0.85 and called_worn["off"] < 0.3, called_worn
+
+
+def test_a_fresh_classifier_scores_in_a_session_that_has_observed_totals(spark):
+    rows = spark.range(20).selectExpr("array(double(id), double(id % 3)) AS features", "id > 8 AS label")
+    examples = materialize(rows, "examples", totals=Totals(n=F.count("*")))
+    classifier = Classifier.fit(examples, "label", 0.1)
+    for row in classifier.score(examples, "p").collect():
+        assert row.p == pytest.approx(classifier.model.predictProbability(Vectors.dense(row.features))[1])
