@@ -51,9 +51,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's source, domain posteriors, sampling rate and drawn copies, for a mix as large as the corpus."""
     docs = read_documents(spark, data_dir)
-    memberships = mixing.predict_domains(docs, rated_domains(docs, read_labels(spark, data_dir)))
-    rates = mixing.fit_rates(memberships, {}, ceilings=DOMAIN_CEILINGS).rates
-    return one_row_per_id(docs).select("doc_id", "source").join(rates, "doc_id")
+    memberships = mixing.predict_domains(docs, rated_domains(docs, read_labels(spark, data_dir)), keep=["source"])
+    return mixing.fit_rates(memberships, {}, ceilings=DOMAIN_CEILINGS).rates
 
 
 def rated_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -13,13 +13,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studydays.llm.documents import class_sizes, one_row_per_id, sample_per_class, texts_by_id, uniform, words
+from studydays.llm.documents import (
+    check_kept,
+    class_sizes,
+    one_row_per_id,
+    sample_per_class,
+    texts_by_id,
+    uniform,
+    words,
+)
 from studydays.llm.scratch import Scratch, save
 
 UNKNOWN_DOMAIN = "unknown"
 
 _STEPS_PER_TABLE = 8
 _SMOOTHING = 0.1
+_OWN_COLUMNS = "doc_id text domain word bucket n_tokens logits odds posteriors rate copies".split()
 # A fit has come as close as it can once a step moves no domain by more than this share of the tolerance.
 _STANDSTILL = 0.1
 
@@ -60,6 +69,7 @@ def predict_domains(
     max_examples: int = 2000,
     buckets: int = 1 << 16,
     evidence: int = 4,
+    keep: Sequence[str] = (),
 ) -> Memberships:
     """Classify every whole text by its hashed words, which also serve as its tokens.
 
@@ -67,28 +77,31 @@ def predict_domains(
     Words are not independent, so a text counts as at most ``evidence`` of its average word, which keeps
     posteriors soft. A null or empty text has no tokens and gets the prior. Without usable labels there is the
     one domain ``unknown``. Repeated and null ids, further columns and empty tables follow the package's rules.
+    The columns in ``keep`` are carried on to the rates; a name that the work needs for itself is refused.
     """
-    texts = texts_by_id(docs)
+    check_kept(keep, *_OWN_COLUMNS)
+    texts, document = texts_by_id(docs, *keep), ["doc_id", *keep]
     with Scratch(docs.sparkSession) as scratch:
         labels = labelled.select("doc_id", F.col("domain").cast("string")).dropna()
-        labels = one_row_per_id(scratch.save(labels.join(texts, "doc_id", "left_semi"), "domains"), ["domain"])
+        labels = labels.join(texts, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("domain").alias("domain"))
+        labels = scratch.save(labels, "domains")
         sizes = class_sizes(labels, "domain")
         if not sizes:
             tokens = F.size(words("text")).cast("long").alias("n_tokens")
-            certain = texts.select("doc_id", tokens, F.array(F.lit(1.0)).alias("posteriors"))
+            certain = texts.select(*document, tokens, F.array(F.lit(1.0)).alias("posteriors"))
             return Memberships(save(certain, "posteriors"), [UNKNOWN_DOMAIN])
 
         examples = texts.join(F.broadcast(sample_per_class(labels, "domain", sizes, max_examples)), "doc_id")
         per_domain = F.array(*(F.count_if(F.col("domain") == domain) for domain in sizes))
-        counts = _hashed_words(examples, "domain", buckets).dropna().groupBy("bucket").agg(per_domain.alias("counts"))
-        model = _log_likelihoods(scratch.save(counts, "word-counts"), len(sizes), buckets)
+        counts = _hashed_words(examples, ["domain"], buckets).dropna().groupBy("bucket").agg(per_domain.alias("counts"))
+        model = _log_likelihoods(scratch.save(counts.repartition(1), "word-counts"), len(sizes), buckets)
 
         sums = [F.coalesce(F.sum(column), F.lit(0.0)).alias(column) for column in model.columns[1:]]
-        scored = _hashed_words(texts, "doc_id", buckets).join(F.broadcast(model), "bucket", "left")
-        scored = scored.groupBy("doc_id").agg(F.count("bucket").alias("n_tokens"), *sums)
+        scored = _hashed_words(texts, document, buckets).join(F.broadcast(model), "bucket", "left")
+        scored = scored.groupBy(*document).agg(F.count("bucket").alias("n_tokens"), *sums)
         damping = evidence / F.greatest("n_tokens", F.lit(evidence))
         logits = [math.log(size) + damping * F.col(column) for size, column in zip(sizes.values(), model.columns[1:])]
-        posteriors = _softmax(scored.withColumn("logits", F.array(*logits)))
+        posteriors = _softmax(scored.withColumn("logits", F.array(*logits)), [*document, "n_tokens"])
         return Memberships(save(posteriors, "posteriors"), list(sizes))
 
 
@@ -163,7 +176,8 @@ def fit_rates(
     names = F.array(*map(F.lit, domains))
     likeliest = F.element_at(names, F.array_position("posteriors", F.array_max("posteriors")).cast("int"))
     copies = F.floor(F.col("rate") + uniform(seed))
-    rates = fitted.select("doc_id", "n_tokens", likeliest.alias("domain"), "posteriors", "rate", copies.alias("copies"))
+    carried = [name for name in memberships.table.columns if name != "posteriors"]
+    rates = fitted.select(*carried, likeliest.alias("domain"), "posteriors", "rate", copies.alias("copies"))
     return Mixture(rates, *(dict(zip(domains, each)) for each in (targets, expected, shortfalls)), step, converged)
 
 
@@ -178,11 +192,11 @@ def draw_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return one_row_per_id(docs).join(numbered, "doc_id")
 
 
-def _hashed_words(texts: DataFrame, carried: str, buckets: int) -> DataFrame:
+def _hashed_words(texts: DataFrame, carried: Sequence[str], buckets: int) -> DataFrame:
     """A row per word, or one with a null ``bucket`` for a text without words."""
-    rows = texts.select(carried, F.explode_outer(words("text")).alias("word"))
+    rows = texts.select(*carried, F.explode_outer(words("text")).alias("word"))
     bucket = F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64("word"), F.lit(buckets)))
-    return rows.select(carried, bucket.alias("bucket"))
+    return rows.select(*carried, bucket.alias("bucket"))
 
 
 def _log_likelihoods(counts: DataFrame, domains: int, buckets: int) -> DataFrame:
@@ -193,10 +207,10 @@ def _log_likelihoods(counts: DataFrame, domains: int, buckets: int) -> DataFrame
     return counts.select("bucket", *(F.log(share).alias(f"domain_{index}") for index, share in enumerate(smoothed)))
 
 
-def _softmax(scored: DataFrame) -> DataFrame:
+def _softmax(scored: DataFrame, carried: Sequence[str]) -> DataFrame:
     odds = scored.withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
     total = F.aggregate("odds", F.lit(0.0), lambda so_far, each: so_far + each)
-    return odds.select("doc_id", "n_tokens", F.transform("odds", lambda each: each / total).alias("posteriors"))
+    return odds.select(*carried, F.transform("odds", lambda each: each / total).alias("posteriors"))
 
 
 def _target_shares(supply: Mapping[str, float], weights: Mapping[str, float], temperature: float) -> list[float]:
