@@ -7,21 +7,26 @@ roughly halves the length of chains, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studydays import storage
 from studydays.operators.frames import join_lookup
-from studydays.workspace import materialize
+from studydays.workspace import save_table, table_folder
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to ``root``, the lowest node connected to it. Roots themselves get no row.
 
     ``edges`` has columns ``a`` and ``b`` of any ordered type. Every pass is written to the shared
-    folder, which keeps plans short and makes a lost executor cost one pass at most.
+    folder, which keeps plans short and makes a lost executor cost one pass at most. Only the last one stays there.
     """
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
+    spark, folder = edges.sparkSession, None
     while True:
-        links = materialize(links.distinct(), "links")
+        previous, folder = folder, table_folder(spark, "links")
+        links = save_table(links.distinct(), folder)
+        if previous:
+            storage.remove_folder(spark, previous)
         if _is_settled(links):
             return links
         links = _small_star(_large_star(links))

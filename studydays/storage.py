@@ -43,6 +43,12 @@ def remove_file(spark: SparkSession, path: str) -> None:
     filesystem.delete(location, False)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, with all that is in it."""
+    filesystem, location = _hadoop(spark, path)
+    filesystem.delete(location, True)
+
+
 def connect(uri: str) -> tuple[fs.FileSystem, str]:
     """The PyArrow file system behind a qualified URI, and the path within it."""
     scheme, _, rest = uri.partition(":")

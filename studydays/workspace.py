@@ -4,8 +4,10 @@ import math
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,8 @@ T = TypeVar("T")
 
 _MAX_TASKS = 100_000
 
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 class Totals:
     """Aggregates that are taken from rows on their way into a table, so that no job has to ask for them afterwards."""
@@ -67,7 +71,32 @@ def materialize(rows: DataFrame, label: str, by: Sequence[str] = (), totals: Tot
     A written table survives the loss of executors, and unlike a checkpointed RDD it lets later
     plans prune its columns and know its size.
     """
-    return save_table(rows, new_folder(rows.sparkSession, label), by, totals)
+    return save_table(rows, table_folder(rows.sparkSession, label), by, totals)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that were made within the block when it ends, also by an error.
+
+    DataFrames that jobs return read from such tables, so use or save them inside the block. Reports and other output
+    stay, and so do the tables of enclosing blocks and of unrelated threads.
+    """
+    folders: list[str] = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in folders:
+            storage.remove_folder(spark, folder)
+
+
+def table_folder(spark: SparkSession, label: str) -> str:
+    """A ``new_folder`` for an intermediate table, which an enclosing ``temporary_tables`` will remove."""
+    folder = new_folder(spark, label)
+    if (folders := _temporary_folders.get()) is not None:
+        folders.append(folder)
+    return folder
 
 
 class PlannedTable:
@@ -78,7 +107,7 @@ class PlannedTable:
     """
 
     def __init__(self, spark: SparkSession, label: str, schema: str) -> None:
-        self._spark, self._folder, self._sizes = spark, new_folder(spark, label), []
+        self._spark, self._folder, self._sizes = spark, table_folder(spark, label), []
         storage.make_folder(spark, self._folder)
         self.rows = spark.read.schema(schema).parquet(self._folder, recursiveFileLookup=True)
 
@@ -107,5 +136,5 @@ def task_count(spark: SparkSession, work: float, per_task: int) -> int:
 def run_together(spark: SparkSession, *steps: Callable[[], T], at_once: int | None = None) -> list[T]:
     """Submit independent Spark jobs side by side, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(at_once or len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
