@@ -1,4 +1,4 @@
-"""Finding the intervals that overlap, in work proportional to the overlaps found."""
+"""Finding the intervals that overlap each other or hold an instant, in work proportional to what is found."""
 
 from collections.abc import Sequence
 
@@ -37,6 +37,20 @@ def overlaps_between_owners(intervals: DataFrame, resource: str, owner: Sequence
     return partners.join(later, [resource, "rank"]).drop("rank")
 
 
+def instants_inside(
+    events: DataFrame, intervals: DataFrame, series: Sequence[str], start: str, end: str, span_seconds: int
+) -> DataFrame:
+    """Join each event to the intervals of its series that have its ``ts`` strictly between ``start`` and ``end``.
+
+    An interval is listed under every span of time that it touches and meets only the events of those spans, so a busy
+    series is spread over many tasks. Choose spans about as long as the shortest interval. Open intervals hold nothing.
+    """
+    touched = F.sequence(*(elapsed_bin(F.col(edge), span_seconds) for edge in (start, end)))
+    listed = intervals.where(F.col(start) < F.col(end)).withColumn("_span", F.explode(touched))
+    met = events.withColumn("_span", elapsed_bin(F.col("ts"), span_seconds)).join(listed, [*series, "_span"])
+    return met.where((F.col(start) < F.col("ts")) & (F.col("ts") < F.col(end))).drop("_span")
+
+
 def _rank(intervals: DataFrame, resource: str, owner: Sequence[str]) -> DataFrame:
     """Sweep over starts and ends, noting for each interval the rank and run current at both."""
     edges = F.array(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from studydays.functions.clock import HOUR, MICROS
 from studydays.keys import SUBJECT
+from studydays.operators.intervals import instants_inside
 from studydays.operators.ordered import silences
 from studydays.sinks.stored_table import StoredTable
 from studydays.streaming.merging import cached
@@ -58,7 +59,9 @@ class SilenceAlerts:
     def _corrections(self, backdated: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The silences left around backdated uploads, and the closed alerts that those uploads fall into."""
         ts, alert = F.col("ts"), [*SUBJECT, "silent_since"]
-        hit = backdated.distinct().join(self._alerts.read(), SUBJECT).where("silent_since < ts AND ts < resumed_at")
+        # A subject's alerts never overlap and are longer than a span, so an upload meets two of them at most.
+        stored = self._alerts.read()
+        hit = instants_inside(backdated, stored, SUBJECT, "silent_since", "resumed_at", self._silent_seconds)
         inside = hit.select(*alert, F.explode(F.array("silent_since", ts, "resumed_at")).alias("ts"))
         before_all = backdated.where(ts < F.col("first")).select(*SUBJECT, F.lit(None), F.explode(F.array(ts, "first")))
         gaps = silences(inside.union(before_all), alert, self._silent_seconds)

@@ -15,7 +15,7 @@ from studydays.keys import SUBJECT
 from studydays.operators.binning import Bins, bin_counts, missingness, resample
 from studydays.operators.calendar import append_empty_days, fill_days, localize
 from studydays.operators.components import component_roots
-from studydays.operators.intervals import overlaps_between_owners
+from studydays.operators.intervals import instants_inside, overlaps_between_owners
 from studydays.operators.ordered import bursts, with_next
 from studydays.operators.pivot import pivot_labels
 from studydays.operators.summaries import daily_rollup, daily_series, row_count, seconds_series, summarize_stream
@@ -227,3 +227,16 @@ def test_volume_outliers_equal_clipping_in_plain_python(spark, data_dir):
             flags.update({row: number for row in left if abs(row[4] - mean) > limit})
         expected += [(*row, flag, mean) for row, flag in flags.items()]
     assert_same_rows(daily_volume_outliers(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("span_seconds", [1, 7, 1000])
+def test_instants_inside_intervals_equal_those_of_all_pairs(spark, span_seconds):
+    chance = random.Random(span_seconds)
+    instants = [(chance.choice("ab"), chance.randrange(-60, 60)) for _ in range(200)]
+    edges = [(chance.choice("ab"), chance.randrange(-60, 60), chance.randrange(-60, 60)) for _ in range(60)]
+    events = spark.createDataFrame(instants, "key string, at long").withColumn("ts", F.timestamp_seconds("at"))
+    intervals = spark.createDataFrame([*edges, ("a", 0, None)], "key string, low long, high long")
+    intervals = intervals.withColumns({"since": F.timestamp_seconds("low"), "until": F.timestamp_seconds("high")})
+    found = instants_inside(events, intervals, ["key"], "since", "until", span_seconds)
+    expected = [(*edge, time) for key, time in instants for edge in edges if edge[0] == key and edge[1] < time < edge[2]]
+    assert_same_rows(found.select("key", "low", "high", "at"), expected)
