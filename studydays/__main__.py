@@ -6,6 +6,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studydays.archive.checksums import compare_archives
 from studydays.operators.binning import FREQUENCIES, Bins
 from studydays.phone.streams import SUPPORTED_STREAMS
 from studydays.plans.accounting import account_for_sources
@@ -14,11 +15,12 @@ from studydays.plans.reporting import DATA_TYPES, DEFAULT_START_DATE, Run, repor
 from studydays.plans.sync import ArchiveSync
 from studydays.session import build_session
 from studydays.settings import Settings
+from studydays.sinks.archive_tables import store_archive
 from studydays.sources.archive import Archive
 from studydays.sources.folders import list_archive, list_raw_folder
 from studydays.sources.manifest import Selection
 from studydays.sources.tables import SCHEMAS
-from studydays.workspace import save_table, unique_name
+from studydays.workspace import save_table, temporary_tables, unique_name
 
 ACCOUNTS_FOLDER = ".accounts"
 
@@ -64,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--missingness", nargs="*", choices=FREQUENCIES, metavar="FREQUENCY", help="report the share of empty bins")
     add("--only-changes", action="store_true", help="redo only what has changed since the last such run, per zone")
     add("--explain", action="store_true", help="save how many reports each data folder would yield, or why none")
+    add("--repack", action="store_true", help="copy the selected files, with or without consent, into sorted tables")
     return parser
 
 
@@ -74,6 +77,8 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
         parser.error("--archive-table and --raw-dir need --output-dir")
     if (options.piece_table or options.folder_table) and not options.archive_table:
         parser.error("--piece-table and --folder-table need --archive-table")
+    if options.repack and not options.output_dir:
+        parser.error("--repack needs --output-dir")
     if options.raw_dir:
         options.start_date = options.start_date or DEFAULT_START_DATE
     if options.start_date and not len(options.studies) == len(options.subjects) == len(options.data_types) == 1:
@@ -114,6 +119,12 @@ def explain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return save_table(account_for_sources(open_archive(spark, options), options.settings), path)
 
 
+def repack(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the selected part of the archive as tables, and return the verdict on each entry of the copy."""
+    archive = Archive.of(open_archive(spark, options), options.selection).where(options.selection.admits())
+    return compare_archives(archive, store_archive(archive, options.output_dir))
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> Run | None:
     """The outcome of the run, or None if only changes were asked for and there are none."""
     archive, scope = open_archive(spark, options), (*options.studies, *options.subjects, *options.data_types)
@@ -128,19 +139,29 @@ def run(spark: SparkSession, options: argparse.Namespace) -> Run | None:
     return report_archive(archive, output_dir, settings, options.rejects_dir)
 
 
+def execute(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Do what the options ask and print how it went. No intermediate table is left in the shared folder."""
+    with temporary_tables(spark):
+        if options.explain:
+            explain(spark, options).groupBy("outcome").count().orderBy("outcome").show()
+        elif options.repack:
+            verdicts = dict(repack(spark, options).groupBy("verdict").count().collect())
+            n_same = verdicts.pop("same", 0)
+            if verdicts:
+                raise ValueError(f"The copy does not equal the archive: {verdicts}")
+            print(f"Copied and verified {n_same} files and folders.")
+        elif (outcome := run(spark, options)) is None:
+            print("Nothing has changed.")
+        else:
+            print(f"Wrote {outcome.files.count()} reports; set aside {outcome.rejects.count()} files and lines.")
+
+
 def main() -> None:
     options = parse_options()
     try:
-        if options.explain:
-            explain(build_session(), options).groupBy("outcome").count().orderBy("outcome").show()
-            return
-        outcome = run(build_session(), options)
-    except (ValueError, FileNotFoundError) as error:
+        execute(build_session(), options)
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"studydays: {error}") from None
-    if outcome is None:
-        print("Nothing has changed.")
-    else:
-        print(f"Wrote {outcome.files.count()} reports; set aside {outcome.rejects.count()} files and lines.")
 
 
 if __name__ == "__main__":

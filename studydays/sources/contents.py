@@ -84,12 +84,16 @@ def read_each(
     return wanted.mapInArrow(partial(_read_batches, list(keep), source, reader, to_arrow_schema(found)), result)
 
 
-def as_pieces(files: DataFrame, workload: Workload) -> DataFrame:
-    """Files with a ``uri`` as a table of pieces, which all tasks read by their offsets."""
-    offsets = F.expr(f"explode(sequence(0L, size_bytes, {PIECE_BYTES})) AS piece_no")
-    places = files.select("path", "uri", "size_bytes", offsets)
+def as_pieces(
+    files: DataFrame, workload: Workload, piece_bytes: int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Files with a ``uri`` as a table of pieces with the ``keep`` columns, which all tasks read by their offsets."""
+    piece_bytes = piece_bytes or PIECE_BYTES
+    offsets = F.expr(f"explode(sequence(0L, size_bytes, {piece_bytes})) AS piece_no")
+    places = files.select("path", *keep, offsets, "uri", "size_bytes")
     spread = places.repartition(task_count(files.sparkSession, workload.total, BYTES_PER_TASK), "path", "piece_no")
-    return spread.mapInArrow(partial(_read_ranges, PIECE_BYTES), "path string, piece_no bigint, content binary")
+    result = places.drop("uri", "size_bytes").withColumn("content", F.lit(None).cast("binary"))
+    return spread.mapInArrow(partial(_read_ranges, piece_bytes), result.schema)
 
 
 def reading_work() -> Column:
@@ -119,7 +123,7 @@ def _read_batches(
                 for record in reader(path, stream):
                     owners.append(index)
                     records.append(record)
-                    size += _text_length(record)
+                    size += _record_length(record)
                     if size >= _BATCH_BYTES:
                         yield assemble(batch, owners, records)
                         owners, records, size = [], [], 0
@@ -137,7 +141,7 @@ def _read_pieces(
         joined = _Joined(piece["content"] for piece in chain([first], pieces) if piece["content"])
         for record in reader(path, io.BufferedReader(joined, _READ_AHEAD_BYTES)):
             records.append({name: first[name] for name in keep} | record)
-            size += _text_length(records[-1])
+            size += _record_length(records[-1])
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(records, schema)
                 records, size = [], 0
@@ -148,11 +152,12 @@ def _read_pieces(
 def _read_ranges(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Nothing beyond a file's listed size is read, so one that is still growing gives the same pieces again."""
     connect_once = cache(connect)
-    for place in (row for batch in batches for row in batch.to_pylist()):
-        with _open(place["uri"], connect_once) as stream:
-            stream.seek(place["piece_no"])
-            content = stream.read(min(piece_bytes, place["size_bytes"] - place["piece_no"]))
-        yield pa.record_batch({"path": [place["path"]], "piece_no": [place["piece_no"]], "content": [content]})
+    for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+        uri, offset, size = (row[name][0].as_py() for name in ("uri", "piece_no", "size_bytes"))
+        with _open(uri, connect_once) as stream:
+            stream.seek(offset)
+            content = stream.read(min(piece_bytes, size - offset))
+        yield row.drop_columns(["uri", "size_bytes"]).append_column("content", pa.array([content]))
 
 
 class _Joined(io.RawIOBase):
@@ -171,8 +176,8 @@ class _Joined(io.RawIOBase):
         return count
 
 
-def _text_length(record: dict) -> int:
-    return sum(len(item) for item in record.values() if isinstance(item, str))
+def _record_length(record: dict) -> int:
+    return sum(len(item) for item in record.values() if isinstance(item, str | bytes))
 
 
 def _open(uri: str, connect_once: Callable[[str], tuple[fs.FileSystem, str]]) -> BinaryIO:

@@ -4,7 +4,9 @@ Spark's own file sources gather every path in one process, and pass over empty f
 start with an underscore, all of which count here.
 """
 
+import os
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 
 import pyarrow as pa
@@ -67,7 +69,7 @@ def _list_entries(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     entries = []
     for batch in batches:
         for folder in batch.column("path").to_pylist():
-            for info in filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True)):
+            for info in _inside(filesystem, f"{base}/{folder}"):
                 name = info.base_name + ("/" if info.type == fs.FileType.Directory else "")
                 entries.append({"path": folder + name, "size_bytes": info.size or 0, "modified_at": info.mtime})
                 if len(entries) == _ENTRIES_PER_BATCH:
@@ -75,3 +77,13 @@ def _list_entries(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                     entries = []
     if entries:
         yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+
+def _inside(filesystem: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A folder's entries. On a mounted disk they are streamed; PyArrow gives those of other stores only all at once."""
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        return
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(folder) as names:
+        described = (filesystem.get_file_info(name.path) for name in names)
+        yield from (info for info in described if info.type != fs.FileType.NotFound)

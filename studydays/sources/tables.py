@@ -13,6 +13,8 @@ from studydays.sources.archive import Archive, files_where
 
 _UPLOAD = "upload_id bigint, study string, subject string, received_at timestamp"
 _PHONE = f"{_UPLOAD}, device_id string, stream string, utc_time string"
+# What a table of pieces may have besides its schema.
+_PIECE_FACTS = {"size_bytes": "bigint", "modified_at": "timestamp"}
 
 SCHEMAS = {
     "consent_rows": "study string, line_no bigint, subject string, consent string",
@@ -52,8 +54,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tree(spark: SparkSession, data_dir: str) -> Archive:
     """The whole archive: its files, its files in pieces, and its folders, empty ones included."""
-    names = ("archive_files", "archive_file_pieces", "archive_folders")
-    return Archive.tree(*(read_table(spark, data_dir, name) for name in names))
+    files, folders = (read_table(spark, data_dir, name) for name in ("archive_files", "archive_folders"))
+    path = f"{data_dir}/archive_file_pieces.parquet"
+    stated = [f"{name} {_PIECE_FACTS[name]}" for name in spark.read.parquet(path).columns if name in _PIECE_FACTS]
+    pieces = spark.read.schema(", ".join([SCHEMAS["archive_file_pieces"], *stated])).parquet(path)
+    return Archive.tree(files, pieces, folders)
 
 
 def read_files(spark: SparkSession, data_dir: str, data_type: str, stream: str | None = None) -> DataFrame:

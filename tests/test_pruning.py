@@ -1,8 +1,6 @@
 """Files are chosen on their paths: the bytes of the others stay unread, and nobody's are shuffled."""
 
-import random
 import re
-from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,25 +17,10 @@ from studydays.sources.manifest import Selection, segment
 from studydays.sources.tables import read_table
 from studydays.wrist.jobs import actigraphy_csv_scan
 from tests import plain_readers, plain_reports
+from tests.bulky import SUBJECTS, UPLOAD, bulky_files
 from tests.support import archive_of, archive_rows, assert_same_rows, at, piece_rows, report_files, tuples, write_table
 from tests.test_archive_reports import assert_folder_holds, eligible
 
-UPLOAD = "GENERAL/{}/phone/raw/p/{}/2024-03-{:02d} 17_00_00.csv"
-SUBJECTS = [f"{study}/s{number}" for study in "AB" for number in range(10)]
-
-
-def bulky_files() -> dict[str, bytes]:
-    """Two studies in which nearly all bytes are gyro uploads. Subject s9 has no consent."""
-    chance = random.Random(0)
-    sheet = "Subject ID,Consent" + "".join(f"\ns{number},2024-03-01" for number in range(9))
-    files = {f"GENERAL/{study}/{study}_metadata.csv": sheet.encode() for study in "AB"}
-    for subject in SUBJECTS:
-        for stream, day in [("accelerometer", 8), *(("gyro", day) for day in range(1, 31))]:
-            noise = chance.randbytes(15_000).hex()
-            files[UPLOAD.format(subject, stream, day)] = f"UTC time,x\n2024-03-{day:02d}T17:00:00,{noise}".encode()
-        files[f"GENERAL/{subject}/actigraphy/raw/a__1_2024-03-12 09-00-00.csv"] = b"\n" * 100 + b"2024-03-08 10:00:00:0"
-    return files
-
 
 def sorted_table(spark, folder, files: dict[str, bytes]):
     """One Parquet file, sorted by path, with small row groups."""
@@ -48,28 +31,6 @@ def sorted_table(spark, folder, files: dict[str, bytes]):
     return read_table(spark, str(folder), "archive_files")
 
 
-@pytest.fixture
-def share_read(spark, configure):
-    """Runs a job, and gives all bytes that Spark read from any file meanwhile as a share of the ``bulky_files``."""
-
-    def bytes_read() -> int:
-        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
-
-    def measure(job: Callable[[], object]) -> float:
-        before = bytes_read()
-        job()
-        return (bytes_read() - before) / sum(map(len, bulky_files().values()))
-
-    # Hadoop does not count vectored reads, and each further split would read the file's footer again.
-    configure({"parquet.hadoop.vectored.io.enabled": "false", "spark.sql.files.minPartitionNum": "1"})
-    # Spark's usual buffer is larger than a row group of these small tables.
-    local_files = spark._jvm.org.apache.hadoop.fs.FileSystem.get(spark._jsc.hadoopConfiguration()).getConf()
-    usual = local_files.get("io.file.buffer.size")
-    local_files.set("io.file.buffer.size", "1024")
-    yield measure
-    local_files.set("io.file.buffer.size", usual)
-
-
 def test_a_sync_reads_only_the_changed_source(spark, tmp_path, share_read):
     files, sync = bulky_files(), ArchiveSync(spark, f"{tmp_path}/out")
     assert share_read(lambda: sync.run(sorted_table(spark, tmp_path / "before", files))) > 0.9
