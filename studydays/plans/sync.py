@@ -1,6 +1,7 @@
 """Keeping an archive's reports current from run to run, by redoing only what has changed."""
 
-from dataclasses import replace
+import json
+from dataclasses import asdict, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 
 from studydays.functions.text import non_blank
 from studydays.keys import SUBJECT
+from studydays.operators.frames import union_sources
 from studydays.plans.reporting import Run, check_consents, report_subjects
 from studydays.settings import Settings
 from studydays.sinks.files import set_aside
 from studydays.sinks.reports import ReportFolder
 from studydays.sinks.stored_table import StoredTable
 from studydays.sources.archive import Archive
-from studydays.sources.manifest import PLACES, is_data_file
+from studydays.sources.manifest import PLACES, Selection, is_data_file
 from studydays.workspace import Totals, materialize
 
 STATE_FOLDER = ".sync"
@@ -22,7 +24,6 @@ STATE_FOLDER = ".sync"
 # Reports are redone by source. Its stream is empty except for phone data.
 SOURCE = ["zone", *SUBJECT, "datatype", "stream"]
 
-_FILE = [*SOURCE, "consent_date", "path", "size_bytes", "modified_at"]
 _REPORT = [*SOURCE, "category"]
 
 
@@ -34,16 +35,21 @@ class Synced(NamedTuple):
 
 
 class ArchiveSync:
-    """Per-zone reports under ``output_dir``, with tables of the files, consents and reports that they stand for.
+    """Per-zone reports under ``output_dir``, with tables of those reports and of the sources that they stand for.
 
-    A source has changed if a file of it is new, gone or differs in size or time, or if its subject's consent has
-    come, gone or moved. What a run has seen is recorded last, so after a stop the same changes are found again.
-    Use the same ``settings`` for every run on one folder.
+    A source has changed if a file of it is new, gone or differs in size or time, if its subject's consent has come,
+    gone or moved, or if it was last reported with other ``settings``. All that is summed up in one signature where
+    the paths are read, so neither the state nor any shuffle of the comparison grows with a source's files. Sources
+    outside the selection are left as they are, so studies can take turns on one folder.
+
+    Changed sources lose their signature before their reports are touched, and get the new one last. After a stop they
+    are therefore redone even if the change has been taken back meanwhile, and their folders are searched for reports
+    that were written but never recorded.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, settings: Settings = Settings()) -> None:
         self._folder, self._settings = ReportFolder(spark, output_dir), replace(settings, per_zone=True)
-        self._seen = StoredTable(spark, f"{output_dir}/{STATE_FOLDER}/files", SOURCE)
+        self._seen = StoredTable(spark, f"{output_dir}/{STATE_FOLDER}/sources", SOURCE)
         self._reports = StoredTable(spark, f"{output_dir}/{STATE_FOLDER}/reports", SOURCE)
 
     def run(self, archive: Archive | DataFrame, rejects_dir: str | None = None) -> Synced:
@@ -53,32 +59,59 @@ class ArchiveSync:
         """
         archive = Archive.of(archive, self._settings.selection)
         cohort = check_consents(archive, self._settings)
-        sources = {"datatype": F.col("data_type"), "stream": F.coalesce("stream", F.lit(""))}
-        files = archive.where(self._settings.selection.admits() & is_data_file()).listing.withColumns(sources)
-        current = materialize(files.join(cohort.consents, SUBJECT).select(*_FILE), "current-files")
-        totals = Totals(n_sources=F.count("*"))
-        changed = materialize(_differing_sources(current, self._seen.read()), "changed-sources", totals=totals)
+        current = source_signatures(archive, cohort.consents, self._settings)
         before, run = self._reports.read(), None
+        totals = Totals(n_sources=F.count("*"), any_unfinished=F.max("is_unfinished"))
+        changes = materialize(self._changes(current, before), "changed-sources", totals=totals)
+        changed = changes.select(*SOURCE)
 
         if before is None or totals["n_sources"]:
+            self._seen.write(_unsigned(changed), _next_load(self._seen))
             unread = archive.among(changed.withColumn("stream", non_blank("stream")).toDF(*PLACES))
             run = report_subjects(unread, cohort.consents, self._folder, self._settings, rejects_dir, cohort.rejects)
             stream = F.when(F.col("datatype") == "phone", F.col("category")).otherwise("")
             written = run.files.withColumn("stream", stream)
-            if before is not None:
-                gone = before.join(changed, SOURCE, "left_semi").join(written, "path", "left_anti")
-                set_aside(gone, self._folder.path)
-            load = max(self._reports.loads(), default=-1) + 1
-            self._reports.write(written, load, delete=changed)
-            self._seen.write(current.join(changed, SOURCE, "left_semi"), load, delete=changed)
+            earlier = [] if before is None else [before.join(changed, SOURCE, "left_semi").select("path")]
+            if totals["any_unfinished"]:
+                earlier.append(self._folder.find(changes.where("is_unfinished"), self._settings.naming))
+            if earlier:
+                set_aside(union_sources(earlier).join(written, "path", "left_anti"), self._folder.path)
+            self._reports.write(written, _next_load(self._reports), delete=changed)
+            self._seen.write(changes.select(*SOURCE, "signature").dropna(), _next_load(self._seen), delete=changed)
         return Synced(_with_actions(self._reports.read(), before, changed), run)
 
+    def _changes(self, current: DataFrame, reports: DataFrame | None) -> DataFrame:
+        """The selected sources that differ from what was seen, with their new ``signature`` unless they are gone."""
+        seen = self._seen.read()
+        if seen is None:
+            seen = _unsigned(current.limit(0) if reports is None else reports)
+        placed = seen.withColumn("stream", non_blank("stream")).select(*SOURCE, "signature").toDF(*PLACES, "seen")
+        selected = self._settings.selection.partitions_of(placed).fillna({"stream": ""}).toDF(*SOURCE, "seen")
+        differing = current.join(selected, SOURCE, "full").where("NOT signature <=> seen")
+        return differing.select(*SOURCE, "signature", F.col("seen").eqNullSafe("").alias("is_unfinished"))
+
+
+def source_signatures(archive: Archive, consents: DataFrame, settings: Settings) -> DataFrame:
+    """A ``signature`` of all that the reports of each selected and consented source depend on.
+
+    Files enter it by the exclusive or of their 64-bit hashes, which is the same in any order and partitioning.
+    """
+    sources = {"datatype": F.col("data_type"), "stream": F.coalesce("stream", F.lit(""))}
+    files = archive.where(settings.selection.admits() & is_data_file()).listing.withColumns(sources)
+    digest = F.bit_xor(F.xxhash64("path", F.col("size_bytes").cast("bigint"), "modified_at"))
+    summed = files.groupBy(*SOURCE).agg(F.count("*").alias("n_files"), digest.alias("digest")).join(consents, SUBJECT)
+    options = json.dumps(asdict(replace(settings, selection=Selection())), sort_keys=True)
+    signature = F.concat_ws(" ", "consent_date", "n_files", F.hex("digest"), F.hex(F.xxhash64(F.lit(options))))
+    return summed.select(*SOURCE, signature.alias("signature"))
+
+
+def _unsigned(sources: DataFrame) -> DataFrame:
+    """The sources with a signature that no real one equals."""
+    return sources.select(*SOURCE).distinct().withColumn("signature", F.lit(""))
+
 
-def _differing_sources(current: DataFrame, seen: DataFrame | None) -> DataFrame:
-    signed = current.withColumn("sign", F.lit(1))
-    if seen is not None:
-        signed = signed.unionByName(seen.withColumn("sign", F.lit(-1)))
-    return signed.groupBy(*_FILE).agg(F.sum("sign").alias("gain")).where("gain != 0").select(*SOURCE).distinct()
+def _next_load(table: StoredTable) -> int:
+    return max(table.loads(), default=-1) + 1
 
 
 def _with_actions(reports: DataFrame, before: DataFrame | None, changed: DataFrame) -> DataFrame:

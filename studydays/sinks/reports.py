@@ -263,7 +263,7 @@ class ReportFolder:
         order = LINE_ORDER
         if naming.period == "seconds":
             lines, order = _bundled(lines, ["hash", *series, "day"]), ["day", "bundle"]
-        n_tasks = task_count(self._spark, rows.count() if n_rows is None else n_rows, _ROWS_PER_TASK)
+        n_tasks = task_count(self._spark, n_rows, _ROWS_PER_TASK)
         in_order = lines.repartition(n_tasks, "hash").sortWithinPartitions("hash", *series, *order)
         totals = Totals(n_renamed=F.expr("sum(int(substring_index(path, '/', -1) != wanted_name))"))
         written, self.n_renamed = write_files(in_order, self.path, totals), totals["n_renamed"]
@@ -275,6 +275,20 @@ class ReportFolder:
         self._written.append(written)
         return written
 
+    def find(self, sources: DataFrame, naming: Naming) -> DataFrame:
+        """The ``path`` of every per-zone report of some sources, told by its name alone.
+
+        A source has a ``zone``, a subject, a ``datatype``, and a ``stream`` that is blank if any category will do.
+        """
+        path, home = F.col("path"), F.concat_ws("/", "zone", *SUBJECT, "datatype", F.lit("processed/"))
+        present = list_folders(sources.select(home.alias("path")).distinct(), self.path)
+        met = present.where(path.rlike(_DAY_RANGE_SUFFIX)).join(sources, F.regexp_replace(path, r"[^/]*\z", "") == home)
+        start = F.concat(home, F.concat_ws("-", *SUBJECT, camel_case(F.col("datatype"))), F.lit("_"))
+        any_category = F.substring_index(F.substr(path, F.length(start) + 1), "_", 1)
+        category = F.when(F.col("stream") != "", camel_case(F.col("stream"))).otherwise(any_category)
+        stem = F.concat(start, category, F.lit(f"_{naming.tag}_{naming.period}"))
+        return met.where(F.regexp_replace(path, _DAY_RANGE_SUFFIX, "") == stem).select("path")
+
 
 def write_reports(rows: DataFrame, output_dir: str, naming: Naming = Naming()) -> DataFrame:
     """``ReportFolder.write`` as a run of its own."""
