@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studydays import storage
@@ -17,16 +17,19 @@ GROUP = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_bytes", "n_tokens")
 
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_bytes long, n_tokens long"
-_DELTAS = f"doc_id long, {_TOTALS}"
+_DELTAS = f"bucket int, doc_id long, {_TOTALS}"
+# Part of the stored format: a ledger's rows are found again by it.
+_BUCKETS = 4096
 
 
 class TokenLedger:
     """A folder with, for each committed batch, its signed counts per document and the totals after it.
 
     A batch encodes only its own texts. What it replaces is looked up in the stored counts, of which every
-    ``snapshot_every``-th batch keeps a netted copy so that no batch reads more folders than that. The totals are
-    written last and commit the batch: an interrupted attempt is ignored, and so is a batch that comes again.
-    One writer at a time is expected.
+    ``snapshot_every``-th batch keeps a netted copy so that no batch reads more folders than that. The counts are
+    clustered by a hash bucket of ``doc_id``, and a batch reads only its own buckets within its own range of ids.
+    The totals are written last and commit the batch: an interrupted attempt is ignored, and so is a batch that comes
+    again. One writer at a time is expected.
     """
 
     def __init__(self, spark: SparkSession, folder: str, vocabularies: Sequence[Vocabulary], snapshot_every: int = 32):
@@ -57,13 +60,14 @@ class TokenLedger:
         changes = one_row_per_id(changes, ["deleted", "text", "source", "lang"])
 
         entered = count_tokens(changes.where(~F.col("deleted")), self._vocabularies)
-        replaced = history.join(changes, "doc_id", "left_semi").withColumns({name: -F.col(name) for name in MEASURES})
+        earlier = history.where(_may_concern(changes)).drop("bucket").join(changes, "doc_id", "left_semi")
+        replaced = earlier.withColumns({name: -F.col(name) for name in MEASURES})
         folder = f"{self._folder}/{unique_name(f'batch-{batch_id:012d}')}"
         with thrifty(self._spark):
-            deltas = save_table(_net(entered.unionByName(replaced), "doc_id", *GROUP), f"{folder}/deltas")
+            deltas = save_table(_net_by_document(entered.unionByName(replaced)), f"{folder}/deltas")
             if (len(batches) + 1) % self._snapshot_every == 0:
-                save_table(_net(history.unionByName(deltas), "doc_id", *GROUP), f"{folder}/snapshot")
-            save_table(_net(self.totals().unionByName(deltas.drop("doc_id")), *GROUP), f"{folder}/totals")
+                save_table(_net_by_document(history.unionByName(deltas)), f"{folder}/snapshot")
+            save_table(_net(self.totals().unionByName(deltas.drop("bucket", "doc_id")), *GROUP), f"{folder}/totals")
         return True
 
     def totals(self, as_of: int | None = None) -> DataFrame:
@@ -111,6 +115,26 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFra
     return rows.mapInArrow(count, schema).withColumn("n_docs", F.lit(1).cast("long"))
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_BUCKETS)).cast("int")
+
+
+def _may_concern(changes: DataFrame) -> Column:
+    """A condition for the scan that all stored counts of these documents meet, also any stored without a bucket."""
+    doc_id = F.col("doc_id").cast("long")
+    buckets, lowest, highest = changes.agg(F.collect_set(_bucket()), F.min(doc_id), F.max(doc_id)).first()
+    if not buckets:
+        return F.lit(False)
+    in_buckets = F.expr(f"bucket IN ({', '.join(map(str, sorted(buckets)))}) OR bucket IS NULL")
+    return in_buckets & F.col("doc_id").between(lowest, highest)
+
+
+def _net_by_document(rows: DataFrame) -> DataFrame:
+    """Net counts with each bucket in one place, so that Parquet's statistics and dictionaries rule out the others."""
+    bucketed = rows.withColumn("bucket", _bucket()).repartition("bucket")
+    return _net(bucketed, "bucket", "doc_id", *GROUP).sortWithinPartitions("bucket", "doc_id")
+
+
 def _net(rows: DataFrame, *key: str) -> DataFrame:
     """Add up signed rows, and leave out keys at which everything cancels."""
     sums = rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in MEASURES))

@@ -82,3 +82,21 @@ def test_a_deletion_wins_within_its_batch_and_takes_back_retired_tokenizers(spar
     ledger = TokenLedger(spark, str(tmp_path), vocabularies[:1])
     ledger.commit(spark.createDataFrame([(*row, False), (1, None, None, None, True)], CHANGES), 1)
     assert totals_of(ledger) == {}
+
+
+def rows_scanned(rows) -> int:
+    execution = rows._jdf.queryExecution()
+    rows.collect()
+    return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_a_small_batch_reads_little_of_a_large_ledger(spark, tmp_path, configure, vocabularies):
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(20_100).selectExpr("int(id) AS doc_id", "'a' AS text", "'web' AS source", "'en' AS lang")
+    ledger = TokenLedger(spark, str(tmp_path), vocabularies[:1])
+    ledger.commit(docs.where("doc_id < 20000"), 0)
+    stored, revised = spark.read.parquet(f"{tmp_path}/*/deltas"), docs.where("doc_id IN (7, 19000)")
+    assert 2 <= rows_scanned(stored.where(token_counts._may_concern(revised))) < 2000
+    assert rows_scanned(stored.where(token_counts._may_concern(docs.where("doc_id >= 20000")))) == 0
+    ledger.commit(revised.replace("web", "books"), 1)
+    assert {group[0]: measures[0] for group, measures in totals_of(ledger).items()} == {"web": 19_998, "books": 2}
