@@ -31,9 +31,10 @@ _MAX_TERM_WEIGHT = 16
 _TWO_LANES = (1 << 32) + 1
 # Only so many tables are on disk at a time while classes are formed.
 _TABLES_PER_PASS = 20
-# By default, sections are deepened until a bucket has about this many members by chance, or fewer.
+# By default, sections are deepened until a bucket has about this many members by chance, or fewer. The 766 tables of
+# the last depth keep that up for 190 billion fingerprints with evenly spread bits.
 _CHANCE_MEMBERS = 256
-_DEPTHS = (3, 4, 5, 6)
+_DEPTHS = (3, 4, 5, 6, 9)
 
 
 def simhash(docs: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -142,12 +143,27 @@ def _key_masks(radius: int, depth: int) -> list[int]:
     for section in range(sections):
         count = (1 << (radius + 1 + section) // sections) - 1
         bits = range(BITS * section // sections, BITS * (section + 1) // sections)
-        blocks = {bit: count - place % count for place, bit in enumerate(bits)}
+        blocks = {bit: _block_of(place, count) for place, bit in enumerate(bits)}
         for table in range(1, count + 1):
             masks.append(sum(1 << bit for bit, block in blocks.items() if (block & table).bit_count() % 2))
     return masks
 
 
+def _block_of(place: int, count: int) -> int:
+    """Which of ``count`` blocks a bit of a section lies in. Any choice is exact, but a poor one leaves keys short.
+
+    Up to 63 blocks are filled in turn. Of more, most stay empty, and the numbers are the columns of a linear code of
+    length 64 and distance 28: the bits of the place, a one, and the product of the place's halves in GF(8).
+    """
+    if count < 64:
+        return count - place % count
+    (left, right), product = divmod(place % 64, 8), 0
+    for bit in range(3):
+        product ^= left * (right >> bit & 1)
+        left = (left << 1) ^ (0b1011 if left & 0b100 else 0)
+    return (product << 7 | 1 << 6 | place % 64) & count
+
+
 def _tables(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
     """Each row once for every table, with the table and its key there as ``bucket``."""
 
