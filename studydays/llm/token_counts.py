@@ -130,9 +130,11 @@ def _may_concern(changes: DataFrame) -> Column:
 
 
 def _net_by_document(rows: DataFrame) -> DataFrame:
-    """Net counts with each bucket in one place, so that Parquet's statistics and dictionaries rule out the others."""
-    bucketed = rows.withColumn("bucket", _bucket()).repartition("bucket")
-    return _net(bucketed, "bucket", "doc_id", *GROUP).sortWithinPartitions("bucket", "doc_id")
+    """Net counts with a sorted range of buckets per task, so that Parquet's statistics rule out all but one place."""
+    n_tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _BUCKETS)
+    ranged = rows.withColumn("bucket", _bucket()).withColumn("task", F.expr(f"int(bucket * {n_tasks} div {_BUCKETS})"))
+    netted = _net(ranged.repartitionById(n_tasks, F.col("task")), "task", "bucket", "doc_id", *GROUP)
+    return netted.drop("task").sortWithinPartitions("bucket", "doc_id")
 
 
 def _net(rows: DataFrame, *key: str) -> DataFrame:
