@@ -111,6 +111,11 @@ def test_a_large_export_in_a_folder_is_read_by_many_tasks_at_its_offsets(spark,
     assert [spark.read.parquet(path).count() for path in stored if "/piece-lines-" in path] == [53]
 
 
+def test_a_file_of_a_gigabyte_is_no_single_task_s_share_however_many_others_there_are(spark):
+    workload = contents.Workload(total=1 << 50, largest=1 << 30)
+    assert text_files.core_share(spark, workload) < contents.BYTES_PER_TASK < workload.largest
+
+
 def test_a_file_that_has_vanished_since_it_was_listed_is_unreadable(spark, tmp_path):
     files = with_uri(spark.createDataFrame([("gone.csv", 5)], "path string, size_bytes long"), str(tmp_path))
     assert tuples(text_blocks(files, ["path"]).select("readable")) == [(False,)]
