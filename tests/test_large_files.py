@@ -7,6 +7,7 @@ import gzip
 import io
 import json
 import random
+import re
 import tracemalloc
 from collections.abc import Iterator
 from functools import partial
@@ -78,6 +79,23 @@ def test_an_empty_table_of_pieces_loads_nothing(spark, tmp_path):
     assert load_large_exports(spark, write_table(tmp_path, "archive_file_pieces", [])).isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["few pieces", "many pieces"])
+def test_a_load_sorts_neither_the_pieces_nor_their_lines(spark, tmp_path, monkeypatch, configure, broadcast_bytes):
+    monkeypatch.setattr(pieces, "BROADCAST_BYTES", broadcast_bytes, raising=False)
+    configure({"spark.sql.ui.explainMode": "formatted"})
+    export = b"2024-03-08 10:00:00:5,1\r\n" * 300 + b"page lost\r\n"
+    rows = piece_rows({"GENERAL/A/s/actigraphy/raw/a__1_2024-03-12 09-00-00.csv": export}, 200)
+    lines = load_large_exports(spark, write_table(tmp_path, "archive_file_pieces", rows), f"{tmp_path}/out")
+
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    sorted_columns = " ".join(re.findall(r"^\(\d+\) Sort\b.*\nInput.*", plan, re.MULTILINE))
+    assert "WriteFiles" in plan and "temperature#" in plan
+    assert "temperature#" not in sorted_columns and "content#" not in sorted_columns
+    assert_same_rows(lines.select("line_no", "rejected"), [(number, number == 301) for number in range(101, 302)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 @pytest.mark.parametrize("skip_lines, copies", [(0, 2), (1, 1), (4, 1)])
 def test_lines_do_not_depend_on_where_the_cuts_fall(spark, monkeypatch, configure, skip_lines, copies):
     monkeypatch.setattr(pieces, "PIECES_PER_SPAN", 16)
